@@ -7,6 +7,7 @@ from itertools import islice
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.session import cached
@@ -36,9 +37,9 @@ def for_each_batch(
             handle(batch, load_id)
             return
         # Spark 4.1 fails to cache the batch of a sort-based aggregate without a projection on top.
-        with cached(batch.select("*")) as rows:
+        with cached(batch.withColumn("_batch_no", F.lit(batch_no))) as rows:
             if rows.count():
-                handle(rows, load_id)
+                handle(rows.drop("_batch_no"), load_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     return writer.start(checkpointLocation=checkpoint)
