@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,18 +33,3 @@ def sample_energy() -> Column:
     """The squared length of a sample's acceleration over all three axes."""
     x, y, z = F.col("x"), F.col("y"), F.col("z")
     return x * x + y * y + z * z
-
-
-def count_leading(size: Column, holds: Callable[[Column], Column], bits: int = 31) -> Column:
-    """Binary search: how many of the indexes ``0 .. size - 1`` satisfy ``holds``.
-
-    ``holds`` must be true up to some index and false from there on, and ``size`` below
-    ``2 ** bits``.
-    """
-
-    def advance(found: Column, step: Column) -> Column:
-        probe = found + step
-        return F.when((probe <= size) & holds(probe - 1), probe).otherwise(found)
-
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(bits)))
-    return F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)

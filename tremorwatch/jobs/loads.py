@@ -74,9 +74,9 @@ class FoldedPeaks:
             return
         undated = F.when(F.col("acceleration_time").isNull(), "no_time")
         checked = materialize(
-            messages.check_results(
-                messages.routed_to(result_messages, PEAKS, self._streams), PEAKS
-            ).withColumn("reason", F.coalesce("reason", undated))
+            messages.check_results(messages.routed_to(result_messages, PEAKS, self._streams), PEAKS)
+            .withColumn("reason", F.coalesce("reason", undated))
+            .transform(messages.drop_accepted_text)
         )
         arrived = messages.accepted(checked).select(
             *PEAKS.keys, F.lit(False).alias("from_table"), F.lit(True).alias("from_stream")

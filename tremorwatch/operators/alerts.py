@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.text import SHORT_CALL, alert_text, split_endpoints
 from tremorwatch.functions.times import floor_time
 from tremorwatch.operators import registry
-from tremorwatch.operators.first_arrival import assign_windows
+from tremorwatch.operators.first_arrival import first_arrival_windows
 from tremorwatch.operators.ordered import number_rows
 from tremorwatch.session import materialize
 from tremorwatch.settings import HOME_COUNTRY
@@ -25,16 +25,14 @@ def timed_warnings(warnings: DataFrame) -> DataFrame:
     return warnings.where(F.col("warning_time").isNotNull())
 
 
-def _earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row, as an aggregate: a busy key shrinks before the shuffle."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    first = F.min(F.struct(*order, *others)).alias("first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "first.*")
-
-
 def first_per_device(warnings: DataFrame, order: Sequence[str] = ("warning_time",)) -> DataFrame:
-    """The one warning of each device that becomes its alert."""
-    return _earliest(timed_warnings(warnings), ["device_id"], order)
+    """The one warning of each device that becomes its alert.
+
+    This is an aggregate rather than a ranking, so a busy device shrinks before the shuffle.
+    """
+    others = [name for name in warnings.columns if name not in ("device_id", *order)]
+    first = F.min(F.struct(*order, *others)).alias("first")
+    return timed_warnings(warnings).groupBy("device_id").agg(first).select("device_id", "first.*")
 
 
 def not_yet_alerted(rows: DataFrame, alerted: DataFrame, since: datetime | None = None) -> DataFrame:
@@ -51,12 +49,12 @@ def after_cool_down(warnings: DataFrame, cool_down_seconds: int = 60) -> DataFra
 
     Suppressed warnings don't extend the cool-down, so it is a window that opens on first arrival.
     """
-    instants = _earliest(timed_warnings(warnings), ["device_id", "warning_time"], ["id"])
-    alerts = (
-        assign_windows(instants, ["device_id"], "warning_time", cool_down_seconds)
-        .where(F.col("warning_time") == F.col("window_open"))
-        .drop("window_open")
+    candidates = timed_warnings(warnings).withColumn(
+        "first", F.struct("warning_time", "id", "warning_acceleration")
     )
+    alerts = first_arrival_windows(
+        candidates, ["device_id"], "warning_time", [cool_down_seconds], {"first": F.min}
+    ).select("device_id", "first.*")
     numbered = number_rows(materialize(alerts), ["device_id"], ["warning_time"], "alert_no")
     return numbered.withColumn("alert_no", F.col("alert_no").cast("int"))
 

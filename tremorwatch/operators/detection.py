@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorwatch.functions.numbers import finite_or_null, horizontal_magnitude, sample_energy
 from tremorwatch.functions.times import HOUR, second_of, time_cell
-from tremorwatch.operators.first_arrival import assign_windows
+from tremorwatch.operators.first_arrival import first_arrival_windows
 from tremorwatch.operators.ordered import BLOCK, trailing, with_margins
 from tremorwatch.operators.readings import has_sound_horizontals, is_complete, is_detectable
 from tremorwatch.settings import STANDARD_RULE, WarningRule
@@ -58,21 +58,17 @@ def stagger_peaks(readings: DataFrame, range_seconds: Sequence[int] = (1,)) -> D
     A second's window opens when its first reading arrives and closes one range later. Readings
     that miss it open another, so a second can have several partial peaks.
     """
-    arrivals = (
-        readings.where(is_detectable())
-        .groupBy("device_id", sample_second(), "ingest_time")
-        .agg(*peak_measures(horizontal_magnitude()))
-        .withColumn("range_seconds", F.explode(F.lit(list(range_seconds))))
-    )
-    keys = ["device_id", "acceleration_time", "range_seconds"]
-    return (
-        assign_windows(arrivals, keys, "ingest_time", F.col("range_seconds"), "acceleration_time")
-        .groupBy(*keys, "window_open")
-        .agg(
-            F.sum("count_accel").cast("int").alias("count_accel"),
-            F.max("peak_acceleration").alias("peak_acceleration"),
-        )
+    arrivals = readings.where(is_detectable()).select(
+        "device_id",
+        sample_second(),
+        "ingest_time",
+        horizontal_magnitude().isNotNull().cast("long").alias("count_accel"),
+        horizontal_magnitude().alias("peak_acceleration"),
     )
+    measures = {"count_accel": F.sum, "peak_acceleration": F.max}
+    return first_arrival_windows(
+        arrivals, ["device_id", "acceleration_time"], "ingest_time", range_seconds, measures
+    ).withColumn("count_accel", F.col("count_accel").cast("int"))
 
 
 def as_stored(peaks: DataFrame) -> DataFrame:

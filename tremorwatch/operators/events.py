@@ -12,13 +12,15 @@ from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.reports import measured_peaks, strongest
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.session import materialize
+from tremorwatch.session import materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 EPISODE_GAP_SECONDS = 5
 EVENT_GAP_SECONDS = 30
 STRONG_WAVE_KM_PER_SECOND = 3.5
 
+_PICKS_PER_TASK = 200
+
 
 def _span_of_warnings() -> list[Column]:
     return [
@@ -170,12 +172,14 @@ def epicenters(
     steps = F.explode(F.sequence(F.lit(-grid_steps_per_degree), F.lit(grid_steps_per_degree)))
     # Shrunk by a hair, so that floating-point error can't push the rim beyond one degree.
     step = (1 - 1e-12) / grid_steps_per_degree
+    # Each pick grows by the size of the grid. Picks in one task shrink to one grid again before
+    # the next shuffle, so an event stays together unless it is large.
+    team = F.pmod(F.hash("device_id"), F.ceil(F.col("pick_count") / _PICKS_PER_TASK))
     point = geo.place(F.col("latitude"), F.col("longitude"))
     travel = geo.great_circle_km(point, F.col("place")) / STRONG_WAVE_KM_PER_SECOND
     return (
         picks.join(events, "event_start")
-        # Each pick is about to grow by the size of the grid, so spread even a few of them.
-        .repartition(warnings.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_count(warnings.sparkSession), "event_start", team)
         .withColumn("north", steps)
         .withColumn("east", steps)
         .withColumn("latitude", F.col("centre.latitude") + F.col("north") * step)

@@ -4,10 +4,11 @@ A key's earliest instant opens a window, and the first instant at or beyond that
 opens the next. Unlike a tumbling window it is not aligned to the clock, and unlike a session it
 never grows, so each opening depends on all earlier ones.
 
-To keep that chain out of a single task, a key's time is cut into blocks. A block whose last window
-can reach into the next block works out where that window would open, for each way in which the
-block might be entered. Following these short *routes* tells every block which window is open at
-its start, and then all blocks are finished independently.
+A small key is gathered in one row, and its chain of openings is followed there. A crowded key's
+time is cut into blocks instead. A block whose last window can reach into the next block works out
+where that window would open, for each way in which the block might be entered. Following these
+short *routes* tells every block which window is open at its start, and then each block is finished
+like a small key.
 """
 
 from __future__ import annotations
@@ -17,115 +18,139 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.functions.numbers import count_leading
+from tremorwatch.functions.arrays import count_leading
 from tremorwatch.functions.times import MICROS
+from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.sessions import Measures, combined
+from tremorwatch.session import materialize
 
+# Up to this many rows, a key is gathered whole.
+SMALL_KEY_ROWS = 10_000
+
+# A crowded key's blocks are as long as this many windows.
 WINDOWS_PER_BLOCK = 1024
 
 
+def _length() -> Column:
+    return F.col("range_seconds").cast("long") * MICROS
+
+
 def _micros_at(index: Column) -> Column:
     """The instant of a block's member; null outside the block."""
-    return F.get("_members", index)["_micros"]
+    return F.get("members", index).micros
+
 
+def _gather(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    members = F.sort_array(F.collect_list(F.struct("micros", *measures)))
+    return rows.groupBy(*keys).agg(members.alias("members"))
 
-def _last_opening(first_opening: Column, length: Column) -> Column:
+
+def _last_opening(first_opening: Column) -> Column:
     """Hop from one opening of a block to its last one."""
-    size = F.size("_members")
 
     def hop(opening: Column, _: Column) -> Column:
-        covered = count_leading(size, lambda index: _micros_at(index) < opening + length)
+        covered = count_leading("members", lambda member: member.micros < opening + _length())
         return F.coalesce(_micros_at(covered), opening)
 
-    hops = ((_micros_at(size - 1) - first_opening) / length).cast("int")
+    hops = ((_micros_at(F.size("members") - 1) - first_opening) / _length()).cast("int")
     return F.aggregate(F.array_repeat(F.lit(0), hops), first_opening, hop)
 
 
-def _open_at_block_start(
-    blocks: DataFrame, keys: Sequence[str], length: Column, block_length: Column
-) -> DataFrame:
+def _carried_openings(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each block that an earlier window may reach into, that window's opening."""
-    size, start = F.size("_members"), F.col("_block_start")
     # The window from before covers less than one length, so the block's first opening is one of
     # the instants in that stretch or the one right after it.
-    maybe_covered = count_leading(size, lambda index: _micros_at(index) < start + length)
+    maybe_covered = count_leading(
+        "members", lambda member: member.micros < F.col("block_start") + _length()
+    )
     routes = F.transform(
-        F.slice("_members", 1, maybe_covered + 1)["_micros"],
-        lambda first: F.struct(first.alias("first"), _last_opening(first, length).alias("last")),
+        F.slice("members", 1, maybe_covered + 1).micros,
+        lambda first: F.struct(first.alias("first"), _last_opening(first).alias("last")),
     )
     chains = (
-        blocks.where(_micros_at(size - 1) + length > start + block_length)
-        .select(*keys, F.struct(start, routes.alias("routes")).alias("link"))
+        blocks.where(_micros_at(F.size("members") - 1) + _length() > F.col("block_end"))
+        .select(*keys, F.struct("block_end", routes.alias("routes")).alias("link"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("link")).alias("links"))
     )
 
     def follow(openings: Column, link: Column) -> Column:
-        free_from = F.try_element_at(openings, F.lit(-1)) + length
-        usable = F.filter(link.routes, lambda route: free_from.isNull() | (route.first >= free_from))
-        return F.concat(openings, F.array(usable[0].last))
+        busy_until = F.try_element_at(openings, F.lit(-1)) + _length()
+        taken = count_leading(link.routes, lambda route: route.first < busy_until)
+        return F.concat(openings, F.array(link.routes[taken].last))
 
     openings = F.aggregate("links", F.array().cast("array<long>"), follow)
-    handed_on = F.zip_with(
-        "links",
-        openings,
-        lambda link, opening: F.struct(
-            (link["_block_start"] + block_length).alias("_block_start"), opening.alias("_carried")
-        ),
-    )
-    return chains.select(*keys, F.inline(handed_on))
+    handed_on = F.inline(F.arrays_zip("links.block_end", openings))
+    return chains.select(*keys, handed_on.alias("block_start", "carried"))
 
 
-def _windows_of_block(blocks: DataFrame, keys: Sequence[str], length: Column) -> DataFrame:
-    """Split each block's members into windows, given the window open at the block's start."""
+def _finish(blocks: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Aggregate the members of blocks by window, given the one ``carried`` into each block."""
 
-    def note_opening(openers: Column, index: Column) -> Column:
-        current = F.coalesce(_micros_at(F.try_element_at(openers, F.lit(-1))), F.col("_carried"))
-        return F.when(_micros_at(index) < current + length, openers).otherwise(
-            F.concat(openers, F.array(index))
-        )
+    def opening_at(index: Column) -> Column:
+        return F.coalesce(_micros_at(index), F.col("carried"))
+
+    def note_opener(openers: Column, index: Column) -> Column:
+        is_covered = _micros_at(index) < opening_at(F.element_at(openers, -1)) + _length()
+        return F.when(is_covered, openers).otherwise(F.concat(openers, F.array(index)))
 
-    def window(first: Column, following: Column) -> Column:
-        begin = F.coalesce(first, F.lit(0))
+    def window(opener: Column, number: Column) -> Column:
+        begin = F.coalesce(opener, F.lit(0))
+        end = F.coalesce(F.get("openers", number + 1), F.size("members"))
         return F.struct(
-            F.coalesce(_micros_at(first), F.col("_carried")).alias("opening"),
-            F.slice("_members", begin + 1, following - begin).alias("members"),
+            F.timestamp_micros(opening_at(opener)).alias("window_open"),
+            F.slice("members", begin + 1, end - begin).alias("members"),
         )
 
-    size = F.size("_members")
-    openers = F.aggregate(F.sequence(F.lit(0), size - 1), F.array().cast("array<int>"), note_opening)
-    # A null stands for the carried window; it takes the members before the first opener.
-    firsts = F.concat(F.array(F.lit(None).cast("int")), "_openers")
-    windows = F.zip_with(firsts, F.concat("_openers", F.array(size)), window)
-    return blocks.withColumn("_openers", openers).select(*keys, F.inline(windows))
+    # A leading null stands for the carried window; it takes the members before the first opener.
+    carried = F.array(F.lit(None).cast("int"))
+    indexes = F.sequence(F.lit(0), F.size("members") - 1)
+    return (
+        blocks.withColumn("openers", F.aggregate(indexes, carried, note_opener))
+        .select(*keys, F.inline(F.transform("openers", window)))
+        .select(*keys, "window_open", F.inline("members"))
+        .groupBy(*keys, "window_open")
+        .agg(*combined(measures))
+    )
 
 
-def assign_windows(
-    instants: DataFrame,
+def first_arrival_windows(
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    seconds: Column | int,
-    near: str | None = None,
+    range_seconds: Sequence[int],
+    measures: Measures,
+    small_key_rows: int = SMALL_KEY_ROWS,
     windows_per_block: int = WINDOWS_PER_BLOCK,
 ) -> DataFrame:
-    """Add ``window_open`` to ``instants``, which has one row per key and ``time``, without nulls.
+    """One row per key, length in ``range_seconds`` and window, which starts at ``window_open``.
 
-    ``seconds`` is the windows' length and may be one of the keys. ``near`` names a key that
-    most instants lie close to; blocks are centred on it so that few keys need more than one.
+    Keys and ``time`` must not be null. ``measures`` names the other columns to keep and how each
+    one combines.
     """
-    length = F.lit(seconds).cast("long") * MICROS
-    block_length = length * windows_per_block
-    micros = F.unix_micros(time)
-    origin = F.unix_micros(near) - length * (windows_per_block // 2) if near else F.lit(0)
-    payload = [name for name in instants.columns if name not in (*keys, time)]
-    blocks = instants.groupBy(
-        *keys, (micros - F.pmod(micros - origin, block_length)).alias("_block_start")
-    ).agg(F.sort_array(F.collect_list(F.struct(micros.alias("_micros"), *payload))).alias("_members"))
-
-    carried = _open_at_block_start(blocks, keys, length, block_length)
-    windows = _windows_of_block(blocks.join(carried, [*keys, "_block_start"], "left"), keys, length)
-    return windows.select(*keys, "opening", F.inline("members")).select(
-        *keys,
-        F.timestamp_micros("_micros").alias(time),
-        *payload,
-        F.timestamp_micros("opening").alias("window_open"),
-    )
+    instants = rows.select(*keys, F.unix_micros(time).alias("micros"), *measures)
+    each_range, ranged_keys = F.explode(F.lit(list(range_seconds))), [*keys, "range_seconds"]
+
+    def whole(small: DataFrame) -> DataFrame:
+        gathered = _gather(small, keys, measures).withColumn("range_seconds", each_range)
+        return _finish(gathered.withColumn("carried", F.lit(None)), ranged_keys, measures)
+
+    def in_blocks(crowded: DataFrame) -> DataFrame:
+        micros, span = F.col("micros"), _length() * windows_per_block
+        placed = (
+            crowded.groupBy(*keys, micros)
+            .agg(*combined(measures))
+            .withColumn("range_seconds", each_range)
+            .withColumn("block_start", micros - F.pmod(micros, span))
+        )
+        blocks = materialize(_gather(placed, [*ranged_keys, "block_start"], measures))
+        carried = _carried_openings(
+            blocks.withColumn("block_end", F.col("block_start") + span), ranged_keys
+        )
+        entered = blocks.join(carried, [*ranged_keys, "block_start"], "left")
+        return _finish(entered, ranged_keys, measures)
+
+    crowds = find_crowds(instants, keys, small_key_rows)
+    if crowds is None:
+        return whole(instants)
+    return whole(crowds.outside(instants)).unionByName(in_blocks(crowds.inside(instants)))

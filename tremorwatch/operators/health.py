@@ -42,14 +42,12 @@ def completeness(readings: DataFrame, rate: int = SAMPLES_PER_SECOND) -> DataFra
     )
 
 
-def _merge_equal_neighbours(runs: DataFrame, in_order: WindowSpec, follows: Column) -> DataFrame:
-    """Merge each run into the one before it if it ``follows`` directly and has the same values."""
-    continues = follows & (F.col("values") == F.lag("values").over(in_order))
+def _merge_runs(parts: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Merge each part that ``continues`` into the part before it."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        runs.withColumn("starts", F.when(continues, 0).otherwise(1))
-        .withColumn("run_no", F.sum("starts").over(so_far))
-        .groupBy(BLOCK, "device_id", "run_no", "values")
+        parts.withColumn("run_no", F.sum(F.when(F.col("continues"), 0).otherwise(1)).over(so_far))
+        .groupBy(BLOCK, "device_id", "run_no", *AXES)
         .agg(
             F.min("start_t").alias("start_t"),
             F.max("end_t").alias("end_t"),
@@ -66,30 +64,46 @@ def frozen_runs(readings: DataFrame, least_length: int = SAMPLES_PER_SECOND) ->
     Runs are found per block of readings. Only each block's first and last run can continue in
     another block, so only those meet the rest of their device.
     """
+    if least_length < 2:
+        raise ValueError(f"a run needs at least two readings, got {least_length}")
+    in_order = Window.partitionBy("device_id", BLOCK).orderBy("start_t", *AXES)
+
+    def has_values_of(offset: int) -> Column:
+        x, y, z = (F.col(axis) == F.lead(axis, offset).over(in_order) for axis in AXES)
+        return x & y & z
+
     samples = readings.where(is_complete()).select(
-        "device_id", F.col("sample_t").alias("start_t"), F.struct(*AXES).alias("values")
-    )
-    blocked, _ = in_ranges(samples.distinct(), samples.columns, like=samples)
-    in_order = Window.partitionBy(BLOCK, "device_id").orderBy("start_t", "values")
-    single = blocked.withColumns(
-        {
-            "end_t": F.col("start_t"),
-            "run_length": F.lit(1),
-            "opens_block": F.lag("start_t").over(in_order).isNull(),
-            "closes_block": F.lead("start_t").over(in_order).isNull(),
-        }
+        "device_id", F.col("sample_t").alias("start_t"), *AXES
     )
+    previous_t = F.lag("start_t").over(in_order)
+    is_copy = has_values_of(-1) & (F.col("start_t") == previous_t)
     is_long = F.col("run_length") >= least_length
     at_edge = F.col("opens_block") | F.col("closes_block")
+    repeated = (
+        in_ranges(samples, samples.columns, folded=samples.distinct())
+        .partitioned()
+        .withColumns(
+            {
+                "end_t": F.col("start_t"),
+                "run_length": F.when(is_copy, 0).otherwise(1),
+                "continues": has_values_of(-1),
+                "is_continued": has_values_of(1),
+                "opens_block": previous_t.isNull(),
+                "closes_block": F.lead("start_t").over(in_order).isNull(),
+            }
+        )
+        .where(F.col("continues") | F.col("is_continued") | at_edge)
+    )
     regrouped = (
-        _merge_equal_neighbours(single, in_order, F.lit(True))
+        _merge_runs(repeated, in_order)
         .where(is_long | at_edge)
         .withColumn(BLOCK, F.when(~at_edge, F.col(BLOCK)))
+        .withColumn("continues", F.col("opens_block") & has_values_of(-1))
     )
     return (
-        _merge_equal_neighbours(regrouped, in_order, F.col("opens_block"))
+        _merge_runs(regrouped, in_order)
         .where(is_long)
-        .select("device_id", "start_t", "end_t", "run_length", "values.*")
+        .select("device_id", "start_t", "end_t", "run_length", *AXES)
     )
 
 
@@ -110,10 +124,11 @@ def lateness(readings: DataFrame, late_ms: int = 2000) -> DataFrame:
     )
     # Simultaneous arrivals are in order of sample time, so a greater one before arrived earlier.
     order = ["ingest_time", "sample_t"]
-    arrivals = timed.groupBy("device_id", *order).agg(F.count("*").alias("weight"))
+    arrivals = timed.select("device_id", *order, F.lit(1).alias("weight"))
+    folded = timed.groupBy("device_id", *order).agg(F.count("*").alias("weight"))
     overtaken = F.when(F.col("newest") > F.col("sample_t"), weight).otherwise(0)
     disorder = (
-        accumulate(arrivals, DEVICE, order, {"newest": max_before(F.col("sample_t"))}, like=timed)
+        accumulate(arrivals, DEVICE, order, {"newest": max_before(F.col("sample_t"))}, folded)
         .groupBy("device_id")
         .agg(F.sum(weight).alias("reading_count"), F.sum(overtaken).alias("out_of_order_count"))
     )

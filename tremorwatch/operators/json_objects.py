@@ -1,7 +1,8 @@
-"""Strict parsing of JSON objects, in the JVM and once per well-typed message.
+"""Strict parsing of JSON objects, in the JVM and once per ordinary message.
 
-``from_json`` alone ignores whatever follows the first value, and gives null both for a missing
-key and for a value of the wrong type. Validation needs to tell these apart.
+``from_json`` alone ignores whatever follows the first value, respells numbers that it reads as
+text, and gives null both for a missing key and for a value of the wrong type. The few messages
+for which any of this could matter get a second, careful look.
 """
 
 from __future__ import annotations
@@ -12,27 +13,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.schemas import BOOLEAN, STRING, struct_of
 
-_OPTIONS = {"columnNameOfCorruptRecord": "unparsed", "allowSingleQuotes": "false"}
+_OPTIONS = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 
-def _keep_spelling(text: Column, key: str) -> Column:
-    """Quote a bare number under ``key``; the parser would turn the id ``1.50`` into ``1.5``."""
-    return F.regexp_replace(
-        text, rf'("{re.escape(key)}"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])', '$1"$2"'
-    )
+def _parse(text: Column, fields: StructType) -> Column:
+    return F.from_json(text, struct_of(fields, _unparsed=STRING), _OPTIONS)
+
 
+def _is_ordinary(text: Column, typed: Column, id_key: str) -> Column:
+    """Whether the typed parse tells all: it was clean, reached the end, and respelled nothing."""
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    name = typed[id_key]
+    may_be_respelled = name.contains(".") | name.contains("Infinity") | (name == "0")
+    return (typed["_unparsed"].isNull() & ends_at_first_brace & ~may_be_respelled).eqNullSafe(True)
 
-def _parse(envelope: Column, fields: StructType) -> Column:
-    schema = struct_of(objects=ArrayType(fields), complete=BOOLEAN, unparsed=STRING)
-    return F.from_json(envelope, schema, _OPTIONS)
 
+def _parse_as_texts(text: Column, fields: StructType, id_key: str) -> Column:
+    """Read every value as text, which fails only on broken syntax.
 
-def _evaluated_once(value: Column) -> Column:
-    """Catalyst copies a plain column's expression into every filter on it, but not a generator's."""
-    return F.explode(F.array(value))
+    The text is put in an envelope, where anything after the object breaks the parse or shows up
+    as a second element.
+    """
+    bare_id = rf'("{re.escape(id_key)}"\s*:\s*)({_JSON_NUMBER})(?=\s*[,}}])'
+    quoted = F.regexp_replace(text, bare_id, '$1"$2"')
+    texts = struct_of(**dict.fromkeys(fields.names, STRING))
+    return _parse(
+        F.concat(F.lit('{"objects":['), quoted, F.lit('],"complete":true}')),
+        struct_of(objects=ArrayType(texts), complete=BOOLEAN),
+    )
 
 
 def parse_objects(rows: DataFrame, column: str, fields: StructType, id_key: str) -> DataFrame:
@@ -42,30 +54,25 @@ def parse_objects(rows: DataFrame, column: str, fields: StructType, id_key: str)
     whether the text has a non-null value for it. A field that is given but null in ``body`` had
     the wrong type. A number under ``id_key`` is kept as written.
     """
-    # Inside this envelope, trailing text breaks the parse or shows up as a second element.
-    envelope = F.concat(
-        F.lit('{"objects":['), _keep_spelling(F.col(column), id_key), F.lit('],"complete":true}')
+    text, typed, careful = F.col(column), F.col("_typed"), F.col("_careful")
+    second_look = F.when(~_is_ordinary(text, typed, id_key), _parse_as_texts(text, fields, id_key))
+    texts = F.get(careful.objects, 0)
+    is_one_object = F.when(careful.isNull(), text.isNotNull()).otherwise(
+        careful["_unparsed"].isNull()
+        & careful.complete.eqNullSafe(True)
+        & texts.isNotNull()
+        & (F.size(careful.objects) == 1)
     )
-    typed, lenient = F.col("_typed"), F.col("_lenient")
-    # Every JSON value can be read as text, so this second try fails only on broken syntax.
-    as_text = struct_of(**dict.fromkeys(fields.names, STRING))
-    parsed = rows.withColumn("_typed", _evaluated_once(_parse(envelope, fields))).withColumn(
-        "_lenient", _evaluated_once(_parse(typed.unparsed, as_text))
-    )
-
-    def is_one_object(result: Column) -> Column:
-        return (
-            result.unparsed.isNull()
-            & result.complete
-            & (F.size(result.objects) == 1)
-            & F.get(result.objects, 0).isNotNull()
+    values = {key: typed[key] for key in fields.names}
+    values[id_key] = F.coalesce(texts[id_key], typed[id_key])
+    given = [(typed[key].isNotNull() | texts[key].isNotNull()).alias(key) for key in values]
+    return (
+        rows.withColumn("_typed", evaluated_once(_parse(text, fields)))
+        .withColumn("_careful", evaluated_once(second_look))
+        .select(
+            *rows.columns,
+            is_one_object.alias("is_object"),
+            F.struct(*(value.alias(key) for key, value in values.items())).alias("body"),
+            F.struct(*given).alias("given"),
         )
-
-    body, texts = F.get(typed.objects, 0), F.get(lenient.objects, 0)
-    given = [(body[key].isNotNull() | texts[key].isNotNull()).alias(key) for key in fields.names]
-    return parsed.select(
-        *rows.columns,
-        F.coalesce(is_one_object(typed) | is_one_object(lenient), F.lit(False)).alias("is_object"),
-        body.alias("body"),
-        F.struct(*given).alias("given"),
     )

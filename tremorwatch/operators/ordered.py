@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tremorwatch.functions.numbers import count_leading
+from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import plus_seconds, time_cell
-from tremorwatch.session import materialize
+from tremorwatch.session import materialize, task_count
 
 BLOCK = "_block"
 
@@ -34,45 +34,60 @@ _PROBES_PER_BLOCK = 100
 
 def _block_count(rows: DataFrame, row_count: int) -> int:
     spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
     least_rows = int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    return max(1, min(tasks, math.ceil(row_count / least_rows)))
+    return max(1, min(task_count(spark), math.ceil(row_count / least_rows)))
 
 
-def _split_points(rows: DataFrame, order: Sequence[str], row_count: int, blocks: int) -> Column:
-    """A sorted literal array of at most ``blocks - 1`` sort keys that divide the rows evenly."""
-    keys = rows.select(F.struct(*order).alias("key"))
+def _split_points(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, bool]:
+    """A sorted literal array of the sort keys that divide rows evenly, and whether one repeats."""
     fraction = min(1.0, blocks * _PROBES_PER_BLOCK / row_count)
     probes = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list("key")).alias("probes"))
     size = F.size("probes").cast("long")
-    points = F.transform(
-        F.sequence(F.lit(1), F.lit(blocks - 1)),
-        lambda block: F.get("probes", (block * size / blocks).cast("int")),
+    chosen = F.array_compact(
+        F.transform(
+            F.sequence(F.lit(1), F.lit(blocks - 1)),
+            lambda block: F.get("probes", (block * size / blocks).cast("int")),
+        )
     )
-    text = probes.select(F.to_json(F.array_compact(points))).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType)))
+    text, repeats = probes.select(F.to_json(chosen), chosen != F.array_distinct(chosen)).first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema["key"].dataType))), repeats
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Rows with the number of their range in the column ``BLOCK``, and how many ranges there are."""
 
+    rows: DataFrame
+    count: int
 
-def in_ranges(
-    rows: DataFrame, order: Sequence[str], like: DataFrame | None = None
-) -> tuple[DataFrame, int]:
-    """Partition rows into consecutive ranges of ``order``; also return how many there are.
+    def partitioned(self) -> DataFrame:
+        """The rows with each range in a partition of its own, in order."""
+        return self.rows.repartitionById(self.count, BLOCK)
 
-    Each row's range is in the column ``BLOCK``. Unlike with ``repartitionByRange``, the
-    boundaries are literals in the plan, so every branch and every retried task sees the same
-    blocks. They are estimated from ``like``, a cheaper frame with about the same sort keys, if
-    that is given. A poor estimate costs balance, never correctness.
+
+def in_ranges(rows: DataFrame, order: Sequence[str], folded: DataFrame | None = None) -> Ranges:
+    """Cut rows into consecutive ranges of ``order`` that are about equally large.
+
+    Unlike with ``repartitionByRange``, the boundaries are literals in the plan, so every branch
+    and every retried task sees the same ranges. They are estimated; a poor estimate costs balance,
+    never correctness.
+
+    Rows that are equal in ``order`` share a range. If some are enough to fill one, ``folded`` is
+    cut instead: the same rows with equal ones aggregated, which costs another shuffle.
     """
-    like = rows if like is None else like
-    row_count = like.count()
+    row_count = rows.count()
     blocks = _block_count(rows, row_count)
     if blocks == 1:
-        return rows.repartition(1).withColumn(BLOCK, F.spark_partition_id()), 1
-    points, key = _split_points(like, order, row_count, blocks), F.struct(*order)
-    block = count_leading(F.size(points), lambda at: F.get(points, at) < key, blocks.bit_length())
-    return rows.withColumn(BLOCK, F.coalesce(block, F.lit(0))).repartitionById(blocks, BLOCK), blocks
+        return Ranges(rows.withColumn(BLOCK, evaluated_once(F.lit(0))), 1)
+
+    key, block = F.struct(*order), F.col(BLOCK)
+    points, has_flood = _split_points(rows.select(key.alias("key")), row_count, blocks)
+    placed = (folded if has_flood and folded is not None else rows).withColumn(BLOCK, F.lit(0))
+    # A binary search with one projection per step, which keeps it in generated code.
+    for step in (1 << bit for bit in reversed(range((blocks - 1).bit_length()))):
+        is_beyond = F.get(points, block + (step - 1)) < key
+        placed = placed.withColumn(BLOCK, block + F.when(is_beyond, step).otherwise(0))
+    return Ranges(placed.withColumn(BLOCK, evaluated_once(block)), blocks)
 
 
 def trailing(
@@ -89,12 +104,10 @@ def trailing(
     ``reach`` rows of earlier blocks. So only those edge rows meet in a window over the whole key.
     ``block`` must not decrease along ``order``.
     """
-    if block is None:
-        blocked, blocks = in_ranges(rows, [*keys, *order])
-    else:
-        blocked, blocks = rows.withColumn(BLOCK, block), None
-    in_block = Window.partitionBy(BLOCK, *keys).orderBy(*order)
-    if blocks == 1 or reach == 0:
+    ranges = in_ranges(rows, [*keys, *order]) if block is None else None
+    blocked = ranges.partitioned() if ranges else rows.withColumn(BLOCK, block)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    if reach == 0 or (ranges and ranges.count == 1):
         return blocked.withColumns(measures(in_block)).drop(BLOCK)
 
     marked = blocked.withColumns(
@@ -131,17 +144,20 @@ def with_margins(
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """An aggregate over all rows of a key before, or after, the current one."""
+    """An aggregate over all rows of a key before, or after, the current one.
+
+    ``scan`` computes it in an ordered window, and is null where no row contributes. ``aggregate``
+    sums up a whole block, and ``combine`` joins two partial results.
+    """
 
     value: Column
+    scan: Callable[[Column, WindowSpec], Column]
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    backwards: bool = False
 
-    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -150,22 +166,31 @@ def _add(left: Column, right: Column) -> Column:
 
 def sum_before(value: Column) -> RunningTotal:
     """The sum over earlier rows; 0 if there are none."""
-    return RunningTotal(value, F.sum, _add)
+    return RunningTotal(value, lambda v, in_order: F.sum(v).over(_earlier(in_order)), F.sum, _add)
 
 
 def sum_after(value: Column) -> RunningTotal:
-    """The sum over later rows; 0 if there are none."""
-    return RunningTotal(value, F.sum, _add, backwards=True)
+    """The sum of an integer over later rows; 0 if there are none."""
+
+    def rest(part: Column, in_order: WindowSpec) -> Column:
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        later = F.sum(part).over(whole) - F.sum(part).over(so_far)
+        return F.when(later != 0, later)
+
+    return RunningTotal(value, rest, F.sum, _add)
 
 
 def max_before(value: Column) -> RunningTotal:
     """The greatest value of earlier rows; null if there are none."""
-    return RunningTotal(value, F.max, F.greatest)
+    return RunningTotal(
+        value, lambda v, in_order: F.max(v).over(_earlier(in_order)), F.max, F.greatest
+    )
 
 
-def min_after(value: Column) -> RunningTotal:
-    """The least value of later rows; null if there are none."""
-    return RunningTotal(value, F.min, F.least, backwards=True)
+def next_value(value: Column) -> RunningTotal:
+    """The next row's value of a column that never decreases; null for a key's last row."""
+    return RunningTotal(value, lambda v, in_order: F.lead(v).over(in_order), F.min, F.least)
 
 
 def accumulate(
@@ -173,45 +198,34 @@ def accumulate(
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, RunningTotal],
-    like: DataFrame | None = None,
+    folded: DataFrame | None = None,
 ) -> DataFrame:
-    """Add running totals per key, as a parallel prefix scan.
+    """Add running totals per key, as a parallel prefix scan over :func:`in_ranges`.
 
     A row's total is that within its block, combined with what the key's other blocks carry in.
-    Only a key that spans a boundary has a carry, so there are at most two carries per block,
-    however large the input is. Rows should be distinct in ``keys`` and ``order``: equal ones
-    share a block.
+    Only a key that spans a boundary has a carry, so the broadcast holds at most two rows per
+    block, however large the input is.
     """
-    blocked, blocks = in_ranges(rows, [*keys, *order], like)
-    in_block = blocked.withColumns(
-        {name: total.over(total.value, [BLOCK, *keys], order) for name, total in totals.items()}
+    ranges = in_ranges(rows, [*keys, *order], folded)
+    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    scanned = ranges.partitioned().withColumns(
+        {name: total.scan(total.value, in_block) for name, total in totals.items()}
     )
-    if blocks == 1:
-        return in_block.withColumns(
-            {name: total.combine(F.col(name), F.lit(None)) for name, total in totals.items()}
-        ).drop(BLOCK)
-
-    group = F.struct(BLOCK, *keys)
-    carried = {f"_carried_{name}": total for name, total in totals.items()}
-    carries = (
-        blocked.groupBy(BLOCK, *keys)
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in carried.items()))
-        .select(
-            group.alias("_group"),
-            *(total.over(F.col(name), keys, [BLOCK]).alias(name) for name, total in carried.items()),
-        )
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in carried))
-    )
-    return (
-        in_block.join(F.broadcast(carries), group == F.col("_group"), "left")
-        .withColumns(
-            {
-                name: total.combine(F.col(name), F.col(f"_carried_{name}"))
-                for name, total in totals.items()
-            }
+    carry = dict.fromkeys(totals, F.lit(None))
+    if ranges.count > 1:
+        group, by_block = F.struct(*keys, BLOCK), Window.partitionBy(*keys).orderBy(BLOCK)
+        carries = (
+            ranges.rows.groupBy(*keys, BLOCK)
+            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
+            .withColumns({name: total.scan(F.col(name), by_block) for name, total in totals.items()})
+            .dropna("all", subset=list(totals))
+            .select(group.alias("_group"), F.struct(*totals).alias("_carry"))
         )
-        .drop(BLOCK, "_group", *carried)
-    )
+        scanned = scanned.join(F.broadcast(carries), group == F.col("_group"), "left")
+        carry = {name: F.col("_carry")[name] for name in totals}
+    return scanned.withColumns(
+        {name: total.combine(F.col(name), carry[name]) for name, total in totals.items()}
+    ).drop(BLOCK, "_group", "_carry")
 
 
 def number_rows(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tremorwatch.functions import geo
 from tremorwatch.functions.times import epoch_to_timestamp
-from tremorwatch.operators.ordered import accumulate, join_as_of, max_before, min_after
+from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.ordered import accumulate, join_as_of, max_before, next_value
 from tremorwatch.operators.readings import is_timed
 from tremorwatch.settings import HOME_COUNTRY, LAUNCH_TIME
 
@@ -130,15 +131,13 @@ def locate(
         F.struct("entry_id", "latitude", "longitude").alias("entry"),
     )
     timed = rows.withColumn("_at", F.unix_micros(at))
-    long_histories = (
-        entries.groupBy("device_id").count().where(F.col("count") > SHORT_HISTORY).drop("count")
-    )
-    if long_histories.isEmpty():
+    long = find_crowds(entries, ["device_id"], SHORT_HISTORY)
+    if long is None:
         located = _join_short_histories(timed, entries)
     else:
-        short = (side.join(long_histories, "device_id", "left_anti") for side in (timed, entries))
-        long = (side.join(long_histories, "device_id", "left_semi") for side in (timed, entries))
-        located = _join_short_histories(*short).unionByName(_join_long_histories(*long))
+        located = _join_short_histories(long.outside(timed), long.outside(entries)).unionByName(
+            _join_long_histories(long.inside(timed), long.inside(entries))
+        )
     return located.select(*rows.columns, "entry.*")
 
 
@@ -188,8 +187,7 @@ def audit(devices: DataFrame) -> DataFrame:
         starts,
         siblings,
         ["since"],
-        {"earlier_end": max_before(F.col("longest")), "next_start": min_after(since)},
-        like=entries.where(sound),
+        {"earlier_end": max_before(F.col("longest")), "next_start": next_value(since)},
     )
     overlaps = (
         (F.col("starting") > 1) | (F.col("earlier_end") > since) | (F.col("next_start") < until)

@@ -13,6 +13,11 @@ from tremorwatch.operators.ordered import BLOCK
 Measures = Mapping[str, Callable[[str], Column]]
 
 
+def combined(measures: Measures) -> list[Column]:
+    """The aggregates that combine each of ``measures`` under its own name."""
+    return [combine(name).alias(name) for name, combine in measures.items()]
+
+
 def _merge_in_blocks(
     spans: DataFrame, keys: Sequence[str], gap_seconds: int, measures: Measures
 ) -> DataFrame:
@@ -25,7 +30,7 @@ def _merge_in_blocks(
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            *(combine(name).alias(name) for name, combine in measures.items()),
+            *combined(measures),
         )
         .drop("_session")
     )

@@ -1,7 +1,7 @@
 """Work on raw samples: spectra, extracts, arrival picks and time lags between devices.
 
 Spark finds the stretches of shaking and cuts a window of fixed length around the start of each,
-with at most one sample per millisecond. Only such bounded windows reach Python.
+with at most a thousand samples a second. Only such bounded windows reach Python.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tremorwatch.functions import geo, waves
@@ -18,11 +18,13 @@ from tremorwatch.functions.numbers import horizontal_magnitude, is_finite
 from tremorwatch.functions.times import epoch_seconds, second_of, seconds_between, time_cell
 from tremorwatch.operators import archive
 from tremorwatch.operators.archive import AXES, DEVICE_KEY
+from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.detection import DEVICE
 from tremorwatch.operators.events import EPISODE_GAP_SECONDS
 from tremorwatch.operators.readings import has_all_axes, is_complete
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.schemas import BOOLEAN, DOUBLE, DOUBLES, STRING, struct_of
+from tremorwatch.schemas import BOOLEAN, DOUBLE, DOUBLES, LONG, struct_of
 from tremorwatch.session import materialize
 from tremorwatch.settings import HOME_COUNTRY, SAMPLES_PER_SECOND, SHAKING_THRESHOLD
 
@@ -65,6 +67,12 @@ def spectra(records: DataFrame, low_hz: float = 5.0) -> DataFrame:
     )
 
 
+def _in_cells(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """A copy of each row for every time ``cell`` from ``begin`` to ``end``, in epoch seconds."""
+    cells = F.sequence(F.floor(begin / _CELL_SECONDS), F.floor(end / _CELL_SECONDS))
+    return rows.withColumn("cell", F.explode(cells))
+
+
 def episode_extracts(
     episodes: DataFrame, records: DataFrame, before_seconds: int = 10, after_seconds: int = 20
 ) -> DataFrame:
@@ -76,12 +84,8 @@ def episode_extracts(
     since, until = start - before_seconds, start + after_seconds
     first_t, last_t = archive.sample_time(0), F.col("record_t")
 
-    def in_cells(rows: DataFrame, begin, end) -> DataFrame:
-        cells = F.sequence(F.floor(begin / _CELL_SECONDS), F.floor(end / _CELL_SECONDS))
-        return rows.withColumn("cell", F.explode(cells))
-
-    windows = in_cells(episodes.select("device_id", "episode_start"), since, until)
-    filled = in_cells(records.where(archive.is_usable() & (F.array_size("y") > 0)), first_t, last_t)
+    windows = _in_cells(episodes.select("device_id", "episode_start"), since, until)
+    filled = _in_cells(records.where(archive.is_usable() & (F.array_size("y") > 0)), first_t, last_t)
     # A record and a window may share two cells; their match counts in the first of them.
     is_first_shared = F.col("cell") == F.floor(F.greatest(first_t, since) / _CELL_SECONDS)
     near = filled.join(windows, ["device_id", "cell"]).where(
@@ -117,38 +121,53 @@ def shaking_stretches(
     )
 
 
+def _numbered(stretches: DataFrame) -> DataFrame:
+    """Materialize stretches under a ``stretch_no``, which is all that their samples must carry."""
+    return materialize(stretches.withColumn("stretch_no", F.monotonically_increasing_id()))
+
+
+def _at_bounded_rate(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fold the seconds that a frozen clock or a flood of copies has overfilled, by millisecond."""
+    timed = samples.select(*keys, F.floor("sample_t").alias("second"), "sample_t", *AXES)
+    crowds = find_crowds(timed, [*keys, "second"], 1000)
+    if crowds is None:
+        return timed
+    folded = (
+        crowds.inside(timed)
+        .groupBy(*keys, "second", F.floor(F.col("sample_t") * 1000))
+        .agg(F.min("sample_t").alias("sample_t"), *(F.avg(axis).alias(axis) for axis in AXES))
+    )
+    return crowds.outside(timed).unionByName(folded.select(*timed.columns))
+
+
 def _windows_at_starts(
     samples: DataFrame, stretches: DataFrame, keys: Sequence[str], reach_seconds: int
-) -> DataFrame:
-    """The samples within ``reach_seconds`` of each stretch's start, one per millisecond at most."""
+) -> GroupedData:
+    """The samples within ``reach_seconds`` of each numbered stretch's start, grouped by stretch."""
     start_t, sample_t = F.col("start_t"), F.col("sample_t")
-    cells = F.sequence(
-        F.floor((start_t - reach_seconds) / _CELL_SECONDS),
-        F.floor((start_t + reach_seconds) / _CELL_SECONDS),
+    windows = stretches.withColumns(
+        {"start_t": epoch_seconds("stretch_start"), "end_t": epoch_seconds("stretch_end")}
     )
-    windows = stretches.select(
-        *keys,
-        epoch_seconds("stretch_start").alias("start_t"),
-        epoch_seconds("stretch_end").alias("end_t"),
-    ).withColumn("cell", F.explode(cells))
     return (
-        samples.withColumn("cell", F.floor(sample_t / _CELL_SECONDS))
-        .join(windows, [*keys, "cell"])
+        _at_bounded_rate(samples, keys)
+        .withColumn("cell", F.floor(sample_t / _CELL_SECONDS))
+        .join(_in_cells(windows, start_t - reach_seconds, start_t + reach_seconds), [*keys, "cell"])
         .where(F.abs(sample_t - start_t) <= reach_seconds)
-        .groupBy(*keys, "start_t", "end_t", F.floor(sample_t * 1000))
-        .agg(*(F.min(name).alias(name) for name in ("sample_t", *AXES)))
-        .select(*keys, "start_t", "end_t", "sample_t", *AXES)
+        .select("stretch_no", "start_t", "end_t", "sample_t", *AXES)
+        .groupBy("stretch_no")
     )
 
 
 def _times_and_energy(window: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    in_order = window.sort_values("sample_t")
-    waveform = waves.without_offset_and_spikes(in_order[list(AXES)].to_numpy())
-    return in_order["sample_t"].to_numpy(), waves.split_energy(waveform)
+    """A window's distinct times in order, and the energies there. Repeats change nothing."""
+    samples = np.column_stack([window[name].to_numpy() for name in ("sample_t", *AXES)])
+    samples = samples[np.lexsort(samples.T[::-1])]
+    times, first = np.unique(samples[:, 0], return_index=True)
+    return times, waves.split_energy(waves.without_offset_and_spikes(samples[first, 1:]))
 
 
 def _pick_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
-    *_, start_t, end_t = key
+    start_t, end_t = window["start_t"].iat[0], window["end_t"].iat[0]
     times, energy = _times_and_energy(window)
     # Both arrivals lie between the calmest moment before the stretch and its strongest one.
     level = waves.moving_average(energy[:, 1], SAMPLES_PER_SECOND)
@@ -175,33 +194,27 @@ def phase_picks(records: DataFrame, threshold: float = SHAKING_THRESHOLD) -> Dat
     strong wave's amplitude with the calm before, and tells how far to trust the picks.
     """
     samples = archive.flatten(records).where(has_all_axes())
-    stretches = materialize(shaking_stretches(samples, DEVICE_KEY, threshold))
-    picked = struct_of(
-        **dict.fromkeys(DEVICE_KEY, STRING),
-        **dict.fromkeys(("start_t", "end_t", "p_sample_t", "s_sample_t", "signal_to_noise"), DOUBLE),
+    stretches = _numbered(shaking_stretches(samples, DEVICE_KEY, threshold))
+    picks = _windows_at_starts(samples, stretches, DEVICE_KEY, PHASE_WINDOW_SECONDS).applyInPandas(
+        _pick_window,
+        struct_of(stretch_no=LONG, p_sample_t=DOUBLE, s_sample_t=DOUBLE, signal_to_noise=DOUBLE),
     )
-    return (
-        _windows_at_starts(samples, stretches, DEVICE_KEY, PHASE_WINDOW_SECONDS)
-        .groupBy(*DEVICE_KEY, "start_t", "end_t")
-        .applyInPandas(_pick_window, picked)
-        .select(
-            *DEVICE_KEY,
-            second_of(F.col("start_t")).alias("stretch_start"),
-            second_of(F.col("end_t")).alias("stretch_end"),
-            "p_sample_t",
-            "s_sample_t",
-            (F.col("s_sample_t") - F.col("p_sample_t")).alias("s_minus_p_seconds"),
-            "signal_to_noise",
-        )
+    return stretches.join(picks, "stretch_no").select(
+        *DEVICE_KEY,
+        "stretch_start",
+        "stretch_end",
+        "p_sample_t",
+        "s_sample_t",
+        (F.col("s_sample_t") - F.col("p_sample_t")).alias("s_minus_p_seconds"),
+        "signal_to_noise",
     )
 
 
 def _envelope_of_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
     """How fast the horizontal amplitude grows, on a regular grid around the stretch's start."""
-    _, start_t = key
     times, energy = _times_and_energy(window)
     reach = ENVELOPE_WINDOW_SECONDS * SAMPLES_PER_SECOND
-    grid = start_t + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
+    grid = window["start_t"].iat[0] + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
     width = SAMPLES_PER_SECOND // 2
     amplitude = np.interp(grid, times, np.sqrt(waves.moving_average(energy[:, 1], width)))
     growth = np.maximum(amplitude[width:] - amplitude[:-width], 0)
@@ -211,8 +224,9 @@ def _envelope_of_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
 def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> DataFrame:
     """Per placed stretch, the nearest other device that began to shake shortly before it."""
     slot = time_cell("stretch_start", seconds)
+    stretch = F.struct("stretch_start", "device_id", "stretch_no")
     earlier = stretches.select(
-        F.struct("stretch_start", "device_id").alias("other"),
+        stretch.alias("other"),
         F.col("place").alias("other_place"),
         geo.search_cube(F.col("place"), radius_km).alias("cube"),
         F.explode(F.array(slot, slot + 1)).alias("slot"),
@@ -224,20 +238,14 @@ def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> Da
         .join(earlier, ["slot", "cube"])
         .withColumn("distance_km", geo.great_circle_km(F.col("place"), F.col("other_place")))
         .where(
-            (F.col("other") < F.struct("stretch_start", "device_id"))
+            (F.col("other") < stretch)
             & (F.col("other.device_id") != F.col("device_id"))
             & (seconds_between("other.stretch_start", "stretch_start") <= seconds)
             & (F.col("distance_km") <= radius_km)
         )
-        .groupBy("device_id", "stretch_start")
+        .groupBy("device_id", "stretch_start", "stretch_no")
         .agg(nearest)
-        .select(
-            "device_id",
-            "stretch_start",
-            F.col("nearest.other.device_id").alias("neighbor_id"),
-            F.col("nearest.other.stretch_start").alias("neighbor_start"),
-            "nearest.distance_km",
-        )
+        .select("device_id", "stretch_start", "stretch_no", "nearest.*")
     )
 
 
@@ -255,16 +263,12 @@ def time_lags(
     waveforms are matched by their envelopes. ``correlation`` is 1 for a perfect match.
     """
     samples = readings.where(is_complete())
-    stretches = materialize(
-        with_place(shaking_stretches(samples, ["device_id"]), devices, "stretch_start", country).where(
-            "place IS NOT NULL"
-        )
-    )
+    placed = with_place(shaking_stretches(samples, DEVICE), devices, "stretch_start", country)
+    stretches = _numbered(placed.where("place IS NOT NULL"))
     envelopes = materialize(
-        _windows_at_starts(samples, stretches, ["device_id"], ENVELOPE_WINDOW_SECONDS)
-        .groupBy("device_id", "start_t")
-        .applyInPandas(_envelope_of_window, struct_of(id=STRING, start_t=DOUBLE, growth=DOUBLES))
-        .select("id", second_of(F.col("start_t")), "growth")
+        _windows_at_starts(samples, stretches, DEVICE, ENVELOPE_WINDOW_SECONDS).applyInPandas(
+            _envelope_of_window, struct_of(stretch_no=LONG, growth=DOUBLES)
+        )
     )
 
     @F.pandas_udf(struct_of(shift=DOUBLE, correlation=DOUBLE))
@@ -273,11 +277,19 @@ def time_lags(
         shift, correlation = waves.best_shifts(np.stack(first), np.stack(second), reach)
         return pd.DataFrame({"shift": shift / SAMPLES_PER_SECOND, "correlation": correlation})
 
-    pairs = _nearest_earlier(stretches, radius_km, seconds)
-    lag = seconds_between("neighbor_start", "stretch_start") + F.col("match.shift")
+    lag = seconds_between("other.stretch_start", "stretch_start") + F.col("match.shift")
     return (
-        pairs.join(envelopes.toDF("device_id", "stretch_start", "own"), ["device_id", "stretch_start"])
-        .join(envelopes.toDF("neighbor_id", "neighbor_start", "other"), ["neighbor_id", "neighbor_start"])
-        .withColumn("match", match("other", "own"))
-        .select(*pairs.columns, lag.alias("lag_seconds"), "match.correlation")
+        _nearest_earlier(stretches, radius_km, seconds)
+        .join(envelopes, "stretch_no")
+        .join(envelopes.toDF("other_no", "other_growth"), F.expr("other.stretch_no = other_no"))
+        .withColumn("match", match("other_growth", "growth"))
+        .select(
+            "device_id",
+            "stretch_start",
+            F.col("other.device_id").alias("neighbor_id"),
+            F.col("other.stretch_start").alias("neighbor_start"),
+            "distance_km",
+            lag.alias("lag_seconds"),
+            "match.correlation",
+        )
     )

@@ -11,7 +11,7 @@ from tremorwatch.jobs.compaction import Compaction
 from tremorwatch.jobs.replay import Replay
 from tremorwatch.operators import archive, messages, readings, registry
 from tremorwatch.plans import shared_sql as sql
-from tremorwatch.session import new_work_folder, spread
+from tremorwatch.session import new_work_folder
 from tremorwatch.settings import HOME_COUNTRY, Period
 from tremorwatch.sources.captures import Captures
 from tremorwatch.sources.json_archive import JsonArchive
@@ -108,7 +108,7 @@ QUALIFY gap_end_t - gap_start_t > 0.5
 
 def decode_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the usable sensor messages into typed readings with their arrival data."""
-    return messages.decode_readings(spread(Captures(spark, folder).reading_messages))
+    return messages.decode_readings(Captures(spark, folder).reading_messages)
 
 
 DECODE_READINGS_SQL = f"""
@@ -120,7 +120,7 @@ FROM {sql.DECODED_READINGS}
 def rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the sensor messages that can't be used, with their raw text and a reason."""
     table = quarantine.rejected_readings(spark, new_work_folder(spark, "quarantine"))
-    checked = messages.check_readings(spread(Captures(spark, folder).reading_messages))
+    checked = messages.check_readings(Captures(spark, folder).reading_messages)
     table.append(messages.rejected(checked), new_load_id())
     return table.read()
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tremorwatch.functions.times import DAY, MICROS
-from tremorwatch.session import spread
 from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.tables import Table
 
@@ -77,7 +76,6 @@ class Playback:
         position = F.unix_micros(order) if is_time else F.col(order)
         cuts, last = _cut_evenly(rows, position, segments)
 
-        rows = spread(rows)
         if final_heartbeat:
             heartbeat = spark.range(1, numPartitions=1).select(
                 F.timestamp_micros(F.lit(last + DAY * MICROS)).alias(order),

@@ -1,8 +1,10 @@
 """Stateful operators built on windows that open on first arrival: live peaks, and de-duplication.
 
-Both keep their state per device and minute of sample time, so a busy device spreads over tasks,
-and both fold simultaneous copies inside each input task before the shuffle. The watermark follows
-the broker's clock, never a device's, so one wrong clock costs other devices nothing.
+Both keep their state per device and minute of sample time, so a busy device spreads over tasks.
+Before the shuffle, each input task folds simultaneous copies and packs a key's rows into one.
+
+The watermark follows the broker's clock, never a device's, so one wrong clock costs other devices
+nothing. It only closes windows; it never drops a reading.
 """
 
 from __future__ import annotations
@@ -12,13 +14,16 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
 from tremorwatch.functions.times import MICROS, MINUTE
 from tremorwatch.operators.archive import AXES
 from tremorwatch.operators.readings import is_timed
+from tremorwatch.schemas import LONG, STRING, struct_of
 from tremorwatch.sources.feeds import is_heartbeat
 
 # How far the arrival times of one micro-batch may lie behind those of an earlier one, because
@@ -47,33 +52,49 @@ def window_openers(starts_key: np.ndarray, at: np.ndarray, length: int) -> np.nd
     return np.flatnonzero(opens[:-1])
 
 
-def _combine_in_tasks(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Aggregate within each Arrow batch; Spark allows no aggregation before a state function."""
-    names = [*keys, *aggregates]
-
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(list(keys), use_threads=False)
-            yield from groups.aggregate(list(aggregates.items())).rename_columns(names).to_batches()
+def _packed_by_key(
+    arrivals: DataFrame, layout: np.dtype, aggregates: dict[str, str], shard_skew: str
+) -> GroupedData:
+    """Group a stream by device and by the minute of the first column of ``layout``.
 
-    narrow = rows.select(*names)
-    return narrow.mapInArrow(combine, narrow.schema)
+    Spark allows no aggregation before a state function, so this one works on Arrow batches: rows
+    equal in all but ``aggregates`` are folded, and the columns of ``layout`` become lists. Only an
+    extra row without a device carries the batch's ``clock``, so no pack can count as late.
+    """
+    key = ["device_id", "minute"]
+    identity = [name for name in layout.names if name not in aggregates]
+    rows = arrivals.select(
+        "device_id", F.floor(F.col(layout.names[0]) / MINUTE).alias("minute"), *layout.names
+    )
+    lists = {name: ArrayType(rows.schema[name].dataType) for name in layout.names}
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folded = pa.table(batch).group_by(key + identity, use_threads=False)
+            folded = folded.aggregate(list(aggregates.items())).rename_columns(batch.schema.names)
+            packs = folded.group_by(key, use_threads=False).aggregate([(n, "list") for n in lists])
+            clock = pa.table({"clock": [pc.max(batch["at"])]})
+            both = [packs.rename_columns(batch.schema.names), clock]
+            yield from pa.concat_tables(both, promote_options="default").to_batches()
 
-def _by_device_minute(arrivals: DataFrame, seconds: Column, shard_skew: str) -> GroupedData:
     return (
-        arrivals.withColumns({"minute": F.floor(seconds / MINUTE), "clock": F.timestamp_micros("at")})
+        rows.mapInArrow(pack, struct_of(device_id=STRING, minute=LONG, **lists, clock=LONG))
+        .withColumn("clock", F.timestamp_micros("clock"))
         .withWatermark("clock", shard_skew)
-        .groupBy("device_id", "minute")
+        .groupBy(*key)
     )
 
 
-def _with_held(state: GroupState, chunks: Iterable[pd.DataFrame], layout: np.dtype) -> np.ndarray:
-    """The rows held in ``state`` followed by the new ones, as one record array."""
-    parts = [np.frombuffer(state.get[0] if state.exists else b"", layout)]
-    for chunk in chunks:
-        parts.append(np.rec.fromarrays([chunk[name].to_numpy() for name in layout.names], layout))
-    return np.concatenate(parts)
+def _held(state: GroupState, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(state.get[0] if state.exists else b"", layout)
+
+
+def _unpacked(chunks: Iterable[pd.DataFrame], layout: np.dtype) -> list[np.ndarray]:
+    return [
+        np.rec.fromarrays([np.concatenate(chunk[name].to_numpy()) for name in layout.names], layout)
+        for chunk in chunks
+        if len(chunk) and chunk["device_id"].iat[0] is not None
+    ]
 
 
 def _hold_open(state: GroupState, windows: np.ndarray, length: int) -> np.ndarray:
@@ -105,8 +126,8 @@ def stagger_peaks(
         key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         # An open window acts like one arrival, at its opening, that brings all it has gathered.
-        arrivals = _with_held(state, chunks, _WINDOW)
-        if key[0] is None:
+        arrivals = np.concatenate([_held(state, _WINDOW), *_unpacked(chunks, _WINDOW)])
+        if not len(arrivals):
             return
         arrivals = arrivals[np.lexsort((arrivals["at"], arrivals["second"]))]
         starts_second = np.diff(arrivals["second"], prepend=-1) != 0
@@ -125,9 +146,8 @@ def stagger_peaks(
         F.col("acceleration").isNotNull().cast("long").alias("count"),
         F.col("acceleration").alias("peak"),
     )
-    combined = _combine_in_tasks(arrivals, ["device_id", "second", "at"], count="sum", peak="max")
     return (
-        _by_device_minute(combined, F.col("second"), shard_skew)
+        _packed_by_key(arrivals, _WINDOW, {"count": "sum", "peak": "max"}, shard_skew)
         .applyInPandasWithState(
             advance,
             "device_id string, second long, at long, count long, peak double",
@@ -158,8 +178,11 @@ def drop_resends(
     def advance(
         key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        held = len(_with_held(state, [], _COPY))
-        copies = _with_held(state, chunks, _COPY)
+        held = _held(state, _COPY)
+        copies = np.concatenate([held, *_unpacked(chunks, _COPY)])
+        if len(copies) == len(held):
+            _hold_open(state, held, length)
+            return
         values = np.array([copies[name] for name in _COPY.names[:-1]])
         # The sort is stable, so a remembered reading comes before a copy of the same instant.
         order = np.lexsort((copies["at"], *values))
@@ -167,9 +190,8 @@ def drop_resends(
         same = ((before == after) | (np.isnan(before) & np.isnan(after))).all(axis=0)
         kept = order[window_openers(np.append(True, ~same), copies["at"][order], length)]
         _hold_open(state, copies[kept], length)
-        new = copies[kept[kept >= held]]
-        if len(new):
-            yield pd.DataFrame({"device_id": key[0], **{n: new[n] for n in _COPY.names}})
+        new = copies[kept[kept >= len(held)]]
+        yield pd.DataFrame({"device_id": key[0], **{name: [new[name]] for name in _COPY.names}})
 
     # pandas can't tell null from NaN, so a bit per axis carries the difference through it.
     null_bits = {axis: 1 << index for index, axis in enumerate(AXES)}
@@ -181,15 +203,16 @@ def drop_resends(
         F.when(F.col("nulls").bitwiseAND(bit) == 0, F.coalesce(axis, F.lit(np.nan))).alias(axis)
         for axis, bit in null_bits.items()
     ]
-    combined = _combine_in_tasks(arrivals, ["device_id", *_COPY.names])
+    lists = {name: ArrayType(arrivals.schema[name].dataType) for name in _COPY.names}
     return (
-        _by_device_minute(combined, F.col("sample_t"), shard_skew)
+        _packed_by_key(arrivals, _COPY, {}, shard_skew)
         .applyInPandasWithState(
             advance,
-            "device_id string, sample_t double, x double, y double, z double, nulls long, at long",
+            struct_of(device_id=STRING, **lists),
             "kept binary",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
+        .select("device_id", F.inline(F.arrays_zip(*lists)))
         .select("device_id", *restored, "sample_t", F.timestamp_micros("at").alias("ingest_time"))
     )
