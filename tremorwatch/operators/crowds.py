@@ -12,10 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.session import materialize
-
-# Up to this many crowded keys are broadcast; more are joined by a shuffle.
-_BROADCAST_KEYS = 200_000
+from tremorwatch.session import lookup_side
 
 
 @dataclass(frozen=True)
@@ -36,8 +33,5 @@ class Crowds:
 def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds | None:
     """The keys with more than ``limit`` rows, or None if there are none."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = materialize(counts.where(F.col("_rows") > limit).drop("_rows"))
-    found = crowded.count()
-    if not found:
-        return None
-    return Crowds(F.broadcast(crowded) if found <= _BROADCAST_KEYS else crowded)
+    crowded = lookup_side(counts.where(F.col("_rows") > limit).drop("_rows"))
+    return None if crowded.isEmpty() else Crowds(crowded)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from tremorwatch.operators.readings import has_all_axes, is_complete
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
 from tremorwatch.schemas import BOOLEAN, DOUBLE, DOUBLES, LONG, struct_of
-from tremorwatch.session import materialize
+from tremorwatch.session import lookup_side, materialize
 from tremorwatch.settings import HOME_COUNTRY, SAMPLES_PER_SECOND, SHAKING_THRESHOLD
 
 # Samples and windows meet by an equi-join on device and on time cells of this length.
@@ -84,7 +85,7 @@ def episode_extracts(
     since, until = start - before_seconds, start + after_seconds
     first_t, last_t = archive.sample_time(0), F.col("record_t")
 
-    windows = _in_cells(episodes.select("device_id", "episode_start"), since, until)
+    windows = lookup_side(_in_cells(episodes.select("device_id", "episode_start"), since, until))
     filled = _in_cells(records.where(archive.is_usable() & (F.array_size("y") > 0)), first_t, last_t)
     # A record and a window may share two cells; their match counts in the first of them.
     is_first_shared = F.col("cell") == F.floor(F.greatest(first_t, since) / _CELL_SECONDS)
@@ -145,20 +146,24 @@ def _windows_at_starts(
 ) -> GroupedData:
     """The samples within ``reach_seconds`` of each numbered stretch's start, grouped by stretch."""
     start_t, sample_t = F.col("start_t"), F.col("sample_t")
-    windows = stretches.withColumns(
-        {"start_t": epoch_seconds("stretch_start"), "end_t": epoch_seconds("stretch_end")}
+    windows = stretches.select(
+        *keys,
+        "stretch_no",
+        epoch_seconds("stretch_start").alias("start_t"),
+        epoch_seconds("stretch_end").alias("end_t"),
     )
+    cells = lookup_side(_in_cells(windows, start_t - reach_seconds, start_t + reach_seconds))
     return (
         _at_bounded_rate(samples, keys)
         .withColumn("cell", F.floor(sample_t / _CELL_SECONDS))
-        .join(_in_cells(windows, start_t - reach_seconds, start_t + reach_seconds), [*keys, "cell"])
+        .join(cells, [*keys, "cell"])
         .where(F.abs(sample_t - start_t) <= reach_seconds)
         .select("stretch_no", "start_t", "end_t", "sample_t", *AXES)
         .groupBy("stretch_no")
     )
 
 
-def _times_and_energy(window: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _times_and_energy(window: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A window's distinct times in order, and the energies there. Repeats change nothing."""
     samples = np.column_stack([window[name].to_numpy() for name in ("sample_t", *AXES)])
     samples = samples[np.lexsort(samples.T[::-1])]
@@ -166,8 +171,8 @@ def _times_and_energy(window: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return times, waves.split_energy(waves.without_offset_and_spikes(samples[first, 1:]))
 
 
-def _pick_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
-    start_t, end_t = window["start_t"].iat[0], window["end_t"].iat[0]
+def _pick_window(window: pa.Table) -> pa.Table:
+    start_t, end_t = window["start_t"][0].as_py(), window["end_t"][0].as_py()
     times, energy = _times_and_energy(window)
     # Both arrivals lie between the calmest moment before the stretch and its strongest one.
     level = waves.moving_average(energy[:, 1], SAMPLES_PER_SECOND)
@@ -183,7 +188,9 @@ def _pick_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
         clarity = np.sqrt(energy[strong:].mean() / energy[: weak or strong].mean())
     if weak is not None:
         weak_t = times[weak]
-    return pd.DataFrame([(*key, weak_t, strong_t, clarity)])
+    picks = {"p_sample_t": weak_t, "s_sample_t": strong_t, "signal_to_noise": clarity}
+    columns = {name: pa.array([value], pa.float64()) for name, value in picks.items()}
+    return pa.table({"stretch_no": window["stretch_no"][:1], **columns})
 
 
 def phase_picks(records: DataFrame, threshold: float = SHAKING_THRESHOLD) -> DataFrame:
@@ -195,7 +202,7 @@ def phase_picks(records: DataFrame, threshold: float = SHAKING_THRESHOLD) -> Dat
     """
     samples = archive.flatten(records).where(has_all_axes())
     stretches = _numbered(shaking_stretches(samples, DEVICE_KEY, threshold))
-    picks = _windows_at_starts(samples, stretches, DEVICE_KEY, PHASE_WINDOW_SECONDS).applyInPandas(
+    picks = _windows_at_starts(samples, stretches, DEVICE_KEY, PHASE_WINDOW_SECONDS).applyInArrow(
         _pick_window,
         struct_of(stretch_no=LONG, p_sample_t=DOUBLE, s_sample_t=DOUBLE, signal_to_noise=DOUBLE),
     )
@@ -210,15 +217,15 @@ def phase_picks(records: DataFrame, threshold: float = SHAKING_THRESHOLD) -> Dat
     )
 
 
-def _envelope_of_window(key: tuple, window: pd.DataFrame) -> pd.DataFrame:
+def _envelope_of_window(window: pa.Table) -> pa.Table:
     """How fast the horizontal amplitude grows, on a regular grid around the stretch's start."""
     times, energy = _times_and_energy(window)
     reach = ENVELOPE_WINDOW_SECONDS * SAMPLES_PER_SECOND
-    grid = window["start_t"].iat[0] + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
+    grid = window["start_t"][0].as_py() + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
     width = SAMPLES_PER_SECOND // 2
     amplitude = np.interp(grid, times, np.sqrt(waves.moving_average(energy[:, 1], width)))
     growth = np.maximum(amplitude[width:] - amplitude[:-width], 0)
-    return pd.DataFrame([(*key, growth)])
+    return pa.table({"stretch_no": window["stretch_no"][:1], "growth": [growth]})
 
 
 def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> DataFrame:
@@ -266,7 +273,7 @@ def time_lags(
     placed = with_place(shaking_stretches(samples, DEVICE), devices, "stretch_start", country)
     stretches = _numbered(placed.where("place IS NOT NULL"))
     envelopes = materialize(
-        _windows_at_starts(samples, stretches, DEVICE, ENVELOPE_WINDOW_SECONDS).applyInPandas(
+        _windows_at_starts(samples, stretches, DEVICE, ENVELOPE_WINDOW_SECONDS).applyInArrow(
             _envelope_of_window, struct_of(stretch_no=LONG, growth=DOUBLES)
         )
     )

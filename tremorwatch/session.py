@@ -9,6 +9,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# A few tens of megabytes, for rows of some ids and times.
+BROADCAST_ROWS = 500_000
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -63,6 +67,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Materialize the narrow side of a join, and mark it for broadcast if it is counted as small.
+
+    Adaptive execution would find that out too, but only after shuffling the large side.
+    """
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several outputs are written from them."""

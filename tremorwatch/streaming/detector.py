@@ -51,7 +51,7 @@ class Detector(StreamingJob):
         range_seconds: int = 1,
         shard_skew: str = first_arrival.SHARD_SKEW,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.rejected = quarantine.rejected_readings(spark, folder)
         self.audit = Table(spark, f"{folder}/audit", _AUDIT)
         self.peak_stream = Table(spark, f"{folder}/peak_stream", schemas.RESULT_MESSAGES)
@@ -64,7 +64,7 @@ class Detector(StreamingJob):
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         yield for_each_batch(feed, self.checkpoint("intake"), self._take_in)
         windows = first_arrival.stagger_peaks(
-            self.audit.stream(), self._range_seconds, self._shard_skew
+            self.audit.stream(), self.lanes(), self._range_seconds, self._shard_skew
         )
         yield for_each_batch(windows, self.checkpoint("detect"), self._publish, stateful=True)
 

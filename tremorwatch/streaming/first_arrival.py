@@ -1,7 +1,9 @@
-"""Stateful operators built on windows that open on first arrival: live peaks, and de-duplication.
+"""Windows that open on first arrival, over a stream: live peaks, and de-duplication.
 
-Both keep their state per device and minute of sample time, so a busy device spreads over tasks.
-Before the shuffle, each input task folds simultaneous copies and packs a key's rows into one.
+Calling Python once per key would cost more than the work itself, so keys are hashed into *lanes*.
+A lane is one entry in Spark's state store, holding the open windows of its keys as an Arrow table,
+and is advanced with array operations. A key is one second or one reading, never a whole device,
+so a busy device spreads over all lanes, and a lane gets an even share of a micro-batch.
 
 The watermark follows the broker's clock, never a device's, so one wrong clock costs other devices
 nothing. It only closes windows; it never drops a reading.
@@ -9,35 +11,33 @@ nothing. It only closes windows; it never drops a reading.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
 
-from tremorwatch.functions.times import MICROS, MINUTE
-from tremorwatch.operators.archive import AXES
+from tremorwatch import schemas
+from tremorwatch.functions.times import MICROS
 from tremorwatch.operators.readings import is_timed
-from tremorwatch.schemas import LONG, STRING, struct_of
 from tremorwatch.sources.feeds import is_heartbeat
 
 # How far the arrival times of one micro-batch may lie behind those of an earlier one, because
 # shards are read independently. Every window is held back by this long.
 SHARD_SKEW = "500 milliseconds"
 
-_WINDOW = np.dtype([("second", "i8"), ("at", "i8"), ("count", "i8"), ("peak", "f8")])
-_COPY = np.dtype(
-    [("sample_t", "f8"), ("x", "f8"), ("y", "f8"), ("z", "f8"), ("nulls", "i8"), ("at", "i8")]
-)
+# An input task packs this many Arrow batches at a time.
+_BATCHES_PER_PACKING = 32
 
 
 def window_openers(starts_key: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """The indexes of the arrivals that open a window, for arrivals sorted by key and time.
+    """Which arrivals open a window, for arrivals that are sorted by key and time.
 
     A key's first arrival opens one, and so does any arrival a full length after the one before.
     The other openers are found by hopping from those, for all keys at once.
@@ -49,170 +49,173 @@ def window_openers(starts_key: np.ndarray, at: np.ndarray, length: int) -> np.nd
     found = np.flatnonzero(opens[:-1])
     while len(found := following[found][~opens[following[found]]]):
         opens[found] = True
-    return np.flatnonzero(opens[:-1])
+    return opens[:-1]
+
+
+def _to_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(pa.py_buffer(packed)).read_all()
+
+
+def _value_numbers(values: pa.ChunkedArray) -> np.ndarray:
+    """Equal numbers for equal values; as in Spark's grouping, nulls, NaNs and zeros each agree."""
+    if pa.types.is_floating(values.type):
+        values = pc.if_else(pc.is_nan(values), np.nan, pc.add(values, 0.0))
+    return pc.dictionary_encode(values.combine_chunks(), null_encoding="encode").indices.to_numpy()
+
+
+@dataclass(frozen=True)
+class _Windowing:
+    """The three Python steps of the operator. Rows have the ``keys``, ``at`` and the measures."""
+
+    keys: Sequence[str]
+    measures: Mapping[str, str]
+    length: int
+    emit_on_opening: bool
+
+    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Before the shuffle: fold a key's simultaneous rows, and make one row of each lane's.
+
+        Only an extra row carries the ``clock``, so Spark can't take a pack for late.
+        """
+        for some in batched(batches, _BATCHES_PER_PACKING):
+            rows = pa.Table.from_batches(some)
+            folded = (
+                rows.filter(pc.is_valid(rows["lane"]))
+                .group_by(["lane", *self.keys, "at"], use_threads=False)
+                .aggregate(list(self.measures.items()))
+                .rename_columns(rows.column_names)
+                .sort_by("lane")
+            )
+            lanes, starts, sizes = np.unique(folded["lane"], return_index=True, return_counts=True)
+            unlaned = folded.drop_columns("lane")
+            packs = [_to_bytes(unlaned.slice(*part)) for part in zip(starts, sizes)]
+            yield pa.record_batch(
+                {
+                    "lane": pa.array([*lanes, 0], pa.int32()),
+                    "pack": pa.array([*packs, None], pa.binary()),
+                    "clock": pa.array([None] * len(packs) + [pc.max(rows["at"]).as_py()]),
+                }
+            )
 
+    def advance(
+        self, _: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        """Add a lane's new rows to its open windows, and close those behind the watermark.
+
+        All lanes see the same watermark, so windows close in order of opening across lanes.
+        """
+        held = [_from_bytes(state.get[0])] if state.exists else []
+        arrived = [_from_bytes(pack) for chunk in chunks for pack in chunk["pack"].dropna()]
+        if arrived:
+            # An open window acts like one arrival, at its opening, that brings all it has gathered.
+            windows, opener_rows = self._windows(pa.concat_tables(held + arrived))
+            if self.emit_on_opening:
+                opened = windows.filter(opener_rows >= sum(map(len, held)))
+                yield pd.DataFrame({"pack": [_to_bytes(opened)]})
+        elif held:
+            (windows,) = held
+        else:
+            return
 
-def _packed_by_key(
-    arrivals: DataFrame, layout: np.dtype, aggregates: dict[str, str], shard_skew: str
-) -> GroupedData:
-    """Group a stream by device and by the minute of the first column of ``layout``.
-
-    Spark allows no aggregation before a state function, so this one works on Arrow batches: rows
-    equal in all but ``aggregates`` are folded, and the columns of ``layout`` become lists. Only an
-    extra row without a device carries the batch's ``clock``, so no pack can count as late.
-    """
-    key = ["device_id", "minute"]
-    identity = [name for name in layout.names if name not in aggregates]
-    rows = arrivals.select(
-        "device_id", F.floor(F.col(layout.names[0]) / MINUTE).alias("minute"), *layout.names
-    )
-    lists = {name: ArrayType(rows.schema[name].dataType) for name in layout.names}
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends_ms = (windows["at"].to_numpy() + self.length) // 1000
+        is_open = ends_ms >= state.getCurrentWatermarkMs()
+        if is_open.any():
+            state.update((_to_bytes(windows.filter(is_open)),))
+            state.setTimeoutTimestamp(int(ends_ms[is_open].min()))
+        elif held:
+            state.remove()
+        if not self.emit_on_opening:
+            yield pd.DataFrame({"pack": [_to_bytes(windows.filter(~is_open))]})
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            folded = pa.table(batch).group_by(key + identity, use_threads=False)
-            folded = folded.aggregate(list(aggregates.items())).rename_columns(batch.schema.names)
-            packs = folded.group_by(key, use_threads=False).aggregate([(n, "list") for n in lists])
-            clock = pa.table({"clock": [pc.max(batch["at"])]})
-            both = [packs.rename_columns(batch.schema.names), clock]
-            yield from pa.concat_tables(both, promote_options="default").to_batches()
-
-    return (
-        rows.mapInArrow(pack, struct_of(device_id=STRING, minute=LONG, **lists, clock=LONG))
-        .withColumn("clock", F.timestamp_micros("clock"))
-        .withWatermark("clock", shard_skew)
-        .groupBy(*key)
-    )
-
-
-def _held(state: GroupState, layout: np.dtype) -> np.ndarray:
-    return np.frombuffer(state.get[0] if state.exists else b"", layout)
-
-
-def _unpacked(chunks: Iterable[pd.DataFrame], layout: np.dtype) -> list[np.ndarray]:
-    return [
-        np.rec.fromarrays([np.concatenate(chunk[name].to_numpy()) for name in layout.names], layout)
-        for chunk in chunks
-        if len(chunk) and chunk["device_id"].iat[0] is not None
-    ]
-
-
-def _hold_open(state: GroupState, windows: np.ndarray, length: int) -> np.ndarray:
-    """Keep the windows that the watermark hasn't passed, and return the others.
-
-    All keys see the same watermark, so windows close in order of opening across keys.
-    """
-    ends_ms = (windows["at"] + length) // 1000
-    is_open = ends_ms >= state.getCurrentWatermarkMs()
-    if is_open.any():
-        state.update((windows[is_open].tobytes(),))
-        state.setTimeoutTimestamp(int(ends_ms[is_open].min()))
-    elif state.exists:
-        state.remove()
-    return windows[~is_open]
+            for pack in batch["pack"]:
+                yield from _from_bytes(pack.as_py()).to_batches()
+
+    def _windows(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """The windows of some rows, and the row that opened each; the first of simultaneous ones."""
+        identity = np.array([_value_numbers(rows[key]) for key in self.keys])
+        at = rows["at"].to_numpy()
+        order = np.lexsort((at, *identity))
+        starts_key = np.diff(identity[:, order], prepend=-1).any(axis=0)
+        opens = window_openers(starts_key, at[order], self.length)
+
+        windows = rows.select([*self.keys, "at"]).take(order[opens])
+        for name, aggregate in self.measures.items():
+            members = pa.table({"window": opens.cumsum(), name: rows[name].take(order)})
+            totals = members.group_by("window", use_threads=False).aggregate([(name, aggregate)])
+            windows = windows.append_column(name, totals.sort_by("window")[f"{name}_{aggregate}"])
+        return windows.cast(rows.schema), order[opens]
+
+    def apply(self, rows: DataFrame, lanes: int, shard_skew: str) -> DataFrame:
+        """The stream of windows, each with its opening as ``ingest_time``."""
+        lane = F.when(~is_heartbeat(rows), F.pmod(F.hash(*self.keys), F.lit(lanes)))
+        arrivals = rows.select(
+            lane.alias("lane"), *self.keys, F.unix_micros("ingest_time").alias("at"), *self.measures
+        )
+        windows = schemas.struct_of(**{field.name: field.dataType for field in arrivals.schema[1:]})
+        return (
+            arrivals.mapInArrow(self.pack, "lane int, pack binary, clock long")
+            .withColumn("clock", F.timestamp_micros("clock"))
+            .withWatermark("clock", shard_skew)
+            .groupBy("lane")
+            .applyInPandasWithState(
+                self.advance,
+                outputStructType="pack binary",
+                stateStructType="open_windows binary",
+                outputMode="append",
+                timeoutConf=GroupStateTimeout.EventTimeTimeout,
+            )
+            .mapInArrow(self.unpack, windows)
+            .withColumn("ingest_time", F.timestamp_micros("at"))
+            .drop("at")
+        )
 
 
 def stagger_peaks(
-    accelerations: DataFrame, range_seconds: int = 1, shard_skew: str = SHARD_SKEW
+    accelerations: DataFrame, lanes: int, range_seconds: int = 1, shard_skew: str = SHARD_SKEW
 ) -> DataFrame:
     """A stream of closed windows, from a stream of accelerations and heartbeats.
 
     A second's window opens when its first reading arrives and closes one range later. A reading
-    that misses it opens another, however late it is.
+    that misses it opens another, however late it is. ``lanes`` is fixed for a checkpoint's life.
     """
-    length = range_seconds * MICROS
-
-    def advance(
-        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        # An open window acts like one arrival, at its opening, that brings all it has gathered.
-        arrivals = np.concatenate([_held(state, _WINDOW), *_unpacked(chunks, _WINDOW)])
-        if not len(arrivals):
-            return
-        arrivals = arrivals[np.lexsort((arrivals["at"], arrivals["second"]))]
-        starts_second = np.diff(arrivals["second"], prepend=-1) != 0
-        openers = window_openers(starts_second, arrivals["at"], length)
-        windows = arrivals[openers]
-        windows["count"] = np.add.reduceat(arrivals["count"], openers)
-        windows["peak"] = np.fmax.reduceat(arrivals["peak"], openers)
-        closed = _hold_open(state, windows, length)
-        if len(closed):
-            yield pd.DataFrame({"device_id": key[0], **{n: closed[n] for n in _WINDOW.names}})
-
-    arrivals = accelerations.select(
-        F.when(~is_heartbeat(accelerations), F.col("device_id")).alias("device_id"),
-        F.coalesce(F.unix_seconds("sample_tt"), F.lit(0)).alias("second"),
-        F.unix_micros("ingest_time").alias("at"),
-        F.col("acceleration").isNotNull().cast("long").alias("count"),
-        F.col("acceleration").alias("peak"),
+    arrivals = accelerations.withColumns(
+        {
+            "second": F.unix_seconds("sample_tt"),
+            "count_accel": F.col("acceleration").isNotNull().cast("long"),
+        }
     )
-    return (
-        _packed_by_key(arrivals, _WINDOW, {"count": "sum", "peak": "max"}, shard_skew)
-        .applyInPandasWithState(
-            advance,
-            "device_id string, second long, at long, count long, peak double",
-            "windows binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(
-            "device_id",
-            F.timestamp_seconds("second").alias("acceleration_time"),
-            F.timestamp_micros("at").alias("window_open"),
-            F.col("count").cast("int").alias("count_accel"),
-            F.col("peak").alias("peak_acceleration"),
-        )
+    windowing = _Windowing(
+        ["device_id", "second"],
+        {"count_accel": "sum", "acceleration": "max"},
+        range_seconds * MICROS,
+        emit_on_opening=False,
+    )
+    return windowing.apply(arrivals, lanes, shard_skew).select(
+        "device_id",
+        F.timestamp_seconds("second").alias("acceleration_time"),
+        F.col("ingest_time").alias("window_open"),
+        F.col("count_accel").cast("int"),
+        F.col("acceleration").alias("peak_acceleration"),
     )
 
 
 def drop_resends(
-    readings: DataFrame, memory_seconds: int = 60, shard_skew: str = SHARD_SKEW
+    readings: DataFrame, lanes: int, memory_seconds: int = 60, shard_skew: str = SHARD_SKEW
 ) -> DataFrame:
     """A stream of readings without the copies that follow a kept one within ``memory_seconds``.
 
     ``dropDuplicatesWithinWatermark`` forgets a reading at some batch boundary after the limit.
-    This forgets it exactly at the limit, so the result doesn't depend on the batches.
+    This forgets it exactly at the limit, so the result doesn't depend on the batches. ``lanes``
+    is fixed for a checkpoint's life.
     """
-    length = memory_seconds * MICROS
-
-    def advance(
-        key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        held = _held(state, _COPY)
-        copies = np.concatenate([held, *_unpacked(chunks, _COPY)])
-        if len(copies) == len(held):
-            _hold_open(state, held, length)
-            return
-        values = np.array([copies[name] for name in _COPY.names[:-1]])
-        # The sort is stable, so a remembered reading comes before a copy of the same instant.
-        order = np.lexsort((copies["at"], *values))
-        before, after = values[:, order[:-1]], values[:, order[1:]]
-        same = ((before == after) | (np.isnan(before) & np.isnan(after))).all(axis=0)
-        kept = order[window_openers(np.append(True, ~same), copies["at"][order], length)]
-        _hold_open(state, copies[kept], length)
-        new = copies[kept[kept >= len(held)]]
-        yield pd.DataFrame({"device_id": key[0], **{name: [new[name]] for name in _COPY.names}})
-
-    # pandas can't tell null from NaN, so a bit per axis carries the difference through it.
-    null_bits = {axis: 1 << index for index, axis in enumerate(AXES)}
-    nulls = sum(F.col(axis).isNull().cast("long") * bit for axis, bit in null_bits.items())
-    arrivals = readings.where(is_timed()).withColumns(
-        {"nulls": nulls, "at": F.unix_micros("ingest_time")}
-    )
-    restored = [
-        F.when(F.col("nulls").bitwiseAND(bit) == 0, F.coalesce(axis, F.lit(np.nan))).alias(axis)
-        for axis, bit in null_bits.items()
-    ]
-    lists = {name: ArrayType(arrivals.schema[name].dataType) for name in _COPY.names}
-    return (
-        _packed_by_key(arrivals, _COPY, {}, shard_skew)
-        .applyInPandasWithState(
-            advance,
-            struct_of(device_id=STRING, **lists),
-            "kept binary",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .select("device_id", F.inline(F.arrays_zip(*lists)))
-        .select("device_id", *restored, "sample_t", F.timestamp_micros("at").alias("ingest_time"))
-    )
+    windowing = _Windowing(schemas.SAMPLES.names, {}, memory_seconds * MICROS, emit_on_opening=True)
+    return windowing.apply(readings.where(is_timed() | is_heartbeat(readings)), lanes, shard_skew)

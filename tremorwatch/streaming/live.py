@@ -28,7 +28,7 @@ class LiveSystem(StreamingJob):
         rule: WarningRule = STANDARD_RULE,
         country: str = HOME_COUNTRY,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.detector = Detector(spark, folder, rule)
         self.loader = Loader(spark, folder)
         self.notifier = Notifier(spark, folder, directory, country)

@@ -33,7 +33,7 @@ class Loader(StreamingJob):
         streams: StreamNames = STANDARD_STREAMS,
         reset: bool = False,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.peaks = ServingTable(spark, folder, PEAKS, traced=True)
         self.warnings = ServingTable(spark, folder, WARNINGS, traced=True)
         self.rejected = quarantine.rejected_results(spark, folder)

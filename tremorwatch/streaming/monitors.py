@@ -52,7 +52,7 @@ class SilenceMonitor(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 5) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.notices = Table(spark, f"{folder}/silence_notices", _NOTICES)
         self._last_arrivals = Table(spark, f"{folder}/last_arrivals", _LAST_ARRIVALS)
         self._limit = limit_seconds
@@ -106,7 +106,7 @@ class ShardLoad(StreamingJob):
     """Appends to ``windows`` each shard's messages, bytes and keys per window of arrival time."""
 
     def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 10) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.windows = Table(spark, f"{folder}/shard_load", _SHARD_WINDOWS)
         self._duration = f"{window_seconds} seconds"
 
@@ -142,7 +142,7 @@ class CoincidenceAlarm(StreamingJob):
     def __init__(
         self, spark: SparkSession, folder: str, least_devices: int = 3, step_seconds: int = 5
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.alarms = Table(spark, f"{folder}/alarms", _ALARMS, day_of="window_start")
         self._tallies = Table(spark, f"{folder}/tallies", _TALLIES, day_of="window_start")
         self._least_devices = least_devices
@@ -182,7 +182,7 @@ class DeviceStatus(StreamingJob):
     def __init__(
         self, spark: SparkSession, folder: str, threshold: float = SHAKING_THRESHOLD
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.status = Table(spark, f"{folder}/device_status", _STATUS)
         self._threshold = threshold
 

@@ -34,7 +34,7 @@ class Notifier(StreamingJob):
     def __init__(
         self, spark: SparkSession, folder: str, directory: Directory, country: str = HOME_COUNTRY
     ) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.desk = AlertDesk(spark, folder, country)
         self._directory = directory
 

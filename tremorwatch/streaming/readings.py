@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +14,14 @@ from tremorwatch.functions.numbers import horizontal_magnitude
 from tremorwatch.functions.times import plus_seconds, second_of
 from tremorwatch.operators import detection, messages, readings
 from tremorwatch.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
+from tremorwatch.settings import utc
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming import first_arrival
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 
+_OLDEST = "oldest"
+
 _SECOND = struct_of(device_id=STRING, acceleration_time=TIMESTAMP)
 _PEAKS = struct_of(_SECOND, count_accel=INT, peak_acceleration=DOUBLE)
 _WINDOWS = struct_of(_SECOND, window_open=TIMESTAMP, count_accel=INT, peak_acceleration=DOUBLE)
@@ -39,15 +42,14 @@ class Subscription(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, since: datetime | None = None) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.accelerations = Table(spark, f"{folder}/accelerations", _ACCELERATIONS)
-        position = Table(spark, f"{folder}/start_position", struct_of(since=TIMESTAMP))
-        position.append(spark.range(1, numPartitions=1).select(F.lit(since).alias("since")), "start")
-        self._since_micros = position.read().select(F.unix_micros("since")).first()[0]
+        self._position = _OLDEST if since is None else f"{since.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        if self._since_micros is not None:
-            feed = feed.where(F.col("ingest_time") >= F.timestamp_micros(F.lit(self._since_micros)))
+        position = self.fixed_at_first_start("start_position", self._position)
+        if position != _OLDEST:
+            feed = feed.where(F.col("ingest_time") >= F.lit(utc(position)))
         decoded = readings.with_acceleration(messages.decode_readings(feed))
         yield for_each_batch(decoded, self.checkpoint("subscribe"), self.accelerations.append)
 
@@ -56,12 +58,12 @@ class ResendFilter(StreamingJob):
     """Appends to ``kept`` the readings that are not a recent one sent again."""
 
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = 60) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.kept = Table(spark, f"{folder}/kept", struct_of(schemas.SAMPLES, ingest_time=TIMESTAMP))
         self._memory_seconds = memory_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        kept = first_arrival.drop_resends(feed, self._memory_seconds)
+        kept = first_arrival.drop_resends(feed, self.lanes(), self._memory_seconds)
         yield for_each_batch(kept, self.checkpoint("dedup"), self.kept.append, stateful=True)
 
 
@@ -69,13 +71,13 @@ class StaggerPeaks(StreamingJob):
     """Appends to ``peaks`` every closed first-arrival window. No reading is too late for one."""
 
     def __init__(self, spark: SparkSession, folder: str, range_seconds: int = 2) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.peaks = Table(spark, f"{folder}/peaks", _WINDOWS)
         self._range_seconds = range_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         usable = readings.with_acceleration(feed.where(readings.is_detectable() | is_heartbeat(feed)))
-        windows = first_arrival.stagger_peaks(usable, self._range_seconds)
+        windows = first_arrival.stagger_peaks(usable, self.lanes(), self._range_seconds)
         yield for_each_batch(windows, self.checkpoint("stagger"), self.peaks.append, stateful=True)
 
 
@@ -87,7 +89,7 @@ class BoundedPeaks(StreamingJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 2) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.peaks = Table(spark, f"{folder}/peaks", _PEAKS)
         self.set_aside = Table(spark, f"{folder}/set_aside", struct_of(schemas.READINGS, timing=STRING))
         self._tolerance = tolerance_seconds

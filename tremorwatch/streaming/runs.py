@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from itertools import islice
 from typing import Self
@@ -10,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorwatch.session import cached
+from tremorwatch.session import cached, task_count
 from tremorwatch.sources.feeds import Playback
+from tremorwatch.sources.folders import Folder
+
+LANES_PER_TASK = 4
 
 
 def for_each_batch(
@@ -87,18 +91,30 @@ class Running:
         self.stop()
 
 
-class StreamingJob:
+class StreamingJob(ABC):
     """A job whose tables and checkpoints all lie in ``folder``."""
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
         self.folder = folder
 
+    @abstractmethod
+    def queries(self, feed: DataFrame) -> Iterable[StreamingQuery]:
+        """Start the job's queries one by one, upstream ones first."""
+
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
-    def queries(self, feed: DataFrame) -> Iterable[StreamingQuery]:
-        """Start the job's queries one by one, upstream ones first."""
-        raise NotImplementedError
+    def fixed_at_first_start(self, name: str, value: str) -> str:
+        """Note ``value`` beside the checkpoints, unless an earlier start has; return what holds."""
+        note = Folder(self.spark, self.checkpoint(name))
+        if not note.names():
+            Folder(self.spark, f"{note.path}/{value}").create()
+        return note.names()[0]
+
+    def lanes(self) -> int:
+        """How many lanes hold the job's keyed state: a few per task of the cluster it began on."""
+        return int(self.fixed_at_first_start("lanes", str(LANES_PER_TASK * task_count(self.spark))))
 
     def start(self, feed: DataFrame) -> Running:
         """Start reading the streaming DataFrame ``feed``, or resume where the job stopped."""

@@ -49,7 +49,7 @@ class WarningStream(StreamingJob):
     """Appends to the table ``warnings`` from a stream of stored peaks, in order of their ids."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: WarningRule = STANDARD_RULE) -> None:
-        super().__init__(folder)
+        super().__init__(spark, folder)
         self.warnings = Table(spark, f"{folder}/warnings", _WARNINGS)
         self._recent = RecentPeaks(spark, folder, rule)
 
