@@ -13,9 +13,12 @@ _ENERGY_FLOOR = 1e-9
 # A sample this many times stronger than all around it is a glitch, not ground motion.
 _SPIKE_FACTOR = 20
 
-# A phase has to last this many samples, and to multiply the energy by this factor.
+# A phase has to last this many samples, and to multiply the energy of some axis by this factor.
 _LEAST_PHASE_SAMPLES = 8
-_LEAST_JUMP = 3.0
+_LEAST_JUMP = 1.8
+
+# A step has to improve the information criterion by this much; steady noise stays well below.
+_LEAST_GAIN = 25.0
 
 
 def without_offset_and_spikes(waveform: np.ndarray) -> np.ndarray:
@@ -32,11 +35,15 @@ def split_energy(waveform: np.ndarray) -> np.ndarray:
     return np.column_stack([squares[:, 0], squares[:, 1] + squares[:, 2]]) + _ENERGY_FLOOR
 
 
+def _cost(*stretches: np.ndarray) -> float:
+    """The Akaike information criterion, up to a constant, of stretches of steady variance."""
+    return sum(len(energy) * np.log(energy.mean(axis=0)).sum() for energy in stretches)
+
+
 def _best_rise(energy: np.ndarray) -> int | None:
     """The sample at which the energy most likely steps up, or None if it never does.
 
-    This is Maeda's (1985) picker: the split with the least Akaike information criterion for two
-    stretches of steady variance.
+    This is Maeda's (1985) picker: the split into two stretches that has the least cost.
     """
     count = len(energy)
     before = np.arange(_LEAST_PHASE_SAMPLES, count - _LEAST_PHASE_SAMPLES + 1)
@@ -47,30 +54,31 @@ def _best_rise(energy: np.ndarray) -> int | None:
     late = np.maximum((sums[-1] - sums[before - 1]) / (count - before)[:, None], _ENERGY_FLOOR)
     cost = before * np.log(early).sum(axis=1) + (count - before) * np.log(late).sum(axis=1)
     best = cost.argmin()
-    return int(before[best]) if late[best].sum() >= _LEAST_JUMP * early[best].sum() else None
+    is_clear = _cost(energy) - cost[best] >= _LEAST_GAIN
+    return int(before[best]) if is_clear and any(late[best] >= _LEAST_JUMP * early[best]) else None
 
 
-def _vertical_share(energy: np.ndarray) -> float:
-    return energy[:, 0].sum() / energy.sum()
+def _turns_sideways(weak: np.ndarray, strong: np.ndarray) -> bool:
+    (weak_up, weak_across), (strong_up, strong_across) = weak.mean(axis=0), strong.mean(axis=0)
+    is_stronger = strong_across >= 3 * weak_across
+    return is_stronger and weak_up / weak_across >= max(0.6, 2.5 * strong_up / strong_across)
 
 
 def pick_phases(energy: np.ndarray) -> tuple[int | None, int | None]:
     """The first samples of the weak and the strong wave, in energies that end near their peak.
 
-    The weak wave shakes mostly up and down and the strong one sideways. Two rises count as these
-    two waves only if they show that turn; otherwise there is one arrival and no weak wave.
+    The clearest rise may be either wave, so both readings are tried. The weak wave shakes mostly
+    up and down and the strong one sideways; without that turn there is one arrival and no weak wave.
     """
     rise = _best_rise(energy)
     if rise is None:
         return None, None
+    pairs = []
     for weak in (rise, _best_rise(energy[:rise])):
         delay = None if weak is None else _best_rise(energy[weak:, 1:])
-        if delay is None:
-            continue
-        strong = weak + delay
-        if _vertical_share(energy[weak:strong]) > max(0.4, 1.5 * _vertical_share(energy[strong:])):
-            return _best_rise(energy[:strong]) or weak, strong
-    return None, rise
+        if delay is not None and _turns_sideways(*np.split(energy[weak:], [delay])):
+            pairs.append((_best_rise(energy[: weak + delay]) or weak, weak + delay))
+    return min(pairs, key=lambda pair: _cost(*np.split(energy, pair)), default=(None, rise))
 
 
 def moving_average(values: np.ndarray, width: int) -> np.ndarray:

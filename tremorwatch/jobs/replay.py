@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorwatch.functions.times import epoch_to_timestamp
 from tremorwatch.jobs import quarantine
 from tremorwatch.operators import archive, messages
 from tremorwatch.schemas import STRING, TIMESTAMP, struct_of
@@ -60,6 +61,20 @@ class Replay:
             if not self.messages.has_load(_load_id(leg)):
                 self._publish(source.read(leg.country, period), devices, leg, selection.period)
 
+    def as_arrivals(self, shards: int = 8) -> DataFrame:
+        """The published messages as a broker would deliver them, each at its sample's own time.
+
+        Played back by ``ingest_time``, they feed the detector without a broker in between.
+        """
+        sample_t = F.get_json_object("payload", "$.sample_t").cast("double")
+        return self.messages.read().select(
+            F.xxhash64("payload").alias("sequence_no"),
+            "partition_key",
+            "payload",
+            epoch_to_timestamp(sample_t).alias("ingest_time"),
+            F.pmod(F.hash("partition_key"), F.lit(shards)).cast("string").alias("shard_id"),
+        )
+
     def _publish(
         self, stored: DataFrame, devices: DataFrame, leg: ArchiveSelection, whole: Period
     ) -> None:

@@ -75,9 +75,9 @@ def _carried_openings(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
     def follow(openings: Column, link: Column) -> Column:
-        busy_until = F.try_element_at(openings, F.lit(-1)) + _length()
-        taken = count_leading(link.routes, lambda route: route.first < busy_until)
-        return F.concat(openings, F.array(link.routes[taken].last))
+        previous = F.try_element_at(openings, F.lit(-1))
+        taken = count_leading(link.routes, lambda route: route.first < previous + _length())
+        return F.concat(openings, F.array(F.coalesce(F.get(link.routes, taken).last, previous)))
 
     openings = F.aggregate("links", F.array().cast("array<long>"), follow)
     handed_on = F.inline(F.arrays_zip("links.block_end", openings))

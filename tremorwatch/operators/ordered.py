@@ -175,7 +175,7 @@ def sum_after(value: Column) -> RunningTotal:
     def rest(part: Column, in_order: WindowSpec) -> Column:
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        later = F.sum(part).over(whole) - F.sum(part).over(so_far)
+        later = F.sum(part).over(whole) - F.coalesce(F.sum(part).over(so_far), F.lit(0))
         return F.when(later != 0, later)
 
     return RunningTotal(value, rest, F.sum, _add)

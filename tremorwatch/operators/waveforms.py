@@ -222,8 +222,9 @@ def _envelope_of_window(window: pa.Table) -> pa.Table:
     times, energy = _times_and_energy(window)
     reach = ENVELOPE_WINDOW_SECONDS * SAMPLES_PER_SECOND
     grid = window["start_t"][0].as_py() + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
-    width = SAMPLES_PER_SECOND // 2
-    amplitude = np.interp(grid, times, np.sqrt(waves.moving_average(energy[:, 1], width)))
+    width = SAMPLES_PER_SECOND
+    # The fourth root gives the wave's onset more weight than the swells that follow it.
+    amplitude = np.interp(grid, times, waves.moving_average(energy[:, 1], width) ** 0.25)
     growth = np.maximum(amplitude[width:] - amplitude[:-width], 0)
     return pa.table({"stretch_no": window["stretch_no"][:1], "growth": [growth]})
 

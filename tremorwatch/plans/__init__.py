@@ -6,3 +6,36 @@ folder under ``spark.checkpoint.dir`` and return what they read back from there.
 Most are followed by a ``*_SQL`` constant: the same result stated as plainly as possible in DuckDB
 SQL, without regard for scale. The tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tremorwatch.plans import (
+    alerts,
+    detection,
+    events,
+    health,
+    ingest,
+    models,
+    reports,
+    serving,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def by_name() -> dict[str, Query]:
+    """All ready-made queries under their function names."""
+    return {
+        name: function
+        for module in (ingest, detection, alerts, serving, reports, streams, events, health, models)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from tremorwatch.functions.times import DAY, MICROS
+from tremorwatch.schemas import BOOLEAN, struct_of
 from tremorwatch.sources.folders import Folder
-from tremorwatch.sources.tables import Table
+from tremorwatch.sources.tables import Table, new_load_id
 
 HEARTBEAT = "is_heartbeat"
 
@@ -47,6 +48,12 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     )
 
 
+def to_broker_records(messages: DataFrame) -> DataFrame:
+    """Sensor or result messages, batch or streaming, as rows for Spark's Kafka sink."""
+    names = {"stream_name": "topic", "partition_key": "key", "payload": "value"}
+    return messages.select(*(F.col(n).alias(names[n]) for n in names if n in messages.columns))
+
+
 def read_broker(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Subscribe through Spark's Kafka connector, which must be on the class path.
 
@@ -60,7 +67,8 @@ class Playback:
 
     ``order`` is a timestamp or integer column without nulls. The capture is cut in one pass, into
     at least ``segments`` parts and as many more as keep a micro-batch bounded. With
-    ``final_heartbeat``, a heartbeat a day after the last arrival ends the feed.
+    ``final_heartbeat``, a heartbeat a day after the last arrival ends the feed. A playback in a
+    ``folder`` that was used before goes on with the segments that are left there.
     """
 
     def __init__(
@@ -72,21 +80,14 @@ class Playback:
         final_heartbeat: bool = False,
     ) -> None:
         spark = rows.sparkSession
-        is_time = isinstance(rows.schema[order].dataType, TimestampType)
-        position = F.unix_micros(order) if is_time else F.col(order)
-        cuts, last = _cut_evenly(rows, position, segments)
-
-        if final_heartbeat:
-            heartbeat = spark.range(1, numPartitions=1).select(
-                F.timestamp_micros(F.lit(last + DAY * MICROS)).alias(order),
-                F.lit(True).alias(HEARTBEAT),
-            )
-            rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-        segment = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-
-        self._feed = Table(spark, f"{folder}/feed", rows.schema)
+        schema = struct_of(rows.schema, **{HEARTBEAT: BOOLEAN}) if final_heartbeat else rows.schema
+        self._feed = Table(spark, f"{folder}/feed", schema)
         self._waiting = Folder(spark, f"{folder}/unpublished")
-        rows.withColumn("segment", segment).write.partitionBy("segment").parquet(self._waiting.path)
+        if "unpublished" not in Folder(spark, folder).names():
+            staged = f"{folder}/_staged-{new_load_id()}"
+            cut = _in_segments(rows, order, segments, final_heartbeat)
+            cut.write.partitionBy("segment").parquet(staged)
+            Folder(spark, folder).move_in(staged, "unpublished")
 
     def stream(self) -> DataFrame:
         """The streaming DataFrame of everything published so far, and later."""
@@ -100,6 +101,28 @@ class Playback:
             yield number
 
 
+def _in_segments(rows: DataFrame, order: str, segments: int, final_heartbeat: bool) -> DataFrame:
+    is_time = isinstance(rows.schema[order].dataType, TimestampType)
+    position = F.unix_micros(order) if is_time else F.col(order)
+    cuts, last = _cut_evenly(rows, position, segments)
+    if final_heartbeat:
+        heartbeat = rows.sparkSession.range(1, numPartitions=1).select(
+            F.timestamp_micros(F.lit(last + DAY * MICROS)).alias(order), F.lit(True).alias(HEARTBEAT)
+        )
+        rows = rows.unionByName(heartbeat, allowMissingColumns=True)
+    return rows.withColumn("segment", _cuts_passed(position, cuts))
+
+
+def _cuts_passed(position: Column, cuts: list[int]) -> Column:
+    """How many of the sorted ``cuts`` lie below ``position``, by bisection."""
+    if not cuts:
+        return F.lit(0)
+    middle = len(cuts) // 2
+    return F.when(position <= cuts[middle], _cuts_passed(position, cuts[:middle])).otherwise(
+        middle + 1 + _cuts_passed(position, cuts[middle + 1 :])
+    )
+
+
 def _cut_evenly(rows: DataFrame, position: Column, least_parts: int) -> tuple[list[int], int]:
     """The positions after which a new segment starts, and the last position of all."""
     spark = rows.sparkSession

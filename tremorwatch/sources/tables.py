@@ -47,7 +47,7 @@ class Table:
     """A folder of Parquet loads.
 
     With ``day_of``, each load is divided by the UTC ``day`` of that time column, below any
-    columns in ``divided_by``.
+    columns in ``divided_by``, which must be text and never null.
     """
 
     def __init__(
@@ -62,6 +62,7 @@ class Table:
         self.schema = schema
         self._folder = Folder(spark, path)
         self._day_of = day_of
+        self._divided_by = divided_by
         self._partitions = [*divided_by, DAY] if day_of else list(divided_by)
         self._written_here: list[_Load] = []
 
@@ -180,7 +181,11 @@ class Table:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        # Spark files an empty text under the folder for null.
+        return rows.select(
+            *(F.nvl(n, F.lit("")).alias(n) if n in self._divided_by else n for n in schema.names)
+        )
 
     def _write(self, rows: DataFrame, mode: str, load_id: str, presorted: bool) -> None:
         if not re.fullmatch(_LOAD_ID, load_id):

@@ -72,6 +72,7 @@ class Running:
     def follow(self, playback: Playback, segments: int | None = None) -> None:
         """Play ``segments`` of a capture, by default all that are left, and then stop."""
         with self:
+            self.catch_up()
             for _ in islice(playback.publish(), segments):
                 self.catch_up()
 
