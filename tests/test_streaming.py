@@ -114,7 +114,7 @@ def test_resend_filter(survive, data):
 
 def test_subscription_remembers_its_start_position(data, folder):
     playback = Playback(data.reading_messages, "ingest_time", f"{folder}/playback", 4)
-    readings.Subscription(data.spark, folder, streams.START_POSITION).play(playback, segments=1)
+    readings.Subscription(data.spark, folder).play(playback, 1, since=streams.START_POSITION)
     resumed = readings.Subscription(data.spark, folder)
     resumed.play(playback)
     assert_matches(resumed.accelerations.read(), data, streams.STREAM_FROM_POSITION_SQL)

@@ -6,6 +6,7 @@ import argparse
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from contextlib import suppress
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -46,7 +47,8 @@ def _streams(args: Namespace) -> StreamNames:
 def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
     if getattr(args, "replayed", None):
         arrivals = Replay(job.spark, args.replayed).as_arrivals()
-        job.play(Playback(arrivals, "ingest_time", f"{args.out}/playback", final_heartbeat=True))
+        playback = Playback(arrivals, "ingest_time", f"{args.out}/playback", final_heartbeat=True)
+        job.play(playback, since=args.since)
         return
     if args.kafka:
         feed = read_broker(job.spark, dict(option.split("=", 1) for option in args.kafka))
@@ -55,7 +57,7 @@ def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
         feed, *others = (Table(job.spark, path, with_heartbeats).stream() for path in args.feed)
         for other in others:
             feed = feed.unionByName(other)
-    with job.start(feed) as running, suppress(KeyboardInterrupt):
+    with job.start(feed, args.since) as running, suppress(KeyboardInterrupt):
         if args.once:
             running.catch_up()
         else:
@@ -168,6 +170,11 @@ def _add_feed(parser: ArgumentParser, of_sensors: bool = False) -> None:
     add("--kafka", nargs="+", metavar="OPTION=VALUE", help="subscribe with these Kafka options")
     if of_sensors:
         add("--replayed", metavar="FOLDER", help="play back what the replay command wrote there")
+    parser.add_argument(
+        "--since",
+        type=lambda text: datetime.now(UTC) if text == "now" else utc(text),
+        help="on a first start, skip what arrived before this instant or before 'now'",
+    )
     parser.add_argument("--once", action="store_true", help="stop after catching up")
 
 

@@ -6,6 +6,8 @@ in the space around the globe, so the poles and the date line need no special ca
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,30 @@ def cube_of(at: Column, side_km: float) -> Column:
     return F.array(*(F.floor(axis / side_km) for axis in _in_space(at)))
 
 
+def patch_of(at: Column, radius_km: float) -> Column:
+    """A much finer cube than :func:`search_cube`, and inside it; for treating close places as one."""
+    return cube_of(at, radius_km / 8)
+
+
+def bounding_box(at: Column) -> Column:
+    """An aggregate: the ``low`` and ``high`` bound of some places on each axis in space."""
+    bounds = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in _in_space(at))
+    return F.array(*bounds)
+
+
+def box_is_within(box: Column, at: Column, radius_km: float) -> Column:
+    """True if all places in a box are within ``radius_km`` of ``at``, false if none, else null."""
+    nearest, farthest = F.lit(0.0), F.lit(0.0)
+    for number, axis in enumerate(_in_space(at)):
+        below, above = box[number].low - axis, axis - box[number].high
+        nearest += F.greatest(below, above, F.lit(0.0)) ** 2
+        farthest += F.least(below, above) ** 2
+    chord_km = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
+    return F.when(F.sqrt(farthest) < chord_km - _SLACK_KM, True).when(
+        F.sqrt(nearest) > chord_km + _SLACK_KM, False
+    )
+
+
 def search_cube(at: Column, radius_km: float) -> Column:
     """The one cube under which searches of ``radius_km`` find a place."""
     return cube_of(at, 2 * radius_km)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tremorwatch import schemas
 from tremorwatch.operators import alerts
 from tremorwatch.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct_of
-from tremorwatch.session import cached
+from tremorwatch.session import cached, materialize
 from tremorwatch.settings import HOME_COUNTRY
 from tremorwatch.sources.tables import Table, new_load_id
 
@@ -98,9 +98,11 @@ def merge_sent_alerts(
 ) -> Table:
     """Upsert new alerts into the record in ``folder``, one row per device, and return it.
 
-    A device's last alert is the later of those in the record and in the log ``sent_alerts``.
+    On first use the record is filled from the log ``sent_alerts``. A row's ``outcome`` and
+    ``previous_time`` tell of its last change.
     """
     record = Table(warnings.sparkSession, f"{folder}/alerted_devices", _RECORD)
-    known = record.read().select(*schemas.SENT_ALERTS.names).unionByName(sent_alerts)
-    record.replace(alerts.merge_alert_record(known, warnings, rearm_date), new_load_id())
+    record.replace(alerts.merge_alert_record(sent_alerts, warnings.limit(0), rearm_date), "start")
+    merged = alerts.merge_alert_record(record.read(), warnings, rearm_date)
+    record.upsert(materialize(merged.where("outcome != 'kept'")), ["device_id"], new_load_id())
     return record

@@ -10,7 +10,7 @@ from tremorwatch.jobs import quarantine
 from tremorwatch.jobs.alerting import AlertDesk
 from tremorwatch.operators import alerts, archive, detection
 from tremorwatch.operators.messages import PEAKS, WARNINGS
-from tremorwatch.session import materialize
+from tremorwatch.session import concurrently, lookup_side, materialize
 from tremorwatch.settings import (
     HOME_COUNTRY,
     STANDARD_RULE,
@@ -49,13 +49,20 @@ class Backfill:
         usable, unusable = quarantine.split_records(
             archive.select_records(records, devices, self._selection)
         )
-        self.unusable.replace(unusable, load_id)
-
-        peaks = _stored_peaks_of(archive.samples_in(usable, self._selection.period))
-        self.peaks.refill(peaks, load_id)
+        spark = records.sparkSession
+        peaks, _ = concurrently(
+            spark,
+            lambda: _stored_peaks_of(archive.samples_in(usable, self._selection.period)),
+            lambda: self.unusable.replace(unusable, load_id),
+        )
         warnings = materialize(detection.warnings(peaks, self._rule))
-        self.warnings.refill(warnings, load_id)
-        self.desk.raise_alerts(alerts.first_per_device(warnings), devices, subscriber_lists, load_id)
+        first = alerts.first_per_device(warnings)
+        concurrently(
+            spark,
+            lambda: self.desk.raise_alerts(first, devices, subscriber_lists, load_id),
+            lambda: self.warnings.refill(warnings, load_id),
+            lambda: self.peaks.refill(peaks, load_id),
+        )
 
     def summary(self) -> DataFrame:
         """Each alert with the number of its device's stored warnings."""
@@ -74,7 +81,7 @@ def replace_device_days(
         return
     fresh = _stored_peaks_of(archive.flatten(records.where(F.col("country") == country)))
     day = utc_date("acceleration_time")
-    device_days = fresh.select("device_id", day.alias("peak_date")).distinct()
+    device_days = lookup_side(fresh.select("device_id", day.alias("peak_date")).distinct())
 
     def combine(stored: DataFrame) -> DataFrame:
         others = stored.withColumn("peak_date", day).join(

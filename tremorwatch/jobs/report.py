@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tremorwatch.operators import reports
+from tremorwatch.session import concurrently
 from tremorwatch.settings import utc
 from tremorwatch.sources.tables import Table, new_load_id
 
@@ -50,8 +51,7 @@ def write_report(
         "warning_history": reports.warning_history(stored_warnings, watched),
         "series": series.sortWithinPartitions("device_id", "point_no"),
     }
-    tables, load_id = {}, new_load_id()
-    for name, rows in sections.items():
-        tables[name] = Table(rows.sparkSession, f"{folder}/{name}", rows.schema)
-        tables[name].replace(rows, load_id)
+    spark, load_id = stored_peaks.sparkSession, new_load_id()
+    tables = {name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in sections.items()}
+    concurrently(spark, *(partial(tables[name].replace, sections[name], load_id) for name in tables))
     return tables

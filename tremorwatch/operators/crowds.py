@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.session import lookup_side
+from tremorwatch.session import broadcast_if_few, materialize
 
 
 @dataclass(frozen=True)
@@ -33,5 +33,6 @@ class Crowds:
 def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds | None:
     """The keys with more than ``limit`` rows, or None if there are none."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = lookup_side(counts.where(F.col("_rows") > limit).drop("_rows"))
-    return None if crowded.isEmpty() else Crowds(crowded)
+    crowded = materialize(counts.where(F.col("_rows") > limit).drop("_rows"))
+    found = crowded.count()
+    return Crowds(broadcast_if_few(crowded, found)) if found else None

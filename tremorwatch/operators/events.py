@@ -12,7 +12,7 @@ from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.reports import measured_peaks, strongest
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.session import materialize, task_count
+from tremorwatch.session import lookup_side, materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 EPISODE_GAP_SECONDS = 5
@@ -44,38 +44,47 @@ def episodes(warnings: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> Dat
     )
 
 
-def _event_spans(warnings: DataFrame, gap_seconds: int) -> DataFrame:
-    """When each event of the whole network started and ended, and which device warned first."""
-    cells = (
+def _event_cells(warnings: DataFrame, gap_seconds: int, margin_seconds: int = 0) -> DataFrame:
+    """Each event's start, end and first device, once per time ``cell`` that it or its margin touches.
+
+    Cells are as long as the gap, so there are about as many rows as the calendar has such cells,
+    however many devices warn.
+    """
+    spans = (
         timed_warnings(warnings)
         .groupBy(time_cell("warning_time", HOUR), time_cell("warning_time", gap_seconds))
         .agg(*_span_of_warnings(), F.min(F.struct("warning_time", "device_id")).alias("first"))
     )
-    return sessionize(cells, [], gap_seconds, {"first": F.min}).select(
-        F.col("first_time").alias("event_start"),
-        F.col("last_time").alias("event_end"),
-        F.col("first.device_id").alias("first_device"),
+    cells = F.sequence(
+        time_cell(plus_seconds("first_time", -margin_seconds), gap_seconds),
+        time_cell(plus_seconds("last_time", margin_seconds), gap_seconds),
+    )
+    return lookup_side(
+        sessionize(spans, [], gap_seconds, {"first": F.min}).select(
+            F.col("first_time").alias("event_start"),
+            F.col("last_time").alias("event_end"),
+            F.col("first.device_id").alias("first_device"),
+            F.explode(cells).alias("cell"),
+        )
     )
 
 
 def _join_events(
-    rows: DataFrame, time: str, spans: DataFrame, gap_seconds: int, margin_seconds: int = 0
+    rows: DataFrame, time: str, event_cells: DataFrame, gap_seconds: int, margin_seconds: int = 0
 ) -> DataFrame:
-    """Match rows to the event around their time, by an equi-join on cells as long as the gap."""
-    begin = plus_seconds("event_start", -margin_seconds)
-    end = plus_seconds("event_end", margin_seconds)
-    cells = F.sequence(time_cell(begin, gap_seconds), time_cell(end, gap_seconds))
-    return rows.join(
-        spans.withColumn("_cell", F.explode(cells)),
-        (time_cell(time, gap_seconds) == F.col("_cell")) & F.col(time).between(begin, end),
-    ).drop("_cell")
+    """Match rows to the event around their time."""
+    is_around = F.col(time).between(
+        plus_seconds("event_start", -margin_seconds), plus_seconds("event_end", margin_seconds)
+    )
+    placed = rows.withColumn("cell", time_cell(time, gap_seconds))
+    return placed.join(event_cells, "cell").where(is_around)
 
 
-def _picks(warnings: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+def _picks(warnings: DataFrame, event_cells: DataFrame, gap_seconds: int) -> DataFrame:
     """One row per event and device that warned in it."""
     return (
-        _join_events(timed_warnings(warnings), "warning_time", spans, gap_seconds)
-        .groupBy(*spans.columns, "device_id")
+        _join_events(timed_warnings(warnings), "warning_time", event_cells, gap_seconds)
+        .groupBy("event_start", "event_end", "first_device", "device_id")
         .agg(*_span_of_warnings(), F.count("*").alias("warning_count"))
     )
 
@@ -83,7 +92,7 @@ def _picks(warnings: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame
 def network_events(warnings: DataFrame, gap_seconds: int = EVENT_GAP_SECONDS) -> DataFrame:
     """One row per stretch in which the network never went ``gap_seconds`` without a warning."""
     return (
-        _picks(warnings, _event_spans(warnings, gap_seconds), gap_seconds)
+        _picks(warnings, _event_cells(warnings, gap_seconds), gap_seconds)
         .groupBy("event_start", "event_end", "first_device")
         .agg(
             F.count("*").alias("device_count"),
@@ -96,7 +105,7 @@ def network_events(warnings: DataFrame, gap_seconds: int = EVENT_GAP_SECONDS) ->
 def _placed_picks(
     warnings: DataFrame, devices: DataFrame, gap_seconds: int, country: str
 ) -> DataFrame:
-    picks = _picks(warnings, _event_spans(warnings, gap_seconds), gap_seconds).select(
+    picks = _picks(warnings, _event_cells(warnings, gap_seconds), gap_seconds).select(
         "event_start",
         "device_id",
         "first_device",
@@ -132,16 +141,16 @@ def lead_times(
 ) -> DataFrame:
     """Per event and warning device: the notice between the first warning and its top peak."""
     keys = ["event_start", "device_id"]
-    spans = materialize(_event_spans(warnings, gap_seconds).drop("first_device"))
+    cells = _event_cells(warnings, gap_seconds, margin_seconds)
     top_peaks = (
         _join_events(
-            measured_peaks(stored_peaks), "acceleration_time", spans, gap_seconds, margin_seconds
+            measured_peaks(stored_peaks), "acceleration_time", cells, gap_seconds, margin_seconds
         )
         .groupBy(*keys)
         .agg(*strongest())
     )
     return (
-        _picks(warnings, spans, gap_seconds)
+        _picks(warnings, cells, gap_seconds)
         .select(*keys)
         .join(top_peaks, keys, "left")
         .withColumn("lead_seconds", seconds_between("event_start", "max_time"))

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.functions import geo
+from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import MINUTE, plus_seconds, time_cell
 from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.components import connected_components
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.session import materialize
+from tremorwatch.session import materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 
@@ -19,12 +20,11 @@ def _is_within(radius_km: float) -> Column:
     return geo.great_circle_km(F.col("place"), F.col("other_place")) <= radius_km
 
 
-def _devices_nearby(placed: DataFrame, radius_km: float, seconds: int) -> DataFrame:
-    """Per distinct place and warning time, the number of devices that warned nearby.
+def _warning_spans(placed: DataFrame, seconds: int) -> DataFrame:
+    """From ``since`` to ``until``, a device at ``other_place`` has a warning within ``seconds``.
 
-    Warnings are never compared one by one. A device's warnings merge into spans in which it
-    counts as warning, a place's times are gathered by minute, and only those two meet, on a
-    shared minute and grid cube. Matches are counted in the task that finds them.
+    A span has a row for each ``minute`` that it touches. Only a device with several spans in a
+    minute could be counted twice, so only it keeps its name, as ``repeater``.
     """
     instants = placed.select(
         "device_id",
@@ -32,32 +32,56 @@ def _devices_nearby(placed: DataFrame, radius_km: float, seconds: int) -> DataFr
         F.col("warning_time").alias("first_time"),
         F.col("warning_time").alias("last_time"),
     ).distinct()
-    since, until = plus_seconds("first_time", -seconds), plus_seconds("last_time", seconds)
-    spans = (
+    minutes = F.sequence(time_cell("since", MINUTE), time_cell("until", MINUTE))
+    may_repeat = F.count("*").over(Window.partitionBy("device_id", "minute")) > 1
+    return (
         sessionize(instants, ["device_id", "other_place"], 2 * seconds, {})
-        .withColumns({"since": since, "until": until})
-        .withColumn(
-            "minute", F.explode(F.sequence(time_cell("since", MINUTE), time_cell("until", MINUTE)))
-        )
-        .withColumn("cube", geo.search_cube(F.col("other_place"), radius_km))
+        .withColumn("since", plus_seconds("first_time", -seconds))
+        .withColumn("until", plus_seconds("last_time", seconds))
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("repeater", F.when(may_repeat, F.col("device_id")))
+        .select("other_place", "minute", "since", "until", "repeater")
     )
-    # Only a device with several spans in a minute can match twice, so only it needs its name kept.
-    may_repeat = F.count("*").over(Window.partitionBy("device_id", "minute")) > 1
-    spans = spans.withColumn("repeater", F.when(may_repeat, F.col("device_id")))
 
-    probes = (
-        placed.groupBy("place", time_cell("warning_time", MINUTE).alias("minute"))
-        .agg(F.collect_set("warning_time").alias("times"))
-        .withColumn("cube", F.explode(geo.search_cubes_around(F.col("place"), radius_km)))
+
+def _devices_nearby(placed: DataFrame, radius_km: float, seconds: int) -> DataFrame:
+    """Per distinct place and warning time, the number of devices that warned nearby.
+
+    Devices are not compared pair by pair. They are tallied by patch, a few kilometres wide, and a
+    place looks at the bounded number of patches around it. A patch that lies inside its circle
+    counts whole; only one that the rim cuts through is counted place by place.
+    """
+    spans = materialize(
+        _warning_spans(placed, seconds).withColumn(
+            "patch", geo.patch_of(F.col("other_place"), radius_km)
+        )
+    )
+    place, other_place, is_whole = F.col("place"), F.col("other_place"), F.col("is_whole")
+    patches = spans.groupBy(
+        "minute", "patch", geo.search_cube(other_place, radius_km).alias("cube")
+    ).agg(geo.bounding_box(other_place).alias("box"))
+    tallies = (
+        spans.withColumn("is_whole", F.explode(F.lit([True, False])))
+        .withColumn("other_place", F.when(~is_whole, other_place))
+        .groupBy(*spans.columns, is_whole)
+        .agg(F.count("*").alias("devices"))
     )
     return (
-        probes.join(spans, ["minute", "cube"])
-        .where(_is_within(radius_km))
+        placed.groupBy(place, time_cell("warning_time", MINUTE).alias("minute"))
+        .agg(F.collect_set("warning_time").alias("times"))
+        .repartition(task_count(placed.sparkSession), "place", "minute")
+        .withColumn("cube", F.explode(geo.search_cubes_around(place, radius_km)))
+        .join(patches, ["minute", "cube"])
+        .withColumn("is_whole", evaluated_once(geo.box_is_within(F.col("box"), place, radius_km)))
+        .where(is_whole | is_whole.isNull())
+        .fillna({"is_whole": False})
+        .join(tallies, ["minute", "patch", "is_whole"])
+        .where(is_whole | _is_within(radius_km))
         .withColumn("warning_time", F.explode("times"))
         .where(F.col("warning_time").between(F.col("since"), F.col("until")))
-        .groupBy("place", "warning_time", "repeater")
-        .agg(F.when(F.col("repeater").isNull(), F.count("*")).otherwise(1).alias("devices"))
-        .groupBy("place", "warning_time")
+        .groupBy(place, "warning_time", "repeater")
+        .agg(F.when(F.col("repeater").isNull(), F.sum("devices")).otherwise(1).alias("devices"))
+        .groupBy(place, "warning_time")
         .agg(F.sum("devices").alias("devices"))
     )
 

@@ -15,7 +15,7 @@ from tremorwatch.operators import detection
 from tremorwatch.operators.detection import DEVICE, EMISSION_ORDER, hour_block, least_of_last
 from tremorwatch.operators.ordered import join_as_of, trailing, values_at_ranks
 from tremorwatch.operators.readings import is_complete
-from tremorwatch.session import materialize
+from tremorwatch.session import lookup_side, materialize
 from tremorwatch.settings import SHAKING_THRESHOLD, STANDARD_RULE, WarningRule
 
 _HALF = Fraction(1, 2)
@@ -129,7 +129,7 @@ def own_thresholds(
 ) -> DataFrame:
     """A threshold per device, ``spreads`` median absolute deviations above its median peak."""
     counts = peak_value_counts(stored_peaks)
-    medians = materialize(values_at_ranks(counts, DEVICE, "peak", {"median_peak": _HALF}))
+    medians = lookup_side(values_at_ranks(counts, DEVICE, "peak", {"median_peak": _HALF}))
     deviations = counts.join(medians, "device_id").withColumn(
         "deviation", F.abs(F.col("peak") - F.col("median_peak"))
     )
@@ -141,7 +141,7 @@ def own_thresholds(
         return F.sum(F.when(F.col("peak") >= level, F.col("weight")).otherwise(0))
 
     return (
-        counts.join(proposals, "device_id")
+        counts.join(lookup_side(proposals), "device_id")
         .groupBy("device_id")
         .agg(
             F.sum("weight").alias("peak_rows"),

@@ -230,21 +230,28 @@ def _envelope_of_window(window: pa.Table) -> pa.Table:
 
 
 def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> DataFrame:
-    """Per placed stretch, the nearest other device that began to shake shortly before it."""
-    slot = time_cell("stretch_start", seconds)
-    stretch = F.struct("stretch_start", "device_id", "stretch_no")
-    earlier = stretches.select(
-        stretch.alias("other"),
-        F.col("place").alias("other_place"),
-        geo.search_cube(F.col("place"), radius_km).alias("cube"),
-        F.explode(F.array(slot, slot + 1)).alias("slot"),
+    """Per placed stretch, the nearest other device that began to shake shortly before it.
+
+    Where several devices of one patch began in the same second, the first stands for them all.
+    A stretch then has a bounded number of devices to choose from, however dense the network is.
+    """
+    slot, place = time_cell("stretch_start", seconds), F.col("place")
+    stretch = F.struct("stretch_start", "device_id", "stretch_no", "place")
+    earlier = (
+        stretches.groupBy("stretch_start", geo.patch_of(place, radius_km))
+        .agg(F.min(stretch).alias("other"))
+        .select(
+            "other",
+            geo.search_cube(F.col("other.place"), radius_km).alias("cube"),
+            F.explode(F.array(slot, slot + 1)).alias("slot"),
+        )
     )
     nearest = F.min(F.struct("distance_km", "other")).alias("nearest")
     return (
         stretches.withColumn("slot", slot)
-        .withColumn("cube", F.explode(geo.search_cubes_around(F.col("place"), radius_km)))
+        .withColumn("cube", F.explode(geo.search_cubes_around(place, radius_km)))
         .join(earlier, ["slot", "cube"])
-        .withColumn("distance_km", geo.great_circle_km(F.col("place"), F.col("other_place")))
+        .withColumn("distance_km", geo.great_circle_km(place, F.col("other.place")))
         .where(
             (F.col("other") < stretch)
             & (F.col("other.device_id") != F.col("device_id"))

@@ -134,7 +134,7 @@ def stream_from_position(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the sensor stream from a chosen instant, stop midway, and resume."""
     playback = _by_arrival(Captures(spark, folder).reading_messages)
     work = new_work_folder(spark, "subscription")
-    readings.Subscription(spark, work, since=START_POSITION).play(playback, segments=1)
+    readings.Subscription(spark, work).play(playback, segments=1, since=START_POSITION)
     resumed = readings.Subscription(spark, work)
     resumed.play(playback)
     return resumed.accelerations.read()

@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 # A few tens of megabytes, for rows of some ids and times.
 BROADCAST_ROWS = 500_000
 
@@ -23,6 +28,8 @@ _RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -67,13 +74,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow, counted rows for broadcast if there are few. More are joined by a shuffle."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
-    """Materialize the narrow side of a join, and mark it for broadcast if it is counted as small.
+    """Materialize and count the narrow side of a join, so that it is broadcast if it is small.
 
     Adaptive execution would find that out too, but only after shuffling the large side.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return broadcast_if_few(stored, stored.count())
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions side by side. A failure is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
 
 
 @contextmanager

@@ -25,6 +25,9 @@ HEARTBEAT = "is_heartbeat"
 PLAYBACK_ROWS_PER_CORE = "spark.tremorwatch.playbackRowsPerCore"
 _DEFAULT_PLAYBACK_ROWS_PER_CORE = 1_000_000
 
+# Spark divides files among tasks by bytes, and a flood of copies has hardly any.
+_ROWS_PER_FILE = 250_000
+
 
 def is_heartbeat(feed: DataFrame) -> Column:
     """Whether a row of ``feed`` is a heartbeat. Feeds without the column have none."""
@@ -86,7 +89,8 @@ class Playback:
         if "unpublished" not in Folder(spark, folder).names():
             staged = f"{folder}/_staged-{new_load_id()}"
             cut = _in_segments(rows, order, segments, final_heartbeat)
-            cut.write.partitionBy("segment").parquet(staged)
+            writer = cut.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.partitionBy("segment").parquet(staged)
             Folder(spark, folder).move_in(staged, "unpublished")
 
     def stream(self) -> DataFrame:

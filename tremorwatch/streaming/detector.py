@@ -15,7 +15,7 @@ from tremorwatch.operators import detection, messages, readings
 from tremorwatch.operators.messages import PEAKS, WARNINGS, ResultKind
 from tremorwatch.operators.ordered import number_rows
 from tremorwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct_of
-from tremorwatch.session import cached
+from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_RULE, STANDARD_STREAMS, StreamNames, WarningRule
 from tremorwatch.sources.feeds import HEARTBEAT, is_heartbeat
 from tremorwatch.sources.tables import Table
@@ -90,21 +90,28 @@ class Detector(StreamingJob):
             .transform(messages.drop_accepted_text)
         )
         with cached(checked):
-            self.audit.append(readings.with_acceleration(messages.accepted(checked)), load_id)
-            self.rejected.append(messages.rejected(checked), load_id)
+            decoded = readings.with_acceleration(messages.accepted(checked))
+            concurrently(
+                self.spark,
+                lambda: self.audit.append(decoded, load_id),
+                lambda: self.rejected.append(messages.rejected(checked), load_id),
+            )
 
     def _publish(self, windows: DataFrame, load_id: str) -> None:
         first_id = self._recent.last_id(before=load_id) + 1
         numbered = number_rows(windows, [], detection.EMISSION_ORDER, "id", first_id)
         with cached(detection.as_stored(numbered)) as peaks:
-            warnings = self._recent.advance(peaks, load_id)
-            self.warning_stream.append(self._as_messages(warnings, WARNINGS), load_id)
-            self.peak_stream.append(self._as_messages(peaks, PEAKS), load_id)
+            concurrently(
+                self.spark,
+                lambda: self._send(self._recent.warnings(peaks, load_id), WARNINGS, load_id),
+                lambda: self._send(peaks, PEAKS, load_id),
+                lambda: self._recent.remember(peaks, load_id),
+            )
 
-    def _as_messages(self, windows: DataFrame, kind: ResultKind) -> DataFrame:
-        return messages.encode_results(windows, kind, self._streams).withColumns(
-            {
-                "sequence_no": 2 * F.col("id") + int(kind is WARNINGS),
-                "ingest_time": plus_seconds("window_open", self._range_seconds),
-            }
-        )
+    def _send(self, windows: DataFrame, kind: ResultKind, load_id: str) -> None:
+        envelope = {
+            "sequence_no": 2 * F.col("id") + int(kind is WARNINGS),
+            "ingest_time": plus_seconds("window_open", self._range_seconds),
+        }
+        encoded = messages.encode_results(windows, kind, self._streams).withColumns(envelope)
+        (self.peak_stream if kind is PEAKS else self.warning_stream).append(encoded, load_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorwatch.jobs import quarantine
 from tremorwatch.operators import messages
 from tremorwatch.operators.messages import PEAKS, WARNINGS
-from tremorwatch.session import cached
+from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_STREAMS, StreamNames
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.serving import ServingTable
@@ -47,9 +48,11 @@ class Loader(StreamingJob):
 
     def load(self, batch: DataFrame, load_id: str) -> None:
         """Store one batch of result messages. Safe to repeat under the same ``load_id``."""
-        for table in (self.warnings, self.peaks):
-            routed = messages.routed_to(batch, table.kind, self._streams)
-            checked = messages.drop_accepted_text(messages.check_results(routed, table.kind))
-            with cached(checked):
-                table.add(messages.accepted(checked), load_id, READING_ORDER)
-                self.rejected.append(messages.rejected(checked), f"{load_id}-{table.kind.table_name}")
+        tables = (self.warnings, self.peaks)
+        concurrently(self.spark, *(partial(self._fill, table, batch, load_id) for table in tables))
+
+    def _fill(self, table: ServingTable, batch: DataFrame, load_id: str) -> None:
+        routed = messages.routed_to(batch, table.kind, self._streams)
+        with cached(messages.drop_accepted_text(messages.check_results(routed, table.kind))) as rows:
+            table.add(messages.accepted(rows), load_id, READING_ORDER)
+            self.rejected.append(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")

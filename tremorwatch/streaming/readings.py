@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +13,11 @@ from tremorwatch.functions.numbers import horizontal_magnitude
 from tremorwatch.functions.times import plus_seconds, second_of
 from tremorwatch.operators import detection, messages, readings
 from tremorwatch.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
-from tremorwatch.settings import utc
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming import first_arrival
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 
-_OLDEST = "oldest"
-
 _SECOND = struct_of(device_id=STRING, acceleration_time=TIMESTAMP)
 _PEAKS = struct_of(_SECOND, count_accel=INT, peak_acceleration=DOUBLE)
 _WINDOWS = struct_of(_SECOND, window_open=TIMESTAMP, count_accel=INT, peak_acceleration=DOUBLE)
@@ -35,21 +31,13 @@ _ACCELERATIONS = struct_of(
 
 
 class Subscription(StreamingJob):
-    """Appends to ``accelerations`` from the sensor messages that arrived at or after ``since``.
-
-    Without ``since`` it starts at the oldest message. The start position is stored on first use,
-    so a subscription in the same folder resumes from its last stop whatever it is given.
-    """
+    """Appends to ``accelerations`` one row per usable sensor message."""
 
-    def __init__(self, spark: SparkSession, folder: str, since: datetime | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.accelerations = Table(spark, f"{folder}/accelerations", _ACCELERATIONS)
-        self._position = _OLDEST if since is None else f"{since.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        position = self.fixed_at_first_start("start_position", self._position)
-        if position != _OLDEST:
-            feed = feed.where(F.col("ingest_time") >= F.lit(utc(position)))
         decoded = readings.with_acceleration(messages.decode_readings(feed))
         yield for_each_batch(decoded, self.checkpoint("subscribe"), self.accelerations.append)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
+from datetime import UTC, datetime
 from itertools import islice
 from typing import Self
 
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.session import cached, task_count
+from tremorwatch.settings import utc
 from tremorwatch.sources.feeds import Playback
 from tremorwatch.sources.folders import Folder
 
 LANES_PER_TASK = 4
 
+_OLDEST = "oldest"
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -117,10 +121,20 @@ class StreamingJob(ABC):
         """How many lanes hold the job's keyed state: a few per task of the cluster it began on."""
         return int(self.fixed_at_first_start("lanes", str(LANES_PER_TASK * task_count(self.spark))))
 
-    def start(self, feed: DataFrame) -> Running:
-        """Start reading the streaming DataFrame ``feed``, or resume where the job stopped."""
+    def start(self, feed: DataFrame, since: datetime | None = None) -> Running:
+        """Start reading the streaming DataFrame ``feed``, or resume where the job stopped.
+
+        A first start reads from the oldest row, or from the arrivals at or after ``since``. That
+        position is kept, so a job that resumes ignores ``since``.
+        """
+        wanted = _OLDEST if since is None else f"{since.astimezone(UTC):%Y%m%dT%H%M%S.%f}"
+        position = self.fixed_at_first_start("start_position", wanted)
+        if position != _OLDEST:
+            feed = feed.where(F.col("ingest_time") >= F.lit(utc(position)))
         return Running(self.queries(feed))
 
-    def play(self, playback: Playback, segments: int | None = None) -> None:
+    def play(
+        self, playback: Playback, segments: int | None = None, since: datetime | None = None
+    ) -> None:
         """Start or resume on a played-back capture, and stop after ``segments`` or at its end."""
-        self.start(playback.stream()).follow(playback, segments)
+        self.start(playback.stream(), since).follow(playback, segments)

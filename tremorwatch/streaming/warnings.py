@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.operators import detection
 from tremorwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
-from tremorwatch.session import cached
+from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_RULE, WarningRule
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
@@ -32,17 +32,22 @@ class RecentPeaks:
         """The greatest id of the batches before a load, or 0."""
         return self._table.read(before).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def advance(self, peaks: DataFrame, load_id: str) -> DataFrame:
-        """Remember a batch of timed peaks, and return those that warn. Safe to repeat."""
-        known = peaks.unionByName(self._table.read(before=load_id), allowMissingColumns=True)
+    def warnings(self, peaks: DataFrame, load_id: str) -> DataFrame:
+        """Those of a batch's timed peaks that warn, given the batches before it."""
+        judged = detection.warnings_in_order(self._with_earlier(peaks, load_id), ["id"], self._rule)
+        # The carried rows have no time; they have been judged before.
+        return judged.where(F.col("warning_time").isNotNull())
+
+    def remember(self, peaks: DataFrame, load_id: str) -> None:
+        """Carry a batch's newest peaks on to the next. Safe to repeat."""
         # Spark trims to the newest rows inside each task, so a busy device shuffles only a few.
         age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc("id")))
-        newest = known.withColumn("age", age).where(F.col("age") <= self._rule.frame_rows)
-        self._table.replace(newest, load_id)
+        aged = self._with_earlier(peaks, load_id).withColumn("age", age)
+        self._table.replace(aged.where(F.col("age") <= self._rule.frame_rows), load_id)
         self._table.tidy()
-        # The carried rows have no time; they have been judged before.
-        judged = detection.warnings_in_order(known, ["id"], self._rule)
-        return judged.where(F.col("warning_time").isNotNull())
+
+    def _with_earlier(self, peaks: DataFrame, load_id: str) -> DataFrame:
+        return peaks.unionByName(self._table.read(before=load_id), allowMissingColumns=True)
 
 
 class WarningStream(StreamingJob):
@@ -57,6 +62,9 @@ class WarningStream(StreamingJob):
         yield for_each_batch(detection.timed_peaks(feed), self.checkpoint("warn"), self._warn)
 
     def _warn(self, batch: DataFrame, load_id: str) -> None:
-        with cached(batch) as peaks:
-            raised = self._recent.advance(peaks, load_id)
+        def store_warnings() -> None:
+            raised = self._recent.warnings(batch, load_id)
             self.warnings.append(raised.withColumnRenamed("id", "peak_id"), load_id)
+
+        with cached(batch):
+            concurrently(self.spark, store_warnings, lambda: self._recent.remember(batch, load_id))
