@@ -73,7 +73,8 @@ class _Maker:
         for moment in MOMENTS:
             for device in ["005", *self.random.sample(list(HOMES), 6)]:
                 first = moment - self.random.randrange(per_moment)
-                chosen += [(device, first + n) for n in range(per_moment) if self.rarely(1, [0], 0.1)]
+                kept = [n for n in range(per_moment) if self.rarely(True, [False], 0.1)]
+                chosen += [(device, first + n) for n in kept]
         return chosen
 
     def axis(self, second: float) -> float:
@@ -96,7 +97,8 @@ class _Maker:
                     rows.append((name, *values, sample_t, arrival, f"shard-{len(device)}"))
         for n in range(SMALL_KEY_ROWS + 500):
             arrival = at(MOMENTS[3] + 100 + round(self.random.uniform(0, 1100), 1))
-            rows.append(("005", 0.0, 0.25 * (n % 4), 0.0, T0 + MOMENTS[3] + 100, arrival, "shard-3"))
+            frozen_t = T0 + MOMENTS[3] + 100
+            rows.append(("005", 0.0, 0.25 * (n % 4), 0.0, frozen_t, arrival, "shard-3"))
         for start, length, value in ((200, 31, 0.1), (210, 32, 0.2), (220, 900, 0.1)):
             for n in range(length):
                 second = MOMENTS[2] + start + n / 32
@@ -120,7 +122,8 @@ class _Maker:
     def reading_messages(self) -> list[tuple]:
         rows = []
         for index, (*sample, arrival, shard) in enumerate(self.readings()[:5000]):
-            fields = {"Index": self.rarely(index, [2**31]), **dict(zip(schemas.SAMPLES.names, sample))}
+            values = dict(zip(schemas.SAMPLES.names, sample))
+            fields = {"Index": self.rarely(index, [2**31]), **values}
             rows.append((sample[0] or "", self.payload(fields), arrival, shard))
         return self.numbered(rows)
 
@@ -130,7 +133,7 @@ class _Maker:
             count = self.rarely(8, [0, 1, 2, 7, 400], 0.05)
             axes = [[self.axis(second) for _ in range(count)] for _ in "xyz"]
             record = (
-                self.rarely("mx", ["cl", "MX", "", "a/b"], 0.1),
+                self.rarely("mx", ["cl", "MX", "", "a/b", "mé +%"], 0.1),
                 device,
                 *(self.rarely(axis, [None, axis[1:], [0.5] * count]) for axis in axes),
                 self.rarely(T0 + second, [None, nan, -1.0, 0.25, 4e9]),
@@ -185,8 +188,9 @@ class _Maker:
             for _ in range(3 * SHORT_HISTORY if device == "005" else 8):
                 since = self.random.choice(MOMENTS) + self.random.randrange(-60, 60)
                 until = self.time(since + self.random.randrange(-2, 20))
-                moved = self.rarely(round(latitude - self.random.random() / 5, 3), [None, nan, 91], 0.2)
-                rows.append((self.rarely("mx", ["cl"]), device, moved, longitude, self.time(since), until))
+                moved = round(latitude - self.random.random() / 5, 3)
+                place = (self.rarely(moved, [None, nan, 91], 0.2), longitude)
+                rows.append((self.rarely("mx", ["cl"]), device, *place, self.time(since), until))
         return [(number, *row) for number, row in enumerate(rows)]
 
     def sent_alerts(self) -> list[tuple]:
@@ -195,7 +199,12 @@ class _Maker:
 
     def shaking_labels(self) -> list[tuple]:
         rows = [
-            (device, at(s), at(s + self.rarely(3, [0, -1, 0.5, 4000], 0.2)), self.rarely(s % 16 < 6, [None]))
+            (
+                device,
+                at(s),
+                at(s + self.rarely(3, [0, -1, 0.5, 4000, 2e11], 0.2)),
+                self.rarely(s % 16 < 6, [None]),
+            )
             for device, s in self.seconds(24)[::4]
         ]
         return self.numbered(rows + rows[::10])

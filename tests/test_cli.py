@@ -43,3 +43,9 @@ def test_the_help_lists_every_query(capsys):
         cli.main(["query", "--help"])
     text = capsys.readouterr().out
     assert all(name in text for name in plans.by_name())
+
+
+def test_impossible_options_are_refused_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        cli.main("replay --archive a --data d --out o --end 2019-01-01".split())
+    assert "must end after it starts" in capsys.readouterr().err

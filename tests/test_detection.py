@@ -3,7 +3,6 @@
 from math import nan
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import T0, at, bag, frame, rows_of
 from tremorwatch import schemas
@@ -38,7 +37,8 @@ def test_peaks_ignore_the_vertical_axis_and_keep_dead_seconds(spark):
         (3, 0, nan, 1),
     ]
     readings = [("005", x, y, z, T0 + t, at(t), "s") for t, x, y, z in samples]
-    assert sorted(rows_of(detection.peaks_per_second(frame(spark, readings, schemas.READINGS)))) == [
+    result = detection.peaks_per_second(frame(spark, readings, schemas.READINGS))
+    assert sorted(rows_of(result)) == [
         ("005", at(0), 3, 1.25),
         ("005", at(1), 1, 0.5),
         ("005", at(2), 0, None),
@@ -104,7 +104,8 @@ def test_alerts_name_the_place_at_the_warnings_second(spark, peaks):
     due = alerts.not_yet_alerted(alerts.first_per_device(detection.warnings(peaks)), sent, at(-9))
     located = alerts.locate_warnings(due, frame(spark, entries, schemas.DEVICES))
     opening = "Detected ground shaking above threshold 0.6, time 2020-01-05 04:39:"
-    assert sorted(rows_of(alerts.compose_messages(located), "device_id", "message_no", "message")) == [
+    outbox = alerts.compose_messages(located)
+    assert sorted(rows_of(outbox, "device_id", "message_no", "message")) == [
         ("001", 1, "Warning!"),
         ("001", 2, opening + "04.000, by device 001 at {'latitude': 16.5, 'longitude': -99.0}"),
         ("003", 1, "Warning!"),
@@ -116,7 +117,8 @@ def test_alerts_name_the_place_at_the_warnings_second(spark, peaks):
 def test_every_message_reaches_every_endpoint_once(spark, page_size):
     # The addresses are made up for the test.
     emails = [f"duty{n}@example.com" for n in range(40)]
-    audience = alerts.audience(frame(spark, [(1, None, ",".join(emails))], schemas.SUBSCRIBER_LISTS))
+    lists = frame(spark, [(1, None, ",".join(emails))], schemas.SUBSCRIBER_LISTS)
+    audience = alerts.audience(lists)
     slots = alerts.message_slots(frame(spark, [("a", at(0)), ("b", at(1))], schemas.SENT_ALERTS))
     deliveries = alerts.address(slots, audience, page_size)
     assert sorted(rows_of(deliveries, "device_id", "message_no", "endpoint")) == sorted(

@@ -30,7 +30,8 @@ def large(data_root):
 
 
 def assert_quantiles_hold(estimates, tables, statement):
-    exact = {tuple(key): sorted(values) for *key, values in connect(tables).sql(statement).fetchall()}
+    groups = connect(tables).sql(statement).fetchall()
+    exact = {tuple(key): sorted(values) for *key, values in groups}
     rows = rows_of(estimates)
     assert len(rows) == len(exact)
     for *key, count, p50, p95, p99 in rows:
@@ -56,8 +57,10 @@ def test_latency_quantiles(spark, tables):
 
 def test_distinct_counts(strained, tables):
     exact = connect(tables).sql(
-        f"""SELECT period, count(*), count(DISTINCT device_id), count(DISTINCT (device_id, sample_t))
-            FROM (SELECT *, unnest([strftime(ingest_time, '%Y-%m-%d'), strftime(ingest_time, '%Y-%m'),
+        f"""SELECT period, count(*), count(DISTINCT device_id),
+                   count(DISTINCT (device_id, sample_t))
+            FROM (SELECT *, unnest([strftime(ingest_time, '%Y-%m-%d'),
+                                    strftime(ingest_time, '%Y-%m'),
                                     'all']) AS period FROM readings WHERE {sql.TIMED})
             GROUP BY period ORDER BY period"""
     )
@@ -71,7 +74,8 @@ def assert_hot_keys_hold(found, readings):
     named = readings.where("device_id IS NOT NULL")
     counts, totals = bag(named, "shard_id", "device_id"), bag(named, "shard_id")
     rows = rows_of(found)
-    assert {key for key, n in counts.items() if n >= 0.05 * totals[key[:1]]} <= {r[:2] for r in rows}
+    hot = {key for key, count in counts.items() if count >= 0.05 * totals[key[:1]]}
+    assert hot <= {row[:2] for row in rows}
     for shard, device, estimate, total in rows:
         assert total == totals[(shard,)] and counts[shard, device] >= 0.04 * total
         assert abs(estimate - counts[shard, device]) <= 0.01 * total
@@ -91,14 +95,19 @@ def test_hot_keys_among_more_devices_than_the_sketch_tracks(spark):
 def test_classifier_ranks_later_stretches_and_can_be_reloaded(spark, large, folder):
     scored = models.false_alarm_classifier(spark, large, f"{folder}/model")
     decided = scored.dropna().toArrow().to_pandas()
-    quakes, others = (decided.quake_score[decided.is_quake == side].to_numpy() for side in (True, False))
+    scores, is_quake = decided.quake_score.to_numpy(), decided.is_quake.to_numpy()
+    quakes, others = scores[is_quake], scores[~is_quake]
     assert min(len(quakes), len(others)) >= 100
     assert (quakes[:, None] > others).mean() >= 0.9
 
     # With other verdicts, a day later, the saved model gives the same stretches the same scores.
     data, day = Captures(spark, large), F.expr("INTERVAL 24 HOURS")
     labels = data.shaking_labels.join(scored.select("label_id"), "label_id").withColumns(
-        {"is_quake": F.lit(False), **{name: F.col(name) + day for name in ("start_time", "end_time")}}
+        {
+            "is_quake": F.lit(False),
+            "start_time": F.col("start_time") + day,
+            "end_time": F.col("end_time") + day,
+        }
     )
     readings = data.readings.withColumn("sample_t", F.col("sample_t") + 86_400)
     rescored = false_alarms.score(
@@ -116,7 +125,8 @@ def test_classifier_scores_exactly_the_later_stretches_with_readings(spark, awkw
                 SELECT 1 FROM readings WHERE device_id = l.device_id AND {sql.COMPLETE}
                 AND epoch(start_time) <= sample_t AND sample_t < epoch(end_time))"""
     )
-    first, second = (sorted(rows_of(models.false_alarm_classifier(spark, awkward_folder))) for _ in "12")
+    first = sorted(rows_of(models.false_alarm_classifier(spark, awkward_folder)))
+    second = sorted(rows_of(models.false_alarm_classifier(spark, awkward_folder)))
     assert first == second
     assert [row[:3] for row in first] == sorted(expected.fetchall())
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in first)
@@ -133,7 +143,8 @@ def test_forecast_beats_assuming_no_change_and_sees_no_future(spark, large, fold
     history = [0.1, 0.2, 0.4, 0.8]
     series = {"fading": history + [0.01] * 5, "growing": history + [9.0] * 5, "ongoing": history}
     peaks = [(0, name, 32, peak, at(n)) for name in series for n, peak in enumerate(series[name])]
-    cases = peak_forecast.cases(frame(spark, peaks, schemas.STORED_PEAKS)).where("current_peak = 0.8")
+    stored = frame(spark, peaks, schemas.STORED_PEAKS)
+    cases = peak_forecast.cases(stored).where("current_peak = 0.8")
     forecasts = peak_forecast.forecast(PipelineModel.load(f"{folder}/model"), cases)
     assert list(bag(forecasts, "predicted_peak").values()) == [3]
 
@@ -157,13 +168,15 @@ def test_forecast_covers_exactly_the_later_cases(strained, tables):
 
 def assert_classes_are_settled(classified):
     result = classified.toArrow().to_pandas().sort_values(["typical_level", "device_id"])
-    points, classes = result[["typical_level", "floor_level"]].to_numpy(), result.noise_class.to_numpy()
+    points = result[["typical_level", "floor_level"]].to_numpy()
+    classes = result.noise_class.to_numpy()
     means = np.array([points[classes == number].mean(axis=0) for number in range(3)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), classes]
     assert (np.diff(means[:, 0]) >= 0).all()
     assert (own <= distances.min(axis=1) + 1e-12).all()
-    assert own.sum() <= sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 3)) + 1e-12
+    of_thirds = sum(len(part) * part.var(axis=0).sum() for part in np.array_split(points, 3))
+    assert own.sum() <= of_thirds + 1e-12
     return result
 
 

@@ -52,7 +52,7 @@ def source(spark, folder):
     return stored
 
 
-def test_a_stopped_replay_resumes_without_losing_or_repeating_a_slice(spark, folder, source, devices):
+def test_a_stopped_replay_neither_loses_nor_repeats_a_slice(spark, folder, source, devices):
     with crash_on_commit("messages", after=True):
         Replay(spark, folder).run(source, devices, SELECTION, slices_per_leg=1)
     with crash_on_commit("messages"):
@@ -67,7 +67,7 @@ def test_a_stopped_replay_resumes_without_losing_or_repeating_a_slice(spark, fol
     assert bag(replay.unusable.read(), "reason") == {("bad_axes",): 1, ("bad_time",): 1}
 
 
-def test_replayed_files_hold_a_chosen_devices_messages_in_time_order(strained, folder, source, devices):
+def test_a_chosen_device_is_replayed_in_time_order(strained, folder, source, devices):
     Replay(strained, folder).run(source, devices, replace(SELECTION, device_id="b"))
     files = sorted(Path(folder, "messages").glob("load=*/*.parquet"))
     texts = [text for file in files for text in pq.read_table(file)["payload"].to_pylist()]
@@ -88,7 +88,8 @@ def test_compaction_counts_copies_and_keeps_broken_lines(spark, folder, source):
         accounts = compaction.accounts()
         assert rows_of(accounts.where("device_id = 'b'")) == [("mx", "b", 84, 0, 42, 42, 168)]
         assert rows_of(accounts.agg(F.sum("records_read"))) == [(4 * 42 + 3,)]
-    assert rows_of(compaction.unusable.read().where("reason = 'bad_json'"), "unparsed") == [(broken,)]
+    broken_lines = compaction.unusable.read().where("reason = 'bad_json'")
+    assert rows_of(broken_lines, "unparsed") == [(broken,)]
     assert list(Path(folder, "records").glob("load=*/country=mx/day=2020-01-05"))
 
 
@@ -96,7 +97,8 @@ def test_a_backfill_alerts_once_whatever_happens_in_between(spark, folder, sourc
     def run():
         job = Backfill(spark, folder, SELECTION)
         job.run(source.read(), devices, data.subscriber_lists)
-        return [bag(t.read()) for t in (job.peaks, job.warnings, job.desk.outbox, job.desk.deliveries)]
+        written = (job.peaks, job.warnings, job.desk.outbox, job.desk.deliveries)
+        return [bag(table.read()) for table in written]
 
     with crash_on_commit("deliveries"):
         run()
@@ -173,5 +175,6 @@ def test_the_report_has_its_side_outputs_in_order(strained, folder, data):
         assert_same_table(report[name].read().toArrow(), expected)
     for name, place in (("warning_history", "warning_no"), ("series", "point_no")):
         files = sorted(Path(folder, name).glob("load=*/*.parquet"))
-        listed = [(row["device_id"], row[place]) for f in files for row in pq.read_table(f).to_pylist()]
+        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+        listed = [(row["device_id"], row[place]) for row in rows]
         assert listed == sorted(listed)

@@ -4,7 +4,7 @@ from tests.helpers import at, frame, rows_of
 from tremorwatch import schemas
 from tremorwatch.operators import messages
 from tremorwatch.operators.messages import PEAKS, WARNINGS
-from tremorwatch.sources.feeds import from_broker_records, to_broker_records
+from tremorwatch.sources.feeds import HEARTBEAT, from_broker_records, to_broker_records
 
 GOOD = '{"Index":0,"device_id":"005","x":9,"y":0.375,"z":0.5,"sample_t":1578199140.0}'
 
@@ -58,7 +58,7 @@ def test_each_reading_gets_the_first_reason_that_applies(spark):
         + ['{"device_id":"a","x":"bad"}'],
         "bad_axis": [
             varied("0.375", axis)
-            for axis in ("NaN", "-Infinity", "1e999", '"0.375"', '"NaN"', '""', "[1]", "{}", "false")
+            for axis in 'NaN -Infinity 1e999 "0.375" "NaN" "" [1] {} false'.split()
         ],
     }
     expected = {text: [reason] for reason, texts in by_reason.items() for text in texts}
@@ -102,9 +102,11 @@ def test_results_survive_the_way_through_a_broker(spark):
         (topic, None, value.encode(), 3, offset, at(offset))
         for offset, (topic, value) in enumerate(rows_of(to_broker_records(encoded)))
     ]
-    schema = "topic string, key binary, value binary, partition int, offset long, timestamp timestamp"
+    schema = (
+        "topic string, key binary, value binary, partition int, offset long, timestamp timestamp"
+    )
     heartbeat = ("OutputWarning-cli", None, None, 4, 0, at(9))
     received = from_broker_records(frame(spark, [*records, heartbeat], schema))
-    assert rows_of(received, "sequence_no", "is_heartbeat") == [(3, False), (65539, False), (4, True)]
+    assert dict(rows_of(received, "sequence_no", HEARTBEAT)) == {3: False, 65539: False, 4: True}
     decoded = messages.check_results(messages.routed_to(received, WARNINGS), WARNINGS)
     assert rows_of(messages.accepted(decoded), *WARNINGS.keys) == [row[1:] for row in stored]

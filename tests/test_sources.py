@@ -97,7 +97,8 @@ def test_archive_reads_skip_folders_but_not_long_records(spark, folder):
     source.add(frame(spark, records, schemas.ARCHIVE_RECORDS))
     read = source.read("mx", period)
     assert sorted(rows_of(read, "device_id")) == [("inside",), ("reaches back",), ("undated",)]
-    assert bag(archive.samples_in(read, period), "device_id") == {("inside",): 1, ("reaches back",): 2}
+    samples = archive.samples_in(read, period)
+    assert bag(samples, "device_id") == {("inside",): 1, ("reaches back",): 2}
 
 
 def test_playback_publishes_bounded_segments_in_order_and_resumes(spark, folder):
@@ -144,7 +145,8 @@ class TestDatabase:
 
     def test_times_stay_the_same_instants_in_any_local_zone(self, spark, database):
         # The first is an hour that New York's clocks skip, the second one that they repeat.
-        times = [utc("2020-03-08 02:30:00.000001"), utc("2020-11-01 05:30:00"), utc("1969-12-31 23:59:59.25")]
+        texts = ["2020-03-08 02:30:00.000001", "2020-11-01 05:30:00", "1969-12-31 23:59:59.25"]
+        times = map(utc, texts)
         rows = [(number, " 005 " * 50, 0.5, time) for number, time in enumerate(times)]
         zones = spark._jvm.java.util.TimeZone
         local = zones.getDefault()

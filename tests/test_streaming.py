@@ -84,14 +84,16 @@ def test_notifier(data, folder):
         Notifier(data.spark, folder, data).play(playback)
     notifier = Notifier(data.spark, folder, data)
     notifier.play(playback)
-    outbox = notifier.desk.outbox.read().select("device_id", "message_no", "warning_time", "message")
+    outbox = notifier.desk.outbox.read().drop("warning_acceleration", "latitude", "longitude")
     assert_matches(outbox, data, streams.ALERT_SUBSCRIBERS_STREAM_SQL)
     deliveries = bag(notifier.desk.deliveries.read())
     assert deliveries.total() == len(deliveries) == 6 * outbox.count()
 
 
 def test_bounded_peaks(survive, data):
-    job = survive(readings.BoundedPeaks, data.readings, "ingest_time", "peaks", final_heartbeat=True)
+    job = survive(
+        readings.BoundedPeaks, data.readings, "ingest_time", "peaks", final_heartbeat=True
+    )
     assert_matches(job.peaks.read(), data, streams.STREAM_PEAKS_SQL)
     measured = F.count(F.col("y") + F.col("z"))
     ((counted,),) = rows_of(job.peaks.read().agg(F.sum("count_accel")))
@@ -103,7 +105,9 @@ def test_bounded_peaks(survive, data):
 
 
 def test_stagger_peaks(survive, data):
-    job = survive(readings.StaggerPeaks, data.readings, "ingest_time", "peaks", final_heartbeat=True)
+    job = survive(
+        readings.StaggerPeaks, data.readings, "ingest_time", "peaks", final_heartbeat=True
+    )
     assert_matches(job.peaks.read(), data, streams.STREAM_STAGGER_PEAKS_SQL)
 
 

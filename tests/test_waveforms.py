@@ -41,7 +41,7 @@ def records(device, samples):
 
 def registry(spark, places):
     since = utc("2019-01-01")
-    entries = [(n, "mx", name, *place, since, None) for n, (name, place) in enumerate(places.items())]
+    entries = [(n, "mx", name, *places[name], since, None) for n, name in enumerate(places)]
     return frame(spark, entries, schemas.DEVICES)
 
 
@@ -86,7 +86,8 @@ def test_time_lags_are_finer_than_a_second(spark):
         for seed, (device, arrival) in enumerate(arrivals.items())
         for time, sample in zip(TIMES, quake(seed, arrival - 3, arrival).tolist())
     ]
-    readings += [*readings[400:450], ("a", nan, None, 1.0, T0, at(0), "s"), (None, 0, 0, 0, nan, at(0), "s")]
+    readings += readings[400:450]
+    readings += [("a", nan, None, 1.0, T0, at(0), "s"), (None, 0, 0, 0, nan, at(0), "s")]
     lags = waveforms.time_lags(frame(spark, readings, schemas.READINGS), registry(spark, places))
     assert sorted(rows_of(lags, "device_id", "neighbor_id", "lag_seconds")) == [
         ("b", "a", pytest.approx(0.45, abs=0.1)),
@@ -155,12 +156,13 @@ def test_epicenters_match_a_full_grid_search(spark, request, tables):
 
 def test_the_true_epicenter_of_a_large_event_is_found(spark):
     rng = np.random.default_rng(6)
-    places = {f"d{n}": (16 + rng.uniform(-0.5, 0.5), -99 + rng.uniform(-0.5, 0.5)) for n in range(500)}
+    places = {f"d{n}": tuple(rng.uniform(-0.5, 0.5, 2) + [16, -99]) for n in range(500)}
     warnings = [
         (n, device, 1.0, at(round(distance_km(16.2, -99.6, *place) / 3.5)))
         for n, (device, place) in enumerate(places.items())
     ]
-    found = events.epicenters(frame(spark, warnings, schemas.STORED_WARNINGS), registry(spark, places))
+    stored = frame(spark, warnings, schemas.STORED_WARNINGS)
+    found = events.epicenters(stored, registry(spark, places))
     assert rows_of(found, "pick_count", "latitude", "longitude") == [
         pytest.approx((500, 16.2, -99.6), abs=0.05)
     ]
@@ -169,7 +171,7 @@ def test_the_true_epicenter_of_a_large_event_is_found(spark):
 def test_a_dense_crowd_is_counted_and_clustered_exactly(spark):
     rng, count = np.random.default_rng(7), 900
     spread = np.where(np.arange(count) < 400, 0.03, 1.0)
-    latitude, longitude = 16 + rng.normal(size=count) * spread, -99 + rng.normal(size=count) * spread
+    latitude, longitude = rng.normal(size=(2, count)) * spread + [[16], [-99]]
     seconds = rng.integers(0, 90, count)
     names = [f"d{n:03d}" for n in range(count)]
     devices = registry(spark, dict(zip(names, zip(latitude, longitude))))

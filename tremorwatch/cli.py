@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -31,17 +32,22 @@ from tremorwatch.streaming.notifier import Notifier
 from tremorwatch.streaming.runs import StreamingJob
 
 
-def _selection(args: Namespace) -> ArchiveSelection:
-    period = Period(args.start, args.end)
-    return ArchiveSelection(args.country, period, args.registry_date, args.device)
+class _Help(argparse.ArgumentDefaultsHelpFormatter):
+    """Shows only the defaults that say something."""
 
+    def _get_help_string(self, action: argparse.Action) -> str | None:
+        return super()._get_help_string(action) if action.default else action.help
 
-def _rule(args: Namespace) -> WarningRule:
-    return WarningRule(args.threshold, args.frame_rows)
 
-
-def _streams(args: Namespace) -> StreamNames:
-    return StreamNames(args.peak_stream, args.warning_stream)
+def _gather_settings(args: Namespace) -> None:
+    """Build the settings objects of a command, which also validates its options."""
+    if "start" in args:
+        period = Period(args.start, args.end)
+        args.selection = ArchiveSelection(args.country, period, args.registry_date, args.device)
+    if "threshold" in args:
+        args.rule = WarningRule(args.threshold, args.frame_rows)
+    if "peak_stream" in args:
+        args.streams = StreamNames(args.peak_stream, args.warning_stream)
 
 
 def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
@@ -57,18 +63,26 @@ def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
         feed, *others = (Table(job.spark, path, with_heartbeats).stream() for path in args.feed)
         for other in others:
             feed = feed.unionByName(other)
-    with job.start(feed, args.since) as running, suppress(KeyboardInterrupt):
+    with job.start(feed, args.since) as running:
         if args.once:
             running.catch_up()
         else:
-            running.wait()
+            running.wait(until=_stop_request())
+
+
+def _stop_request() -> Event:
+    """An event that Ctrl-C or a termination signal sets, so that the queries stop in order."""
+    requested = Event()
+    for kind in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(kind, lambda *_: requested.set())
+    return requested
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish archived samples as sensor messages. A rerun finishes what is missing."""
     devices = Captures(spark, args.data).devices
     source = JsonArchive(spark, args.archive)
-    Replay(spark, args.out).run(source, devices, _selection(args), args.slices_per_leg)
+    Replay(spark, args.out).run(source, devices, args.selection, args.slices_per_leg)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -80,21 +94,21 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute peaks, warnings and alerts from the archive in one batch."""
-    data, selection = Captures(spark, args.data), _selection(args)
+    data, selection = Captures(spark, args.data), args.selection
     records = JsonArchive(spark, args.archive).read(selection.country, selection.period)
-    job = Backfill(spark, args.out, selection, _rule(args))
+    job = Backfill(spark, args.out, selection, args.rule)
     job.run(records, data.devices, data.subscriber_lists)
 
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Turn sensor messages into streams of peaks and warnings."""
-    job = Detector(spark, args.out, _rule(args), _streams(args), args.range_seconds)
+    job = Detector(spark, args.out, args.rule, args.streams, args.range_seconds)
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Drain the peak and warning streams into the serving tables."""
-    _run_stream(Loader(spark, args.out, _streams(args), args.reset), schemas.RESULT_MESSAGES, args)
+    _run_stream(Loader(spark, args.out, args.streams, args.reset), schemas.RESULT_MESSAGES, args)
 
 
 def notify(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +119,7 @@ def notify(spark: SparkSession, args: Namespace) -> None:
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run detector, loader and notifier together."""
-    job = LiveSystem(spark, args.out, Captures(spark, args.data), _rule(args), args.country)
+    job = LiveSystem(spark, args.out, Captures(spark, args.data), args.rule, args.country)
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
@@ -186,12 +200,12 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser("tremorwatch", description="Earthquake early warning on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run, *option_groups) -> ArgumentParser:
+    def command(
+        run: Callable[[SparkSession, Namespace], None],
+        *option_groups: Callable[[ArgumentParser], None],
+    ) -> ArgumentParser:
         options = commands.add_parser(
-            run.__name__,
-            help=run.__doc__,
-            description=run.__doc__,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            run.__name__, help=run.__doc__, description=run.__doc__, formatter_class=_Help
         )
         options.set_defaults(run=run)
         for add_options in option_groups:
@@ -221,5 +235,10 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        _gather_settings(args)
+    except ValueError as problem:
+        parser.error(str(problem))
     args.run(spark or build_session(), args)

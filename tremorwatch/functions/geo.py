@@ -53,13 +53,13 @@ def cube_of(at: Column, side_km: float) -> Column:
 
 
 def patch_of(at: Column, radius_km: float) -> Column:
-    """A much finer cube than :func:`search_cube`, and inside it; for treating close places as one."""
+    """A fine cube inside the :func:`search_cube`, for treating close places as one."""
     return cube_of(at, radius_km / 8)
 
 
 def bounding_box(at: Column) -> Column:
     """An aggregate: the ``low`` and ``high`` bound of some places on each axis in space."""
-    bounds = (F.struct(F.min(axis).alias("low"), F.max(axis).alias("high")) for axis in _in_space(at))
+    bounds = (F.struct(F.min(a).alias("low"), F.max(a).alias("high")) for a in _in_space(at))
     return F.array(*bounds)
 
 

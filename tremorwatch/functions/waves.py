@@ -68,7 +68,7 @@ def pick_phases(energy: np.ndarray) -> tuple[int | None, int | None]:
     """The first samples of the weak and the strong wave, in energies that end near their peak.
 
     The clearest rise may be either wave, so both readings are tried. The weak wave shakes mostly
-    up and down and the strong one sideways; without that turn there is one arrival and no weak wave.
+    up and down and the strong one sideways; without that turn there is only one arrival.
     """
     rise = _best_rise(energy)
     if rise is None:

@@ -52,6 +52,7 @@ def write_report(
         "series": series.sortWithinPartitions("device_id", "point_no"),
     }
     spark, load_id = stored_peaks.sparkSession, new_load_id()
-    tables = {name: Table(spark, f"{folder}/{name}", rows.schema) for name, rows in sections.items()}
-    concurrently(spark, *(partial(tables[name].replace, sections[name], load_id) for name in tables))
+    tables = {name: Table(spark, f"{folder}/{name}", sections[name].schema) for name in sections}
+    writes = (partial(table.replace, sections[name], load_id) for name, table in tables.items())
+    concurrently(spark, *writes)
     return tables

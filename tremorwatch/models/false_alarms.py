@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.times import epoch_seconds
 from tremorwatch.operators.archive import AXES
 from tremorwatch.operators.readings import is_complete
+from tremorwatch.session import lookup_side
 
 FEATURES = ("level", "verticality", "slowness", "vertical_slowness", "spikiness")
 
 _STRETCH = ["device_id", "start_time", "end_time"]
 
-# Readings meet their stretches by an equi-join on device and on time cells of this length.
-_CELL_SECONDS = 8
+# Readings meet their stretches by an equi-join on device and time cell. A stretch takes the
+# shortest of these cell lengths that is no shorter than itself, so it lies in at most two cells.
+_CELL_SECONDS = [8 * 32**step for step in range(8)]
 
 # Averaging over an eighth of a second keeps ground waves and cancels the hum of machines.
 _PARTS_PER_SECOND = 8
@@ -35,11 +37,17 @@ _ENERGY_FLOOR = 1e-5
 
 def _parts_of_stretches(readings: DataFrame, labels: DataFrame) -> DataFrame:
     """Sums and extremes per stretch and part of a second. Nothing here needs an order."""
-    start_t, end_t, sample_t = epoch_seconds("start_time"), epoch_seconds("end_time"), F.col("sample_t")
-    cells = F.sequence(F.floor(start_t / _CELL_SECONDS), F.floor(end_t / _CELL_SECONDS))
+    start_t, end_t = epoch_seconds("start_time"), epoch_seconds("end_time")
+    sample_t = F.col("sample_t")
+    width = F.col("width")
     stretches = (
-        labels.where(start_t < end_t).select(*_STRETCH).distinct().withColumn("cell", F.explode(cells))
+        labels.where(start_t < end_t)
+        .select(*_STRETCH)
+        .distinct()
+        .withColumn("width", F.coalesce(*(F.when(end_t - start_t <= w, w) for w in _CELL_SECONDS)))
+        .withColumn("cell", F.explode(F.sequence(F.floor(start_t / width), F.floor(end_t / width))))
     )
+    widths_in_use = stretches.agg(F.collect_set(width)).first()[0] or _CELL_SECONDS[:1]
     measures = [F.count("*").alias("n")]
     for axis in AXES:
         value = F.greatest(F.least(axis, F.lit(_GREATEST_VALUE)), F.lit(-_GREATEST_VALUE))
@@ -51,8 +59,9 @@ def _parts_of_stretches(readings: DataFrame, labels: DataFrame) -> DataFrame:
         ]
     return (
         readings.where(is_complete())
-        .withColumn("cell", F.floor(sample_t / _CELL_SECONDS))
-        .join(stretches, ["device_id", "cell"])
+        .withColumn("width", F.explode(F.lit(widths_in_use)))
+        .withColumn("cell", F.floor(sample_t / width))
+        .join(lookup_side(stretches), ["device_id", "width", "cell"])
         .where((start_t <= sample_t) & (sample_t < end_t))
         .groupBy(*_STRETCH, F.floor((sample_t - start_t) * _PARTS_PER_SECOND))
         .agg(*measures)

@@ -35,7 +35,9 @@ def first_per_device(warnings: DataFrame, order: Sequence[str] = ("warning_time"
     return timed_warnings(warnings).groupBy("device_id").agg(first).select("device_id", "first.*")
 
 
-def not_yet_alerted(rows: DataFrame, alerted: DataFrame, since: datetime | None = None) -> DataFrame:
+def not_yet_alerted(
+    rows: DataFrame, alerted: DataFrame, since: datetime | None = None
+) -> DataFrame:
     """The rows of devices without an alert. Alerts from before ``since`` no longer count."""
     if since is not None:
         alerted = alerted.where(F.col("warning_time") >= F.lit(since))

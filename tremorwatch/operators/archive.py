@@ -70,7 +70,9 @@ def flatten(records: DataFrame) -> DataFrame:
     )
 
 
-def select_records(records: DataFrame, devices: DataFrame, selection: ArchiveSelection) -> DataFrame:
+def select_records(
+    records: DataFrame, devices: DataFrame, selection: ArchiveSelection
+) -> DataFrame:
     """The selected devices' records, but for those known to lie outside the period.
 
     A record without a plausible time stays, so that it can be reported as unusable.

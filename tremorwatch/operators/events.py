@@ -45,7 +45,7 @@ def episodes(warnings: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) -> Dat
 
 
 def _event_cells(warnings: DataFrame, gap_seconds: int, margin_seconds: int = 0) -> DataFrame:
-    """Each event's start, end and first device, once per time ``cell`` that it or its margin touches.
+    """Each event's start, end and first device, once per time ``cell`` within its margin.
 
     Cells are as long as the gap, so there are about as many rows as the calendar has such cells,
     however many devices warn.
@@ -197,5 +197,7 @@ def epicenters(
         .agg(F.stddev_pop(F.col("lag_seconds") - travel).alias("misfit_seconds"))
         .groupBy("event_start", "pick_count")
         .agg(F.min(F.struct("misfit_seconds", "latitude", "longitude")).alias("best"))
-        .select("event_start", "pick_count", "best.latitude", "best.longitude", "best.misfit_seconds")
+        .select(
+            "event_start", "pick_count", "best.latitude", "best.longitude", "best.misfit_seconds"
+        )
     )

@@ -26,7 +26,8 @@ def _parse(text: Column, fields: StructType) -> Column:
 
 def _is_ordinary(text: Column, typed: Column, id_key: str) -> Column:
     """Whether the typed parse tells all: it was clean, reached the end, and respelled nothing."""
-    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    before_first_brace = F.substring_index(text, "}", 1)
+    ends_at_first_brace = F.octet_length(before_first_brace) + 1 == F.octet_length(text)
     name = typed[id_key]
     may_be_respelled = name.contains(".") | name.contains("Infinity") | (name == "0")
     return (typed["_unparsed"].isNull() & ends_at_first_brace & ~may_be_respelled).eqNullSafe(True)

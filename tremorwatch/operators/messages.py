@@ -113,7 +113,10 @@ def encode_readings(samples: DataFrame) -> DataFrame:
         *(finite_or_null(name).alias(name) for name in ("x", "y", "z", "sample_t")),
     )
     return samples.withColumns(
-        {"partition_key": F.col("device_id").cast("string"), "payload": F.to_json(body, _KEEP_NULLS)}
+        {
+            "partition_key": F.col("device_id").cast("string"),
+            "payload": F.to_json(body, _KEEP_NULLS),
+        }
     )
 
 
@@ -164,7 +167,7 @@ def encode_results(
 
 
 def side_by_side(peaks: DataFrame, warnings: DataFrame) -> DataFrame:
-    """Peaks and warnings in one frame, under ``table_name``, ``acceleration`` and ``event_time``."""
+    """Peaks and warnings together, under ``table_name``, ``acceleration`` and ``event_time``."""
     first, second = (
         rows.withColumnsRenamed({kind.level: "acceleration", kind.time: "event_time"}).select(
             F.lit(kind.table_name).alias("table_name"), "*"

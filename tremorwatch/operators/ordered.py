@@ -55,7 +55,7 @@ def _split_points(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column,
 
 @dataclass(frozen=True)
 class Ranges:
-    """Rows with the number of their range in the column ``BLOCK``, and how many ranges there are."""
+    """Rows with the number of their range in the column ``BLOCK``, and the count of ranges."""
 
     rows: DataFrame
     count: int
@@ -217,7 +217,7 @@ def accumulate(
         carries = (
             ranges.rows.groupBy(*keys, BLOCK)
             .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-            .withColumns({name: total.scan(F.col(name), by_block) for name, total in totals.items()})
+            .withColumns({name: totals[name].scan(F.col(name), by_block) for name in totals})
             .dropna("all", subset=list(totals))
             .select(group.alias("_group"), F.struct(*totals).alias("_carry"))
         )

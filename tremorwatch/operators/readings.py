@@ -15,7 +15,7 @@ def is_timed() -> Column:
 
 
 def has_sound_horizontals() -> Column:
-    """Whether neither horizontal axis is NaN or infinite. A dead (null) axis still marks a second."""
+    """Whether no horizontal axis is NaN or infinite. A dead (null) axis still marks a second."""
     return is_finite_or_null("y") & is_finite_or_null("z")
 
 

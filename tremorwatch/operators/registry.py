@@ -36,7 +36,7 @@ def _until() -> Column:
 
 
 def entries_in_force(devices: DataFrame, at: datetime, country: str | None = None) -> DataFrame:
-    """The entries in force at an instant, overlapping ones included; of all countries by default."""
+    """The entries in force at an instant, overlapping ones included; by default of any country."""
     instant = F.lit(at)
     in_force = (F.col("valid_from") <= instant) & (
         F.col("valid_to").isNull() | (instant < F.col("valid_to"))

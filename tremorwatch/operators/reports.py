@@ -79,7 +79,7 @@ def peak_series(
 
 
 def rows_per_second(stored_peaks: DataFrame, after: datetime, seconds: int = 500) -> DataFrame:
-    """The number of peak rows in each of the first ``seconds`` reported seconds after an instant."""
+    """The number of peak rows in each of the first reported ``seconds`` after an instant."""
     return (
         stored_peaks.where(F.col("acceleration_time") > F.lit(after))
         .groupBy("acceleration_time")

@@ -87,6 +87,8 @@ def hot_keys(readings: DataFrame, least_share: float = 0.05) -> DataFrame:
         readings.where(F.col("device_id").isNotNull())
         .groupBy("shard_id")
         .agg(F.count("*").alias("shard_total"), frequent.alias("frequent"))
-        .select("shard_id", F.inline("frequent").alias("device_id", "reading_estimate"), "shard_total")
+        .select(
+            "shard_id", F.inline("frequent").alias("device_id", "reading_estimate"), "shard_total"
+        )
         .where(F.col("reading_estimate") >= cut * F.col("shard_total"))
     )

@@ -134,7 +134,11 @@ def own_thresholds(
         "deviation", F.abs(F.col("peak") - F.col("median_peak"))
     )
     proposals = values_at_ranks(
-        deviations, DEVICE, "deviation", {"spread": _HALF}, F.min("median_peak").alias("median_peak")
+        deviations,
+        DEVICE,
+        "deviation",
+        {"spread": _HALF},
+        F.min("median_peak").alias("median_peak"),
     ).withColumn("own_threshold", F.col("median_peak") + spreads * F.col("spread"))
 
     def rows_reaching(level: Column | float) -> Column:

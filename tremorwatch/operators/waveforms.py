@@ -86,7 +86,8 @@ def episode_extracts(
     first_t, last_t = archive.sample_time(0), F.col("record_t")
 
     windows = lookup_side(_in_cells(episodes.select("device_id", "episode_start"), since, until))
-    filled = _in_cells(records.where(archive.is_usable() & (F.array_size("y") > 0)), first_t, last_t)
+    has_samples = archive.is_usable() & (F.array_size("y") > 0)
+    filled = _in_cells(records.where(has_samples), first_t, last_t)
     # A record and a window may share two cells; their match counts in the first of them.
     is_first_shared = F.col("cell") == F.floor(F.greatest(first_t, since) / _CELL_SECONDS)
     near = filled.join(windows, ["device_id", "cell"]).where(

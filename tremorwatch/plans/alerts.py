@@ -148,7 +148,8 @@ REARMED_ALERTS_SQL = f"""
 WITH firsts AS (
     SELECT *, device_id AS key, warning_time AS arrival FROM {sql.TIMED_WARNINGS}
     QUALIFY row_number() OVER (PARTITION BY device_id, warning_time ORDER BY id) = 1)
-SELECT device_id, (row_number() OVER (PARTITION BY device_id ORDER BY warning_time))::INT AS alert_no,
+SELECT device_id,
+       (row_number() OVER (PARTITION BY device_id ORDER BY warning_time))::INT AS alert_no,
        id, warning_time, warning_acceleration
 FROM firsts f JOIN {sql.openings("firsts", 60)} o ON f.key = o.key AND f.arrival = o.opened
 """

@@ -129,7 +129,8 @@ def three_axis_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 THREE_AXIS_COMPARISON_SQL = f"""
-SELECT device_id, count(*) FILTER (flat) AS horizontal_warnings, count(*) FILTER (whole) AS full_warnings,
+SELECT device_id, count(*) FILTER (flat) AS horizontal_warnings,
+       count(*) FILTER (whole) AS full_warnings,
        min(s) FILTER (flat) AS first_horizontal, min(s) FILTER (whole) AS first_full
 FROM (SELECT *, min(two) OVER recent >= 0.5 AS flat, min(three) OVER recent >= 0.5 AS whole
       FROM (SELECT device_id, {sql.SECOND} AS s, max({sql.ACCELERATION}) AS two,
@@ -149,7 +150,7 @@ ADAPTIVE_THRESHOLDS_SQL = """
 SELECT device_id, n AS peak_rows, median_peak, spread, own AS own_threshold,
        len(list_filter(peaks, lambda p: p >= 0.5)) AS rows_at_fixed,
        len(list_filter(peaks, lambda p: p >= own)) AS rows_at_own
-FROM (SELECT *, list_sort(list_transform(peaks, lambda p: abs(p - median_peak)))[(n + 1) // 2] AS spread,
+FROM (SELECT *, list_sort([abs(p - median_peak) FOR p IN peaks])[(n + 1) // 2] AS spread,
              median_peak + 10 * spread AS own
       FROM (SELECT device_id, list_sort(list(peak_acceleration)) AS peaks, count(*) AS n,
                    peaks[(n + 1) // 2] AS median_peak

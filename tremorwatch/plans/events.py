@@ -95,7 +95,8 @@ counted AS (
          BETWEEN a.warning_time - INTERVAL 10 SECOND AND a.warning_time + INTERVAL 10 SECOND
     WHERE CASE WHEN a.is_placed AND b.is_placed THEN {sql.distance_km("a", "b")} <= 30 END
     GROUP BY a.id)
-SELECT id, device_id, warning_time, neighbor_count, coalesce(neighbor_count >= 2, false) AS confirmed
+SELECT id, device_id, warning_time, neighbor_count,
+       coalesce(neighbor_count >= 2, false) AS confirmed
 FROM warned LEFT JOIN counted USING (id)
 """
 

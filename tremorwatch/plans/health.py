@@ -17,7 +17,8 @@ def device_completeness(spark: SparkSession, folder: str) -> DataFrame:
 DEVICE_COMPLETENESS_SQL = f"""
 SELECT device_id, {sql.utc_day("s")} AS sample_date, sum(n)::BIGINT AS reading_count,
        sum(samples)::BIGINT AS sample_count, sum(n - good)::BIGINT AS bad_readings,
-       count(*) FILTER (samples < 32) AS short_seconds, count(*) FILTER (samples = 32) AS full_seconds,
+       count(*) FILTER (samples < 32) AS short_seconds,
+       count(*) FILTER (samples = 32) AS full_seconds,
        count(*) FILTER (samples > 32) AS over_seconds
 FROM (SELECT device_id, {sql.SECOND} AS s, count(*) AS n, count(DISTINCT sample_t) AS samples,
              count(*) FILTER (isfinite(y) AND isfinite(z)) AS good
@@ -46,7 +47,8 @@ def ingest_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INGEST_LATENESS_SQL = f"""
-SELECT device_id, count(*) AS reading_count, list_sort(list(delay))[(count(*) + 1) // 2] AS median_ms,
+SELECT device_id, count(*) AS reading_count,
+       list_sort(list(delay))[(count(*) + 1) // 2] AS median_ms,
        list_sort(list(delay))[(99 * count(*) + 99) // 100] AS p99_ms, max(delay) AS max_ms,
        count(*) FILTER (delay > 2000) AS late_count,
        count(*) FILTER (newest > sample_t) AS out_of_order_count
@@ -65,7 +67,8 @@ def axis_noise_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 AXIS_NOISE_PROFILE_SQL = f"""
 SELECT country, device_id, {sql.utc_day("to_timestamp(floor(record_t))")} AS record_date, axis,
-       count(*) AS value_count, avg(v) AS mean_value, stddev_pop(v) AS std_value, max(abs(v)) AS max_abs
+       count(*) AS value_count, avg(v) AS mean_value, stddev_pop(v) AS std_value,
+       max(abs(v)) AS max_abs
 FROM (SELECT *, unnest(['x', 'y', 'z']) AS axis, unnest([x, y, z]) AS v FROM {sql.SAMPLES})
 WHERE isfinite(v) GROUP BY ALL
 """

@@ -63,11 +63,13 @@ def replay_archive(spark: SparkSession, folder: str) -> DataFrame:
 REPLAYED_SAMPLES_SQL = f"""
 SELECT device_id AS partition_key, slice_start,
        (row_number() OVER (PARTITION BY device_id, slice_start
-            ORDER BY sample_t, x NULLS FIRST, y NULLS FIRST, z NULLS FIRST) - 1)::INT AS sample_index,
+            ORDER BY sample_t, x NULLS FIRST, y NULLS FIRST, z NULLS FIRST
+        ) - 1)::INT AS sample_index,
        x, y, z, sample_t
 FROM (SELECT device_id, sample_t, CASE WHEN isfinite(x) THEN x END AS x,
              CASE WHEN isfinite(y) THEN y END AS y, CASE WHEN isfinite(z) THEN z END AS z,
-             to_timestamp({sql.START_T} + floor((sample_t - {sql.START_T}) / 30) * 30) AS slice_start
+             floor((sample_t - {sql.START_T}) / 30) AS slice_no,
+             to_timestamp({sql.START_T} + slice_no * 30) AS slice_start
       FROM {sql.SELECTED_SAMPLES})
 """
 
@@ -148,7 +150,8 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 INGEST_AUDIT_SQL = f"""
-SELECT ingest_time, shard_id, device_id, {sql.SAMPLE_TT} AS sample_tt FROM readings WHERE {sql.TIMED}
+SELECT ingest_time, shard_id, device_id, {sql.SAMPLE_TT} AS sample_tt
+FROM readings WHERE {sql.TIMED}
 """
 
 
@@ -169,8 +172,10 @@ def replay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPLAY_RECONCILIATION_SQL = f"""
-WITH archived AS (SELECT device_id, floor(sample_t) AS s, count(*) AS n FROM {sql.HOME_SAMPLES} GROUP BY ALL),
-received AS (SELECT device_id, floor(sample_t) AS s, count(*) AS n FROM {sql.DECODED_READINGS} GROUP BY ALL)
+WITH archived AS (
+    SELECT device_id, floor(sample_t) AS s, count(*) AS n FROM {sql.HOME_SAMPLES} GROUP BY ALL),
+received AS (
+    SELECT device_id, floor(sample_t) AS s, count(*) AS n FROM {sql.DECODED_READINGS} GROUP BY ALL)
 SELECT device_id, to_timestamp(floor(s / 30) * 30) AS slice_start,
        sum(a)::BIGINT AS archived, sum(r)::BIGINT AS received,
        sum(greatest(a - r, 0))::BIGINT AS lost, sum(greatest(r - a, 0))::BIGINT AS surplus

@@ -25,10 +25,12 @@ def results_report(spark: SparkSession, folder: str) -> DataFrame:
 
 RESULTS_REPORT_SQL = """
 SELECT device_id,
-       (row_number() OVER (PARTITION BY device_id ORDER BY acceleration_time NULLS LAST, id))::INT AS point_no,
+       (row_number() OVER (
+           PARTITION BY device_id ORDER BY acceleration_time NULLS LAST, id))::INT AS point_no,
        id, acceleration_time, count_acceleration, peak_acceleration
 FROM stored_peaks
-WHERE device_id IN ('005', '007') OR (device_id = '016' AND acceleration_time >= '2020-01-05 04:40:00+00')
+WHERE device_id IN ('005', '007')
+   OR (device_id = '016' AND acceleration_time >= '2020-01-05 04:40:00+00')
 QUALIFY point_no <= CASE device_id WHEN '016' THEN 500 ELSE 400 END
 """
 
@@ -61,7 +63,8 @@ def warning_history(spark: SparkSession, folder: str) -> DataFrame:
 
 WARNING_HISTORY_SQL = """
 SELECT device_id,
-       row_number() OVER (PARTITION BY device_id ORDER BY warning_time NULLS LAST, id) AS warning_no,
+       row_number() OVER (
+           PARTITION BY device_id ORDER BY warning_time NULLS LAST, id) AS warning_no,
        id, warning_time, warning_acceleration
 FROM stored_warnings WHERE device_id IN ('005', '001')
 """
@@ -98,7 +101,8 @@ PEAK_ROLLUPS_SQL = f"""
 SELECT device_id, grain, {sql.floored("acceleration_time", "width")} AS period_start,
        count(DISTINCT acceleration_time) AS seconds_reported,
        count(DISTINCT acceleration_time) FILTER (peak_acceleration >= 0.5) AS shaking_seconds,
-       coalesce(sum(count_acceleration), 0)::BIGINT AS sample_count, max(peak_acceleration) AS max_peak,
+       coalesce(sum(count_acceleration), 0)::BIGINT AS sample_count,
+       max(peak_acceleration) AS max_peak,
        first(acceleration_time ORDER BY peak_acceleration DESC, acceleration_time) AS max_time
 FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain, unnest([60, 3600, 86400]) AS width
       FROM stored_peaks WHERE {sql.MEASURED})

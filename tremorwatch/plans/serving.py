@@ -52,7 +52,11 @@ def publish_results(spark: SparkSession, folder: str) -> DataFrame:
         published = loads.publish(_stored(data, kind), kind, work, "captured").read()
         body = F.inline(F.array(F.from_json("payload", kind.payload))).alias(*kind.keys)
         return published.select("*", body).withColumnsRenamed(
-            {"count_acceleration": "count_accel", kind.level: "acceleration", kind.time: "time_text"}
+            {
+                "count_acceleration": "count_accel",
+                kind.level: "acceleration",
+                kind.time: "time_text",
+            }
         )
 
     return read_back(PEAKS).unionByName(read_back(WARNINGS), allowMissingColumns=True)
@@ -117,7 +121,8 @@ def upsert_peaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UPSERT_PEAKS_SQL = f"""
-SELECT device_id, acceleration_time, coalesce(sum(count_acceleration), 0)::BIGINT AS count_acceleration,
+SELECT device_id, acceleration_time,
+       coalesce(sum(count_acceleration), 0)::BIGINT AS count_acceleration,
        max(peak_acceleration) AS peak_acceleration,
        CASE count(id) WHEN 0 THEN 'inserted' WHEN count(*) THEN 'kept' ELSE 'updated' END AS outcome
 FROM (SELECT * FROM {sql.TIMED_PEAKS} UNION ALL BY NAME SELECT * FROM {sql.DECODED_PEAKS})
@@ -168,7 +173,8 @@ def export_results_database(spark: SparkSession, folder: str, url: str | None =
 
 
 EXPORT_RESULTS_DATABASE_SQL = f"""
-SELECT 'peak_accel' AS table_name, id, device_id, count_acceleration, {sql.FINITE_PEAK} AS acceleration,
+SELECT 'peak_accel' AS table_name, id, device_id, count_acceleration,
+       {sql.FINITE_PEAK} AS acceleration,
        acceleration_time AS event_time
 FROM stored_peaks
 UNION ALL

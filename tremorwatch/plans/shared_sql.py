@@ -185,7 +185,8 @@ def _sessions(partition: str, gap_seconds: int, name: str) -> str:
     SELECT *, max(CASE WHEN NOT continues THEN warning_time END) OVER (
         {partition} ORDER BY warning_time, id) AS {name}
     FROM (SELECT *, coalesce(warning_time - lag(warning_time) OVER (
-              {partition} ORDER BY warning_time, id) <= INTERVAL {gap_seconds} SECOND, false) AS continues
+              {partition} ORDER BY warning_time, id
+          ) <= INTERVAL {gap_seconds} SECOND, false) AS continues
           FROM {TIMED_WARNINGS}))"""
 
 

@@ -69,7 +69,8 @@ def alert_subscribers_stream(spark: SparkSession, folder: str) -> DataFrame:
 ALERT_SUBSCRIBERS_STREAM_SQL = sql.alert_messages(
     f"""(
 SELECT * FROM {sql.DECODED_WARNINGS}
-WHERE stream_name ILIKE '%warning%' AND warning_acceleration IS NOT NULL AND warning_time IS NOT NULL
+WHERE stream_name ILIKE '%warning%'
+  AND warning_acceleration IS NOT NULL AND warning_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ingest_time, sequence_no) = 1)"""
 )
 
@@ -203,7 +204,8 @@ def stream_network_coincidence(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_NETWORK_COINCIDENCE_SQL = f"""
 SELECT window_start, count(DISTINCT device_id) AS device_count, count(*) AS warning_count,
-       min(warning_time) AS first_time, first(device_id ORDER BY warning_time, device_id) AS first_device
+       min(warning_time) AS first_time,
+       first(device_id ORDER BY warning_time, device_id) AS first_device
 FROM (SELECT *, {sql.floored("warning_time", 5)} - to_seconds(unnest([0, 5])) AS window_start
       FROM {sql.TIMED_WARNINGS})
 GROUP BY window_start HAVING device_count >= 3
@@ -220,6 +222,7 @@ def stream_device_status(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_DEVICE_STATUS_SQL = f"""
 SELECT device_id, max(acceleration_time) AS last_time,
        last(peak_acceleration ORDER BY acceleration_time, peak_acceleration) AS last_peak,
-       max(acceleration_time) FILTER (peak_acceleration >= 0.5) AS last_shaking, count(*) AS rows_seen
+       max(acceleration_time) FILTER (peak_acceleration >= 0.5) AS last_shaking,
+       count(*) AS rows_seen
 FROM stored_peaks WHERE {sql.MEASURED} GROUP BY device_id
 """

@@ -111,7 +111,8 @@ def _in_segments(rows: DataFrame, order: str, segments: int, final_heartbeat: bo
     cuts, last = _cut_evenly(rows, position, segments)
     if final_heartbeat:
         heartbeat = rows.sparkSession.range(1, numPartitions=1).select(
-            F.timestamp_micros(F.lit(last + DAY * MICROS)).alias(order), F.lit(True).alias(HEARTBEAT)
+            F.timestamp_micros(F.lit(last + DAY * MICROS)).alias(order),
+            F.lit(True).alias(HEARTBEAT),
         )
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
     return rows.withColumn("segment", _cuts_passed(position, cuts))
@@ -134,5 +135,6 @@ def _cut_evenly(rows: DataFrame, position: Column, least_parts: int) -> tuple[li
     per_segment = per_core * spark.sparkContext.defaultParallelism
     parts = max(least_parts, math.ceil(rows.count() / per_segment))
     shares = [part / parts for part in range(1, parts + 1)]
-    ends, last = rows.agg(F.percentile_approx(position, shares, 100 * parts), F.max(position)).first()
+    quantiles = F.percentile_approx(position, shares, accuracy=100 * parts)
+    ends, last = rows.agg(quantiles, F.max(position)).first()
     return sorted(set(ends[:-1])) if ends else [], last or 0

@@ -44,7 +44,7 @@ class JsonArchive:
         days = F.concat_ws("_", _day_text(second_of(first_t)), _day_text(second_of(record_t)))
         placed = records.select(
             *schemas.ARCHIVE_RECORDS.names,
-            F.col("country").alias("region"),
+            F.url_encode("country").alias("region"),
             F.when(is_epoch(record_t), days).otherwise(_UNDATED).alias("days"),
         )
         placed.hint("rebalance", *_FOLDERS).write.partitionBy(*_FOLDERS).json(self.path, "append")
@@ -56,7 +56,7 @@ class JsonArchive:
         """
         records = self.spark.read.json(self.path, _STORED, columnNameOfCorruptRecord="unparsed")
         if country is not None:
-            records = records.where(F.col("region").eqNullSafe(country or None))
+            records = records.where(F.nvl("region", F.lit("")) == F.url_encode(F.lit(country)))
         if period is not None:
             days = F.col("days")
             overlaps = (F.substring_index(days, "_", -1) >= _day_text(period.start)) & (

@@ -123,6 +123,7 @@ class Table:
 
         Other days are neither read nor written. A table that isn't divided by day alone is
         rewritten whole. ``rows`` is evaluated here too, so it should be cached or materialized.
+        A day for which ``combine`` returns nothing stays as it was.
         """
         if self.has_load(load_id):
             return
@@ -183,9 +184,8 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         # Spark files an empty text under the folder for null.
-        return rows.select(
-            *(F.nvl(n, F.lit("")).alias(n) if n in self._divided_by else n for n in schema.names)
-        )
+        texts = {name: F.url_decode(F.nvl(name, F.lit(""))) for name in self._divided_by}
+        return rows.withColumns(texts).select(*schema.names)
 
     def _write(self, rows: DataFrame, mode: str, load_id: str, presorted: bool) -> None:
         if not re.fullmatch(_LOAD_ID, load_id):
@@ -193,6 +193,8 @@ class Table:
         if self.has_load(load_id):
             return
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        # Folder names must be ASCII to survive every file system and locale.
+        typed = typed.withColumns({name: F.url_encode(name) for name in self._divided_by})
         if self._day_of:
             typed = typed.withColumn(DAY, utc_date(self._day_of))
         if self._partitions and not presorted:

@@ -62,7 +62,13 @@ class Detector(StreamingJob):
         self._shard_skew = shard_skew
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        yield for_each_batch(feed, self.checkpoint("intake"), self._take_in)
+        checked = (
+            messages.check_readings(feed.withColumn(HEARTBEAT, is_heartbeat(feed)))
+            .withColumn("reason", F.when(~F.col(HEARTBEAT), F.col("reason")))
+            .transform(messages.drop_accepted_text)
+            .transform(readings.with_acceleration)
+        )
+        yield for_each_batch(checked, self.checkpoint("intake"), self._take_in)
         windows = first_arrival.stagger_peaks(
             self.audit.stream(), self.lanes(), self._range_seconds, self._shard_skew
         )
@@ -83,17 +89,11 @@ class Detector(StreamingJob):
             "warning_acceleration",
         )
 
-    def _take_in(self, batch: DataFrame, load_id: str) -> None:
-        checked = (
-            messages.check_readings(batch.withColumn(HEARTBEAT, is_heartbeat(batch)))
-            .withColumn("reason", F.when(~F.col(HEARTBEAT), F.col("reason")))
-            .transform(messages.drop_accepted_text)
-        )
+    def _take_in(self, checked: DataFrame, load_id: str) -> None:
         with cached(checked):
-            decoded = readings.with_acceleration(messages.accepted(checked))
             concurrently(
                 self.spark,
-                lambda: self.audit.append(decoded, load_id),
+                lambda: self.audit.append(messages.accepted(checked), load_id),
                 lambda: self.rejected.append(messages.rejected(checked), load_id),
             )
 

@@ -140,7 +140,7 @@ class _Windowing:
                 yield from _from_bytes(pack.as_py()).to_batches()
 
     def _windows(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        """The windows of some rows, and the row that opened each; the first of simultaneous ones."""
+        """The windows of some rows, and the row that opened each; of simultaneous, the first."""
         identity = np.array([_value_numbers(rows[key]) for key in self.keys])
         at = rows["at"].to_numpy()
         order = np.lexsort((at, *identity))

@@ -53,6 +53,7 @@ class Loader(StreamingJob):
 
     def _fill(self, table: ServingTable, batch: DataFrame, load_id: str) -> None:
         routed = messages.routed_to(batch, table.kind, self._streams)
-        with cached(messages.drop_accepted_text(messages.check_results(routed, table.kind))) as rows:
+        checked = messages.check_results(routed, table.kind)
+        with cached(messages.drop_accepted_text(checked)) as rows:
             table.add(messages.accepted(rows), load_id, READING_ORDER)
             self.rejected.append(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")

@@ -68,7 +68,8 @@ class SilenceMonitor(StreamingJob):
 
     def _watch(self, arrivals: DataFrame, load_id: str) -> None:
         # No silence fits inside a cell as long as the limit, so only a cell's two ends matter.
-        cells = arrivals.groupBy("device_id", time_cell("ingest_time", self._limit).alias("cell")).agg(
+        cell = time_cell("ingest_time", self._limit).alias("cell")
+        cells = arrivals.groupBy("device_id", cell).agg(
             F.min("ingest_time").alias("resumed_at"), F.max("ingest_time").alias("last_time")
         )
         with cached(cells):
@@ -129,7 +130,7 @@ class ShardLoad(StreamingJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        yield for_each_batch(load, self.checkpoint("shard_load"), self.windows.append, stateful=True)
+        yield for_each_batch(load, self.checkpoint("shards"), self.windows.append, stateful=True)
 
 
 class CoincidenceAlarm(StreamingJob):

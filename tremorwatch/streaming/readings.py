@@ -21,6 +21,8 @@ from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 _SECOND = struct_of(device_id=STRING, acceleration_time=TIMESTAMP)
 _PEAKS = struct_of(_SECOND, count_accel=INT, peak_acceleration=DOUBLE)
 _WINDOWS = struct_of(_SECOND, window_open=TIMESTAMP, count_accel=INT, peak_acceleration=DOUBLE)
+_KEPT = struct_of(schemas.SAMPLES, ingest_time=TIMESTAMP)
+_SET_ASIDE = struct_of(schemas.READINGS, timing=STRING)
 _ACCELERATIONS = struct_of(
     sequence_no=LONG,
     ingest_time=TIMESTAMP,
@@ -47,7 +49,7 @@ class ResendFilter(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = 60) -> None:
         super().__init__(spark, folder)
-        self.kept = Table(spark, f"{folder}/kept", struct_of(schemas.SAMPLES, ingest_time=TIMESTAMP))
+        self.kept = Table(spark, f"{folder}/kept", _KEPT)
         self._memory_seconds = memory_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
@@ -64,7 +66,8 @@ class StaggerPeaks(StreamingJob):
         self._range_seconds = range_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        usable = readings.with_acceleration(feed.where(readings.is_detectable() | is_heartbeat(feed)))
+        wanted = readings.is_detectable() | is_heartbeat(feed)
+        usable = readings.with_acceleration(feed.where(wanted))
         windows = first_arrival.stagger_peaks(usable, self.lanes(), self._range_seconds)
         yield for_each_batch(windows, self.checkpoint("stagger"), self.peaks.append, stateful=True)
 
@@ -79,7 +82,7 @@ class BoundedPeaks(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 2) -> None:
         super().__init__(spark, folder)
         self.peaks = Table(spark, f"{folder}/peaks", _PEAKS)
-        self.set_aside = Table(spark, f"{folder}/set_aside", struct_of(schemas.READINGS, timing=STRING))
+        self.set_aside = Table(spark, f"{folder}/set_aside", _SET_ASIDE)
         self._tolerance = tolerance_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
@@ -99,7 +102,10 @@ class BoundedPeaks(StreamingJob):
             .withColumn("second", F.when(heartbeat, arrival).otherwise(second))
             .withWatermark("second", f"{2 * self._tolerance + 1} seconds")
             .groupBy("device_id", F.window("second", "1 second"))
-            .agg(*detection.peak_measures(horizontal_magnitude()), F.count("timing").alias("readings"))
+            .agg(
+                *detection.peak_measures(horizontal_magnitude()),
+                F.count("timing").alias("readings"),
+            )
             .where(F.col("readings") > 0)
             .withColumn("acceleration_time", F.col("window.start"))
         )

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from itertools import islice
+from threading import Event
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -76,13 +77,15 @@ class Running:
     def follow(self, playback: Playback, segments: int | None = None) -> None:
         """Play ``segments`` of a capture, by default all that are left, and then stop."""
         with self:
-            self.catch_up()
             for _ in islice(playback.publish(), segments):
-                self.catch_up()
+                # Waiting for the last query first lets each one work on a different segment.
+                for query in reversed(self.queries):
+                    query.processAllAvailable()
+            self.catch_up()
 
-    def wait(self) -> None:
-        """Block until a query ends, raising its error if it failed."""
-        while not any(query.awaitTermination(1) for query in self.queries):
+    def wait(self, until: Event) -> None:
+        """Block until the event is set or a query ends, raising its error if it failed."""
+        while not until.is_set() and not any(query.awaitTermination(1) for query in self.queries):
             continue
 
     def stop(self) -> None:
