@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 from tests.helpers import configured
-from tremorwatch.operators.ordered import MIN_BLOCK_ROWS
-from tremorwatch.session import build_session
+from tremorwatch.session import BROADCAST_ROWS, MIN_BLOCK_ROWS, build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -54,8 +53,14 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def strained(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session with blocks so small that tiny inputs are split, in a zone far from UTC."""
-    with configured(spark, {MIN_BLOCK_ROWS: "1", "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+    """The session in a zone far from UTC, treating tiny inputs as it would huge ones."""
+    strains = {
+        MIN_BLOCK_ROWS: "1",
+        BROADCAST_ROWS: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+    }
+    with configured(spark, strains):
         yield spark
 
 

@@ -12,7 +12,8 @@ from tremorwatch.operators import archive
 from tremorwatch.operators.messages import WARNINGS
 from tremorwatch.settings import Period, utc
 from tremorwatch.sources.database import Database
-from tremorwatch.sources.feeds import PLAYBACK_ROWS_PER_CORE, Playback
+from tremorwatch.sources.feeds import Playback
+from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.sources.tables import Table
@@ -29,6 +30,15 @@ def table(spark, folder):
     return Table(spark, f"{folder}/table", schemas.STORED_WARNINGS, day_of="warning_time")
 
 
+def test_folders_list_names_with_any_characters(spark, tmp_path):
+    root, names = tmp_path / "a b,{c}%20", [",", "a,b", "load=1.x", "}"]
+    assert Folder(spark, str(root)).names() == []
+    for name in names:
+        (root / name).mkdir(parents=True)
+    assert Folder(spark, f"file://{root}/").names() == names
+    assert Folder(spark, str(root)).names("a,b") == []
+
+
 def test_a_load_is_stored_once_and_matched_by_name(spark, table):
     assert rows_of(table.read()) == []
     backwards = warnings(spark, ROWS).select(*reversed(table.schema.names))
@@ -104,7 +114,7 @@ def test_archive_reads_skip_folders_but_not_long_records(spark, folder):
 def test_playback_publishes_bounded_segments_in_order_and_resumes(spark, folder):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(60 * cores).select((F.col("id") * 7 % 50).alias("id"))
-    with configured(spark, {PLAYBACK_ROWS_PER_CORE: "10"}):
+    with configured(spark, {session.PLAYBACK_ROWS_PER_CORE: "10"}):
         assert next(Playback(rows, "id", folder).publish()) == 0
     assert list(Playback(rows, "id", folder).publish()) == [1, 2, 3, 4, 5]
     published = rows_of(spark.read.parquet(f"{folder}/feed").orderBy("load", "id"), "id")

@@ -1,4 +1,4 @@
-"""Earthquake early warning on Spark: sensor readings in; peaks, warnings and alerts out."""
+"""Shaking detection on Spark: sensor readings in; peaks, warnings and alerts out."""
 
 import sys
 

@@ -197,7 +197,7 @@ def _add_sensor_feed(parser: ArgumentParser) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("tremorwatch", description="Earthquake early warning on Spark.")
+    parser = ArgumentParser("tremorwatch", description="Shaking detection and alerts on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(

@@ -102,7 +102,8 @@ def merge_sent_alerts(
     ``previous_time`` tell of its last change.
     """
     record = Table(warnings.sparkSession, f"{folder}/alerted_devices", _RECORD)
-    record.replace(alerts.merge_alert_record(sent_alerts, warnings.limit(0), rearm_date), "start")
+    no_warnings = warnings.where("false")
+    record.replace(alerts.merge_alert_record(sent_alerts, no_warnings, rearm_date), "start")
     merged = alerts.merge_alert_record(record.read(), warnings, rearm_date)
     record.upsert(materialize(merged.where("outcome != 'kept'")), ["device_id"], new_load_id())
     return record

@@ -14,7 +14,7 @@ from tremorwatch.functions.times import floor_time
 from tremorwatch.operators import registry
 from tremorwatch.operators.first_arrival import first_arrival_windows
 from tremorwatch.operators.ordered import number_rows
-from tremorwatch.session import materialize
+from tremorwatch.session import broadcast_if_few, materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 ENDPOINTS_PER_PAGE = 1_000
@@ -41,9 +41,8 @@ def not_yet_alerted(
     """The rows of devices without an alert. Alerts from before ``since`` no longer count."""
     if since is not None:
         alerted = alerted.where(F.col("warning_time") >= F.lit(since))
-    return rows.join(alerted.select("device_id").distinct(), "device_id", "left_anti").select(
-        *rows.columns
-    )
+    known = broadcast_if_few(alerted.select("device_id").distinct(), alerted.count())
+    return rows.join(known, "device_id", "left_anti").select(*rows.columns)
 
 
 def after_cool_down(warnings: DataFrame, cool_down_seconds: int = 60) -> DataFrame:
@@ -120,18 +119,16 @@ def address(
     """One delivery per message and endpoint.
 
     The audience is counted and hashed into pages of about ``page_size``, and each message is
-    joined to each page. A single page is broadcast; more pages spread the fan-out over tasks.
+    joined to each page, so the fan-out spreads over tasks whichever side is the large one.
     """
-    page_count = max(1, math.ceil(endpoints.count() / page_size))
+    endpoint_count = endpoints.count()
+    page_count = max(1, math.ceil(endpoint_count / page_size))
     member = F.struct("protocol", "endpoint")
     pages = endpoints.groupBy(F.pmod(F.hash(member), F.lit(page_count)).alias("page")).agg(
         F.collect_list(member).alias("members")
     )
     paged = messages.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(page_count - 1))))
-    if page_count == 1:
-        pages = F.broadcast(pages)
-    else:
-        paged = paged.repartition(messages.sparkSession.sparkContext.defaultParallelism)
-    return paged.join(pages, "page").select(
+    spread = paged.repartition(task_count(messages.sparkSession), "device_id", "page")
+    return spread.join(broadcast_if_few(pages, endpoint_count), "page").select(
         "device_id", "message_no", F.inline("members"), "warning_time"
     )

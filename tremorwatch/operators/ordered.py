@@ -22,20 +22,16 @@ from pyspark.sql.types import ArrayType
 
 from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import plus_seconds, time_cell
-from tremorwatch.session import materialize, task_count
+from tremorwatch.session import MIN_BLOCK_ROWS, materialize, setting, task_count
 
 BLOCK = "_block"
 
-# Session setting: the fewest rows that are worth a task of their own.
-MIN_BLOCK_ROWS = "spark.tremorwatch.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = 5_000
 _PROBES_PER_BLOCK = 100
 
 
 def _block_count(rows: DataFrame, row_count: int) -> int:
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    return max(1, min(task_count(spark), math.ceil(row_count / least_rows)))
+    worthwhile = math.ceil(row_count / setting(rows.sparkSession, MIN_BLOCK_ROWS))
+    return max(1, min(task_count(rows.sparkSession), worthwhile))
 
 
 def _split_points(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, bool]:

@@ -2,7 +2,7 @@
 
 An entry is *in force* from ``valid_from`` until before ``valid_to``. Where a device's entries
 overlap, the one listed last (the greatest ``entry_id``) holds. The registry grows with the
-network, so no join here forces a broadcast; Spark chooses one while the measured size allows it.
+network, so it is counted before it is broadcast.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tremorwatch.functions.times import epoch_to_timestamp
 from tremorwatch.operators.crowds import find_crowds
 from tremorwatch.operators.ordered import accumulate, join_as_of, max_before, next_value
 from tremorwatch.operators.readings import is_timed
+from tremorwatch.session import broadcast_if_few
 from tremorwatch.settings import HOME_COUNTRY, LAUNCH_TIME
 
 # Up to this many entries, a device's history is resolved inside one row and searched by a join.
@@ -48,7 +49,8 @@ def keep_active(
     rows: DataFrame, devices: DataFrame, country: str = HOME_COUNTRY, at: datetime = LAUNCH_TIME
 ) -> DataFrame:
     """The rows of devices that had an entry in force at ``at``."""
-    active = entries_in_force(devices, at, country).select("device_id").distinct()
+    entries = entries_in_force(devices, at, country).select("device_id")
+    active = broadcast_if_few(entries.distinct(), entries.count())
     return rows.join(active, "device_id", "left_semi").select(*rows.columns)
 
 
@@ -67,7 +69,7 @@ def summarize_active(devices: DataFrame, at: datetime = LAUNCH_TIME) -> DataFram
     )
 
 
-def _join_short_histories(rows: DataFrame, entries: DataFrame) -> DataFrame:
+def _join_short_histories(rows: DataFrame, entries: DataFrame, entry_count: int) -> DataFrame:
     """Resolve overlaps into disjoint stretches, so that a range join matches at most once."""
 
     def stretch(since: Column, index: Column) -> Column:
@@ -86,7 +88,8 @@ def _join_short_histories(rows: DataFrame, entries: DataFrame) -> DataFrame:
         .where(F.col("entry").isNotNull())
     )
     covers = F.expr("device_id = _device_id AND _since <= _at AND _at < _until")
-    return rows.join(stretches, covers, "left").select(*rows.columns, "entry")
+    lookup = broadcast_if_few(stretches, 2 * entry_count)
+    return rows.join(lookup, covers, "left").select(*rows.columns, "entry")
 
 
 def _join_long_histories(rows: DataFrame, entries: DataFrame) -> DataFrame:
@@ -131,13 +134,15 @@ def locate(
         F.struct("entry_id", "latitude", "longitude").alias("entry"),
     )
     timed = rows.withColumn("_at", F.unix_micros(at))
-    long = find_crowds(entries, ["device_id"], SHORT_HISTORY)
-    if long is None:
-        located = _join_short_histories(timed, entries)
+    lengths = entries.groupBy("device_id").count()
+    entry_count, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if longest <= SHORT_HISTORY:
+        located = _join_short_histories(timed, entries, entry_count)
     else:
-        located = _join_short_histories(long.outside(timed), long.outside(entries)).unionByName(
-            _join_long_histories(long.inside(timed), long.inside(entries))
-        )
+        long = find_crowds(entries, ["device_id"], SHORT_HISTORY)
+        located = _join_short_histories(
+            long.outside(timed), long.outside(entries), entry_count
+        ).unionByName(_join_long_histories(long.inside(timed), long.inside(entries)))
     return located.select(*rows.columns, "entry.*")
 
 

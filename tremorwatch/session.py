@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
-# A few tens of megabytes, for rows of some ids and times.
-BROADCAST_ROWS = 500_000
+# The library's own session settings. They shape the work, never the result.
+BROADCAST_ROWS = "spark.tremorwatch.broadcastRows"
+MIN_BLOCK_ROWS = "spark.tremorwatch.minBlockRows"
+PLAYBACK_ROWS_PER_CORE = "spark.tremorwatch.playbackRowsPerCore"
+_DEFAULTS = {BROADCAST_ROWS: 500_000, MIN_BLOCK_ROWS: 5_000, PLAYBACK_ROWS_PER_CORE: 1_000_000}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -42,6 +45,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**_RECOMMENDED, **(conf or {})}).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> int:
+    """The value of one of the library's session settings."""
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
@@ -76,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted rows for broadcast if there are few. More are joined by a shuffle."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if row_count <= setting(rows.sparkSession, BROADCAST_ROWS) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
@@ -106,6 +114,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where Spark can't judge the work from the size of a shuffle."""
+    """How many tasks to use where Spark can't tell the work from the size of a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)

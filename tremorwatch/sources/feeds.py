@@ -16,15 +16,12 @@ from pyspark.sql.types import TimestampType
 
 from tremorwatch.functions.times import DAY, MICROS
 from tremorwatch.schemas import BOOLEAN, struct_of
+from tremorwatch.session import PLAYBACK_ROWS_PER_CORE, setting
 from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.tables import Table, new_load_id
 
 HEARTBEAT = "is_heartbeat"
 
-# Session setting: how many rows of a played-back capture each core gets per micro-batch.
-PLAYBACK_ROWS_PER_CORE = "spark.tremorwatch.playbackRowsPerCore"
-_DEFAULT_PLAYBACK_ROWS_PER_CORE = 1_000_000
-
 # Spark divides files among tasks by bytes, and a flood of copies has hardly any.
 _ROWS_PER_FILE = 250_000
 
@@ -131,8 +128,7 @@ def _cuts_passed(position: Column, cuts: list[int]) -> Column:
 def _cut_evenly(rows: DataFrame, position: Column, least_parts: int) -> tuple[list[int], int]:
     """The positions after which a new segment starts, and the last position of all."""
     spark = rows.sparkSession
-    per_core = int(spark.conf.get(PLAYBACK_ROWS_PER_CORE, str(_DEFAULT_PLAYBACK_ROWS_PER_CORE)))
-    per_segment = per_core * spark.sparkContext.defaultParallelism
+    per_segment = setting(spark, PLAYBACK_ROWS_PER_CORE) * spark.sparkContext.defaultParallelism
     parts = max(least_parts, math.ceil(rows.count() / per_segment))
     shares = [part / parts for part in range(1, parts + 1)]
     quantiles = F.percentile_approx(position, shares, accuracy=100 * parts)

@@ -9,7 +9,9 @@ class Folder:
     """A folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         root = self._path_of(path)
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(root).toString()
@@ -19,7 +21,9 @@ class Folder:
         path = self._path_of(f"{self.path}/{child}")
         if not self._files.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        # The listing crosses over as one text; a JVM call per entry would be far slower.
+        listing = self._as_sequence(self._paths_of(self._files.listStatus(path))).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def create(self) -> None:
         self._files.mkdirs(self._path_of(self.path))

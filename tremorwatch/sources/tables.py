@@ -108,6 +108,11 @@ class Table:
         """Add rows, matching columns by name. Rows ``presorted`` by time need no shuffle."""
         self._write(rows, _APPEND, load_id, presorted)
 
+    def append_any(self, rows: DataFrame, load_id: str) -> None:
+        """Append cached rows unless there are none, so that quiet batches leave no folders."""
+        if rows.count():
+            self.append(rows, load_id)
+
     def replace(self, rows: DataFrame, load_id: str, presorted: bool = False) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _REPLACE, load_id, presorted)
@@ -180,7 +185,7 @@ class Table:
         schema = struct_of(self.schema, day=DateType()) if self._day_of else self.schema
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
         # Spark files an empty text under the folder for null.

@@ -94,7 +94,7 @@ class Detector(StreamingJob):
             concurrently(
                 self.spark,
                 lambda: self.audit.append(messages.accepted(checked), load_id),
-                lambda: self.rejected.append(messages.rejected(checked), load_id),
+                lambda: self.rejected.append_any(messages.rejected(checked), load_id),
             )
 
     def _publish(self, windows: DataFrame, load_id: str) -> None:

@@ -55,5 +55,6 @@ class Loader(StreamingJob):
         routed = messages.routed_to(batch, table.kind, self._streams)
         checked = messages.check_results(routed, table.kind)
         with cached(messages.drop_accepted_text(checked)) as rows:
-            table.add(messages.accepted(rows), load_id, READING_ORDER)
-            self.rejected.append(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")
+            if messages.accepted(rows).count():
+                table.add(messages.accepted(rows), load_id, READING_ORDER)
+            self.rejected.append_any(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")

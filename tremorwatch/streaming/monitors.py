@@ -136,8 +136,8 @@ class ShardLoad(StreamingJob):
 class CoincidenceAlarm(StreamingJob):
     """Keeps ``alarms``: the half-overlapping windows in which enough devices warned.
 
-    No warning is too late, so no watermark could bound a state store. Each batch's tallies go to
-    a table by day instead, and only the windows that it touches are counted again.
+    No warning is too late, so no watermark could bound a state store. Each batch is merged into
+    tallies by day instead, and only the windows that it touches are counted again.
     """
 
     def __init__(
@@ -158,23 +158,31 @@ class CoincidenceAlarm(StreamingJob):
         new = warnings.groupBy(window.start.alias("window_start"), "device_id").agg(
             F.count("*").alias("warning_count"), F.min("warning_time").alias("first_time")
         )
+        totals = [
+            F.sum("warning_count").alias("warning_count"),
+            F.min("first_time").alias("first_time"),
+        ]
+
+        def add_new(stored: DataFrame) -> DataFrame:
+            return stored.unionByName(new).groupBy("window_start", "device_id").agg(*totals)
+
         with cached(new):
-            self._tallies.append(new, load_id)
+            self._tallies.merge(new, load_id, add_new)
             alarms = (
-                self._tallies.read_days_of(new)
+                self._tallies.read_load(load_id)
                 .join(new.select("window_start").distinct(), "window_start", "left_semi")
                 .groupBy("window_start")
                 .agg(
-                    F.count_distinct("device_id").alias("device_count"),
-                    F.sum("warning_count").alias("warning_count"),
-                    F.min("first_time").alias("first_time"),
+                    F.count("*").alias("device_count"),
+                    *totals,
                     F.min(F.struct("first_time", "device_id")).device_id.alias("first_device"),
                 )
                 .where(F.col("device_count") >= self._least_devices)
             )
             with cached(alarms):
                 self.alarms.upsert(alarms, ["window_start"], load_id)
-            self.alarms.tidy()
+        self._tallies.tidy()
+        self.alarms.tidy()
 
 
 class DeviceStatus(StreamingJob):
