@@ -9,9 +9,10 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, frame, rows_of
+from tests.helpers import at, bag, configured, frame, rows_of
 from tremorwatch.operators import ordered
 from tremorwatch.operators.components import connected_components
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.sessions import sessionize
 
 SCHEMA = "key string, position long, value long"
@@ -122,6 +123,22 @@ def test_as_of_join_takes_the_latest_change_even_if_it_is_null(strained, rows):
     )
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(strained, rows, how):
+    data = frame(strained, rows, SCHEMA)
+    tags = [("hot", 1), ("hot", 2), ("k1", 3), (None, 4), ("unused", 5)]
+    lookup = frame(strained, tags, "key string, tag int")
+    assert bag(join_lookup(data, lookup, ["key"], 5, how)) == bag(data.join(lookup, "key", how))
+
+
+def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(strained, rows):
+    lookup = frame(strained, [("hot",)], "key string")
+    with configured(strained, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(frame(strained, rows, SCHEMA), lookup, ["key"], 1)
+        sizes = bag(joined.select(F.spark_partition_id()))
+    assert max(sizes.values()) < sizes.total() / 2
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_sessions_run_across_hours_and_end_only_above_the_gap(spark, keys):
     rng, seconds = random.Random(3), [0]

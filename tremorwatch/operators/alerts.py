@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.text import SHORT_CALL, alert_text, split_endpoints
 from tremorwatch.functions.times import floor_time
 from tremorwatch.operators import registry
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.first_arrival import first_arrival_windows
 from tremorwatch.operators.ordered import number_rows
 from tremorwatch.session import broadcast_if_few, materialize, task_count
@@ -41,8 +42,8 @@ def not_yet_alerted(
     """The rows of devices without an alert. Alerts from before ``since`` no longer count."""
     if since is not None:
         alerted = alerted.where(F.col("warning_time") >= F.lit(since))
-    known = broadcast_if_few(alerted.select("device_id").distinct(), alerted.count())
-    return rows.join(known, "device_id", "left_anti").select(*rows.columns)
+    known = alerted.select("device_id").distinct()
+    return join_lookup(rows, known, ["device_id"], alerted.count(), "left_anti")
 
 
 def after_cool_down(warnings: DataFrame, cool_down_seconds: int = 60) -> DataFrame:

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node it can see."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").select(
+    return join_lookup(edges, least, ["root"], edges.count(), "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 

@@ -1,18 +1,19 @@
 """Finding the keys that are too big for the simple way of doing something.
 
-Nearly all keys are small, and the cheapest plan gathers each of them in one row. An operator that
+Nearly all keys are small, and the cheapest plan sends each of them to one task. An operator that
 wants that plan first counts its keys, and sends the few crowded ones down a path that splits them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.session import broadcast_if_few, materialize
+from tremorwatch.session import broadcast_if_few, fits_broadcast, materialize, task_count
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,58 @@ class Crowds:
         return rows.join(self.keys, self.keys.columns, "left_semi")
 
 
+def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+
+
 def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds | None:
     """The keys with more than ``limit`` rows, or None if there are none."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = materialize(counts.where(F.col("_rows") > limit).drop("_rows"))
+    crowded = materialize(_sizes(rows, keys).where(F.col("_rows") > limit).drop("_rows"))
     found = crowded.count()
     return Crowds(broadcast_if_few(crowded, found)) if found else None
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Deal each key of more than one task's worth of rows into parts, and copy its lookup rows.
+
+    There can't be more such keys than tasks, so their list is safe to broadcast.
+    """
+    sizes = materialize(_sizes(rows, keys))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 1
+    per_task = math.ceil(total / task_count(rows.sparkSession))
+    hot = F.broadcast(sizes.where(F.col("_rows") > per_task))
+    parts = F.coalesce(F.ceil(F.col("_rows") / per_task), F.lit(1))
+    # The salt follows from a row's content, so a retried task deals its rows the same way.
+    salt = F.pmod(F.xxhash64(*rows.columns), parts)
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
+    copied = lookup.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    return dealt.drop("_rows"), copied.drop("_rows")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    lookup_rows: int,
+    how: str = "inner",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join rows, whose keys may be of any size, to a narrow lookup with a few rows per key.
+
+    ``lookup_rows`` is the lookup's counted size, or a bound on it. A small lookup is broadcast;
+    a large one is shuffled, with the hot keys salted. ``condition`` further restricts matches.
+    """
+    columns, keys = rows.columns, list(keys)
+    if fits_broadcast(rows.sparkSession, lookup_rows):
+        lookup = F.broadcast(lookup)
+    else:
+        rows, lookup = _salted(rows, lookup, keys)
+        keys = [*keys, "_salt"]
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
+    joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
+    return joined.select(*columns, *joined.drop(*columns, "_salt", *renamed.values()).columns)

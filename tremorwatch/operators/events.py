@@ -9,6 +9,7 @@ from tremorwatch.functions import geo
 from tremorwatch.functions.numbers import finite_or_null
 from tremorwatch.functions.times import HOUR, plus_seconds, seconds_between, time_cell
 from tremorwatch.operators.alerts import timed_warnings
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.reports import measured_peaks, strongest
 from tremorwatch.operators.sessions import sessionize
@@ -127,7 +128,7 @@ def lag_by_distance(
         "event_start", F.col("place").alias("origin")
     )
     return (
-        picks.join(origins, "event_start")
+        join_lookup(picks, origins, ["event_start"], origins.count())
         .withColumn("distance_km", geo.great_circle_km(F.col("origin"), F.col("place")))
         .drop("origin", "place")
     )
@@ -187,7 +188,7 @@ def epicenters(
     point = geo.place(F.col("latitude"), F.col("longitude"))
     travel = geo.great_circle_km(point, F.col("place")) / STRONG_WAVE_KM_PER_SECOND
     return (
-        picks.join(events, "event_start")
+        join_lookup(picks, events, ["event_start"], picks.count() // least_picks)
         .repartition(task_count(warnings.sparkSession), "event_start", team)
         .withColumn("north", steps)
         .withColumn("east", steps)

@@ -10,6 +10,7 @@ from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import MINUTE, plus_seconds, time_cell
 from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.components import connected_components
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
 from tremorwatch.session import materialize, task_count
@@ -99,7 +100,7 @@ def confirm_by_neighbours(
     located = materialize(with_place(timed, devices, "warning_time", country))
     nearby = _devices_nearby(located.where("place IS NOT NULL"), radius_km, seconds)
     others = F.col("devices") - 1
-    return located.join(nearby, ["place", "warning_time"], "left").select(
+    return join_lookup(located, nearby, ["place", "warning_time"], located.count(), "left").select(
         *timed.columns,
         others.alias("neighbor_count"),
         F.coalesce(others >= least_neighbours, F.lit(False)).alias("confirmed"),
@@ -170,7 +171,7 @@ def cluster_episodes(
         *identity, episode.alias("first"), F.lit(1).alias("cluster_size")
     )
     return (
-        members.join(clusters, "cluster")
+        join_lookup(members, clusters, ["cluster"], located.count())
         .drop("cluster")
         .unionByName(alone)
         .select(

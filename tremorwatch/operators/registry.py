@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from tremorwatch.functions import geo
 from tremorwatch.functions.times import epoch_to_timestamp
-from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.operators.ordered import accumulate, join_as_of, max_before, next_value
 from tremorwatch.operators.readings import is_timed
-from tremorwatch.session import broadcast_if_few
 from tremorwatch.settings import HOME_COUNTRY, LAUNCH_TIME
 
 # Up to this many entries, a device's history is resolved inside one row and searched by a join.
@@ -50,8 +49,7 @@ def keep_active(
 ) -> DataFrame:
     """The rows of devices that had an entry in force at ``at``."""
     entries = entries_in_force(devices, at, country).select("device_id")
-    active = broadcast_if_few(entries.distinct(), entries.count())
-    return rows.join(active, "device_id", "left_semi").select(*rows.columns)
+    return join_lookup(rows, entries.distinct(), ["device_id"], entries.count(), "left_semi")
 
 
 def summarize_active(devices: DataFrame, at: datetime = LAUNCH_TIME) -> DataFrame:
@@ -81,15 +79,15 @@ def _join_short_histories(rows: DataFrame, entries: DataFrame, entry_count: int)
         )
 
     stretches = (
-        entries.groupBy(F.col("device_id").alias("_device_id"))
+        entries.groupBy("device_id")
         .agg(F.collect_list(F.struct("since", "until", "entry")).alias("history"))
         .withColumn("changes", F.sort_array(F.array_union("history.since", "history.until")))
-        .select("_device_id", F.inline(F.transform("changes", stretch)))
+        .select("device_id", F.inline(F.transform("changes", stretch)))
         .where(F.col("entry").isNotNull())
     )
-    covers = F.expr("device_id = _device_id AND _since <= _at AND _at < _until")
-    lookup = broadcast_if_few(stretches, 2 * entry_count)
-    return rows.join(lookup, covers, "left").select(*rows.columns, "entry")
+    covers = F.expr("_since <= _at AND _at < _until")
+    joined = join_lookup(rows, stretches, ["device_id"], 2 * entry_count, "left", covers)
+    return joined.select(*rows.columns, "entry")
 
 
 def _join_long_histories(rows: DataFrame, entries: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.numbers import horizontal_magnitude, is_finite, sample_energy
 from tremorwatch.functions.times import plus_seconds
 from tremorwatch.operators import detection
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.detection import DEVICE, EMISSION_ORDER, hour_block, least_of_last
 from tremorwatch.operators.ordered import join_as_of, trailing, values_at_ranks
 from tremorwatch.operators.readings import is_complete
-from tremorwatch.session import lookup_side, materialize
+from tremorwatch.session import materialize
 from tremorwatch.settings import SHAKING_THRESHOLD, STANDARD_RULE, WarningRule
 
 _HALF = Fraction(1, 2)
@@ -129,8 +130,9 @@ def own_thresholds(
 ) -> DataFrame:
     """A threshold per device, ``spreads`` median absolute deviations above its median peak."""
     counts = peak_value_counts(stored_peaks)
-    medians = lookup_side(values_at_ranks(counts, DEVICE, "peak", {"median_peak": _HALF}))
-    deviations = counts.join(medians, "device_id").withColumn(
+    medians = materialize(values_at_ranks(counts, DEVICE, "peak", {"median_peak": _HALF}))
+    device_count = medians.count()
+    deviations = join_lookup(counts, medians, DEVICE, device_count).withColumn(
         "deviation", F.abs(F.col("peak") - F.col("median_peak"))
     )
     proposals = values_at_ranks(
@@ -145,7 +147,7 @@ def own_thresholds(
         return F.sum(F.when(F.col("peak") >= level, F.col("weight")).otherwise(0))
 
     return (
-        counts.join(lookup_side(proposals), "device_id")
+        join_lookup(counts, materialize(proposals), DEVICE, device_count)
         .groupBy("device_id")
         .agg(
             F.sum("weight").alias("peak_rows"),

@@ -82,9 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= setting(spark, BROADCAST_ROWS)
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted rows for broadcast if there are few. More are joined by a shuffle."""
-    return F.broadcast(rows) if row_count <= setting(rows.sparkSession, BROADCAST_ROWS) else rows
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, row_count) else rows
 
 
 def lookup_side(rows: DataFrame) -> DataFrame:
