@@ -1,5 +1,7 @@
 """Streaming jobs give their SQL's result on awkward input, across batches, stops and crashes."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from tremorwatch.operators import alerts, messages
 from tremorwatch.operators.readings import is_detectable
 from tremorwatch.plans import ingest, streams
 from tremorwatch.sources.captures import Captures
-from tremorwatch.sources.feeds import Playback
+from tremorwatch.sources.feeds import Playback, with_heartbeats
 from tremorwatch.sources.tables import Table, new_load_id
 from tremorwatch.streaming import monitors, readings
+from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.live import LiveSystem
 from tremorwatch.streaming.loader import Loader
 from tremorwatch.streaming.notifier import Notifier
@@ -195,6 +198,20 @@ def test_a_reading_behind_the_watermark_still_gets_a_window(spark, folder):
     assert bag(job.peaks.read(), "device_id") == {("a",): 1, ("slow shard",): 1}
 
 
+def test_simultaneous_windows_are_numbered_by_device_and_closed_by_a_heartbeat(spark, folder):
+    devices = [f"{number:03d}" for number in range(40)]
+    payloads = [json.dumps({"device_id": name, "y": 1, "z": 0, "sample_t": T0}) for name in devices]
+    job = Detector(spark, folder)
+    fed = HandFed(job, with_heartbeats(schemas.READING_MESSAGES))
+    with fed.running:
+        fed.send(*((n, "key", payload, at(0), "s", None) for n, payload in enumerate(payloads)))
+        assert job.peak_stream.read().isEmpty()
+        fed.send((None, None, None, at(2), None, True))
+    for stream in (job.peak_stream, job.warning_stream):
+        published = rows_of(stream.read().orderBy("sequence_no"), "payload")
+        assert [json.loads(payload)["DEVICE_ID"] for (payload,) in published] == devices
+
+
 def test_copies_are_recognised_across_a_restart(spark, folder):
     for arrivals in ([0, 0], [0, 59.999999, 60, 119]):
         job = readings.ResendFilter(spark, folder)

@@ -7,9 +7,10 @@ import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tremorwatch import plans, schemas, settings
@@ -21,7 +22,7 @@ from tremorwatch.operators.messages import PEAKS, WARNINGS
 from tremorwatch.session import build_session
 from tremorwatch.settings import ArchiveSelection, Period, StreamNames, WarningRule, utc
 from tremorwatch.sources.captures import Captures
-from tremorwatch.sources.feeds import HEARTBEAT, Playback, read_broker
+from tremorwatch.sources.feeds import Playback, read_broker, with_heartbeats
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.sources.tables import Table
@@ -59,10 +60,8 @@ def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
     if args.kafka:
         feed = read_broker(job.spark, dict(option.split("=", 1) for option in args.kafka))
     else:
-        with_heartbeats = schemas.struct_of(schema, **{HEARTBEAT: schemas.BOOLEAN})
-        feed, *others = (Table(job.spark, path, with_heartbeats).stream() for path in args.feed)
-        for other in others:
-            feed = feed.unionByName(other)
+        folders = (Table(job.spark, path, with_heartbeats(schema)) for path in args.feed)
+        feed = reduce(DataFrame.unionByName, (folder.stream() for folder in folders))
     with job.start(feed, args.since) as running:
         if args.once:
             running.catch_up()

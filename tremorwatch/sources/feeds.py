@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from tremorwatch.functions.times import DAY, MICROS
 from tremorwatch.schemas import BOOLEAN, struct_of
@@ -26,6 +26,11 @@ HEARTBEAT = "is_heartbeat"
 _ROWS_PER_FILE = 250_000
 
 
+def with_heartbeats(schema: StructType) -> StructType:
+    """The schema of a folder feed that may hold heartbeats; its files needn't have the column."""
+    return struct_of(schema, **{HEARTBEAT: BOOLEAN})
+
+
 def is_heartbeat(feed: DataFrame) -> Column:
     """Whether a row of ``feed`` is a heartbeat. Feeds without the column have none."""
     return F.col(HEARTBEAT).eqNullSafe(True) if HEARTBEAT in feed.columns else F.lit(False)
@@ -80,7 +85,7 @@ class Playback:
         final_heartbeat: bool = False,
     ) -> None:
         spark = rows.sparkSession
-        schema = struct_of(rows.schema, **{HEARTBEAT: BOOLEAN}) if final_heartbeat else rows.schema
+        schema = with_heartbeats(rows.drop(HEARTBEAT).schema)
         self._feed = Table(spark, f"{folder}/feed", schema)
         self._waiting = Folder(spark, f"{folder}/unpublished")
         if "unpublished" not in Folder(spark, folder).names():

@@ -98,10 +98,10 @@ class Table:
         touched = F.col(DAY).isin(days) | (F.col(DAY).isNull() & F.lit(None in days))
         return self.read(with_day=True).where(touched).drop(DAY)
 
-    def stream(self, **options: str) -> DataFrame:
+    def stream(self) -> DataFrame:
         """Follow a table that is only appended to. Every micro-batch is made of whole loads."""
         self._folder.create()
-        reader = self.spark.readStream.schema(self.schema).options(**options)
+        reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, load_id: str, presorted: bool = False) -> None:

@@ -99,7 +99,9 @@ class Detector(StreamingJob):
 
     def _publish(self, windows: DataFrame, load_id: str) -> None:
         first_id = self._recent.last_id(before=load_id) + 1
-        numbered = number_rows(windows, [], detection.EMISSION_ORDER, "id", first_id)
+        # The order has no ties, so a recomputed batch gives every window the same id again.
+        order = [*detection.EMISSION_ORDER, "device_id"]
+        numbered = number_rows(windows, [], order, "id", first_id)
         with cached(detection.as_stored(numbered)) as peaks:
             concurrently(
                 self.spark,
