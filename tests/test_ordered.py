@@ -13,6 +13,7 @@ from tests.helpers import at, bag, configured, frame, rows_of
 from tremorwatch.operators import ordered
 from tremorwatch.operators.components import connected_components
 from tremorwatch.operators.crowds import join_lookup
+from tremorwatch.operators.quantiles import values_at_ranks
 from tremorwatch.operators.sessions import sessionize
 
 SCHEMA = "key string, position long, value long"
@@ -73,7 +74,6 @@ def test_running_totals(request, session, rows):
     data = frame(request.getfixturevalue(session), rows, SCHEMA)
     totals = {
         "before": ordered.sum_before(F.col("value")),
-        "after": ordered.sum_after(F.col("value")),
         "top": ordered.max_before(F.col("value")),
         "next": ordered.next_value(F.col("position")),
     }
@@ -81,7 +81,6 @@ def test_running_totals(request, session, rows):
         (
             *row,
             sum(values(group[:n])),
-            sum(values(group[n + 1 :])),
             max(values(group[:n]), default=None),
             group[n + 1][1] if n + 1 < len(group) else None,
         )
@@ -96,16 +95,22 @@ def test_numbering_is_consecutive_and_leaves_rows_sorted(strained, rows):
     assert rows_of(numbered) == [(*row, 2**40 + n) for n, row in enumerate(rows)]
 
 
-def test_values_at_exact_ranks(strained, rows):
-    weighted = [(key, position, value + 1) for key, position, value in rows if value is not None]
-    shares = {"low": Fraction(1, 10), "high": Fraction(99, 100)}
-    counts = frame(strained, weighted, "key string, value long, weight long")
-    expected = []
-    for group in per_key(weighted):
-        listed = [value for _, value, weight in group for _ in range(weight)]
-        ranks = [math.ceil(share * len(listed)) for share in shares.values()]
-        expected.append((group[0][0], *(listed[rank - 1] for rank in ranks)))
-    assert bag(ordered.values_at_ranks(counts, ["key"], "value", shares)) == Counter(expected)
+def test_values_at_exact_ranks_whatever_their_distribution(strained):
+    rng = random.Random(8)
+    by_key = {
+        "one bucket": [1000 + rng.random() for _ in range(1500)],
+        "repeats": [float(rng.randrange(-2, 3)) for _ in range(700)],
+        "wide": [rng.gauss(0, 1) * 10.0 ** rng.randrange(-300, 300) for _ in range(301)],
+        "extremes": [-math.inf, -1e308, -5e-324, -0.0, 0.0, 5e-324, 1.0, 1.0, 1e308, math.inf],
+        "single": [7.0],
+    }
+    shares = {f"share_{n}": Fraction(n, 100) for n in (1, 10, 30, 50, 60, 99, 100)}
+    listed = [(key, value) for key in by_key for value in by_key[key]]
+    data = frame(strained, listed, "key string, value double")
+    assert bag(values_at_ranks(data, ["key"], "value", shares)) == Counter(
+        (key, len(own), *(sorted(own)[math.ceil(s * len(own)) - 1] for s in shares.values()))
+        for key, own in by_key.items()
+    )
 
 
 def test_as_of_join_takes_the_latest_change_even_if_it_is_null(strained, rows):

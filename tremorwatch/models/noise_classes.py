@@ -13,8 +13,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.operators.ordered import number_rows, values_at_ranks
-from tremorwatch.operators.tuning import peak_value_counts
+from tremorwatch.functions.numbers import is_finite
+from tremorwatch.operators.ordered import number_rows
+from tremorwatch.operators.quantiles import MEDIAN, values_at_ranks
 from tremorwatch.session import materialize
 
 Mean = tuple[float, float]
@@ -25,11 +26,11 @@ _MOST_STEPS = 300
 
 def noise_levels(stored_peaks: DataFrame, least_rows: int = 10) -> DataFrame:
     """Per device, the base-10 logarithms of its first-decile and its median peak."""
-    counts = peak_value_counts(stored_peaks.where(F.col("peak_acceleration") > 0))
-    shares = {"floor_level": Fraction(1, 10), "typical_level": Fraction(1, 2)}
+    peaks = stored_peaks.where(is_finite("peak_acceleration") & (F.col("peak_acceleration") > 0))
+    shares = {"floor_level": Fraction(1, 10), "typical_level": MEDIAN}
     return (
-        values_at_ranks(counts, ["device_id"], "peak", shares, F.sum("weight").alias("rows"))
-        .where(F.col("rows") >= least_rows)
+        values_at_ranks(peaks, ["device_id"], "peak_acceleration", shares)
+        .where(F.col("row_count") >= least_rows)
         .select("device_id", *(F.log10(name).alias(name) for name in shares))
     )
 

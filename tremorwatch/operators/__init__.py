@@ -1,5 +1,5 @@
 """DataFrame-to-DataFrame operators. Nothing here reads or writes a table.
 
-``ordered``, ``sessions``, ``first_arrival``, ``components`` and ``json_objects`` know nothing
-about sensors; the other modules state the network's rules in terms of them.
+``crowds``, ``ordered``, ``sessions``, ``first_arrival``, ``quantiles``, ``components`` and
+``json_objects`` know nothing about sensors; the other modules state the network's rules with them.
 """

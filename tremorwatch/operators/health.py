@@ -12,9 +12,9 @@ from tremorwatch.functions.times import DAY, MINUTE, second_of, time_cell, utc_d
 from tremorwatch.operators import archive
 from tremorwatch.operators.archive import AXES, DEVICE_KEY
 from tremorwatch.operators.detection import DEVICE
-from tremorwatch.operators.ordered import BLOCK, accumulate, in_ranges, max_before, values_at_ranks
+from tremorwatch.operators.ordered import BLOCK, accumulate, in_ranges, max_before
+from tremorwatch.operators.quantiles import MEDIAN, values_at_ranks
 from tremorwatch.operators.readings import delay_ms, is_complete, is_timed
-from tremorwatch.session import materialize
 from tremorwatch.settings import SAMPLES_PER_SECOND
 
 
@@ -110,37 +110,26 @@ def frozen_runs(readings: DataFrame, least_length: int = SAMPLES_PER_SECOND) ->
 def lateness(readings: DataFrame, late_ms: int = 2000) -> DataFrame:
     """Per device: exact quantiles of its delay, and its late and overtaken readings."""
     timed = readings.where(is_timed())
-    weight = F.col("weight")
-    delays = materialize(
-        timed.groupBy("device_id", delay_ms().alias("delay")).agg(F.count("*").alias("weight"))
-    )
-    spread = values_at_ranks(
-        delays,
-        DEVICE,
-        "delay",
-        {"median_ms": Fraction(1, 2), "p99_ms": Fraction(99, 100)},
-        F.max("delay").alias("max_ms"),
-        F.sum(F.when(F.col("delay") > late_ms, weight).otherwise(0)).alias("late_count"),
-    )
+    shares = {"median_ms": MEDIAN, "p99_ms": Fraction(99, 100)}
+    delays = values_at_ranks(timed.withColumn("delay", delay_ms()), DEVICE, "delay", shares)
+
+    def readings_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     # Simultaneous arrivals are in order of sample time, so a greater one before arrived earlier.
     order = ["ingest_time", "sample_t"]
-    arrivals = timed.select("device_id", *order, F.lit(1).alias("weight"))
-    folded = timed.groupBy("device_id", *order).agg(F.count("*").alias("weight"))
-    overtaken = F.when(F.col("newest") > F.col("sample_t"), weight).otherwise(0)
-    disorder = (
+    arrivals = timed.select("device_id", *order, F.lit(1).alias("copies"))
+    folded = timed.groupBy("device_id", *order).agg(F.count("*").alias("copies"))
+    extremes = (
         accumulate(arrivals, DEVICE, order, {"newest": max_before(F.col("sample_t"))}, folded)
         .groupBy("device_id")
-        .agg(F.sum(weight).alias("reading_count"), F.sum(overtaken).alias("out_of_order_count"))
-    )
-    return spread.join(disorder, "device_id").select(
-        "device_id",
-        "reading_count",
-        "median_ms",
-        "p99_ms",
-        "max_ms",
-        "late_count",
-        "out_of_order_count",
+        .agg(
+            F.max(delay_ms()).alias("max_ms"),
+            readings_where(delay_ms() > late_ms).alias("late_count"),
+            readings_where(F.col("newest") > F.col("sample_t")).alias("out_of_order_count"),
+        )
     )
+    return delays.withColumnRenamed("row_count", "reading_count").join(extremes, "device_id")
 
 
 def noise_profile(records: DataFrame) -> DataFrame:

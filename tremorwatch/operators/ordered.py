@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -165,18 +164,6 @@ def sum_before(value: Column) -> RunningTotal:
     return RunningTotal(value, lambda v, in_order: F.sum(v).over(_earlier(in_order)), F.sum, _add)
 
 
-def sum_after(value: Column) -> RunningTotal:
-    """The sum of an integer over later rows; 0 if there are none."""
-
-    def rest(part: Column, in_order: WindowSpec) -> Column:
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-        later = F.sum(part).over(whole) - F.coalesce(F.sum(part).over(so_far), F.lit(0))
-        return F.when(later != 0, later)
-
-    return RunningTotal(value, rest, F.sum, _add)
-
-
 def max_before(value: Column) -> RunningTotal:
     """The greatest value of earlier rows; null if there are none."""
     return RunningTotal(
@@ -235,33 +222,6 @@ def number_rows(
     return counted.withColumn(name, F.col(name) + first)
 
 
-def values_at_ranks(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    shares: Mapping[str, Fraction],
-    *others: Column,
-) -> DataFrame:
-    """Exact quantiles per key: the values at ascending ranks ``ceil(share * n)``, from 1.
-
-    ``counts`` has a row per key and value, with its number of occurrences as ``weight``.
-    ``others`` are further aggregates over those rows.
-    """
-    weight = F.col("weight")
-    ranked = accumulate(
-        counts, keys, [value], {"_below": sum_before(weight), "_above": sum_after(weight)}
-    )
-    reached = F.col("_below") + weight
-    total = reached + F.col("_above")
-    quantiles = [
-        F.min(F.when(reached * share.denominator >= total * share.numerator, F.col(value))).alias(
-            name
-        )
-        for name, share in shares.items()
-    ]
-    return ranked.groupBy(*keys).agg(*quantiles, *others)
-
-
 def join_as_of(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], at: str, value: str
 ) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -14,13 +13,12 @@ from tremorwatch.functions.times import plus_seconds
 from tremorwatch.operators import detection
 from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.detection import DEVICE, EMISSION_ORDER, hour_block, least_of_last
-from tremorwatch.operators.ordered import join_as_of, trailing, values_at_ranks
+from tremorwatch.operators.ordered import join_as_of, trailing
+from tremorwatch.operators.quantiles import MEDIAN, values_at_ranks
 from tremorwatch.operators.readings import is_complete
 from tremorwatch.session import materialize
 from tremorwatch.settings import SHAKING_THRESHOLD, STANDARD_RULE, WarningRule
 
-_HALF = Fraction(1, 2)
-
 
 def backtest(
     peaks: DataFrame,
@@ -116,44 +114,34 @@ def compare_axes(readings: DataFrame, rule: WarningRule = STANDARD_RULE) -> Data
     )
 
 
-def peak_value_counts(stored_peaks: DataFrame) -> DataFrame:
-    """How often, as ``weight``, each device had each finite ``peak``; materialized."""
-    return materialize(
-        stored_peaks.where(is_finite("peak_acceleration"))
-        .groupBy("device_id", F.col("peak_acceleration").alias("peak"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
 def own_thresholds(
     stored_peaks: DataFrame, spreads: float = 10.0, fixed: float = SHAKING_THRESHOLD
 ) -> DataFrame:
     """A threshold per device, ``spreads`` median absolute deviations above its median peak."""
-    counts = peak_value_counts(stored_peaks)
-    medians = materialize(values_at_ranks(counts, DEVICE, "peak", {"median_peak": _HALF}))
+    peak, median = F.col("peak_acceleration"), F.col("median_peak")
+    peaks = stored_peaks.where(is_finite(peak)).select("device_id", peak)
+    medians = materialize(
+        values_at_ranks(peaks, DEVICE, "peak_acceleration", {"median_peak": MEDIAN})
+    )
     device_count = medians.count()
-    deviations = join_lookup(counts, medians, DEVICE, device_count).withColumn(
-        "deviation", F.abs(F.col("peak") - F.col("median_peak"))
+    deviations = join_lookup(peaks, medians, DEVICE, device_count).withColumn(
+        "deviation", F.abs(peak - median)
     )
     proposals = values_at_ranks(
-        deviations,
-        DEVICE,
-        "deviation",
-        {"spread": _HALF},
-        F.min("median_peak").alias("median_peak"),
-    ).withColumn("own_threshold", F.col("median_peak") + spreads * F.col("spread"))
-
-    def rows_reaching(level: Column | float) -> Column:
-        return F.sum(F.when(F.col("peak") >= level, F.col("weight")).otherwise(0))
-
+        deviations, ["device_id", "median_peak"], "deviation", {"spread": MEDIAN}
+    ).select(
+        "device_id",
+        F.col("row_count").alias("peak_rows"),
+        median,
+        "spread",
+        (median + spreads * F.col("spread")).alias("own_threshold"),
+    )
     return (
-        join_lookup(counts, materialize(proposals), DEVICE, device_count)
-        .groupBy("device_id")
+        join_lookup(peaks, proposals, DEVICE, device_count)
+        .groupBy(*proposals.columns)
         .agg(
-            F.sum("weight").alias("peak_rows"),
-            *(F.min(name).alias(name) for name in ("median_peak", "spread", "own_threshold")),
-            rows_reaching(fixed).alias("rows_at_fixed"),
-            rows_reaching(F.col("own_threshold")).alias("rows_at_own"),
+            F.count_if(peak >= fixed).alias("rows_at_fixed"),
+            F.count_if(peak >= F.col("own_threshold")).alias("rows_at_own"),
         )
     )
 
