@@ -59,6 +59,7 @@ def test_a_stopped_replay_neither_loses_nor_repeats_a_slice(spark, folder, sourc
         Replay(spark, folder).run(source, devices, SELECTION, slices_per_leg=1)
     replay = Replay(spark, folder)
     replay.run(source, devices, SELECTION, slices_per_leg=1)
+    replay.run(source, devices, SELECTION)
 
     payloads = [json.loads(text) for (text,) in rows_of(replay.messages.read(), "payload")]
     assert sorted((p["device_id"], p["sample_t"], p["Index"]) for p in payloads) == [

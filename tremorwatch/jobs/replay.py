@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +22,10 @@ from tremorwatch.sources.tables import Table
 _MESSAGES = struct_of(partition_key=STRING, slice_start=TIMESTAMP, payload=STRING)
 
 
-def _legs(period: Period, slices_per_leg: int | None) -> Iterator[Period]:
-    if slices_per_leg is None:
-        yield period
-        return
-    start, length = period.start, timedelta(seconds=slices_per_leg * SLICE_SECONDS)
-    while start < period.end:
-        yield Period(start, min(start + length, period.end))
-        start += length
-
-
-def _load_id(leg: ArchiveSelection) -> str:
-    identity = (leg.country, leg.device_id, leg.registry_date.timestamp(), leg.period.end_t)
-    return f"{int(leg.period.start_t)}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+def _fingerprint(selection: ArchiveSelection) -> str:
+    times = (selection.registry_date.timestamp(), selection.period.start_t, selection.period.end_t)
+    identity = repr((selection.country, selection.device_id, times))
+    return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
 
 class Replay:
@@ -54,12 +45,18 @@ class Replay:
         """Publish the selected samples, keyed by device and each device's in time order.
 
         The period is published in legs of whole slices, by default in one. A leg appears
-        completely or not at all, and a rerun with the same arguments does only the missing legs.
+        completely or not at all, under a load id that counts the slices published so far. A rerun
+        of the same selection goes on from there.
         """
-        for period in _legs(selection.period, slices_per_leg):
-            leg = replace(selection, period=period)
-            if not self.messages.has_load(_load_id(leg)):
-                self._publish(source.read(leg.country, period), devices, leg, selection.period)
+        whole, one_slice = selection.period, timedelta(seconds=SLICE_SECONDS)
+        prefix, slices = f"{_fingerprint(selection)}-", ceil((whole.end - whole.start) / one_slice)
+        own_loads = (load for load in self.messages.load_ids() if load.startswith(prefix))
+        done = max((int(load.removeprefix(prefix)) for load in own_loads), default=0)
+        while done < slices:
+            start = whole.start + done * one_slice
+            done = min(done + (slices_per_leg or slices), slices)
+            leg = Period(start, min(whole.start + done * one_slice, whole.end))
+            self._publish(source, devices, selection, leg, f"{prefix}{done}")
 
     def as_arrivals(self, shards: int = 8) -> DataFrame:
         """The published messages as a broker would deliver them, each at its sample's own time.
@@ -76,16 +73,24 @@ class Replay:
         )
 
     def _publish(
-        self, stored: DataFrame, devices: DataFrame, leg: ArchiveSelection, whole: Period
+        self,
+        source: JsonArchive,
+        devices: DataFrame,
+        selection: ArchiveSelection,
+        leg: Period,
+        load_id: str,
     ) -> None:
-        records = archive.select_records(stored, devices, leg)
+        records = archive.select_records(
+            source.read(selection.country, leg), devices, replace(selection, period=leg)
+        )
         # Parsing is the costly part, and numbering the samples reads the records again.
         usable, unusable = quarantine.split_records(
             materialize(records.withColumn("source_no", F.monotonically_increasing_id()))
         )
-        if leg.period.start != whole.start:
+        origin = selection.period.start
+        if leg.start != origin:
             # Every leg sees the undated records; the first one has reported them.
-            unusable = unusable.where(archive.in_period(F.col("record_t"), leg.period))
-        self.unusable.append(unusable, _load_id(leg))
-        samples = archive.index_slices(archive.samples_in(usable, leg.period), whole.start)
-        self.messages.append(messages.encode_readings(samples), _load_id(leg))
+            unusable = unusable.where(archive.in_period(F.col("record_t"), leg))
+        self.unusable.append(unusable, load_id)
+        samples = archive.index_slices(archive.samples_in(usable, leg), origin)
+        self.messages.append(messages.encode_readings(samples), load_id)

@@ -117,6 +117,12 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _REPLACE, load_id, presorted)
 
+    def replace_days(self, rows: DataFrame, load_id: str) -> None:
+        """Make ``rows`` the whole content of the days in which they fall."""
+        if self._partitions != [DAY]:
+            raise ValueError(f"{self.path} is not divided by day alone")
+        self._write(rows, _REPLACE_DAYS, load_id, presorted=False)
+
     def reset(self) -> None:
         """Create the table, or empty it."""
         self.replace(self._scan([]), new_load_id())
@@ -132,10 +138,10 @@ class Table:
         """
         if self.has_load(load_id):
             return
-        if self._partitions != [DAY]:
+        if self._partitions == [DAY]:
+            self.replace_days(combine(self.read_days_of(rows)), load_id)
+        else:
             self.replace(combine(self.read()), load_id)
-            return
-        self._write(combine(self.read_days_of(rows)), _REPLACE_DAYS, load_id, presorted=False)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], load_id: str) -> None:
         """Store ``rows`` in place of the stored rows with the same keys."""

@@ -137,7 +137,7 @@ class CoincidenceAlarm(StreamingJob):
     """Keeps ``alarms``: the half-overlapping windows in which enough devices warned.
 
     No warning is too late, so no watermark could bound a state store. Each batch is merged into
-    tallies by day instead, and only the windows that it touches are counted again.
+    tallies by day instead, and only the days that it touches are counted again.
     """
 
     def __init__(
@@ -168,19 +168,14 @@ class CoincidenceAlarm(StreamingJob):
 
         with cached(new):
             self._tallies.merge(new, load_id, add_new)
-            alarms = (
-                self._tallies.read_load(load_id)
-                .join(new.select("window_start").distinct(), "window_start", "left_semi")
-                .groupBy("window_start")
-                .agg(
-                    F.count("*").alias("device_count"),
-                    *totals,
-                    F.min(F.struct("first_time", "device_id")).device_id.alias("first_device"),
-                )
-                .where(F.col("device_count") >= self._least_devices)
-            )
-            with cached(alarms):
-                self.alarms.upsert(alarms, ["window_start"], load_id)
+        first_device = F.min(F.struct("first_time", "device_id")).device_id
+        alarms = (
+            self._tallies.read_load(load_id)
+            .groupBy("window_start")
+            .agg(F.count("*").alias("device_count"), *totals, first_device.alias("first_device"))
+            .where(F.col("device_count") >= self._least_devices)
+        )
+        self.alarms.replace_days(alarms, load_id)
         self._tallies.tidy()
         self.alarms.tidy()
 
