@@ -66,7 +66,7 @@ def test_each_reading_gets_the_first_reason_that_applies(spark):
 
 
 def test_device_ids_are_kept_as_written(spark):
-    spellings = ["5", "1.50", "1e2", "-0", "0", "1e999", "123456789012345678901234567890"]
+    spellings = ["5", "1.50", "1e2", "-0", "0", "1e999", "NaN", "123456789012345678901234567890"]
     expected = {varied('"005"', number): [number, None] for number in spellings}
     expected[varied('"005"', '" 005 "')] = [" 005 ", None]
     expected[varied('"005"', '"\\u00e9.1"')] = ["é.1", None]

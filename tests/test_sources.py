@@ -153,6 +153,10 @@ class TestDatabase:
             database.write(warnings(spark, [ROWS[0], bad]), WARNINGS)
         assert sorted(rows_of(database.read(WARNINGS))) == ROWS
 
+    def test_filters_compare_ids_as_exact_text(self, spark, database):
+        database.write(warnings(spark, [(1, "005", 1, at(0)), (2, "005 ", 1, at(0))]), WARNINGS)
+        assert rows_of(database.read(WARNINGS).where("device_id = '005'"), "id") == [(1,)]
+
     def test_times_stay_the_same_instants_in_any_local_zone(self, spark, database):
         # The first is an hour that New York's clocks skip, the second one that they repeat.
         texts = ["2020-03-08 02:30:00.000001", "2020-11-01 05:30:00", "1969-12-31 23:59:59.25"]

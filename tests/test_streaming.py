@@ -12,6 +12,7 @@ from tremorwatch.operators import alerts, messages
 from tremorwatch.operators.readings import is_detectable
 from tremorwatch.plans import ingest, streams
 from tremorwatch.sources.captures import Captures
+from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import Playback, with_heartbeats
 from tremorwatch.sources.tables import Table, new_load_id
 from tremorwatch.streaming import monitors, readings
@@ -221,6 +222,41 @@ def test_copies_are_recognised_across_a_restart(spark, folder):
     assert sorted(rows_of(job.kept.read(), "ingest_time")) == [(at(0),), (at(60),)]
 
 
+def warning_message(number, device):
+    text = "2020-01-05 04:39:00.000"
+    payload = json.dumps({"DEVICE_ID": device, "WARNING_ACCELERATION": 2, "WARNING_TIME": text})
+    return number, "OutputWarning-cli", payload, at(number)
+
+
+def test_a_database_gets_each_loaded_row_once(spark, folder):
+    database = Database.embedded(spark, f"{folder}/database")
+    fed = HandFed(Loader(spark, folder, reset=True, database=database), schemas.RESULT_MESSAGES)
+    with crash_on_commit("rejected_results"), fed.running:
+        fed.send(warning_message(1, "a"), warning_message(2, None))
+    fed = HandFed(Loader(spark, folder, database=database), schemas.RESULT_MESSAGES)
+    with fed.running:
+        fed.send(warning_message(3, "b"))
+    stored = database.read(messages.WARNINGS)
+    assert sorted(rows_of(stored)) == [(1, "a", 2.0, at(0)), (2, "b", 2.0, at(0))]
+    assert database.read(messages.PEAKS).isEmpty()
+
+
+def test_deliveries_wait_for_a_gateway_that_is_down(data, folder):
+    def down(_):
+        raise ConnectionError("gateway is down")
+
+    fed = HandFed(Notifier(data.spark, folder, data, gateway=down), schemas.RESULT_MESSAGES)
+    with pytest.raises(Exception, match="gateway is down"), fed.running:
+        fed.send(warning_message(1, "a"))
+
+    sent = data.spark.sparkContext.accumulator(0)
+    job = Notifier(data.spark, folder, data, gateway=lambda rows: sent.add(len(list(rows))))
+    fed = HandFed(job, schemas.RESULT_MESSAGES)
+    with fed.running:
+        fed.send(warning_message(2, "a"))
+    assert sent.value == job.desk.deliveries.read().count() == 12
+
+
 def test_a_job_that_fails_to_start_leaves_nothing_running(spark, folder):
     def queries():
         feed = Table(spark, f"{folder}/feed", schemas.STORED_PEAKS).stream()

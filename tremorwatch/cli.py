@@ -18,10 +18,11 @@ from tremorwatch.jobs.backfill import Backfill
 from tremorwatch.jobs.compaction import Compaction
 from tremorwatch.jobs.replay import Replay
 from tremorwatch.jobs.report import write_report
-from tremorwatch.operators.messages import PEAKS, WARNINGS
+from tremorwatch.operators.messages import RESULT_KINDS
 from tremorwatch.session import build_session
 from tremorwatch.settings import ArchiveSelection, Period, StreamNames, WarningRule, utc
 from tremorwatch.sources.captures import Captures
+from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import Playback, read_broker, with_heartbeats
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
@@ -51,6 +52,10 @@ def _gather_settings(args: Namespace) -> None:
         args.streams = StreamNames(args.peak_stream, args.warning_stream)
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database | None:
+    return Database(spark, args.database) if args.database else None
+
+
 def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
     if getattr(args, "replayed", None):
         arrivals = Replay(job.spark, args.replayed).as_arrivals()
@@ -107,7 +112,8 @@ def detect(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Drain the peak and warning streams into the serving tables."""
-    _run_stream(Loader(spark, args.out, args.streams, args.reset), schemas.RESULT_MESSAGES, args)
+    job = Loader(spark, args.out, args.streams, args.reset, _database(spark, args))
+    _run_stream(job, schemas.RESULT_MESSAGES, args)
 
 
 def notify(spark: SparkSession, args: Namespace) -> None:
@@ -118,13 +124,18 @@ def notify(spark: SparkSession, args: Namespace) -> None:
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run detector, loader and notifier together."""
-    job = LiveSystem(spark, args.out, Captures(spark, args.data), args.rule, args.country)
+    data = Captures(spark, args.data)
+    job = LiveSystem(spark, args.out, data, args.rule, args.country, _database(spark, args))
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Check a load: row counts, warned devices, warning lists and chart series."""
-    peaks, warnings = (ServingTable(spark, args.tables, kind).read() for kind in (PEAKS, WARNINGS))
+    database = _database(spark, args)
+    peaks, warnings = (
+        database.read(kind) if database else ServingTable(spark, args.tables, kind).read()
+        for kind in RESULT_KINDS
+    )
     for table in write_report(peaks, warnings, args.out).values():
         print(table.path)
         table.read().show(truncate=False)
@@ -151,6 +162,10 @@ def _add_archive(parser: ArgumentParser) -> None:
     parser.add_argument("--archive", required=True, help="root folder of the JSON archive")
 
 
+def _add_database(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", metavar="URL", help="also keep the serving tables over JDBC")
+
+
 def _add_country(parser: ArgumentParser) -> None:
     parser.add_argument("--country", default=settings.HOME_COUNTRY, help="country code")
 
@@ -219,14 +234,14 @@ def build_parser() -> ArgumentParser:
     command(detect, _add_sensor_feed, _add_out, _add_rule, _add_stream_names).add_argument(
         "--range-seconds", type=int, default=1, help="how long a second's window stays open"
     )
-    command(load, _add_feed, _add_out, _add_stream_names).add_argument(
+    command(load, _add_feed, _add_out, _add_stream_names, _add_database).add_argument(
         "--reset", action="store_true", help="empty both tables first"
     )
     command(notify, _add_feed, _add_data, _add_out, _add_country)
-    command(live, _add_sensor_feed, _add_data, _add_out, _add_rule, _add_country)
-    command(report, _add_out).add_argument(
-        "--tables", required=True, help="folder that holds the serving tables"
-    )
+    command(live, _add_sensor_feed, _add_data, _add_out, _add_rule, _add_country, _add_database)
+    stored = command(report, _add_out).add_mutually_exclusive_group(required=True)
+    stored.add_argument("--tables", metavar="FOLDER", help="folder that holds the serving tables")
+    stored.add_argument("--database", metavar="URL", help="JDBC database that holds them")
     options = command(query, _add_data)
     options.add_argument("name", choices=list(plans.by_name()), metavar="name", help="%(choices)s")
     options.add_argument("--output", help="write the result to this new Parquet folder")

@@ -14,6 +14,9 @@ from tremorwatch.session import cached, materialize
 from tremorwatch.settings import HOME_COUNTRY
 from tremorwatch.sources.tables import Table, new_load_id
 
+# Sends the deliveries that it is given by SMS or e-mail, as their ``protocol`` says.
+Gateway = Callable[[Iterable[Row]], None]
+
 _OUTBOX = struct_of(
     device_id=STRING,
     message_no=INT,
@@ -61,8 +64,8 @@ class AlertDesk:
         """One row per alert, with its time, level and coordinates."""
         return self.outbox.read().where("message_no = 1").drop("message_no", "message")
 
-    def send(self, load_id: str, sender: Callable[[Iterable[Row]], None]) -> None:
-        """Hand one load's deliveries, with their text, to a gateway function on the executors.
+    def send(self, load_id: str, gateway: Gateway) -> None:
+        """Hand one load's deliveries, with their text, to ``gateway`` on the executors.
 
         An endpoint gets an alert's short call before its detail. A retried task sends again, so
         the gateway should drop repeats of ``(device_id, message_no, protocol, endpoint)``.
@@ -74,7 +77,7 @@ class AlertDesk:
             .join(texts, ["device_id", "message_no"])
             .repartition(*recipient)
             .sortWithinPartitions(*recipient, "message_no")
-            .foreachPartition(sender)
+            .foreachPartition(gateway)
         )
 
 

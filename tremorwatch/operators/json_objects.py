@@ -17,7 +17,7 @@ from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.schemas import BOOLEAN, STRING, struct_of
 
 _OPTIONS = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 
 
 def _parse(text: Column, fields: StructType) -> Column:
@@ -29,7 +29,7 @@ def _is_ordinary(text: Column, typed: Column, id_key: str) -> Column:
     before_first_brace = F.substring_index(text, "}", 1)
     ends_at_first_brace = F.octet_length(before_first_brace) + 1 == F.octet_length(text)
     name = typed[id_key]
-    may_be_respelled = name.contains(".") | name.contains("Infinity") | (name == "0")
+    may_be_respelled = name.contains(".") | name.contains('"') | (name == "0")
     return (typed["_unparsed"].isNull() & ends_at_first_brace & ~may_be_respelled).eqNullSafe(True)
 
 

@@ -7,7 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorwatch.jobs.alerting import Gateway
 from tremorwatch.settings import HOME_COUNTRY, STANDARD_RULE, WarningRule
+from tremorwatch.sources.database import Database
 from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.loader import Loader
 from tremorwatch.streaming.notifier import Directory, Notifier
@@ -27,11 +29,13 @@ class LiveSystem(StreamingJob):
         directory: Directory,
         rule: WarningRule = STANDARD_RULE,
         country: str = HOME_COUNTRY,
+        database: Database | None = None,
+        gateway: Gateway | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.detector = Detector(spark, folder, rule)
-        self.loader = Loader(spark, folder)
-        self.notifier = Notifier(spark, folder, directory, country)
+        self.loader = Loader(spark, folder, database=database)
+        self.notifier = Notifier(spark, folder, directory, country, gateway)
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         peaks, warnings = self.detector.peak_stream, self.detector.warning_stream

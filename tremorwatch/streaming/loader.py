@@ -13,6 +13,7 @@ from tremorwatch.operators import messages
 from tremorwatch.operators.messages import PEAKS, WARNINGS
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_STREAMS, StreamNames
+from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
@@ -23,8 +24,8 @@ READING_ORDER = ("ingest_time", "sequence_no")
 class Loader(StreamingJob):
     """Stores each result message once, in ``peaks``, ``warnings`` or ``rejected``.
 
-    Ids rise in reading order. With ``reset``, both serving tables are emptied now; the read
-    position stays where it is.
+    Ids rise in reading order. With a ``database``, every stored row is also copied to its table
+    there. With ``reset``, the tables are emptied now; the read position stays where it is.
     """
 
     def __init__(
@@ -33,15 +34,19 @@ class Loader(StreamingJob):
         folder: str,
         streams: StreamNames = STANDARD_STREAMS,
         reset: bool = False,
+        database: Database | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.peaks = ServingTable(spark, folder, PEAKS, traced=True)
         self.warnings = ServingTable(spark, folder, WARNINGS, traced=True)
         self.rejected = quarantine.rejected_results(spark, folder)
         self._streams = streams
+        self._database = database
         if reset:
-            self.peaks.reset()
-            self.warnings.reset()
+            for table in (self.peaks, self.warnings):
+                table.reset()
+                if database:
+                    database.write(table.read(), table.kind)
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         yield for_each_batch(feed.where(~is_heartbeat(feed)), self.checkpoint("load"), self.load)
@@ -57,4 +62,6 @@ class Loader(StreamingJob):
         with cached(messages.drop_accepted_text(checked)) as rows:
             if messages.accepted(rows).count():
                 table.add(messages.accepted(rows), load_id, READING_ORDER)
+                if self._database:
+                    self._database.write(table.read_load(load_id), table.kind, reset=False)
             self.rejected.append_any(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")

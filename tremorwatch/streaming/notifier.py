@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.functions.text import is_warning_stream
-from tremorwatch.jobs.alerting import AlertDesk
+from tremorwatch.jobs.alerting import AlertDesk, Gateway
 from tremorwatch.operators import alerts, messages
 from tremorwatch.operators.messages import WARNINGS
 from tremorwatch.settings import HOME_COUNTRY
@@ -29,14 +29,23 @@ class Directory(Protocol):
 
 
 class Notifier(StreamingJob):
-    """Fills the outbox and the deliveries of ``desk`` from a stream of result messages."""
+    """Fills the outbox and the deliveries of ``desk`` from a stream of result messages.
+
+    With a ``gateway``, a micro-batch is finished only once its deliveries have been sent.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, directory: Directory, country: str = HOME_COUNTRY
+        self,
+        spark: SparkSession,
+        folder: str,
+        directory: Directory,
+        country: str = HOME_COUNTRY,
+        gateway: Gateway | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.desk = AlertDesk(spark, folder, country)
         self._directory = directory
+        self._gateway = gateway
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         checked = messages.check_results(feed.where(is_warning_stream("stream_name")), WARNINGS)
@@ -54,3 +63,5 @@ class Notifier(StreamingJob):
             self._directory.subscriber_lists,
             load_id,
         )
+        if self._gateway and self.desk.outbox.has_load(load_id):
+            self.desk.send(load_id, self._gateway)
