@@ -49,6 +49,12 @@ def test_range_and_distance_joins_are_equi_joins(spark, captured, name):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_filters_on_decoded_values_add_no_parse(spark, captured):
+    decoded = QUERIES["decode_readings"](spark, captured).where("y > 0 AND device_id = '005'")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(Index,IntegerType") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, captured):
     plan = executed_plan(spark, captured, "shaking_warnings")
     assert "ReadSchema: struct<device_id:string,y:double,z:double,sample_t:double>" in plan
