@@ -69,7 +69,7 @@ def join_lookup(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """Join rows, whose keys may be of any size, to a narrow lookup with a few rows per key.
+    """Join rows, whose keys may be of any size, to a narrow lookup table.
 
     ``lookup_rows`` is the lookup's counted size, or a bound on it. A small lookup is broadcast;
     a large one is shuffled, with the hot keys salted. ``condition`` further restricts matches.

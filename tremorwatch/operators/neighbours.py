@@ -17,6 +17,15 @@ from tremorwatch.session import materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 
+def probes_around(rows: DataFrame, radius_km: float) -> DataFrame:
+    """A copy of each row for every search ``cube`` around its ``place``.
+
+    A probe is small but makes much work, so the rows are spread whatever their size.
+    """
+    spread = rows.repartition(task_count(rows.sparkSession), *rows.columns)
+    return spread.withColumn("cube", F.explode(geo.search_cubes_around(F.col("place"), radius_km)))
+
+
 def _is_within(radius_km: float) -> Column:
     return geo.great_circle_km(F.col("place"), F.col("other_place")) <= radius_km
 
@@ -67,16 +76,18 @@ def _devices_nearby(placed: DataFrame, radius_km: float, seconds: int) -> DataFr
         .groupBy(*spans.columns, is_whole)
         .agg(F.count("*").alias("devices"))
     )
-    return (
-        placed.groupBy(place, time_cell("warning_time", MINUTE).alias("minute"))
-        .agg(F.collect_set("warning_time").alias("times"))
-        .repartition(task_count(placed.sparkSession), "place", "minute")
-        .withColumn("cube", F.explode(geo.search_cubes_around(place, radius_km)))
-        .join(patches, ["minute", "cube"])
+    per_minute = placed.groupBy(place, time_cell("warning_time", MINUTE).alias("minute"))
+    times = F.sort_array(F.collect_set("warning_time")).alias("times")
+    probes = probes_around(per_minute.agg(times), radius_km)
+    span_count = spans.count()
+    touched = (
+        join_lookup(probes, patches, ["minute", "cube"], span_count)
         .withColumn("is_whole", evaluated_once(geo.box_is_within(F.col("box"), place, radius_km)))
         .where(is_whole | is_whole.isNull())
-        .fillna({"is_whole": False})
-        .join(tallies, ["minute", "patch", "is_whole"])
+        .select(place, "times", "minute", "patch", is_whole.isNotNull().alias("is_whole"))
+    )
+    return (
+        join_lookup(touched, tallies, ["minute", "patch", "is_whole"], 2 * span_count)
         .where(is_whole | _is_within(radius_km))
         .withColumn("warning_time", F.explode("times"))
         .where(F.col("warning_time").between(F.col("since"), F.col("until")))
@@ -118,27 +129,24 @@ def _linked_cells(placed: DataFrame, radius_km: float, seconds: int) -> DataFram
             F.min("episode_start").alias("earliest"), F.max("episode_start").alias("latest")
         )
     )
-    slot = F.col("cell")[0]
-    occupied = sites.select(
-        F.col("cell").alias("other_cell"),
-        F.explode(F.array(slot - 1, slot)).alias("slot"),
-        geo.search_cube(F.col("place"), radius_km).alias("cube"),
-    ).distinct()
-    candidates = (
-        sites.select("cell", "place", "latest", slot.alias("slot"))
-        .withColumn("cube", F.explode(geo.search_cubes_around(F.col("place"), radius_km)))
-        .join(occupied, ["slot", "cube"])
-        .where(F.col("cell") < F.col("other_cell"))
+    slot, place = F.col("cell")[0], F.col("place")
+    occupied = (
+        sites.groupBy("cell", geo.search_cube(place, radius_km).alias("cube"))
+        .agg(geo.bounding_box(place).alias("box"))
+        .withColumn("slot", F.explode(F.array(slot - 1, slot)))
+        .withColumnRenamed("cell", "other_cell")
     )
+    probes = probes_around(sites.select("cell", place, "latest", slot.alias("slot")), radius_km)
     members = sites.select(
-        F.col("cell").alias("member_cell"), F.col("place").alias("other_place"), "earliest"
-    )
-    is_link = (
-        (F.col("other_cell") == F.col("member_cell"))
-        & (F.col("earliest") <= plus_seconds("latest", seconds))
-        & _is_within(radius_km)
+        F.col("cell").alias("other_cell"), F.col("place").alias("other_place"), "earliest"
     )
-    return candidates.join(members, is_link, "left_semi").select("cell", "other_cell")
+    site_count = sites.count()
+    is_out_of_reach = geo.box_is_within(F.col("box"), place, radius_km).eqNullSafe(False)
+    may_link = (F.col("cell") < F.col("other_cell")) & ~is_out_of_reach
+    is_link = (F.col("earliest") <= plus_seconds("latest", seconds)) & _is_within(radius_km)
+    candidates = join_lookup(probes, occupied, ["slot", "cube"], site_count, "inner", may_link)
+    linked = join_lookup(candidates, members, ["other_cell"], site_count, "left_semi", is_link)
+    return linked.select("cell", "other_cell")
 
 
 def cluster_episodes(

@@ -19,9 +19,10 @@ from tremorwatch.functions.numbers import horizontal_magnitude, is_finite
 from tremorwatch.functions.times import epoch_seconds, second_of, seconds_between, time_cell
 from tremorwatch.operators import archive
 from tremorwatch.operators.archive import AXES, DEVICE_KEY
-from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.operators.detection import DEVICE
 from tremorwatch.operators.events import EPISODE_GAP_SECONDS
+from tremorwatch.operators.neighbours import probes_around
 from tremorwatch.operators.readings import has_all_axes, is_complete
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
@@ -248,10 +249,9 @@ def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> Da
         )
     )
     nearest = F.min(F.struct("distance_km", "other")).alias("nearest")
+    probes = probes_around(stretches.withColumn("slot", slot), radius_km)
     return (
-        stretches.withColumn("slot", slot)
-        .withColumn("cube", F.explode(geo.search_cubes_around(place, radius_km)))
-        .join(earlier, ["slot", "cube"])
+        join_lookup(probes, earlier, ["slot", "cube"], stretches.count())
         .withColumn("distance_km", geo.great_circle_km(place, F.col("other.place")))
         .where(
             (F.col("other") < stretch)
