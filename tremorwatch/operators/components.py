@@ -17,7 +17,7 @@ from tremorwatch.session import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node it can see."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return join_lookup(edges, least, ["root"], edges.count(), "left").select(
+    return join_lookup(edges, least, ["root"], edges.count(), "left", has_copies=False).select(
         "node", F.coalesce("least", "root").alias("root")
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tremorwatch.session import broadcast_if_few, fits_broadcast, materialize, task_count
 
+_RUN_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Crowds:
@@ -42,23 +44,52 @@ def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds | No
     return Crowds(broadcast_if_few(crowded, found)) if found else None
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def unfold(rows: DataFrame, count: str) -> DataFrame:
+    """Repeat each row ``count`` times, without building an array of that length."""
+    run_starts = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.lit(_RUN_ROWS)))
+    run = F.least(F.col(count) - F.col("_run_start"), F.lit(_RUN_ROWS)).cast("int")
+    return (
+        rows.withColumn("_run_start", run_starts)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), run)))
+        .drop(count, "_run_start", "_copy")
+    )
+
+
+def _deal_copies(rows: DataFrame) -> DataFrame:
+    """Deal the copies of each row in turn to its key's ``_parts``, as counts in ``_copies``."""
+    folded = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    turns = F.explode(F.sequence(F.lit(0), F.least("_copies", "_parts") - 1))
+    return folded.withColumn("_turn", turns).withColumn(
+        "_copies", F.expr("(_copies - _turn + _parts - 1) div _parts")
+    )
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], sizes: DataFrame | None, has_copies: bool
+) -> tuple[DataFrame, DataFrame]:
     """Deal each key of more than one task's worth of rows into parts, and copy its lookup rows.
 
     There can't be more such keys than tasks, so their list is safe to broadcast.
     """
-    sizes = materialize(_sizes(rows, keys))
-    total = sizes.agg(F.sum("_rows")).first()[0] or 1
-    per_task = math.ceil(total / task_count(rows.sparkSession))
-    hot = F.broadcast(sizes.where(F.col("_rows") > per_task))
-    parts = F.coalesce(F.ceil(F.col("_rows") / per_task), F.lit(1))
+    sizes = materialize(_sizes(rows, keys)) if sizes is None else sizes.toDF(*keys, "_rows")
+    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    per_task = math.ceil((total or 1) / task_count(rows.sparkSession))
+    if (largest or 0) <= per_task:
+        return rows, lookup
+
+    parts = F.ceil(F.col("_rows") / per_task).alias("_parts")
+    hot = F.broadcast(sizes.where(F.col("_rows") > per_task).select(*keys, parts))
+    dealt = rows.join(hot, keys, "left").withColumn("_turn", F.lit(0))
+    if has_copies:
+        others = dealt.where(F.isnull("_parts")).withColumn("_copies", F.lit(1))
+        dealt = others.unionByName(_deal_copies(rows.join(hot, keys)))
     # The salt follows from a row's content, so a retried task deals its rows the same way.
-    salt = F.pmod(F.xxhash64(*rows.columns), parts)
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt)
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
+    salt = F.pmod(F.pmod(F.xxhash64(*rows.columns), "_parts") + F.col("_turn"), "_parts")
+    every_salt = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    return (
+        dealt.withColumn("_salt", F.coalesce(salt, F.lit(0))).drop("_parts", "_turn"),
+        lookup.join(hot, keys, "left").withColumn("_salt", F.explode(every_salt)).drop("_parts"),
     )
-    return dealt.drop("_rows"), copied.drop("_rows")
 
 
 def join_lookup(
@@ -68,21 +99,29 @@ def join_lookup(
     lookup_rows: int,
     how: str = "inner",
     condition: Column | None = None,
+    *,
+    sizes: DataFrame | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
     """Join rows, whose keys may be of any size, to a narrow lookup table.
 
     ``lookup_rows`` is the lookup's counted size, or a bound on it. A small lookup is broadcast;
     a large one is shuffled, with the hot keys salted. ``condition`` further restricts matches.
+
+    Two hints save passes over ``rows`` and never change the result: ``sizes`` holds the keys and
+    their row counts, and ``has_copies=False`` says that no row is repeated in large numbers.
     """
     columns, keys = rows.columns, list(keys)
     if fits_broadcast(rows.sparkSession, lookup_rows):
         lookup = F.broadcast(lookup)
     else:
-        rows, lookup = _salted(rows, lookup, keys)
-        keys = [*keys, "_salt"]
-    renamed = {key: f"_lookup_{key}" for key in keys}
+        rows, lookup = _salted(rows, lookup, keys, sizes, has_copies)
+    added = [name for name in rows.columns if name not in columns]
+    renamed = {key: f"_lookup_{key}" for key in (*keys, *added) if key != "_copies"}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:
         matches.append(condition)
     joined = rows.join(lookup.withColumnsRenamed(renamed), matches, how)
-    return joined.select(*columns, *joined.drop(*columns, "_salt", *renamed.values()).columns)
+    if "_copies" in added:
+        joined = unfold(joined, "_copies")
+    return joined.select(*columns, *joined.drop(*columns, *added, *renamed.values()).columns)

@@ -82,6 +82,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that readers pay only for their columns."""
+    spark = rows.sparkSession
+    path = new_work_folder(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
     """Whether so many narrow rows may be sent to every executor."""
     return row_count <= setting(spark, BROADCAST_ROWS)
