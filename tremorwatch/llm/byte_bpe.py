@@ -42,11 +42,11 @@ def _byte_alphabet() -> dict[int, int]:
     return {byte: byte for byte in shown} | dict(enumerate(hidden, 256))
 
 
-def _between_separators(ids: np.ndarray, separator: int) -> pa.ListArray:
+def _between_separators(ids: np.ndarray) -> pa.ListArray:
     """The runs of ids that end at each separator."""
-    ends = np.flatnonzero(ids == separator)
+    ends = np.flatnonzero(ids == _SEPARATOR_ID)
     bounds = np.append(0, ends - np.arange(len(ends)))
-    return pa.ListArray.from_arrays(bounds, ids[ids != separator].astype(np.uint32))
+    return pa.ListArray.from_arrays(bounds, ids[ids != _SEPARATOR_ID].astype(np.uint32))
 
 
 class ByteBpe:
@@ -82,14 +82,14 @@ class ByteBpe:
             pc.match_substring_regex(words, r"[^\x00-\x{024F}\x{0400}-\x{04FF}]"),
             pc.greater(pc.binary_length(words), _LONG_WORD_BYTES),
         )
-        plain, exotic = words.filter(pc.invert(is_exotic)), words.filter(is_exotic)
+        plain, exotic = words.filter(pc.invert(is_exotic)), words.filter(is_exotic).to_pylist()
         joined = _SEPARATOR.join([*plain.to_numpy(zero_copy_only=False), ""])
         merged = self._merger.encode_to_numpy(joined, allowed_special="all")
-        others = [self._tokenizer.encode(w, add_special_tokens=False).ids for w in exotic.to_pylist()]
-        self._words = pa.concat_arrays([self._words, plain, exotic])
-        self._ids = pa.concat_arrays(
-            [self._ids, _between_separators(merged, _SEPARATOR_ID), pa.array(others, self._ids.type)]
-        )
+        others = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in exotic]
+        ids = pa.concat_arrays([_between_separators(merged), pa.array(others, self._ids.type)])
+        in_given_order = pc.sort_indices(pc.sort_indices(is_exotic))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids.take(in_given_order)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets at which the texts begin and end."""
