@@ -118,9 +118,13 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts; those of text ``i`` are at ``bounds[i]:bounds[i + 1]``."""
+    """The words of some texts; those of text ``i`` are at ``bounds[i]:bounds[i + 1]``.
+
+    ``heads`` are their first eight bytes, as little-endian numbers.
+    """
 
     hashes: np.ndarray
+    heads: np.ndarray
     lengths: np.ndarray
     bounds: np.ndarray
 
@@ -143,7 +147,8 @@ def words_of(texts: pa.Array, table: bytes) -> Words:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
 
     cells = eight_byte_views(data)
-    hashes = mix(cells[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+    heads = cells[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
+    hashes = mix(heads) + lengths.astype(np.uint64)
     long = np.flatnonzero(lengths > 8)
     if len(long):
         further = (lengths[long] - 1) // 8
@@ -151,7 +156,7 @@ def words_of(texts: pa.Array, table: bytes) -> Words:
         tails = cells[starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         placed = mix(mix(tails) + skipped.astype(np.uint64) * _GOLDEN)
         hashes[long] += np.add.reduceat(placed, bounds_of(further)[:-1])
-    return Words(mix(hashes), lengths, np.searchsorted(starts, offsets))
+    return Words(mix(hashes), heads, lengths, np.searchsorted(starts, offsets))
 
 
 def caseless_words(texts: pa.Array) -> Words:

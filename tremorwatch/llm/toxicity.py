@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 What makes a text toxic is a few of its words, and a cosine over all words would measure topic
-instead. So the vocabulary is learned: a word is a term if it is clearly more common in toxic
-examples. All words together count as one more term, the background, which makes the cosine
-sensitive to how dense the others are.
+instead. So the vocabulary is learned: a word, or the stem that its forms share, is a term if it is
+clearly more common in toxic examples. All words together count as one more term, the background,
+which makes the cosine sensitive to how dense the others are.
 """
 
 from __future__ import annotations
@@ -17,14 +17,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.llm.batches import as_text, caseless_words, slices, struct_function, with_fields
+from tremorwatch.llm.batches import (
+    Words,
+    as_text,
+    caseless_words,
+    slices,
+    struct_function,
+    with_fields,
+)
 from tremorwatch.llm.block_max import BlockMaxIndex, SparseRows
 from tremorwatch.llm.calibration import Calibration, isotonic
-from tremorwatch.session import stored
+from tremorwatch.llm.minhash_dedup import TensoredBands, shingle_sets
+from tremorwatch.session import lookup_side, stored
 
 _EVIDENCE = "array<struct<example_id: long, cosine: double, label: int>>"
 # Added to a neighbour's distance, so that an identical example doesn't silence all others.
 _NEAREST_DISTANCE = 0.05
+# A longer word's first bytes stand for its stem.
+_STEM_BYTES = 5
+# Examples that agree in one of these keys are taken for near copies.
+_COPY_KEYS = TensoredBands(halves=6, rows=3)
+_CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -37,11 +50,18 @@ class ToxicitySettings:
     # How many times more of the toxic than of the clean examples must hold a term.
     min_lift: float = 8.0
     # The least log-likelihood ratio statistic of that difference.
-    min_significance: float = 20.0
+    min_significance: float = 12.0
     # The weight of the term for all words, where the others have their IDF.
     background_weight: float = 0.25
 
 
+def _words_and_stems(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all possible terms in some texts, and the number of the text of each."""
+    is_long, owners = words.lengths > _STEM_BYTES, words.owners
+    stems = words.heads[is_long] % np.uint64(256**_STEM_BYTES)
+    return np.append(words.hashes, stems).view(np.int64), np.append(owners, owners[is_long])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The hashes of the terms, and their weights. One more weight is that of the background."""
@@ -52,8 +72,9 @@ class Vocabulary:
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit vectors of the root of each term's count times its IDF; empty without words."""
         words, width = caseless_words(texts), len(self.idf)
-        term = pc.index_in(words.hashes.view(np.int64), self.hashes).fill_null(-1).to_numpy()
-        cells, counts = np.unique((words.owners * width + term)[term >= 0], return_counts=True)
+        hashes, owners = _words_and_stems(words)
+        term = pc.index_in(hashes, self.hashes).fill_null(-1).to_numpy()
+        cells, counts = np.unique((owners * width + term)[term >= 0], return_counts=True)
         worded = np.flatnonzero(words.counts)
         cells = np.append(cells, (worded + 1) * width - 1)
         in_order = np.argsort(cells)
@@ -129,15 +150,40 @@ def _significance(toxic: int, clean: int) -> Column:
     return 2 * (apart - likelihood(F.col("in_toxic") + F.col("in_clean"), toxic + clean))
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One example of each group of near copies, or all its words would pass for typical."""
+
+    def sign(texts: pa.Array) -> tuple[list]:
+        return (list(_COPY_KEYS.half_keys(shingle_sets(texts, 2))),)
+
+    keys = struct_function(sign, "keys array<long>")("text")["keys"]
+    originals = (
+        sample.select("id", "label", F.posexplode(keys).alias("place", "key"))
+        .groupBy("label", "place", "key")
+        .agg(F.min("id").alias("id"))
+        .groupBy("id")
+        .count()
+        .where(F.col("count") == _COPY_KEYS.halves)
+    )
+    return sample.join(lookup_side(originals), "id", "left_semi")
+
+
+def _holders(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The possible terms in some texts, and how many of the texts hold each."""
+    hashes, owners = _words_and_stems(caseless_words(texts))
+    encoded = pc.dictionary_encode(hashes)
+    held = np.sort(encoded.indices.to_numpy().astype(np.int64) * len(texts) + owners)
+    holders = np.bincount(held[np.diff(held, prepend=-1) > 0] // len(texts))
+    return encoded.dictionary.to_numpy(), holders
+
+
 def _learn_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
                 for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), 4 << 20):
-                    words = caseless_words(texts)
-                    held = pa.table({"word": words.hashes.view(np.int64), "text": words.owners})
-                    word, holders = held.group_by("word", False).aggregate([("text", "count_distinct")])
-                    columns = [word.to_numpy(), *np.outer([label, 1 - label], holders)]
+                    words, holders = _holders(texts)
+                    columns = [words, label * holders, (1 - label) * holders]
                     yield pa.record_batch(columns, ["word", "in_toxic", "in_clean"])
 
     toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
@@ -157,7 +203,9 @@ def _learn_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> Vocabula
     return Vocabulary(terms["word"].combine_chunks(), np.append(idf, settings.background_weight))
 
 
-def _index_examples(sample: DataFrame, vocabulary: Vocabulary) -> Examples:
+def _index_examples(sample: DataFrame, settings: ToxicitySettings) -> Examples:
+    vocabulary = _learn_vocabulary(sample, settings)
+
     def vectorize(texts: pa.Array) -> list[pa.Array]:
         rows = vocabulary.vectors(texts)
         return [pa.ListArray.from_arrays(rows.bounds, part) for part in (rows.terms, rows.weights)]
@@ -175,19 +223,20 @@ def _index_examples(sample: DataFrame, vocabulary: Vocabulary) -> Examples:
     return Examples(vocabulary, index, ids[order], table["label"].to_numpy()[order])
 
 
-def _calibrate(sample: DataFrame, examples: Examples, k: int) -> Calibration:
-    """Fit probabilities to the votes that each example gets from the others."""
+def _trial_votes(sample: DataFrame, is_trial: Column, settings: ToxicitySettings) -> pa.Table:
+    """The votes for some examples by a model that knows nothing of them, not even their terms."""
+    others = _index_examples(sample.where(~is_trial), settings)
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [examples.nearest(texts, k + 1) for texts in slices(batch["text"])]
-            rows, cosines = (np.vstack(part) for part in zip(*found))
-            is_self = examples.ids[rows] == batch["id"].to_numpy()[:, None]
-            others = np.argsort(is_self, axis=1, kind="stable")[:, :k]
-            votes = examples.votes(*(np.take_along_axis(x, others, 1) for x in (rows, cosines)))
-            yield pa.record_batch([votes, batch["label"]], ["vote", "label"])
-
-    votes, labels = sample.mapInArrow(vote, "vote double, label int").toArrow()
+    def vote(texts: pa.Array) -> tuple[np.ndarray]:
+        return (others.votes(*others.nearest(texts, settings.neighbours)),)
+
+    votes = struct_function(vote, "vote double")("text")["vote"]
+    return sample.where(is_trial).select(votes.alias("vote"), "label").toArrow()
+
+
+def _calibrate(sample: DataFrame, settings: ToxicitySettings) -> Calibration:
+    folds = (F.pmod("lot", _CALIBRATION_FOLDS) == fold for fold in range(_CALIBRATION_FOLDS))
+    votes, labels = pa.concat_tables(_trial_votes(sample, fold, settings) for fold in folds)
     return isotonic(votes.to_numpy(), labels.to_numpy(), np.ones(len(votes)))
 
 
@@ -216,6 +265,6 @@ def fit_toxicity(
     )
     sample = docs.select(doc_id, as_text(text_column).alias("text")).join(F.broadcast(drawn), "id")
     sample = stored(sample.groupBy(drawn.columns).agg(F.min("text").alias("text")), "examples")
-    examples = _index_examples(sample, _learn_vocabulary(sample, settings))
-    calibration = _calibrate(sample, examples, settings.neighbours)
-    return ToxicityModel(examples, settings.neighbours, calibration)
+    sample = _without_near_copies(sample)
+    examples = _index_examples(sample, settings)
+    return ToxicityModel(examples, settings.neighbours, _calibrate(sample, settings))
