@@ -7,7 +7,7 @@ lose a match, and are then verified on their words.
 
 A line goes as soon as it has one earlier match, so the join is arranged to stop there:
 
-1. Lines with equal word sets are folded into the first of them.
+1. Copies of a line are folded into the first of them.
 2. A semi join on prefix words finds the suspects: lines with any partner that passes the filters.
 3. Each suspect is verified against the first holder of each of its prefix words. That settles
    nearly all of a group of near copies with a few comparisons per line.
@@ -16,6 +16,7 @@ A line goes as soon as it has one earlier match, so the join is arranged to stop
 
 from __future__ import annotations
 
+import json
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -26,72 +27,73 @@ from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.session import broadcast_if_few, materialize, stored
 
 _PLACE = ("doc", "line_no")
-_WORD_SET = ("digest", "size", "low_bits", "high_bits")
+_CONTENT = ("digest", "low_bits")
 _ENTRY = (*_PLACE, "size", "rest", "low_bits", "high_bits")
 
-# Words are counted in this many hashed slots, so that the table of rarities has a fixed size.
-_RARITY_SLOTS = 1 << 20
+# Words are counted in slots, by this many leading bits of their hash, so that the table of
+# rarities has a fixed size. Any order of words keeps the join exact.
+_SLOT_BITS = 18
+_OTHER_BITS = 32 - _SLOT_BITS
 # Crowded prefix words are recognised in one line of so many. That shapes only the plan.
 _PROBE_STEP = 32
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """One row per line, with its ``words`` in lower case; repeated spaces leave empty ones."""
-    spaced = F.lower("text")
+    spaced = F.lower("line")
     for blank in "\t\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    lines = texts.select("doc", F.posexplode(F.split(spaced, "\n")).alias("line_no", "line"))
-    return lines.select(*_PLACE, F.split("line", " ").alias("words"))
+    lines = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.select(*_PLACE, F.split(spaced, " ").alias("words"))
 
 
-def _slot(word_hash: Column) -> Column:
-    return word_hash.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
+def _distinct_words() -> Column:
+    return F.array_except("words", F.array(F.lit("")))
 
 
-def _rarity_levels(lines: DataFrame) -> Column:
-    """One byte per slot: the logarithm of how often its words occur in the whole corpus."""
-    level = F.floor(2 * F.log2("count")).alias("level")
-    slots_by_level = (
+def _rarity_masks(lines: DataFrame) -> Column:
+    """Per slot, the bits to flip in a hash so that it begins with the slot's rank, rarest first."""
+    by_count = (
         lines.select(F.explode_outer("words").alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
+        .groupBy(F.shiftrightunsigned(F.hash("word"), _OTHER_BITS).alias("slot"))
         .count()
-        .groupBy(level)
-        .agg(F.collect_list("slot"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "slot")))["slot"])
     )
-    levels = bytearray(_RARITY_SLOTS)
-    for value, slots in slots_by_level.collect():
-        for slot in slots:
-            levels[slot] = value
-    return F.lit(bytes(levels))
+    masks = [0] * 2**_SLOT_BITS
+    for rank, slot in enumerate(by_count.first()[0]):
+        masks[slot] = ((rank ^ slot) << _OTHER_BITS) - 2**31
+    return F.from_json(F.lit(json.dumps(masks)), "array<int>")
 
 
 def _parity(bit: str) -> Column:
     """64 bits, of which each token flips the one that it hashes to, if ``bit`` is 1 for it."""
-    return F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({bit}, int(t & 63)))")
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))")
 
 
 def _summaries(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per line, its number of distinct words, their digest and bitmaps, and its prefix."""
-    levels = _rarity_levels(lines)
+    """Per line, its number of distinct words, their digest and bitmaps, and its prefix.
 
-    def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(levels, _slot(word_hash) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    Two words with one hash can only make a line pass the filters more easily.
+    """
+    masks = _rarity_masks(lines)
+
+    def ranked(word_hash: Column) -> Column:
+        return word_hash.bitwiseXOR(F.get(masks, F.shiftrightunsigned(word_hash, _OTHER_BITS)))
 
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), token))
+    tokens = F.sort_array(F.transform(F.transform("words", lambda word: F.hash(word)), ranked))
     size = F.size("tokens")
     spare = size.cast("long") * (threshold.denominator - threshold.numerator)
     prefix = F.slice("tokens", 1, F.floor(spare / threshold.denominator).cast("int") + 1)
     return (
-        lines.select(*_PLACE, tokens.alias("tokens"))
+        lines.withColumn("words", _distinct_words())
+        .select(*_PLACE, F.xxhash64("words").alias("digest"), tokens.alias("tokens"))
         .select(
             *_PLACE,
-            F.xxhash64("tokens").alias("digest"),
+            "digest",
             size.alias("size"),
             _parity("1L").alias("low_bits"),
-            _parity("shiftright(t, 6) & 1").alias("high_bits"),
-            F.transform(prefix, lambda value: F.hash(value)).alias("prefix"),
+            _parity("bigint(getbit(token, 6))").alias("high_bits"),
+            prefix.alias("prefix"),
         )
         .withColumn("low_bits", F.col("low_bits").bitwiseXOR(F.col("high_bits")))
     )
@@ -160,7 +162,8 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     entries = _entries(distinct)
     probes = _entries(distinct.where(F.pmod("digest", _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
-    uncrowded = crowds.outside(entries) if crowds else entries
+    # Partitioning before the sides get their names lets both read the same shuffle.
+    uncrowded = (crowds.outside(entries) if crowds else entries).repartition("bucket")
     others = _as_other(uncrowded)
     elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
     meet = (F.col("bucket") == _other("bucket")) & _passes_filters(threshold) & elsewhere
@@ -176,7 +179,7 @@ def _word_sets(texts: DataFrame, suspects: DataFrame) -> tuple[DataFrame, int]:
     sets = (
         _lines(texts.join(docs, "doc", "left_semi"))
         .join(broadcast_if_few(places, line_count), list(_PLACE), "left_semi")
-        .withColumn("words", F.array_distinct(F.array_remove("words", "")))
+        .withColumn("words", _distinct_words())
     )
     return stored(sets, "line-words"), word_count or 0
 
@@ -214,7 +217,7 @@ def _repeated_lines(
 ) -> DataFrame:
     """The places of all lines that are similar to an earlier line."""
     summaries = stored(_summaries(_lines(texts), threshold), "line-summaries")
-    marked = _with_first(summaries.where(F.col("size") >= min_words), _WORD_SET, _PLACE)
+    marked = _with_first(summaries.where(F.col("size") >= min_words), _CONTENT, _PLACE)
     is_copy = F.coalesce(_is_later(), F.lit(False))
     suspects = stored(_suspects(marked.where(~is_copy), threshold, block_lines), "line-suspects")
     near_copies = _near_copies(texts, suspects, threshold, block_lines)
@@ -246,10 +249,10 @@ def remove_repeated_lines(
         raise ValueError("threshold must lie in (0, 1], and min_words be at least 1")
     exactly = Fraction(threshold).limit_denominator(10_000)
     texts = docs.select(id_column, text_column).toDF("doc", "text").dropna()
-    places = materialize(_repeated_lines(texts, exactly, min_words, block_lines))
-    by_doc = places.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    places = _repeated_lines(texts, exactly, min_words, block_lines)
+    removed = F.sort_array(F.collect_set("line_no")).alias("removed")
+    by_doc = materialize(places.groupBy("doc").agg(removed))
     # A line number in a list weighs about an eighth of a narrow row.
-    by_doc = materialize(by_doc)
     weight = by_doc.agg(F.sum(1 + F.size("removed") / 8)).first()[0] or 0
 
     inputs = docs.drop("n_lines", "removed_lines")
