@@ -7,8 +7,9 @@ minhashes make 91 tables of six, where plain banding would need 546.
 1. Documents with equal shingle sets are folded into one.
 2. Each document is compared with one likely partner: the one that leads most of its buckets.
    That ties up nearly every group of near copies with one comparison per member.
-3. Buckets that still hold several groups are compared in full, tile by tile, so no link that the
-   tables can find is lost. Tiles give back a spanning forest, never the pairs.
+3. Buckets that still hold several groups are searched in full, tile by tile, so no link that the
+   tables can find is lost. Parity bitmaps, which never overstate a difference, name the suspects,
+   and only their sets travel. Tiles give back a spanning forest, never the pairs.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.llm.batches import (
@@ -36,12 +38,16 @@ from tremorwatch.llm.batches import (
 from tremorwatch.llm.links import least_reachable, tile_sides, with_components
 from tremorwatch.llm.tiles import TILE, in_tiles
 from tremorwatch.operators.components import connected_components
-from tremorwatch.operators.crowds import join_lookup
+from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.session import broadcast_if_few, lookup_side, materialize, stored
 
 # Added to a document's shingles in a tile, so that a block of tiny documents is bounded too.
 _ROW_LOAD = 512
 _MATRIX_COLUMNS = 2048
+# A bucket's number has its table above this many bits of its key.
+_KEY_BITS = 54
+# Crowded buckets are recognised in one document of so many. That shapes only the plan.
+_PROBE_STEP = 32
 
 
 @dataclass(frozen=True)
@@ -73,9 +79,20 @@ class TensoredBands:
                 keys[sizes > 0, half] = key
         return keys.view(np.int64)
 
-    def table_keys(self, halves: Column) -> Column:
-        pairs = combinations(range(self.halves), 2)
-        return F.array(*(F.xxhash64(halves[first], halves[second]) for first, second in pairs))
+    @property
+    def tables(self) -> list[tuple[int, int]]:
+        return list(combinations(range(self.halves), 2))
+
+    def buckets(self, halves: Column) -> Column:
+        """A document's bucket in each table."""
+        keys = (F.xxhash64(halves[first], halves[second]) for first, second in self.tables)
+        shortened = (F.shiftrightunsigned(key, 64 - _KEY_BITS) for key in keys)
+        return F.array(*(key + (table << _KEY_BITS) for table, key in enumerate(shortened)))
+
+    def earlier_halves(self, bucket: int) -> list[int]:
+        """The halves in which two members of a bucket would agree had they met before it."""
+        first, second = self.tables[bucket >> _KEY_BITS]
+        return [half for half in range(second) if half != first]
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -106,11 +123,24 @@ def _signatures(texts: DataFrame, shingle_words: int, bands: TensoredBands) -> D
     return with_fields(texts, signature("text")).drop("text")
 
 
-def _sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    def shingle(batch: pa.Array) -> tuple[list]:
-        return ([shingles.view(np.int64) for shingles in shingle_sets(batch, shingle_words)],)
+def _parity_bitmap(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle, of which each shingle flips the one that it hashes to."""
+    bits = max(64, 2 << len(shingles).bit_length())
+    return np.packbits(np.bincount(shingles & bits - 1, minlength=bits) & 1).tobytes()
+
+
+def _sets(texts: DataFrame, shingle_words: int, bands: TensoredBands) -> DataFrame:
+    def shingle(batch: pa.Array) -> tuple[list, ...]:
+        unsigned = shingle_sets(batch, shingle_words)
+        sets = [shingles.view(np.int64) for shingles in unsigned]
+        return sets, [*map(len, sets)], [*map(_parity_bitmap, sets)], [*bands.half_keys(unsigned)]
+
+    fields = "shingles array<long>, size long, bitmap binary, halves array<long>"
+    return with_fields(texts, struct_function(shingle, fields)("text")).drop("text")
+
 
-    return with_fields(texts, struct_function(shingle, "shingles array<long>")("text")).drop("text")
+def _groups(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.min("id").alias("leader"), F.count("*").alias("members"))
 
 
 def _with_leaders(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
@@ -125,15 +155,25 @@ def _with_leaders(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _shared_buckets(distinct: DataFrame, bands: TensoredBands) -> DataFrame:
+def _shared_buckets(distinct: DataFrame, bands: TensoredBands, block_load: int) -> DataFrame:
     """The members of all buckets of more than one, with the least of their ids as ``leader``."""
-    members = distinct.select(
-        F.col("leader").alias("id"), F.explode(bands.table_keys(F.col("halves"))).alias("bucket")
+    doc_id, bucket = F.col("leader").alias("id"), F.explode(bands.buckets(F.col("halves")))
+    members = distinct.select(doc_id, bucket.alias("bucket"))
+    probes = members.where(F.pmod(F.xxhash64("id"), _PROBE_STEP) == 0)
+    crowds = find_crowds(probes, ["bucket"], block_load // _ROW_LOAD // _PROBE_STEP)
+
+    in_bucket = Window.partitionBy("bucket")
+    shared = (
+        (crowds.outside(members) if crowds else members)
+        .withColumns({"leader": F.min("id").over(in_bucket), "last": F.max("id").over(in_bucket)})
+        .where("leader < last")
+        .drop("last")
     )
-    buckets = members.groupBy("bucket").agg(
-        F.min("id").alias("leader"), F.count("*").alias("members")
-    )
-    return _with_leaders(members, stored(buckets.where("members > 1"), "buckets"), "bucket")
+    if not crowds:
+        return shared
+    crowded = materialize(crowds.inside(members))
+    groups = materialize(_groups(crowded, "bucket"))
+    return shared.unionByName(_with_leaders(crowded, groups, "bucket"))
 
 
 def _likely_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -145,60 +185,25 @@ def _likely_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
         .groupBy("id")
         .agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
     )
-    shingle_count = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    shingle_count = sets.agg(F.sum("size")).first()[0] or 0
     pairs = join_lookup(
         materialize(guesses),
-        sets.toDF("leader", "leader_shingles"),
+        sets.select("id", "shingles").toDF("leader", "leader_shingles"),
         ["leader"],
         shingle_count,
         has_copies=False,
     ).join(sets, "id")
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("leader_shingles")
+    sizes = F.col("size") + F.size("leader_shingles")
     return pairs.where(_is_similar(shared, sizes, threshold)).select("id", "leader")
 
 
-def _similar_pairs(
-    sets: pa.Array, left: np.ndarray, right: np.ndarray, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs between two lists of rows, from a product of incidence matrices."""
-    sizes = sets.value_lengths().to_numpy().astype(np.int64)
-    _, shingle, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
-    is_shared = holders[shingle] > 1
-    row = np.repeat(np.arange(len(sets)), sizes)[is_shared]
-    column = (np.cumsum(holders > 1) - 1)[shingle[is_shared]]
-    # A set with too many shingles that no other has can't be similar to any.
-    at_most = np.bincount(row, minlength=len(sets))
-    has_chance = _is_similar(at_most, sizes + at_most, threshold)
-    left, right = left[has_chance[left]], right[has_chance[right]]
-
-    shared = np.zeros((len(left), len(right)), np.int64)
-    part, column = np.divmod(column, _MATRIX_COLUMNS)
-    for number in range(part.max() + 1 if shared.size else 0):
-        incidence = np.zeros((len(sets), _MATRIX_COLUMNS), np.float32)
-        incidence[row[part == number], column[part == number]] = 1
-        shared += (incidence[left] @ incidence[right].T).astype(np.int64)
-    rows, columns = np.nonzero(_is_similar(shared, sizes[left, None] + sizes[right], threshold))
-    return left[rows], right[columns]
-
-
-def _remaining_links(
-    members: DataFrame, sets: DataFrame, groups: DataFrame, threshold: Fraction, block_load: int
-) -> DataFrame:
-    """The links between different ``groups``, from the buckets that hold several of them."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        pairs = _similar_pairs(tile["shingles"].combine_chunks(), *tile_sides(tile), threshold)
-        family = tile["family"].to_numpy()
-        links = np.unique(np.stack([family, least_reachable(family, *pairs)]), axis=1)
-        return pa.table(list(links[:, links[0] != links[1]]), ["node", "root"])
-
+def _mixed_buckets(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several ``groups``, with theirs as ``family``."""
     documents = sets.join(broadcast_if_few(groups.toDF("id", "root"), groups.count()), "id", "left")
-    documents = documents.select(
-        "id", F.coalesce("root", "id").alias("family"), F.size("shingles").alias("size")
-    )
+    documents = documents.select("id", F.coalesce("root", "id").alias("family"), "size")
     members = members.select("id", "bucket").join(lookup_side(documents), "id")
-    # Similar documents meet in many tables; one bucket with the same members is enough.
+    # Similar documents meet in many tables; the first bucket with the same members is enough.
     mixed = (
         members.groupBy("bucket")
         .agg(
@@ -211,9 +216,83 @@ def _remaining_links(
         .groupBy("leader", "members", "roll")
         .agg(F.min("bucket").alias("bucket"))
     )
-    members = materialize(_with_leaders(members, materialize(mixed), "bucket").drop("leader"))
+    return _with_leaders(members, materialize(mixed), "bucket").drop("leader")
+
+
+def _tiles(members: DataFrame, payload: DataFrame, block_load: int) -> GroupedData:
+    members = materialize(members)
+    wanted = broadcast_if_few(members.select("id").distinct(), members.count())
     tiled = in_tiles(members, F.col("id"), F.col("size") + _ROW_LOAD, block_load)
-    return tiled.join(sets, "id").groupBy(*TILE).applyInArrow(compare, "node long, root long")
+    return tiled.join(payload.join(wanted, "id", "left_semi"), "id").groupBy(*TILE)
+
+
+def _least_differences(bitmaps: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For two lists of rows, the fewest shingles in which each pair's sets can differ.
+
+    A bitmap is folded in half to meet a shorter one. If two are further apart in length than that,
+    their lengths alone give the bound.
+    """
+    lengths = np.array([8 * len(bitmap) for bitmap in bitmaps])
+    shorter = np.minimum(lengths[left, None], lengths[right])
+    differences = np.maximum(lengths[left, None], lengths[right]) // 4 - shorter // 2
+    for length in np.unique(lengths):
+
+        def signs(rows: np.ndarray) -> np.ndarray:
+            parts = (np.frombuffer(bitmaps[row], np.uint8).reshape(-1, length // 8) for row in rows)
+            folded = np.array([np.bitwise_xor.reduce(part) for part in parts], np.uint8)
+            return np.unpackbits(folded).reshape(len(rows), length).astype(np.float32) * 2 - 1
+
+        fits = (lengths == length) | (lengths == 2 * length)
+        pairs = np.ix_(fits[left], fits[right])
+        counted = (length - signs(left[fits[left]]) @ signs(right[fits[right]]).T) // 2
+        differences[pairs] = np.maximum(differences[pairs], counted)
+    return differences
+
+
+def _suspects(tiles: GroupedData, bands: TensoredBands, threshold: Fraction) -> DataFrame:
+    """The members that may be similar to one of another family, and meet it here first."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        left, right = tile_sides(tile)
+        size, family = tile["size"].to_numpy(), tile["family"].to_numpy()
+        sizes = size[left, None] + size[right]
+        at_most = (sizes - _least_differences(tile["bitmap"].to_pylist(), left, right)) // 2
+        pairs = _is_similar(at_most, sizes, threshold) & (family[left, None] != family[right])
+        halves = pc.list_flatten(tile["halves"]).to_numpy().reshape(len(tile), -1)
+        for keys in halves.T[bands.earlier_halves(tile["bucket"][0].as_py())]:
+            pairs &= keys[left, None] != keys[right]
+        rows = np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])
+        return tile.select(["id", "bucket", "family", "size"]).take(rows)
+
+    return tiles.applyInArrow(screen, "id long, bucket long, family long, size long").distinct()
+
+
+def _shared_shingles(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For two lists of rows, what each pair has in common, as a product of incidence matrices."""
+    _, shingle, holders = np.unique(sets.flatten(), return_inverse=True, return_counts=True)
+    is_shared = holders[shingle] > 1
+    row = np.repeat(np.arange(len(sets)), sets.value_lengths())[is_shared]
+    part, column = np.divmod((np.cumsum(holders > 1) - 1)[shingle[is_shared]], _MATRIX_COLUMNS)
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for number in np.unique(part):
+        incidence = np.zeros((len(sets), _MATRIX_COLUMNS), np.float32)
+        incidence[row[part == number], column[part == number]] = 1
+        shared += (incidence[left] @ incidence[right].T).astype(np.int64)
+    return shared
+
+
+def _confirmed_links(tiles: GroupedData, threshold: Fraction) -> DataFrame:
+    """Links that connect the same families as all similar pairs of the tiles do."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        left, right = tile_sides(tile)
+        size, family = tile["size"].to_numpy(), tile["family"].to_numpy()
+        shared = _shared_shingles(tile["shingles"].combine_chunks(), left, right)
+        rows, columns = np.nonzero(_is_similar(shared, size[left, None] + size[right], threshold))
+        links = np.unique([family, least_reachable(family, left[rows], right[columns])], axis=1)
+        return pa.table(list(links[:, links[0] != links[1]]), ["node", "root"])
+
+    return tiles.applyInArrow(compare, "node long, root long")
 
 
 def near_duplicate_documents(
@@ -243,17 +322,18 @@ def near_duplicate_documents(
     texts = docs.select(F.col(id_column).cast("long"), as_text(text_column)).toDF("id", "text")
     signatures = stored(_signatures(texts, shingle_words, bands), "minhashes")
     linkable = signatures.where("n_shingles > 0 AND id IS NOT NULL")
-    distinct = linkable.groupBy("digest", "halves").agg(
-        F.min("id").alias("leader"), F.count("*").alias("members")
-    )
-    distinct = stored(distinct, "distinct-sets")
+    distinct = stored(_groups(linkable, "digest", "halves"), "distinct-sets")
     copies = _with_leaders(linkable.select("id", "digest"), distinct.where("members > 1"), "digest")
 
-    members = stored(_shared_buckets(distinct, bands), "bucket-members")
+    members = stored(_shared_buckets(distinct, bands, block_shingles), "bucket-members")
     wanted = lookup_side(members.select("id").distinct())
-    sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words), "shingles")
+    sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words, bands), "shingles")
     groups = connected_components(_likely_links(members, sets, exactly))
-    remaining = _remaining_links(members, sets, groups, exactly, block_shingles)
+    mixed = _mixed_buckets(members, sets, groups)
+    outlines = _tiles(mixed, sets.select("id", "bitmap", "halves"), block_shingles)
+    suspects = _suspects(outlines, bands, exactly)
+    in_full = _tiles(suspects, sets.select("id", "shingles"), block_shingles)
+    remaining = _confirmed_links(in_full, exactly)
 
     links = groups.union(remaining).union(copies.select("id", "leader"))
     labelled = with_components(signatures.select("id", "n_shingles"), links)
