@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "  two  spaces  ",
     "Straße İstanbul ǅ ﬁ",
     "日本語のテキスト 😀 \U0010fffd",
-    "no break   em  　 end\u0085 ",
+    "no\xa0break   em  　 end\x85 ",
     "<s>a</s> <unk> <|endoftext|> ▁marked▁ x<|endoftext|>  y",
     "it's we'll 'd",
 ]

@@ -44,8 +44,8 @@ def test_members_meet_once_in_small_tiles_and_a_flood_never_meets_itself(straine
     family = {n: 0 if n < 300 else 1 if n < 310 else None for n in range(335)}
     members = [(n, int(n >= 330), family[n]) for n in family]
     rows = frame(strained, members, "id long, bucket long, family long")
-    tiles = {}
-    for *tile, block, member in rows_of(in_tiles(rows, F.col("id"), F.lit(1), 10), *TILE, "block", "id"):
+    tiled, tiles = in_tiles(rows, F.col("id"), F.lit(1), 10), {}
+    for *tile, block, member in rows_of(tiled, *TILE, "block", "id"):
         tiles.setdefault(tuple(tile), []).append((member, block))
     met = Counter(
         (a, b)

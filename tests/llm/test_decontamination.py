@@ -49,7 +49,8 @@ def test_matches_are_exact_and_reach_the_recall_of_brute_force(rate):
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
 def test_case_long_items_long_texts_and_odd_rows(spark, shard_bytes):
     short, long = "Große " + " ".join(WORDS[100:111]), WORDS[200:350]
-    items = [(1, short), (1, short), (2, " ".join(long)), (3, "too short"), (4, None), (None, short)]
+    items = [(1, short), (1, short), (2, " ".join(long)), (3, "too short")]
+    items += [(4, None), (None, short)]
     halves = short.split()[:6], short.split()[6:]
     texts = [
         f"It says: {short.upper().replace(' ', ', ')}! And again: {short}",

@@ -13,7 +13,9 @@ from tremorwatch.llm.language_id import fit_languages
 ORDER = 3
 WORDS = {"one": vocabulary(200, "abcdeé"), "two": vocabulary(200, "cdefgß")}
 EXAMPLES = [
-    (lang, " ".join(prose(random.Random(n), words, n))) for lang, words in WORDS.items() for n in range(40)
+    (lang, " ".join(prose(random.Random(n), words, n)))
+    for lang, words in WORDS.items()
+    for n in range(40)
 ]
 
 

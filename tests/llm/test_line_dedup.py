@@ -38,7 +38,9 @@ def related_texts():
     return texts + ODD_TEXTS * 2 + ["Z y\tx\r\nx  y z z\n\nw"]
 
 
-@pytest.mark.parametrize(("session", "percent", "block"), [("spark", 80, 4096), ("strained", 60, 40)])
+@pytest.mark.parametrize(
+    ("session", "percent", "block"), [("spark", 80, 4096), ("strained", 60, 40)]
+)
 def test_removed_lines_match_brute_force(request, session, percent, block):
     texts = related_texts()
     docs = documents(request.getfixturevalue(session), texts)

@@ -18,7 +18,8 @@ def shingles(text, size):
 def related_texts():
     """Families on both sides of the threshold, a flood, a shared passage and a drifting chain."""
     rng, words, texts = random.Random(2), vocabulary(3000), []
-    for length, copies, most_edits in [(60, 6, 6)] * 12 + [(150, 80, 2), (100, 40, 9), (30_000, 2, 50)]:
+    families = [(60, 6, 6)] * 12 + [(150, 80, 2), (100, 40, 9), (30_000, 2, 50)]
+    for length, copies, most_edits in families:
         original = prose(rng, words, length)
         texts += [edited(rng, original, rng.randint(0, most_edits), words) for _ in range(copies)]
     passage = prose(rng, words, 80)
@@ -29,7 +30,9 @@ def related_texts():
     return [" ".join(text) for text in texts] + ODD_TEXTS * 2 + ["A\tb", "a b", "É b", "é b"]
 
 
-@pytest.mark.parametrize(("session", "size", "block"), [("spark", 5, 1 << 19), ("strained", 2, 9000)])
+@pytest.mark.parametrize(
+    ("session", "size", "block"), [("spark", 5, 1 << 19), ("strained", 2, 9000)]
+)
 def test_components_match_brute_force(request, session, size, block):
     texts = related_texts()
     sets = [shingles(text, size) for text in texts]
@@ -49,7 +52,7 @@ def test_the_threshold_itself_links_and_odd_ids_are_kept_apart(spark):
     rows = [(1, "a b c d e"), (2, "a b c d"), (2, "a b c d"), (3, "a b c"), (None, "a b c")]
     docs = frame(spark, rows, DOCS).selectExpr("*", "0 AS id", "0 AS kept", "0 AS halves")
     assert bag(near_duplicate_documents(docs, 1)) == Counter(
-        [(1, 5, 1, True), (2, 4, 1, False), (2, 4, 1, False), (3, 3, 3, True), (None, 3, None, True)]
+        [(1, 5, 1, True), (3, 3, 3, True), (None, 3, None, True)] + [(2, 4, 1, False)] * 2
     )
 
 

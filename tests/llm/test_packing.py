@@ -17,7 +17,7 @@ from tremorwatch.llm.packing import assemble_sequences, pack_documents, plan_slo
 from tremorwatch.llm.queries import PACKING_TOKENIZER
 
 PATH = tokenizer_file(PACKING_TOKENIZER)
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "\x1c", "\x00", "\x01", "'s", "a", "1", "é", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\xa0 \x1c\x00\x01a1é語", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +87,8 @@ def test_documents_can_be_read_back_from_their_sequences(request, session, ids_o
     texts += [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, "x" * 5000, " ".join(words * 40)]
     pieces = pack_documents(documents(request.getfixturevalue(session), texts), PATH, 64, 2)
     sequences = {
-        number: np.frombuffer(ids, "<u4").tolist() for number, ids, _ in rows_of(assemble_sequences(pieces))
+        number: np.frombuffer(ids, "<u4").tolist()
+        for number, ids, _ in rows_of(assemble_sequences(pieces))
     }
     restored, starts = defaultdict(list), defaultdict(list)
     for doc, piece, start, length, _, sequence, offset in sorted(rows_of(pieces)):

@@ -40,7 +40,7 @@ def test_groups_match_their_plain_sql(spark, captured, query):
 def test_held_out_languages_are_recognised(spark, captured):
     truth = column(captured, "documents", "lang")
     rows = rows_of(queries.language_id(spark, captured), "doc_id", "held_out", "lang_pred")
-    assert {doc: held for doc, held, _ in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
+    assert dict(row[:2] for row in rows) == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
     assert np.mean([lang == truth[doc] for doc, held, lang in rows if held]) > 0.99
 
 

@@ -46,7 +46,7 @@ def test_the_index_finds_the_exact_best_scores(examples, block_rows):
 def test_the_index_skips_blocks_that_cannot_win(monkeypatch):
     index, read = BlockMaxIndex(sparse(np.arange(1.0, 1001)[:, None]), 1, 10), []
     scores = index._scores
-    monkeypatch.setattr(index, "_scores", lambda q, blocks: read.extend(blocks) or scores(q, blocks))
+    monkeypatch.setattr(index, "_scores", lambda rows, at: read.extend(at) or scores(rows, at))
     assert index.nearest(sparse(np.ones((1, 1))), 3)[0].tolist() == [[999, 998, 997]]
     assert read == [99]
 

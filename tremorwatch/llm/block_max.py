@@ -61,7 +61,8 @@ class BlockMaxIndex:
         postings = ranges(self.starts[cell], counts)
         slots = np.repeat(owners * self.block_rows, counts) + self.rows[postings]
         products = np.repeat(queries.weights, counts) * self.weights[postings]
-        return np.bincount(slots, products, len(queries) * self.block_rows).reshape(len(queries), -1)
+        scores = np.bincount(slots, products, len(queries) * self.block_rows)
+        return scores.reshape(len(queries), self.block_rows)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         limits = np.zeros((len(queries), self.blocks))

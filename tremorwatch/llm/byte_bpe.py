@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tremorwatch.llm.batches import bounds_of, flat_bytes, ranges
+from tremorwatch.llm.batches import flat_bytes
 
 # Stands between words that are encoded in one call. No word holds it, as it has a cut inside.
 _SEPARATOR, _SEPARATOR_ID = "\x00 \x01", 2**31

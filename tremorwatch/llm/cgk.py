@@ -72,8 +72,9 @@ def prefix_distances(passages: np.ndarray, texts: np.ndarray) -> np.ndarray:
     columns = np.arange(texts.shape[1] + 1, dtype=np.int16)
     distances = np.tile(columns, (len(texts), 1))
     for words in passages.T:
-        above, distances = distances, distances + 1
-        np.minimum(distances[:, 1:], above[:, :-1] + (texts != words[:, None]), out=distances[:, 1:])
+        aligned = distances[:, :-1] + (texts != words[:, None])
+        distances += 1
+        distances[:, 1:] = np.minimum(distances[:, 1:], aligned)
         distances = np.minimum.accumulate(distances - columns, axis=1) + columns
     return distances
 

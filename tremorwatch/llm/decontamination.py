@@ -92,7 +92,8 @@ class BenchmarkIndex:
                 text = np.searchsorted(words.bounds, starts, "right") - 1
                 places = starts[:, None] + np.arange(index.length + index.max_edits)
                 in_text = places < words.bounds[text + 1, None]
-                row, passage, edits, size = index.search(words.hashes.take(places, mode="clip") * in_text)
+                following = words.hashes.take(places, mode="clip") * in_text
+                row, passage, edits, size = index.search(following)
                 start = (starts - words.bounds[text])[row]
                 item = *origins[passage].T, np.full(len(row), index.length)
                 yield np.column_stack([text[row], *item, start, start + size, edits])
@@ -115,7 +116,8 @@ def _search_shard(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFram
             done = 0
             for some in slices(batch["text"], 8 << 20):
                 text, *fields = index.search(some).T
-                yield pa.record_batch([batch["id"].take(done + text), *fields], ["id", *_LEAK_FIELDS])
+                ids = batch["id"].take(done + text)
+                yield pa.record_batch([ids, *fields], ["id", *_LEAK_FIELDS])
                 done += len(some)
 
     fields = ", ".join(f"{name} long" for name in _LEAK_FIELDS)

@@ -117,7 +117,8 @@ def packed_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     path = tokenizer_file(PACKING_TOKENIZER, tokenizers)
     pieces = pack_documents(docs, path, SEQUENCE_LENGTH, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
+    span, slot = ("piece", "start", "length"), ("sequence_id", "offset")
+    return pieces.select("doc_id", *span, checksum, *slot, "ids")
 
 
 def best_fit_packing(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -68,8 +68,8 @@ def _state_maps(transducer: Transducer, chunks: np.ndarray) -> StateMaps:
         rows = np.hstack([(maps.keys, maps.exits, maps.counts), added])
         maps = StateMaps(*rows[:, np.argsort(rows[0])])
         missed = np.setdiff1d(maps.next_keys[maps.keys >> 32 < len(chunks) - 1], maps.keys)
-        lessons = np.unique(StateMaps.key(guesses[missed >> 32], missed & 0xFFFFFFFF))
-        spread = [StateMaps.key(np.flatnonzero(guesses == x >> 32), x & 0xFFFFFFFF) for x in lessons]
+        errors = set(zip(guesses[missed >> 32], missed & 0xFFFFFFFF))
+        spread = [maps.key(np.flatnonzero(guesses == guess), state) for guess, state in errors]
         keys = np.setdiff1d(np.concatenate([missed, *spread]), maps.keys)
     return maps
 

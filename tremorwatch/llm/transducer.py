@@ -33,7 +33,7 @@ _Part = tuple[str, float, float]
 
 
 def _spines(token: str, ranks: Mapping[str, float]) -> tuple[list[_Part], list[_Part]] | None:
-    """The parts that stand at a token's left and right end while it forms; None if it never does."""
+    """The parts at a token's left and at its right end while it forms; None if it never does."""
     parts, latest = list(token), -math.inf
     ends = [(token[0], latest)], [(token[-1], latest)]
     while len(parts) > 1:
