@@ -14,13 +14,21 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorwatch.sources.folders import Folder
+
 T = TypeVar("T")
 
 # The library's own session settings. They shape the work, never the result.
 BROADCAST_ROWS = "spark.tremorwatch.broadcastRows"
 MIN_BLOCK_ROWS = "spark.tremorwatch.minBlockRows"
+MAX_BLOCK_ROWS = "spark.tremorwatch.maxBlockRows"
 PLAYBACK_ROWS_PER_CORE = "spark.tremorwatch.playbackRowsPerCore"
-_DEFAULTS = {BROADCAST_ROWS: 500_000, MIN_BLOCK_ROWS: 5_000, PLAYBACK_ROWS_PER_CORE: 1_000_000}
+_DEFAULTS = {
+    BROADCAST_ROWS: 500_000,
+    MIN_BLOCK_ROWS: 5_000,
+    MAX_BLOCK_ROWS: 20_000_000,
+    PLAYBACK_ROWS_PER_CORE: 1_000_000,
+}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -82,12 +90,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that readers pay only for their columns."""
-    spark = rows.sparkSession
-    path = new_work_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_parquet(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` stored only while the block computes and stores what follows from them."""
+    work = Folder(rows.sparkSession, new_work_folder(rows.sparkSession, label))
+    try:
+        yield _through_parquet(rows, f"{work.path}/rows")
+    finally:
+        work.remove("rows")
 
 
 def fits_broadcast(spark: SparkSession, row_count: int) -> bool:

@@ -25,8 +25,11 @@ class Folder:
         listing = self._as_sequence(self._paths_of(self._files.listStatus(path))).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path_of(self.path))
+    def has(self, child: str) -> bool:
+        return self._files.exists(self._path_of(f"{self.path}/{child}"))
+
+    def create(self, child: str = ".") -> None:
+        self._files.mkdirs(self._path_of(f"{self.path}/{child}"))
 
     def move_in(self, source: str, name: str) -> None:
         """Rename the folder ``source`` to a new child, so that all its files appear at once."""
