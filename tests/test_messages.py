@@ -29,6 +29,7 @@ def test_each_reading_gets_the_first_reason_that_applies(spark):
             varied('"x"', '"X"').replace("9,", '"wrong",'),
             varied("}", ',"inner":{"z":"bad","device_id":null},"spare":NaN}'),
             varied('"005"', '"}"'),
+            varied('"005"', '"+INF +Infinity"'),
             varied("1578199140.0", "0"),
         ],
         "not_json": [
@@ -46,6 +47,10 @@ def test_each_reading_gets_the_first_reason_that_applies(spark):
             GOOD + "]",
             GOOD + " x",
             GOOD + ',"x":1}',
+            GOOD + '],"k":[',
+            GOOD + '],"complete":true}',
+            GOOD + ',"complete":true}',
+            *(varied("}", f',"spare":{word}}}') for word in ("+INF", "-INF", "+Infinity")),
             GOOD.replace('"', "'"),
             varied("}", ",}"),
             varied('"005"', "005"),
@@ -90,6 +95,9 @@ def test_results_need_a_device_and_well_formed_values(spark):
         '{"DEVICE_ID":"1","PEAK_ACCELERATION":NaN}': "bad_acceleration",
         '{"DEVICE_ID":"1","ACCELERATION_TIME":1578199140}': "bad_time",
         '{"DEVICE_ID":"1"} {}': "not_json",
+        '{"DEVICE_ID":"1"}],"k":[': "not_json",
+        '{"DEVICE_ID":"1"}],"complete":true}': "not_json",
+        '{"DEVICE_ID":"1","spare":+INF}': "not_json",
     }
     rows = messages.check_results(frame(spark, zip(expected), "payload string"), PEAKS)
     assert dict(rows_of(rows, "payload", "reason")) == expected

@@ -8,6 +8,8 @@ for which any of this could matter get a second, careful look.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from tremorwatch.schemas import BOOLEAN, STRING, struct_of
 
 _OPTIONS = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity"
+# Spellings of infinity that Spark's parser takes although no JSON writer makes them.
+_FALSE_NUMBERS = ("INF", "+Infinity")
 
 
 def _parse(text: Column, fields: StructType) -> Column:
@@ -30,7 +34,19 @@ def _is_ordinary(text: Column, typed: Column, id_key: str) -> Column:
     ends_at_first_brace = F.octet_length(before_first_brace) + 1 == F.octet_length(text)
     name = typed[id_key]
     may_be_respelled = name.contains(".") | name.contains('"') | (name == "0")
-    return (typed["_unparsed"].isNull() & ends_at_first_brace & ~may_be_respelled).eqNullSafe(True)
+    is_doubtful = reduce(or_, map(text.contains, _FALSE_NUMBERS), may_be_respelled)
+    return (typed["_unparsed"].isNull() & ends_at_first_brace & ~is_doubtful).eqNullSafe(True)
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text also fits in an object, with its false numbers spoilt.
+
+    A text can close an envelope and open another, but not one of an array and of an object alike.
+    """
+    for spelling in _FALSE_NUMBERS:
+        text = F.replace(text, F.lit(spelling), F.lit("?"))
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    return _parse(envelope, struct_of(complete=BOOLEAN)).complete.eqNullSafe(True)
 
 
 def _parse_as_texts(text: Column, fields: StructType, id_key: str) -> Column:
@@ -63,6 +79,7 @@ def parse_objects(rows: DataFrame, column: str, fields: StructType, id_key: str)
         & careful.complete.eqNullSafe(True)
         & texts.isNotNull()
         & (F.size(careful.objects) == 1)
+        & _is_one_value(text)
     )
     values = {key: typed[key] for key in fields.names}
     values[id_key] = F.coalesce(texts[id_key], typed[id_key])
