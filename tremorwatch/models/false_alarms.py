@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tremorwatch.functions.times import epoch_seconds
 from tremorwatch.operators.archive import AXES
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.readings import is_complete
-from tremorwatch.session import lookup_side
+from tremorwatch.session import materialize
 
 FEATURES = ("level", "verticality", "slowness", "vertical_slowness", "spikiness")
 
@@ -28,8 +29,9 @@ _CELL_SECONDS = [8 * 32**step for step in range(8)]
 # Averaging over an eighth of a second keeps ground waves and cancels the hum of machines.
 _PARTS_PER_SECOND = 8
 
-# Beyond any ground motion; a clipped sample is cut back to this so that it can't drown a stretch.
-_GREATEST_VALUE = 20.0
+# Values count in full up to about this size and by their logarithm beyond, so that one clipped
+# sample can't drown a stretch.
+_LINEAR_RANGE = 3.0
 
 # About the square of a sensor's resolution; keeps ratios finite for a frozen sensor.
 _ENERGY_FLOOR = 1e-5
@@ -40,7 +42,7 @@ def _parts_of_stretches(readings: DataFrame, labels: DataFrame) -> DataFrame:
     start_t, end_t = epoch_seconds("start_time"), epoch_seconds("end_time")
     sample_t = F.col("sample_t")
     width = F.col("width")
-    stretches = (
+    stretches = materialize(
         labels.where(start_t < end_t)
         .select(*_STRETCH)
         .distinct()
@@ -50,18 +52,21 @@ def _parts_of_stretches(readings: DataFrame, labels: DataFrame) -> DataFrame:
     widths_in_use = stretches.agg(F.collect_set(width)).first()[0] or _CELL_SECONDS[:1]
     measures = [F.count("*").alias("n")]
     for axis in AXES:
-        value = F.greatest(F.least(axis, F.lit(_GREATEST_VALUE)), F.lit(-_GREATEST_VALUE))
+        value = _LINEAR_RANGE * F.signum(axis) * F.log1p(F.abs(axis) / _LINEAR_RANGE)
         measures += [
             F.sum(value).alias(f"{axis}_sum"),
             F.sum(value * value).alias(f"{axis}_squares"),
             F.min(value).alias(f"{axis}_min"),
             F.max(value).alias(f"{axis}_max"),
         ]
-    return (
+    in_cells = (
         readings.where(is_complete())
+        .select("device_id", "sample_t", *AXES)
         .withColumn("width", F.explode(F.lit(widths_in_use)))
         .withColumn("cell", F.floor(sample_t / width))
-        .join(lookup_side(stretches), ["device_id", "width", "cell"])
+    )
+    return (
+        join_lookup(in_cells, stretches, ["device_id", "width", "cell"], stretches.count())
         .where((start_t <= sample_t) & (sample_t < end_t))
         .groupBy(*_STRETCH, F.floor((sample_t - start_t) * _PARTS_PER_SECOND))
         .agg(*measures)

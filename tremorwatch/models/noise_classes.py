@@ -21,7 +21,6 @@ from tremorwatch.session import materialize
 Mean = tuple[float, float]
 
 _LEVELS = ("typical_level", "floor_level")
-_MOST_STEPS = 300
 
 
 def noise_levels(stored_peaks: DataFrame, least_rows: int = 10) -> DataFrame:
@@ -73,8 +72,9 @@ def classify(levels: DataFrame, classes: int = 3) -> DataFrame:
     size, larger = divmod(count, classes)
     starts = [number * size + min(number, larger) for number in range(classes)]
     means = _means_by(ranked, sum((F.col("rank") >= at).cast("int") for at in starts), classes)
-    for _ in range(_MOST_STEPS):
-        previous, means = means, _means_by(points, _nearest(means).number, classes)
-        if means == previous:
-            break
+    # Every step lowers the error, so the means come back only once they have settled.
+    tried = []
+    while means not in tried:
+        tried.append(means)
+        means = _means_by(points, _nearest(means).number, classes)
     return points.withColumn("noise_class", _nearest(means).number)

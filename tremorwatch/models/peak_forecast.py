@@ -23,8 +23,8 @@ HORIZON_SECONDS = 5
 
 _PAST = [f"peak_{back}_before" for back in range(1, HISTORY_SECONDS + 1)]
 
-# No forecast strays from the current peak by more than e to this power, whatever the input.
-_GREATEST_LOG_FACTOR = 3.0
+# Beyond e to this power, a double would be infinite or zero.
+_GREATEST_EXPONENT = 709.0
 
 
 def cases(stored_peaks: DataFrame, threshold: float = SHAKING_THRESHOLD) -> DataFrame:
@@ -90,8 +90,8 @@ def train(examples: DataFrame) -> PipelineModel:
 
 def forecast(model: PipelineModel, current: DataFrame) -> DataFrame:
     """Add ``predicted_peak`` to cases."""
-    limit = F.lit(_GREATEST_LOG_FACTOR)
-    factor = F.exp(F.greatest(F.least("prediction", limit), -limit))
+    limit = F.lit(_GREATEST_EXPONENT)
+    exponent = F.greatest(F.least(F.log("current_peak") + F.col("prediction"), limit), -limit)
     return model.transform(current.withColumns(_features())).select(
-        *current.columns, (F.col("current_peak") * factor).alias("predicted_peak")
+        *current.columns, F.exp(exponent).alias("predicted_peak")
     )
