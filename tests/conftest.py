@@ -13,15 +13,30 @@ from tremorwatch.session import BROADCAST_ROWS, MIN_BLOCK_ROWS, build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerJobStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
+            "spark.sql.ui.explainMode": "simple",
             # Thousands of tiny jobs finish sooner without the optimizing compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"

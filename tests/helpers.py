@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
@@ -18,6 +21,8 @@ from tremorwatch.sources.folders import Folder
 
 T0 = RECORDING_START.timestamp()
 
+_LOGGED_EVENTS = (b'{"Event":"SparkListenerStageCompleted"', b'{"Event":"SparkListenerTaskEnd"')
+
 
 def at(seconds: float) -> datetime:
     """The instant ``seconds`` after the start of the recorded period."""
@@ -75,3 +80,30 @@ def crash_on_commit(table_name: str, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
         patch.setattr(Folder, "move_in", crashing)
         yield
+
+
+class Task(NamedTuple):
+    """The rows that a finished task read from Parquet files and from shuffles."""
+
+    scanned_rows: int
+    shuffled_rows: int
+
+
+@contextmanager
+def logged_tasks(spark: SparkSession) -> Iterator[list[Task]]:
+    """Fill a list, from the event log, with the tasks of all jobs that the block runs."""
+    settle = spark._jsc.sc().listenerBus().waitUntilEmpty
+    (path,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    tasks: list[Task] = []
+    settle()
+    with path.open("rb") as log:
+        log.seek(0, 2)
+        yield tasks
+        settle()
+        events = [json.loads(line) for line in log if line.startswith(_LOGGED_EVENTS)]
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    scans = {s["Stage ID"] for s in stages for rdd in s["RDD Info"] if rdd["Name"] == "FileScanRDD"}
+    for event in events:
+        if metrics := event.get("Task Metrics"):
+            scanned = metrics["Input Metrics"]["Records Read"] * (event["Stage ID"] in scans)
+            tasks.append(Task(scanned, metrics["Shuffle Read Metrics"]["Total Records Read"]))

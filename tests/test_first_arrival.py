@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import at, bag, frame
+from tests.helpers import at, bag, configured, frame, logged_tasks
 from tremorwatch.operators.first_arrival import first_arrival_windows
 from tremorwatch.streaming.first_arrival import window_openers
 
@@ -33,9 +33,10 @@ def test_array_kernel_finds_the_same_openers(arrivals, length):
 
 
 @pytest.mark.parametrize(
-    ("small_key_rows", "windows_per_block"), [(10_000, 1024), (100, 1), (100, 3), (0, 50)]
+    ("session", "small_key_rows"), [("spark", 10_000), ("strained", 100), ("spark", 0)]
 )
-def test_splitting_a_crowded_key_changes_nothing(spark, small_key_rows, windows_per_block):
+def test_splitting_a_crowded_key_changes_nothing(request, session, small_key_rows):
+    spark = request.getfixturevalue(session)
     rng = random.Random(5)
     tenths = sorted(
         (key, rng.randrange(span))
@@ -43,11 +44,19 @@ def test_splitting_a_crowded_key_changes_nothing(spark, small_key_rows, windows_
         for _ in range(count)
     )
     rows = frame(spark, [(k, at(t / 10), 1) for k, t in tenths], "key string, t timestamp, n long")
-    windows = first_arrival_windows(
-        rows, ["key"], "t", [1, 2], {"n": F.sum}, small_key_rows, windows_per_block
-    )
+    windows = first_arrival_windows(rows, ["key"], "t", [1, 2], {"n": F.sum}, small_key_rows)
     assert bag(windows) == Counter(
         (key, seconds, at(opened / 10), count)
         for seconds in (1, 2)
         for (key, opened), count in Counter(openings(tenths, 10 * seconds)).items()
     )
+
+
+def test_a_frozen_clock_is_spread_over_tasks_by_its_rows(spark):
+    arrival = F.timestamp_micros(F.col("id") * 20).alias("t")
+    rows = spark.range(200_000).select(F.lit("frozen").alias("key"), arrival, F.lit(1).alias("n"))
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, uncoalesced), logged_tasks(spark) as tasks:
+        windows = first_arrival_windows(rows, ["key"], "t", [1], {"n": F.sum})
+        assert bag(windows, "n") == {(50_000,): 4}
+    assert max(task.shuffled_rows for task in tasks) < 100_000

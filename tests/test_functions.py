@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.helpers import T0, at, configured, frame, rows_of
 from tremorwatch.functions import geo, text, times
-from tremorwatch.functions.arrays import count_leading
 from tremorwatch.settings import Period, WarningRule, utc
 
 
@@ -50,14 +49,6 @@ def test_only_real_times_in_the_exact_form_are_parsed(spark):
     assert parsed == [None] * len(texts)
 
 
-def test_binary_search_counts_the_leading_items(spark):
-    inputs = [(list(range(size)), limit) for size in (0, 1, 7, 8) for limit in range(-1, 10)]
-    found = count_leading("items", lambda item: item < F.col("limit"))
-    assert evaluate(spark, "items array<int>, limit int", inputs, found) == [
-        sum(item < limit for item in items) for items, limit in inputs
-    ]
-
-
 def test_locations_print_missing_coordinates_as_none(spark):
     inputs = [(1, 16.5, -99.0), (1, None, inf), (None, None, None)]
     schema = "entry_id long, latitude double, longitude double"

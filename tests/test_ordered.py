@@ -15,6 +15,7 @@ from tremorwatch.operators.components import connected_components
 from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.quantiles import values_at_ranks
 from tremorwatch.operators.sessions import sessionize
+from tremorwatch.session import MAX_BLOCK_ROWS
 
 SCHEMA = "key string, position long, value long"
 
@@ -44,6 +45,11 @@ def test_ranges_are_even_although_one_key_dominates(strained, rows):
     assert max(sizes.values()) < 1.6 * len(rows) / ranges.count
 
 
+def test_more_rows_make_more_ranges_rather_than_larger_ones(spark, rows):
+    with configured(spark, {MAX_BLOCK_ROWS: "50"}):
+        assert ordered.in_ranges(frame(spark, rows, SCHEMA), ["position"]).count == len(rows) / 50
+
+
 def test_a_flood_of_equal_rows_is_folded_before_it_is_cut(strained, rows):
     ordinary = frame(strained, rows + rows[:5], SCHEMA)
     flooded = frame(strained, rows + rows[-1:] * 2000, SCHEMA)
@@ -136,12 +142,15 @@ def test_a_salted_join_equals_a_plain_one(strained, rows, how):
     assert bag(join_lookup(data, lookup, ["key"], 5, how)) == bag(data.join(lookup, "key", how))
 
 
-def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(strained, rows):
+@pytest.mark.parametrize("copies", [0, 50_000])
+def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(strained, rows, copies):
+    rows = rows + [("hot", 0, 0)] * copies
     lookup = frame(strained, [("hot",)], "key string")
     with configured(strained, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_lookup(frame(strained, rows, SCHEMA), lookup, ["key"], 1)
         sizes = bag(joined.select(F.spark_partition_id()))
     assert max(sizes.values()) < sizes.total() / 2
+    assert sizes.total() == 1500 + copies
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import logged_tasks
 from tremorwatch import plans
 
 QUERIES = plans.by_name()
@@ -34,13 +36,31 @@ def executed_plan(spark, folder, name):
         ("threshold_backtest", 5),
     ],
 )
-def test_one_scan_few_shuffles_and_no_python(spark, captured, name, shuffles):
+def test_the_last_plan_has_one_scan_few_shuffles_and_no_python(spark, captured, name, shuffles):
     plan = executed_plan(spark, captured, name)
     assert plan.count("FileScan") == 1
     assert len(re.findall(r"- Exchange ", plan)) == shuffles
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "passes"),
+    [
+        ("shaking_warnings", "readings", 1),
+        ("ingest_lateness", "readings", 1),
+        ("adaptive_thresholds", "stored_peaks", 1),
+        # These count or sample a few columns first, to find crowded keys or even ranges.
+        ("stagger_peaks", "readings", 2),
+        ("rolling_min_peak", "stored_peaks", 3),
+    ],
+)
+def test_passes_over_the_source_in_all_jobs(spark, captured, name, table, passes):
+    with logged_tasks(spark) as tasks:
+        QUERIES[name](spark, captured).toArrow()
+    rows = pq.read_metadata(f"{captured}/{table}.parquet").num_rows
+    assert rows <= sum(task.scanned_rows for task in tasks) <= passes * rows
+
+
 @pytest.mark.parametrize(
     "name", ["locate_warnings", "network_events", "neighbor_confirmation", "warning_lead_times"]
 )

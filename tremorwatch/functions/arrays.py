@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,13 +12,3 @@ def evaluated_once(value: Column) -> Column:
     Catalyst copies a plain column's expression into every filter on it, but not a generator's.
     """
     return F.explode(F.array(value))
-
-
-def count_leading(items: Column | str, holds: Callable[[Column], Column]) -> Column:
-    """Binary search: how many items satisfy ``holds``, given that all of those come first."""
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(holds(F.get(items, found + step - 1)), found + step).otherwise(found)
-
-    halving_steps = F.expr("transform(sequence(30, 0), bit -> shiftleft(1, bit))")
-    return F.aggregate(halving_steps, F.lit(0), advance)

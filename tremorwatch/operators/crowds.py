@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.session import broadcast_if_few, fits_broadcast, materialize, task_count
+from tremorwatch.session import fits_broadcast, materialize, task_count
 
 _RUN_ROWS = 10_000
 
@@ -23,14 +23,15 @@ class Crowds:
     """The keys that have more rows than some limit."""
 
     keys: DataFrame
+    count: int
 
     def outside(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.join(self.keys, self.keys.columns, "left_anti")
+        return join_lookup(rows, self.keys, self.keys.columns, self.count, "left_anti")
 
     def inside(self, rows: DataFrame) -> DataFrame:
         """The rows of the crowded keys."""
-        return rows.join(self.keys, self.keys.columns, "left_semi")
+        return join_lookup(rows, self.keys, self.keys.columns, self.count, "left_semi")
 
 
 def _sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,7 +42,7 @@ def find_crowds(rows: DataFrame, keys: Sequence[str], limit: int) -> Crowds | No
     """The keys with more than ``limit`` rows, or None if there are none."""
     crowded = materialize(_sizes(rows, keys).where(F.col("_rows") > limit).drop("_rows"))
     found = crowded.count()
-    return Crowds(broadcast_if_few(crowded, found)) if found else None
+    return Crowds(crowded, found) if found else None
 
 
 def unfold(rows: DataFrame, count: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.reports import measured_peaks, strongest
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.session import lookup_side, materialize, task_count
+from tremorwatch.session import materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
 EPISODE_GAP_SECONDS = 5
@@ -60,7 +60,7 @@ def _event_cells(warnings: DataFrame, gap_seconds: int, margin_seconds: int = 0)
         time_cell(plus_seconds("first_time", -margin_seconds), gap_seconds),
         time_cell(plus_seconds("last_time", margin_seconds), gap_seconds),
     )
-    return lookup_side(
+    return materialize(
         sessionize(spans, [], gap_seconds, {"first": F.min}).select(
             F.col("first_time").alias("event_start"),
             F.col("last_time").alias("event_end"),
@@ -78,7 +78,7 @@ def _join_events(
         plus_seconds("event_start", -margin_seconds), plus_seconds("event_end", margin_seconds)
     )
     placed = rows.withColumn("cell", time_cell(time, gap_seconds))
-    return placed.join(event_cells, "cell").where(is_around)
+    return join_lookup(placed, event_cells, ["cell"], event_cells.count(), "inner", is_around)
 
 
 def _picks(warnings: DataFrame, event_cells: DataFrame, gap_seconds: int) -> DataFrame:

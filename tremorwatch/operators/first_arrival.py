@@ -4,11 +4,9 @@ A key's earliest instant opens a window, and the first instant at or beyond that
 opens the next. Unlike a tumbling window it is not aligned to the clock, and unlike a session it
 never grows, so each opening depends on all earlier ones.
 
-A small key is gathered in one row, and its chain of openings is followed there. A crowded key's
-time is cut into blocks instead. A block whose last window can reach into the next block works out
-where that window would open, for each way in which the block might be entered. Following these
-short *routes* tells every block which window is open at its start, and then each block is finished
-like a small key.
+A small key is gathered in one row, and its chain of openings is followed there. A crowded key is
+never gathered. Each of its instants learns which one would open the next window after its own, and
+the chain is followed by pointer doubling, in a logarithmic number of joins.
 """
 
 from __future__ import annotations
@@ -18,102 +16,70 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.functions.arrays import count_leading
 from tremorwatch.functions.times import MICROS
-from tremorwatch.operators.crowds import find_crowds
+from tremorwatch.operators.crowds import find_crowds, join_lookup
+from tremorwatch.operators.ordered import accumulate, join_as_of, max_before
 from tremorwatch.operators.sessions import Measures, combined
 from tremorwatch.session import materialize
 
 # Up to this many rows, a key is gathered whole.
 SMALL_KEY_ROWS = 10_000
 
-# A crowded key's blocks are as long as this many windows.
-WINDOWS_PER_BLOCK = 1024
-
 
 def _length() -> Column:
     return F.col("range_seconds").cast("long") * MICROS
 
 
-def _micros_at(index: Column) -> Column:
-    """The instant of a block's member; null outside the block."""
-    return F.get("members", index).micros
-
-
-def _gather(rows: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    members = F.sort_array(F.collect_list(F.struct("micros", *measures)))
-    return rows.groupBy(*keys).agg(members.alias("members"))
-
-
-def _last_opening(first_opening: Column) -> Column:
-    """Hop from one opening of a block to its last one."""
-
-    def hop(opening: Column, _: Column) -> Column:
-        covered = count_leading("members", lambda member: member.micros < opening + _length())
-        return F.coalesce(_micros_at(covered), opening)
-
-    hops = ((_micros_at(F.size("members") - 1) - first_opening) / _length()).cast("int")
-    return F.aggregate(F.array_repeat(F.lit(0), hops), first_opening, hop)
-
-
-def _carried_openings(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each block that an earlier window may reach into, that window's opening."""
-    # The window from before covers less than one length, so the block's first opening is one of
-    # the instants in that stretch or the one right after it.
-    maybe_covered = count_leading(
-        "members", lambda member: member.micros < F.col("block_start") + _length()
-    )
-    routes = F.transform(
-        F.slice("members", 1, maybe_covered + 1).micros,
-        lambda first: F.struct(first.alias("first"), _last_opening(first).alias("last")),
-    )
-    chains = (
-        blocks.where(_micros_at(F.size("members") - 1) + _length() > F.col("block_end"))
-        .select(*keys, F.struct("block_end", routes.alias("routes")).alias("link"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("link")).alias("links"))
-    )
-
-    def follow(openings: Column, link: Column) -> Column:
-        previous = F.try_element_at(openings, F.lit(-1))
-        taken = count_leading(link.routes, lambda route: route.first < previous + _length())
-        return F.concat(openings, F.array(F.coalesce(F.get(link.routes, taken).last, previous)))
-
-    openings = F.aggregate("links", F.array().cast("array<long>"), follow)
-    handed_on = F.inline(F.arrays_zip("links.block_end", openings))
-    return chains.select(*keys, handed_on.alias("block_start", "carried"))
-
+def _opened_in_one_row(gathered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sorted ``members`` of small keys, each with the ``opening`` of its window."""
 
-def _finish(blocks: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
-    """Aggregate the members of blocks by window, given the one ``carried`` into each block."""
-
-    def opening_at(index: Column) -> Column:
-        return F.coalesce(_micros_at(index), F.col("carried"))
+    def micros_at(index: Column) -> Column:
+        return F.get("members", index).micros
 
     def note_opener(openers: Column, index: Column) -> Column:
-        is_covered = _micros_at(index) < opening_at(F.element_at(openers, -1)) + _length()
+        is_covered = micros_at(index) < micros_at(F.element_at(openers, -1)) + _length()
         return F.when(is_covered, openers).otherwise(F.concat(openers, F.array(index)))
 
     def window(opener: Column, number: Column) -> Column:
-        begin = F.coalesce(opener, F.lit(0))
         end = F.coalesce(F.get("openers", number + 1), F.size("members"))
-        return F.struct(
-            F.timestamp_micros(opening_at(opener)).alias("window_open"),
-            F.slice("members", begin + 1, end - begin).alias("members"),
-        )
+        members = F.slice("members", opener + 1, end - opener)
+        return F.struct(micros_at(opener).alias("opening"), members.alias("members"))
 
-    # A leading null stands for the carried window; it takes the members before the first opener.
-    carried = F.array(F.lit(None).cast("int"))
     indexes = F.sequence(F.lit(0), F.size("members") - 1)
     return (
-        blocks.withColumn("openers", F.aggregate(indexes, carried, note_opener))
+        gathered.withColumn("openers", F.aggregate(indexes, F.array(F.lit(0)), note_opener))
         .select(*keys, F.inline(F.transform("openers", window)))
-        .select(*keys, "window_open", F.inline("members"))
-        .groupBy(*keys, "window_open")
-        .agg(*combined(measures))
+        .select(*keys, "opening", F.inline("members"))
     )
 
 
+def _openers(instants: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the distinct instants that open a window.
+
+    An instant a full length after the one before surely does. After n passes, ``ahead`` leads 2^n
+    windows on, and all openers fewer windows than that behind a sure one are known.
+    """
+    micros, count = F.col("micros"), instants.count()
+    spaced = accumulate(instants, keys, ["micros"], {"before": max_before(micros)}, count)
+    is_sure = F.coalesce(micros >= F.col("before") + _length(), F.lit(True))
+    # With time reversed, the first instant at or after a window's end is an as-of match.
+    ends = spaced.select(*keys, micros, is_sure.alias("opens"), (-micros - _length()).alias("back"))
+    starts = instants.select(*keys, (-micros).alias("back"), micros.alias("ahead"))
+    chain = materialize(join_as_of(ends, starts, keys, "back", "ahead").drop("back"))
+
+    while not (leading := chain.where("opens AND ahead IS NOT NULL")).isEmpty():
+        onward = chain.select(*keys, micros.alias("ahead"), F.col("ahead").alias("beyond"))
+        pointing = chain.where("ahead IS NOT NULL")
+        doubled = join_lookup(pointing, onward, [*keys, "ahead"], count, has_copies=False)
+        openers = chain.where("opens").select(*keys, micros).union(leading.select(*keys, "ahead"))
+        chain = materialize(
+            doubled.unionByName(openers.withColumn("opens", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*keys, micros)
+            .agg(F.max("opens").alias("opens"), F.max("beyond").alias("ahead"))
+        )
+    return chain.where("opens").select(*keys, micros, micros.alias("opening"))
+
+
 def first_arrival_windows(
     rows: DataFrame,
     keys: Sequence[str],
@@ -121,7 +87,6 @@ def first_arrival_windows(
     range_seconds: Sequence[int],
     measures: Measures,
     small_key_rows: int = SMALL_KEY_ROWS,
-    windows_per_block: int = WINDOWS_PER_BLOCK,
 ) -> DataFrame:
     """One row per key, length in ``range_seconds`` and window, which starts at ``window_open``.
 
@@ -132,25 +97,21 @@ def first_arrival_windows(
     each_range, ranged_keys = F.explode(F.lit(list(range_seconds))), [*keys, "range_seconds"]
 
     def whole(small: DataFrame) -> DataFrame:
-        gathered = _gather(small, keys, measures).withColumn("range_seconds", each_range)
-        return _finish(gathered.withColumn("carried", F.lit(None)), ranged_keys, measures)
-
-    def in_blocks(crowded: DataFrame) -> DataFrame:
-        micros, span = F.col("micros"), _length() * windows_per_block
-        placed = (
-            crowded.groupBy(*keys, micros)
-            .agg(*combined(measures))
-            .withColumn("range_seconds", each_range)
-            .withColumn("block_start", micros - F.pmod(micros, span))
-        )
-        blocks = materialize(_gather(placed, [*ranged_keys, "block_start"], measures))
-        carried = _carried_openings(
-            blocks.withColumn("block_end", F.col("block_start") + span), ranged_keys
-        )
-        entered = blocks.join(carried, [*ranged_keys, "block_start"], "left")
-        return _finish(entered, ranged_keys, measures)
+        members = F.sort_array(F.collect_list(F.struct("micros", *measures))).alias("members")
+        gathered = small.groupBy(*keys).agg(members).withColumn("range_seconds", each_range)
+        return _opened_in_one_row(gathered, ranged_keys)
+
+    def spread(crowded: DataFrame) -> DataFrame:
+        folded = crowded.groupBy(*keys, "micros").agg(*combined(measures))
+        folded = materialize(folded.withColumn("range_seconds", each_range))
+        openers = _openers(folded.drop(*measures), ranged_keys)
+        return join_as_of(folded, openers, ranged_keys, "micros", "opening")
+
+    def windows(opened: DataFrame) -> DataFrame:
+        window_open = F.timestamp_micros("opening").alias("window_open")
+        return opened.groupBy(*ranged_keys, window_open).agg(*combined(measures))
 
     crowds = find_crowds(instants, keys, small_key_rows)
     if crowds is None:
-        return whole(instants)
-    return whole(crowds.outside(instants)).unionByName(in_blocks(crowds.inside(instants)))
+        return windows(whole(instants))
+    return windows(whole(crowds.outside(instants))).union(windows(spread(crowds.inside(instants))))

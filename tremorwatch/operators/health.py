@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tremorwatch.functions.numbers import finite_or_null, is_finite
 from tremorwatch.functions.times import DAY, MINUTE, second_of, time_cell, utc_date
-from tremorwatch.operators import archive
+from tremorwatch.operators import archive, messages
 from tremorwatch.operators.archive import AXES, DEVICE_KEY
 from tremorwatch.operators.detection import DEVICE
+from tremorwatch.operators.messages import WARNINGS
 from tremorwatch.operators.ordered import BLOCK, accumulate, in_ranges, max_before
 from tremorwatch.operators.quantiles import MEDIAN, values_at_ranks
 from tremorwatch.operators.readings import delay_ms, is_complete, is_timed
-from tremorwatch.settings import SAMPLES_PER_SECOND
+from tremorwatch.session import materialize
+from tremorwatch.settings import SAMPLES_PER_SECOND, STANDARD_STREAMS, StreamNames
 
 
 def completeness(readings: DataFrame, rate: int = SAMPLES_PER_SECOND) -> DataFrame:
@@ -109,19 +111,18 @@ def frozen_runs(readings: DataFrame, least_length: int = SAMPLES_PER_SECOND) ->
 
 def lateness(readings: DataFrame, late_ms: int = 2000) -> DataFrame:
     """Per device: exact quantiles of its delay, and its late and overtaken readings."""
-    timed = readings.where(is_timed())
-    shares = {"median_ms": MEDIAN, "p99_ms": Fraction(99, 100)}
-    delays = values_at_ranks(timed.withColumn("delay", delay_ms()), DEVICE, "delay", shares)
+    # Simultaneous arrivals are in order of sample time, so a greater one before arrived earlier.
+    order = ["ingest_time", "sample_t"]
+    per_instant = readings.where(is_timed()).groupBy("device_id", *order)
+    arrivals = materialize(per_instant.agg(F.count("*").alias("copies")))
+    per_delay = arrivals.groupBy("device_id", delay_ms().alias("delay"))
+    delays = materialize(per_delay.agg(F.sum("copies").alias("copies")))
 
     def readings_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    # Simultaneous arrivals are in order of sample time, so a greater one before arrived earlier.
-    order = ["ingest_time", "sample_t"]
-    arrivals = timed.select("device_id", *order, F.lit(1).alias("copies"))
-    folded = timed.groupBy("device_id", *order).agg(F.count("*").alias("copies"))
     extremes = (
-        accumulate(arrivals, DEVICE, order, {"newest": max_before(F.col("sample_t"))}, folded)
+        accumulate(arrivals, DEVICE, order, {"newest": max_before(F.col("sample_t"))})
         .groupBy("device_id")
         .agg(
             F.max(delay_ms()).alias("max_ms"),
@@ -129,7 +130,23 @@ def lateness(readings: DataFrame, late_ms: int = 2000) -> DataFrame:
             readings_where(F.col("newest") > F.col("sample_t")).alias("out_of_order_count"),
         )
     )
-    return delays.withColumnRenamed("row_count", "reading_count").join(extremes, "device_id")
+    shares = {"median_ms": MEDIAN, "p99_ms": Fraction(99, 100)}
+    quantiles = values_at_ranks(delays, DEVICE, "delay", shares, "copies")
+    return quantiles.withColumnRenamed("row_count", "reading_count").join(extremes, "device_id")
+
+
+def warning_delays(results: DataFrame, streams: StreamNames = STANDARD_STREAMS) -> DataFrame:
+    """Per usable warning message, the milliseconds from its time to its arrival on its stream.
+
+    That is the notice that the system itself uses up. A clock that runs ahead makes it negative.
+    """
+    checked = messages.check_results(messages.routed_to(results, WARNINGS, streams), WARNINGS)
+    delay = (F.unix_millis("ingest_time") - F.unix_millis("warning_time")).alias("delay_ms")
+    return (
+        messages.accepted(checked)
+        .where(F.col("warning_time").isNotNull())
+        .select("sequence_no", "stream_name", "device_id", "warning_time", "ingest_time", delay)
+    )
 
 
 def noise_profile(records: DataFrame) -> DataFrame:

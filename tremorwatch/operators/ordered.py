@@ -21,16 +21,19 @@ from pyspark.sql.types import ArrayType
 
 from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import plus_seconds, time_cell
-from tremorwatch.session import MIN_BLOCK_ROWS, materialize, setting, task_count
+from tremorwatch.session import MAX_BLOCK_ROWS, MIN_BLOCK_ROWS, materialize, setting, task_count
 
 BLOCK = "_block"
 
 _PROBES_PER_BLOCK = 100
 
 
-def _block_count(rows: DataFrame, row_count: int) -> int:
-    worthwhile = math.ceil(row_count / setting(rows.sparkSession, MIN_BLOCK_ROWS))
-    return max(1, min(task_count(rows.sparkSession), worthwhile))
+def block_count(rows: DataFrame, row_count: int) -> int:
+    """One block per task, but no more than are worthwhile and no fewer than keep them bounded."""
+    spark = rows.sparkSession
+    worthwhile = math.ceil(row_count / setting(spark, MIN_BLOCK_ROWS))
+    needed = math.ceil(row_count / setting(spark, MAX_BLOCK_ROWS))
+    return max(1, needed, min(task_count(spark), worthwhile))
 
 
 def _split_points(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, bool]:
@@ -60,7 +63,12 @@ class Ranges:
         return self.rows.repartitionById(self.count, BLOCK)
 
 
-def in_ranges(rows: DataFrame, order: Sequence[str], folded: DataFrame | None = None) -> Ranges:
+def in_ranges(
+    rows: DataFrame,
+    order: Sequence[str],
+    folded: DataFrame | None = None,
+    row_count: int | None = None,
+) -> Ranges:
     """Cut rows into consecutive ranges of ``order`` that are about equally large.
 
     Unlike with ``repartitionByRange``, the boundaries are literals in the plan, so every branch
@@ -68,10 +76,11 @@ def in_ranges(rows: DataFrame, order: Sequence[str], folded: DataFrame | None =
     never correctness.
 
     Rows that are equal in ``order`` share a range. If some are enough to fill one, ``folded`` is
-    cut instead: the same rows with equal ones aggregated, which costs another shuffle.
+    cut instead: the same rows with equal ones aggregated, which costs another shuffle. A caller
+    that knows about how many the rows are saves a pass by giving ``row_count``.
     """
-    row_count = rows.count()
-    blocks = _block_count(rows, row_count)
+    row_count = rows.count() if row_count is None else row_count
+    blocks = block_count(rows, row_count)
     if blocks == 1:
         return Ranges(rows.withColumn(BLOCK, evaluated_once(F.lit(0))), 1)
 
@@ -181,7 +190,7 @@ def accumulate(
     keys: Sequence[str],
     order: Sequence[str],
     totals: Mapping[str, RunningTotal],
-    folded: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add running totals per key, as a parallel prefix scan over :func:`in_ranges`.
 
@@ -189,7 +198,7 @@ def accumulate(
     Only a key that spans a boundary has a carry, so the broadcast holds at most two rows per
     block, however large the input is.
     """
-    ranges = in_ranges(rows, [*keys, *order], folded)
+    ranges = in_ranges(rows, [*keys, *order], row_count=row_count)
     in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     scanned = ranges.partitioned().withColumns(
         {name: total.scan(total.value, in_block) for name, total in totals.items()}
@@ -212,13 +221,18 @@ def accumulate(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, first: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    first: int = 1,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number each key's rows consecutively from ``first``; without keys, all rows.
 
     The result is sorted by ``keys`` and ``order``, within and across its partitions.
     """
-    counted = accumulate(rows, keys, order, {name: sum_before(F.lit(1))})
+    counted = accumulate(rows, keys, order, {name: sum_before(F.lit(1))}, row_count)
     return counted.withColumn(name, F.col(name) + first)
 
 

@@ -34,32 +34,39 @@ def _bucket(value: str) -> Column:
 
 
 def values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, Fraction]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    shares: Mapping[str, Fraction],
+    copies: str | None = None,
 ) -> DataFrame:
     """Per key, its ``row_count`` and the values at the ascending ranks ``ceil(share * row_count)``.
 
-    Ranks count from 1. ``value`` names a numeric column without nulls or NaNs.
+    Ranks count from 1. ``value`` names a numeric column without nulls or NaNs. ``copies`` names one
+    that says for how many equal rows each stands.
     """
 
     def reaches(rank: Column, share: Fraction) -> Column:
         return rank * share.denominator >= F.col("row_count") * share.numerator
 
     bucket_key, below, size = [*keys, "bucket"], F.col("below"), F.col("count")
-    bucketed = rows.select(*keys, _bucket(value).alias("bucket"), value)
+    weight = (F.col(copies) if copies else F.lit(1)).alias("count")
+    bucketed = rows.select(*keys, _bucket(value).alias("bucket"), value, weight)
+    total = F.sum("count").alias("count")
     whole_key = Window.partitionBy(*keys)
     holds_rank = [reaches(below + size, s) & ~reaches(below, s) for s in shares.values()]
     wanted = materialize(
         bucketed.groupBy(*bucket_key)
-        .count()
+        .agg(total)
         .withColumn("below", F.sum(size).over(whole_key.orderBy("bucket")) - size)
         .withColumn("row_count", F.sum(size).over(whole_key))
         .where(reduce(or_, holds_rank))
         .drop("count")
     )
     candidates = materialize(
-        join_lookup(bucketed, wanted, bucket_key, wanted.count())
+        join_lookup(bucketed, wanted, bucket_key, wanted.count(), has_copies=not copies)
         .groupBy(*wanted.columns, value)
-        .count()
+        .agg(total)
     )
     last_rank = below + F.col("before") + size
     quantiles = [

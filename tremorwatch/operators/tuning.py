@@ -119,16 +119,21 @@ def own_thresholds(
 ) -> DataFrame:
     """A threshold per device, ``spreads`` median absolute deviations above its median peak."""
     peak, median = F.col("peak_acceleration"), F.col("median_peak")
-    peaks = stored_peaks.where(is_finite(peak)).select("device_id", peak)
+    peaks = materialize(stored_peaks.where(is_finite(peak)).groupBy("device_id", peak).count())
     medians = materialize(
-        values_at_ranks(peaks, DEVICE, "peak_acceleration", {"median_peak": MEDIAN})
+        values_at_ranks(peaks, DEVICE, "peak_acceleration", {"median_peak": MEDIAN}, "count")
     )
     device_count = medians.count()
-    deviations = join_lookup(peaks, medians, DEVICE, device_count).withColumn(
-        "deviation", F.abs(peak - median)
-    )
+
+    def with_own(per_device: DataFrame) -> DataFrame:
+        return join_lookup(peaks, per_device, DEVICE, device_count, has_copies=False)
+
+    def rows_from(level: Column | float) -> Column:
+        return F.sum(F.when(peak >= level, F.col("count")).otherwise(0))
+
+    deviations = with_own(medians).withColumn("deviation", F.abs(peak - median))
     proposals = values_at_ranks(
-        deviations, ["device_id", "median_peak"], "deviation", {"spread": MEDIAN}
+        deviations, ["device_id", "median_peak"], "deviation", {"spread": MEDIAN}, "count"
     ).select(
         "device_id",
         F.col("row_count").alias("peak_rows"),
@@ -137,11 +142,11 @@ def own_thresholds(
         (median + spreads * F.col("spread")).alias("own_threshold"),
     )
     return (
-        join_lookup(peaks, proposals, DEVICE, device_count)
+        with_own(proposals)
         .groupBy(*proposals.columns)
         .agg(
-            F.count_if(peak >= fixed).alias("rows_at_fixed"),
-            F.count_if(peak >= F.col("own_threshold")).alias("rows_at_own"),
+            rows_from(fixed).alias("rows_at_fixed"),
+            rows_from(F.col("own_threshold")).alias("rows_at_own"),
         )
     )
 
