@@ -47,14 +47,18 @@ def _in_space(at: Column) -> list[Column]:
     ]
 
 
-def cube_of(at: Column, side_km: float) -> Column:
+def cube_of(at: Column, side_km: Column | float) -> Column:
     """The grid cube that holds a place, as an array of three indexes."""
     return F.array(*(F.floor(axis / side_km) for axis in _in_space(at)))
 
 
-def patch_of(at: Column, radius_km: float) -> Column:
-    """A fine cube inside the :func:`search_cube`, for treating close places as one."""
-    return cube_of(at, radius_km / 8)
+def patch_of(at: Column, radius_km: float, depth: Column | int = 0) -> Column:
+    """A fine cube inside the :func:`search_cube`, for treating close places as one.
+
+    Each further ``depth`` halves its side. Patches of different depths have different names.
+    """
+    depth = F.lit(depth).cast("long")
+    return F.concat(F.array(depth), cube_of(at, radius_km / 4 / 2**depth))
 
 
 def bounding_box(at: Column) -> Column:

@@ -6,26 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.functions import geo
-from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.functions.times import MINUTE, plus_seconds, time_cell
 from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.components import connected_components
 from tremorwatch.operators.crowds import join_lookup
+from tremorwatch.operators.nearest import PatchTree, probes_around
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
-from tremorwatch.session import materialize, task_count
+from tremorwatch.session import materialize
 from tremorwatch.settings import HOME_COUNTRY
 
 
-def probes_around(rows: DataFrame, radius_km: float) -> DataFrame:
-    """A copy of each row for every search ``cube`` around its ``place``.
-
-    A probe is small but makes much work, so the rows are spread whatever their size.
-    """
-    spread = rows.repartition(task_count(rows.sparkSession), *rows.columns)
-    return spread.withColumn("cube", F.explode(geo.search_cubes_around(F.col("place"), radius_km)))
-
-
 def _is_within(radius_km: float) -> Column:
     return geo.great_circle_km(F.col("place"), F.col("other_place")) <= radius_km
 
@@ -57,38 +48,19 @@ def _warning_spans(placed: DataFrame, seconds: int) -> DataFrame:
 def _devices_nearby(placed: DataFrame, radius_km: float, seconds: int) -> DataFrame:
     """Per distinct place and warning time, the number of devices that warned nearby.
 
-    Devices are not compared pair by pair. They are tallied by patch, a few kilometres wide, and a
-    place looks at the bounded number of patches around it. A patch that lies inside its circle
-    counts whole; only one that the rim cuts through is counted place by place.
+    Devices are not compared pair by pair. They are tallied by patch, and a patch that lies inside a
+    place's circle counts whole.
     """
-    spans = materialize(
-        _warning_spans(placed, seconds).withColumn(
-            "patch", geo.patch_of(F.col("other_place"), radius_km)
-        )
-    )
-    place, other_place, is_whole = F.col("place"), F.col("other_place"), F.col("is_whole")
-    patches = spans.groupBy(
-        "minute", "patch", geo.search_cube(other_place, radius_km).alias("cube")
-    ).agg(geo.bounding_box(other_place).alias("box"))
-    tallies = (
-        spans.withColumn("is_whole", F.explode(F.lit([True, False])))
-        .withColumn("other_place", F.when(~is_whole, other_place))
-        .groupBy(*spans.columns, is_whole)
-        .agg(F.count("*").alias("devices"))
-    )
+    place, on = F.col("place"), ["minute", "patch", "is_whole"]
+    tree = PatchTree.of(materialize(_warning_spans(placed, seconds)), ["minute"], radius_km)
+    members = tree.members()
+    tallies = members.groupBy(*members.columns).agg(F.count("*").alias("devices"))
     per_minute = placed.groupBy(place, time_cell("warning_time", MINUTE).alias("minute"))
     times = F.sort_array(F.collect_set("warning_time")).alias("times")
-    probes = probes_around(per_minute.agg(times), radius_km)
-    span_count = spans.count()
-    touched = (
-        join_lookup(probes, patches, ["minute", "cube"], span_count)
-        .withColumn("is_whole", evaluated_once(geo.box_is_within(F.col("box"), place, radius_km)))
-        .where(is_whole | is_whole.isNull())
-        .select(place, "times", "minute", "patch", is_whole.isNotNull().alias("is_whole"))
-    )
+    touched = tree.touched_by(probes_around(per_minute.agg(times), radius_km))
     return (
-        join_lookup(touched, tallies, ["minute", "patch", "is_whole"], 2 * span_count)
-        .where(is_whole | _is_within(radius_km))
+        join_lookup(touched, tallies, on, (tree.depth + 2) * tree.size, has_copies=False)
+        .where(F.col("is_whole") | _is_within(radius_km))
         .withColumn("warning_time", F.explode("times"))
         .where(F.col("warning_time").between(F.col("since"), F.col("until")))
         .groupBy(place, "warning_time", "repeater")
@@ -121,8 +93,8 @@ def confirm_by_neighbours(
 def _linked_cells(placed: DataFrame, radius_km: float, seconds: int) -> DataFrame:
     """The pairs of cells that hold at least one linked pair of episodes.
 
-    Each occupied place is tried against the few occupied cells around it, by a semi-join that
-    stops at the first close episode of that cell.
+    Each occupied place is tried against the few occupied cells around it: first against the
+    earliest episode of each, which settles most pairs of cells, and then in full for the others.
     """
     sites = materialize(
         placed.groupBy("cell", "place").agg(
@@ -130,9 +102,10 @@ def _linked_cells(placed: DataFrame, radius_km: float, seconds: int) -> DataFram
         )
     )
     slot, place = F.col("cell")[0], F.col("place")
+    first = F.min(F.struct("earliest", place)).alias("first")
     occupied = (
         sites.groupBy("cell", geo.search_cube(place, radius_km).alias("cube"))
-        .agg(geo.bounding_box(place).alias("box"))
+        .agg(geo.bounding_box(place).alias("box"), first)
         .withColumn("slot", F.explode(F.array(slot - 1, slot)))
         .withColumnRenamed("cell", "other_cell")
     )
@@ -140,13 +113,25 @@ def _linked_cells(placed: DataFrame, radius_km: float, seconds: int) -> DataFram
     members = sites.select(
         F.col("cell").alias("other_cell"), F.col("place").alias("other_place"), "earliest"
     )
-    site_count = sites.count()
+    tree, pair = PatchTree.of(members, ["other_cell"], radius_km), ["cell", "other_cell"]
     is_out_of_reach = geo.box_is_within(F.col("box"), place, radius_km).eqNullSafe(False)
     may_link = (F.col("cell") < F.col("other_cell")) & ~is_out_of_reach
-    is_link = (F.col("earliest") <= plus_seconds("latest", seconds)) & _is_within(radius_km)
-    candidates = join_lookup(probes, occupied, ["slot", "cube"], site_count, "inner", may_link)
-    linked = join_lookup(candidates, members, ["other_cell"], site_count, "left_semi", is_link)
-    return linked.select("cell", "other_cell")
+    is_timely = F.col("earliest") <= plus_seconds("latest", seconds)
+    candidates = (
+        join_lookup(probes, occupied, ["slot", "cube"], tree.size, "inner", may_link)
+        .withColumns({"earliest": F.col("first.earliest"), "other_place": F.col("first.place")})
+        .where(is_timely)
+    )
+    evident = materialize(candidates.where(_is_within(radius_km)).select(*pair).distinct())
+    candidates = candidates.select(*pair, place, "latest", "cube")
+    doubtful = materialize(join_lookup(candidates, evident, pair, evident.count(), "left_anti"))
+
+    on = ["other_cell", "patch", "is_whole"]
+    firsts = tree.members().groupBy(*on, "other_place").agg(F.min("earliest").alias("earliest"))
+    is_link = is_timely & (F.col("is_whole") | _is_within(radius_km))
+    touched, rows = tree.touched_by(doubtful), (tree.depth + 2) * tree.size
+    linked = join_lookup(touched, firsts, on, rows, "left_semi", is_link, has_copies=False)
+    return evident.union(linked.select(*pair))
 
 
 def cluster_episodes(
