@@ -17,24 +17,29 @@ RATE = 32
 TIMES = np.arange(40 * RATE) / RATE
 
 
-def motion(seed, *waves):
+def motion(seed, *waves, seconds=40):
     """Noise plus decaying waves, each given as its arrival and its amplitude per axis."""
-    rng = np.random.default_rng(seed)
-    samples = rng.normal(0, 0.02, (len(TIMES), 3))
+    rng, times = np.random.default_rng(seed), np.arange(seconds * RATE) / RATE
+    samples = rng.normal(0, 0.02, (len(times), 3))
     for arrival, amplitudes in waves:
-        age = (TIMES - arrival)[:, None]
+        age = (times - arrival)[:, None]
         swing = np.sin(2 * np.pi * (rng.uniform(2, 5, 3) * age + rng.random(3)))
         samples += (age >= 0) * np.exp(-age / 4) * swing * amplitudes
     return samples
 
 
-def quake(seed, p_arrival, s_arrival):
-    return motion(seed, (p_arrival, [0.4, 0.1, 0.1]), (s_arrival, [0.6, 3, 3]))
+def quake(seed, p_arrival, s_arrival, seconds=40):
+    return motion(seed, (p_arrival, [0.4, 0.1, 0.1]), (s_arrival, [0.6, 3, 3]), seconds=seconds)
+
+
+def with_machine(samples, since):
+    times = np.arange(len(samples))[:, None] / RATE
+    return samples + (times >= since) * np.sin(2 * np.pi * 11 * times + [0, 1, 2]) * [0.1, 0.5, 0.5]
 
 
 def records(device, samples):
     return [
-        ("mx", device, *samples[n : n + RATE].T.tolist(), T0 + TIMES[n + RATE - 1], RATE)
+        ("mx", device, *samples[n : n + RATE].T.tolist(), T0 + (n + RATE - 1) / RATE, RATE)
         for n in range(0, len(samples), RATE)
     ]
 
@@ -51,6 +56,14 @@ def distance_km(latitude, longitude, other_latitude, other_longitude):
     return 2 * 6371 * np.arcsin(np.sqrt(half))
 
 
+def picked(spark, archive):
+    """Per device, the seconds of the two arrivals in one stretch after the other."""
+    picks, found = waveforms.phase_picks(frame(spark, archive, schemas.ARCHIVE_RECORDS)), {}
+    for _, device, _, _, *times, _, _ in sorted(rows_of(picks)):
+        found.setdefault(device, []).extend(time and time - T0 for time in times)
+    return found
+
+
 def test_phase_picks_find_both_arrivals_despite_dirt(spark):
     dirty = quake(1, 12.5, 17.25) + [0.0, 0.8, 0.0]
     dirty[200, 1], dirty[300, 0], dirty[310, 2] = 2000, nan, inf
@@ -64,20 +77,67 @@ def test_phase_picks_find_both_arrivals_despite_dirt(spark):
         *records("knock", knock),
         ("mx", "broken", None, [1.0], [], nan, 0),
     ]
-    picks = waveforms.phase_picks(frame(spark, archive, schemas.ARCHIVE_RECORDS))
-    found = {
-        device: [None if time is None else time - T0 for time in times]
-        for device, *times in rows_of(picks, "device_id", "p_sample_t", "s_sample_t")
-    }
-    assert picks.count() == len(found)
-    assert found == {
+    assert picked(spark, archive) == {
         "clean": pytest.approx([10, 13.5], abs=1.5 / RATE),
-        "dirty": pytest.approx([12.5, 17.25], abs=1.5 / RATE),
+        "dirty": pytest.approx([None, None, 12.5, 17.25], abs=1.5 / RATE),
         "machine": pytest.approx([None, 20], abs=1.5 / RATE),
         "missed start": [None, None],
+        "knock": [None, None],
+    }
+
+
+def test_arrivals_are_found_anywhere_in_a_stretch(spark):
+    archive = [
+        *records("far", quake(5, 10, 45, seconds=70)),
+        *records("in a machine's noise", with_machine(quake(6, 45, 49, seconds=90), 5)),
+        *records("much later", with_machine(quake(7, 766, 771, seconds=1100), 5)),
+    ]
+    assert picked(spark, archive) == {
+        "far": pytest.approx([10, 45], abs=1.5 / RATE),
+        "in a machine's noise": pytest.approx([45, 49], abs=3 / RATE),
+        "much later": pytest.approx([766, 771], abs=3 / RATE),
     }
 
 
+def test_conflicting_uploads_give_the_same_picks_however_often_repeated(spark):
+    uploads = quake(8, 10, 13.5), quake(9, 10.2, 13.6)
+    repeated = (records(str(n), upload) * n for n in (1, 15, 16, 100) for upload in uploads)
+    found = picked(spark, sum(repeated, []))
+    assert found["1"] == found["15"] == found["16"] == found["100"] != [None, None]
+
+
+def test_the_nearest_earlier_neighbour_is_that_of_brute_force(spark):
+    rng, count = np.random.default_rng(10), 700
+    spread = np.where(np.arange(count) < 500, 0.01, 0.6)
+    latitude, longitude = np.round(rng.normal(size=(2, count)) * spread + [[16], [-99]], 3)
+    starts = sorted({(int(rng.integers(30)), f"d{rng.integers(400):03d}") for _ in range(count)})
+    rows = [(n, d, at(s), (latitude[n], longitude[n])) for n, (s, d) in enumerate(starts)]
+    schema = "stretch_no long, device_id string, stretch_start timestamp"
+    stretches = frame(spark, rows, f"{schema}, place struct<latitude: double, longitude: double>")
+    apart = distance_km(latitude[:, None], longitude[:, None], latitude, longitude)
+    nearest = {
+        n: min(
+            (apart[n, m] for m, (s, d) in enumerate(starts[:n]) if s >= start - 10 and d != device),
+            default=inf,
+        )
+        for n, (start, device) in enumerate(starts)
+    }
+    found = rows_of(waveforms.nearest_earlier(stretches, 30, 10), "stretch_no", "distance_km")
+    assert dict(found) == pytest.approx({n: km for n, km in nearest.items() if km <= 30}, abs=1e-6)
+
+
+def test_a_lag_is_found_minutes_into_two_stretches(spark):
+    quakes = {"a": quake(0, 197, 200, seconds=260), "b": quake(1, 204.25, 207.25, seconds=260)}
+    readings = [
+        (device, *sample, T0 + n / RATE, at(0), "s")
+        for device in quakes
+        for n, sample in enumerate(with_machine(3 * quakes[device], 0).tolist())
+    ]
+    places = registry(spark, {"a": (16.0, -99.0), "b": (16.23, -99.0)})
+    lags = waveforms.time_lags(frame(spark, readings, schemas.READINGS), places)
+    assert rows_of(lags, "lag_seconds") == [(pytest.approx(7.25, abs=0.1),)]
+
+
 def test_time_lags_are_finer_than_a_second(spark):
     arrivals = {"a": 13.2, "b": 13.65, "c": 15.9, "far": 14.0, "unplaced": 14.0}
     places = {"a": (16.0, -99.0), "b": (16.02, -99.0), "c": (16.1, -99.0), "far": (18.0, -99.0)}

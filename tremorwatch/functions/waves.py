@@ -20,6 +20,9 @@ _LEAST_JUMP = 1.8
 # A step has to improve the information criterion by this much; steady noise stays well below.
 _LEAST_GAIN = 25.0
 
+# Shaking has to last this many samples to be the background of a later arrival.
+_LEAST_BACKGROUND_SAMPLES = 96
+
 
 def without_offset_and_spikes(waveform: np.ndarray) -> np.ndarray:
     """Remove each axis's constant offset, and zero the lone samples of a clipping sensor."""
@@ -53,19 +56,29 @@ def _best_rise(energy: np.ndarray) -> int | None:
     early = sums[before - 1] / before[:, None]
     late = np.maximum((sums[-1] - sums[before - 1]) / (count - before)[:, None], _ENERGY_FLOOR)
     cost = before * np.log(early).sum(axis=1) + (count - before) * np.log(late).sum(axis=1)
-    best = cost.argmin()
-    is_clear = _cost(energy) - cost[best] >= _LEAST_GAIN
-    return int(before[best]) if is_clear and any(late[best] >= _LEAST_JUMP * early[best]) else None
+    cost[~(late >= _LEAST_JUMP * early).any(axis=1)] = np.inf
+    return int(before[cost.argmin()]) if _cost(energy) - cost.min() >= _LEAST_GAIN else None
+
 
+def _all_rises(energy: np.ndarray) -> list[int]:
+    """The best rise, and in turn those on either side of it."""
+    rises, spans = [], [(0, len(energy))]
+    for begin, end in spans:
+        if (rise := _best_rise(energy[begin:end])) is not None:
+            rises.append(begin + rise)
+            spans += [(begin, begin + rise), (begin + rise, end)]
+    return sorted(rises)
 
-def _turns_sideways(weak: np.ndarray, strong: np.ndarray) -> bool:
-    (weak_up, weak_across), (strong_up, strong_across) = weak.mean(axis=0), strong.mean(axis=0)
-    is_stronger = strong_across >= 3 * weak_across
+
+def _turns_sideways(weak: np.ndarray, strong: np.ndarray, hum: np.ndarray) -> bool:
+    means = np.array([weak.mean(axis=0), strong.mean(axis=0)])
+    (weak_up, weak_across), (strong_up, strong_across) = np.maximum(means - hum, means / 10)
+    is_stronger = means[1, 1] >= 3 * means[0, 1]
     return is_stronger and weak_up / weak_across >= max(0.6, 2.5 * strong_up / strong_across)
 
 
-def pick_phases(energy: np.ndarray) -> tuple[int | None, int | None]:
-    """The first samples of the weak and the strong wave, in energies that end near their peak.
+def _phases_after_calm(energy: np.ndarray) -> tuple[int | None, int | None]:
+    """The two arrivals in energies that begin steady. The hum of that beginning is discounted.
 
     The clearest rise may be either wave, so both readings are tried. The weak wave shakes mostly
     up and down and the strong one sideways; without that turn there is only one arrival.
@@ -76,29 +89,32 @@ def pick_phases(energy: np.ndarray) -> tuple[int | None, int | None]:
     pairs = []
     for weak in (rise, _best_rise(energy[:rise])):
         delay = None if weak is None else _best_rise(energy[weak:, 1:])
-        if delay is not None and _turns_sideways(*np.split(energy[weak:], [delay])):
+        hum = energy[:weak].mean(axis=0)
+        if delay is not None and _turns_sideways(*np.split(energy[weak:], [delay]), hum):
             pairs.append((_best_rise(energy[: weak + delay]) or weak, weak + delay))
     return min(pairs, key=lambda pair: _cost(*np.split(energy, pair)), default=(None, rise))
 
 
+def pick_phases(energy: np.ndarray) -> tuple[int | None, int | None]:
+    """The first samples of the weak and the strong wave, in energies that end near their peak.
+
+    A machine may have been running when the quake came, so every rise is tried as the start of
+    the background. The best weak wave is the one that turns the motion most upright. Without one,
+    the strong wave is the greatest step.
+    """
+    choices = []
+    for start in [0, *_all_rises(energy)]:
+        weak, strong = _phases_after_calm(energy[start:])
+        if strong is None or (start and (weak or strong) < _LEAST_BACKGROUND_SAMPLES):
+            continue
+        calm, wave = np.split(energy[start : weak and start + strong], [weak or strong])
+        (calm_up, calm_across), (up, across) = calm.mean(axis=0), wave.mean(axis=0)
+        merit = up / across * calm_across / calm_up if weak else across - calm_across
+        choices.append(((weak is not None, merit), (weak and start + weak, start + strong)))
+    return max(choices, key=lambda choice: choice[0], default=(None, (None, None)))[1]
+
+
 def moving_average(values: np.ndarray, width: int) -> np.ndarray:
     """The centred mean over ``width`` samples, with the ends held level."""
     padded = np.pad(values, (width // 2, (width - 1) // 2), "edge")
     return np.convolve(padded, np.full(width, 1 / width), "valid")
-
-
-def best_shifts(first: np.ndarray, second: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per pair of rows: by how many samples ``second`` lags ``first``, and their correlation there.
-
-    The shift is at most ``reach`` either way. A parabola through the top of the cross-correlation
-    refines it to a fraction of a sample.
-    """
-    size = 2 * first.shape[1]
-    spectrum = np.fft.rfft(second, size) * np.fft.rfft(first, size).conj()
-    scale = np.linalg.norm(first, axis=1) * np.linalg.norm(second, axis=1)
-    shifts = np.arange(-reach - 1, reach + 2)
-    match = np.fft.irfft(spectrum, size)[:, shifts] / np.maximum(scale, _ENERGY_FLOOR)[:, None]
-    top = match[:, 1:-1].argmax(axis=1) + 1
-    left, middle, right = (match[np.arange(len(top)), top + step] for step in (-1, 0, 1))
-    bend = np.minimum(left - 2 * middle + right, -_ENERGY_FLOOR)
-    return shifts[top] + np.clip((left - right) / (2 * bend), -0.5, 0.5), middle

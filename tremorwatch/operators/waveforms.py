@@ -1,43 +1,58 @@
 """Work on raw samples: spectra, extracts, arrival picks and time lags between devices.
 
-Spark finds the stretches of shaking and cuts a window of fixed length around the start of each,
-with at most a thousand samples a second. Only such bounded windows reach Python.
+Spark finds the stretches of shaking and cuts each, however long, into overlapping blocks of a
+bounded number of samples. Only such blocks reach Python.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorwatch.functions import geo, waves
+from tremorwatch.functions import waves
 from tremorwatch.functions.numbers import horizontal_magnitude, is_finite
-from tremorwatch.functions.times import epoch_seconds, second_of, seconds_between, time_cell
+from tremorwatch.functions.times import (
+    epoch_seconds,
+    floor_div,
+    second_of,
+    seconds_between,
+    time_cell,
+)
 from tremorwatch.operators import archive
 from tremorwatch.operators.archive import AXES, DEVICE_KEY
-from tremorwatch.operators.crowds import find_crowds, join_lookup
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.detection import DEVICE
 from tremorwatch.operators.events import EPISODE_GAP_SECONDS
-from tremorwatch.operators.neighbours import probes_around
+from tremorwatch.operators.nearest import halvings_needed, nearest_sites
+from tremorwatch.operators.ordered import accumulate, max_before, number_rows
 from tremorwatch.operators.readings import has_all_axes, is_complete
 from tremorwatch.operators.registry import with_place
 from tremorwatch.operators.sessions import sessionize
 from tremorwatch.schemas import BOOLEAN, DOUBLE, DOUBLES, LONG, struct_of
-from tremorwatch.session import lookup_side, materialize
+from tremorwatch.session import materialize
 from tremorwatch.settings import HOME_COUNTRY, SAMPLES_PER_SECOND, SHAKING_THRESHOLD
 
 # Samples and windows meet by an equi-join on device and on time cells of this length.
 _CELL_SECONDS = 30
 
-# The two waves of a quake up to about 250 km away arrive within this long of each other.
-PHASE_WINDOW_SECONDS = 30
+# The weak wave is sought from this long before a stretch. That is its lead at 1,000 km.
+LEAD_IN_SECONDS = 120
 
-# Envelopes cover this long on each side of a start, and may slide by half of it.
-ENVELOPE_WINDOW_SECONDS = 10
+# A block for picking holds two runs of this many samples, and shares one with the next block.
+_RUN_SAMPLES = 8192
+
+# Envelopes are matched on a grid of ticks, one per nominal sample, in tiles of this many.
+_TILE_TICKS = 4096
+# The calm before a stretch that an envelope rises from, and the ticks that smoothing looks across.
+_CALM_SECONDS, _SMOOTHING_TICKS = 10, 2 * SAMPLES_PER_SECOND
+# No strong wave is slower, so no lag between two devices can be longer than this implies.
+_SLOWEST_KM_PER_SECOND = 2.0
 
 
 def spectra(records: DataFrame, low_hz: float = 5.0) -> DataFrame:
@@ -86,12 +101,12 @@ def episode_extracts(
     since, until = start - before_seconds, start + after_seconds
     first_t, last_t = archive.sample_time(0), F.col("record_t")
 
-    windows = lookup_side(_in_cells(episodes.select("device_id", "episode_start"), since, until))
+    windows = materialize(_in_cells(episodes.select("device_id", "episode_start"), since, until))
     has_samples = archive.is_usable() & (F.array_size("y") > 0)
     filled = _in_cells(records.where(has_samples), first_t, last_t)
     # A record and a window may share two cells; their match counts in the first of them.
     is_first_shared = F.col("cell") == F.floor(F.greatest(first_t, since) / _CELL_SECONDS)
-    near = filled.join(windows, ["device_id", "cell"]).where(
+    near = join_lookup(filled, windows, ["device_id", "cell"], windows.count()).where(
         is_first_shared & (last_t >= since) & (first_t < until)
     )
     return (
@@ -107,7 +122,7 @@ def shaking_stretches(
     """Each device's stretches of shaking, from ``stretch_start`` to the second ``stretch_end``.
 
     A second shakes if its peak reaches ``threshold`` and its horizontal axes swing by as much,
-    which a tilted or frozen sensor's don't. A lone second is a knock, not a stretch.
+    which a tilted or frozen sensor's don't.
     """
     swing = F.hypot(F.max("y") - F.min("y"), F.max("z") - F.min("z"))
     seconds = (
@@ -117,10 +132,8 @@ def shaking_stretches(
         .where(F.col("level") >= threshold)
         .withColumn("last_time", F.col("first_time"))
     )
-    return (
-        sessionize(seconds, keys, EPISODE_GAP_SECONDS, {})
-        .where(F.col("last_time") > F.col("first_time"))
-        .withColumnsRenamed({"first_time": "stretch_start", "last_time": "stretch_end"})
+    return sessionize(seconds, keys, EPISODE_GAP_SECONDS, {}).withColumnsRenamed(
+        {"first_time": "stretch_start", "last_time": "stretch_end"}
     )
 
 
@@ -129,140 +142,178 @@ def _numbered(stretches: DataFrame) -> DataFrame:
     return materialize(stretches.withColumn("stretch_no", F.monotonically_increasing_id()))
 
 
-def _at_bounded_rate(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold the seconds that a frozen clock or a flood of copies has overfilled, by millisecond."""
-    timed = samples.select(*keys, F.floor("sample_t").alias("second"), "sample_t", *AXES)
-    crowds = find_crowds(timed, [*keys, "second"], 1000)
-    if crowds is None:
-        return timed
-    folded = (
-        crowds.inside(timed)
-        .groupBy(*keys, "second", F.floor(F.col("sample_t") * 1000))
-        .agg(F.min("sample_t").alias("sample_t"), *(F.avg(axis).alias(axis) for axis in AXES))
-    )
-    return crowds.outside(timed).unionByName(folded.select(*timed.columns))
-
+def _samples_of(
+    stretches: DataFrame, samples: DataFrame, keys: Sequence[str], lead_seconds: int
+) -> DataFrame:
+    """All samples of each numbered stretch and of its lead-in, which ends at the stretch before.
 
-def _windows_at_starts(
-    samples: DataFrame, stretches: DataFrame, keys: Sequence[str], reach_seconds: int
-) -> GroupedData:
-    """The samples within ``reach_seconds`` of each numbered stretch's start, grouped by stretch."""
-    start_t, sample_t = F.col("start_t"), F.col("sample_t")
-    windows = stretches.select(
+    Of several samples at one time the least is used, so repeats change nothing.
+    """
+    start_t, end_t = epoch_seconds("stretch_start"), epoch_seconds("stretch_end") + 1
+    spans = accumulate(stretches, keys, ["stretch_start"], {"free_t": max_before(end_t)}).select(
         *keys,
         "stretch_no",
-        epoch_seconds("stretch_start").alias("start_t"),
-        epoch_seconds("stretch_end").alias("end_t"),
+        F.greatest(start_t - lead_seconds, "free_t").alias("since_t"),
+        start_t.alias("start_t"),
+        end_t.alias("end_t"),
     )
-    cells = lookup_side(_in_cells(windows, start_t - reach_seconds, start_t + reach_seconds))
+    cells = materialize(_in_cells(spans, F.col("since_t"), F.col("end_t")))
+    sample_t = F.col("sample_t")
+    placed = samples.select(*keys, sample_t, *AXES, F.floor(sample_t / _CELL_SECONDS).alias("cell"))
+    inside = (sample_t >= F.col("since_t")) & (sample_t < F.col("end_t"))
     return (
-        _at_bounded_rate(samples, keys)
-        .withColumn("cell", F.floor(sample_t / _CELL_SECONDS))
-        .join(cells, [*keys, "cell"])
-        .where(F.abs(sample_t - start_t) <= reach_seconds)
-        .select("stretch_no", "start_t", "end_t", "sample_t", *AXES)
-        .groupBy("stretch_no")
+        join_lookup(placed, cells, [*keys, "cell"], cells.count(), "inner", inside)
+        .groupBy("stretch_no", sample_t, (sample_t >= F.col("start_t")).alias("is_shaking"))
+        .agg(F.min(F.struct(*AXES)).alias("least"))
+        .select("stretch_no", sample_t, "is_shaking", "least.*")
     )
 
 
-def _times_and_energy(window: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A window's distinct times in order, and the energies there. Repeats change nothing."""
-    samples = np.column_stack([window[name].to_numpy() for name in ("sample_t", *AXES)])
-    samples = samples[np.lexsort(samples.T[::-1])]
-    times, first = np.unique(samples[:, 0], return_index=True)
-    return times, waves.split_energy(waves.without_offset_and_spikes(samples[first, 1:]))
+def _energy(samples: pa.Table) -> np.ndarray:
+    waveform = np.column_stack([samples[axis].to_numpy() for axis in AXES])
+    return waves.split_energy(waves.without_offset_and_spikes(waveform))
 
 
-def _pick_window(window: pa.Table) -> pa.Table:
-    start_t, end_t = window["start_t"][0].as_py(), window["end_t"][0].as_py()
-    times, energy = _times_and_energy(window)
-    # Both arrivals lie between the calmest moment before the stretch and its strongest one.
+def _pick_block(block: pa.Table) -> pa.Table:
+    block = block.sort_by("sample_t")
+    times, energy = block["sample_t"].to_numpy(), _energy(block)
     level = waves.moving_average(energy[:, 1], SAMPLES_PER_SECOND)
-    top = np.where((times >= start_t) & (times < end_t + 1), level, 0).argmax()
-    calm = np.flatnonzero(level[: top + 1] <= 3 * level[: top + 1].min())[0]
-    span = slice(calm, top + SAMPLES_PER_SECOND // 2)
+    shaking = level * block["is_shaking"].to_numpy()
+    top = shaking.argmax()
+    # Both arrivals lie between the calmest moment of the unbroken recording and the strongest.
+    gaps = np.diff(times[: top + 1], prepend=-np.inf) > EPISODE_GAP_SECONDS
+    resumed = np.flatnonzero(gaps)[-1]
+    before = level[resumed : top + 1]
+    span = slice(resumed + (before <= 3 * before.min()).argmax(), top + SAMPLES_PER_SECOND // 2)
     times, energy = times[span], energy[span]
 
     weak, strong = waves.pick_phases(energy)
-    weak_t = strong_t = clarity = None
+    picks = dict.fromkeys(("p_sample_t", "s_sample_t", "signal_to_noise"))
     if strong is not None:
-        strong_t = times[strong]
-        clarity = np.sqrt(energy[strong:].mean() / energy[: weak or strong].mean())
+        picks["s_sample_t"] = times[strong]
+        picks["signal_to_noise"] = np.sqrt(energy[strong:].mean() / energy[: weak or strong].mean())
     if weak is not None:
-        weak_t = times[weak]
-    picks = {"p_sample_t": weak_t, "s_sample_t": strong_t, "signal_to_noise": clarity}
+        picks["p_sample_t"] = times[weak]
     columns = {name: pa.array([value], pa.float64()) for name, value in picks.items()}
-    return pa.table({"stretch_no": window["stretch_no"][:1], **columns})
+    return pa.table({"stretch_no": block["stretch_no"][:1], "level": [shaking[top]], **columns})
 
 
-def phase_picks(records: DataFrame, threshold: float = SHAKING_THRESHOLD) -> DataFrame:
+def phase_picks(
+    records: DataFrame, threshold: float = SHAKING_THRESHOLD, lead_seconds: int = LEAD_IN_SECONDS
+) -> DataFrame:
     """Per archived stretch of shaking, the samples at which the P and the S wave arrived.
 
-    ``p_sample_t`` is null where no weak vertical wave came first, as with machines and traffic;
-    ``s_sample_t`` is null too if the recording misses the start. ``signal_to_noise`` compares the
-    strong wave's amplitude with the calm before, and tells how far to trust the picks.
+    ``p_sample_t`` is null where no weak vertical wave came first, as with machines, traffic and
+    knocks; ``s_sample_t`` is null too if the recording misses the start. A stretch with several
+    quakes gets the strongest. ``signal_to_noise`` compares the strong wave's amplitude with what
+    came before, and tells how far to trust the picks.
     """
     samples = archive.flatten(records).where(has_all_axes())
     stretches = _numbered(shaking_stretches(samples, DEVICE_KEY, threshold))
-    picks = _windows_at_starts(samples, stretches, DEVICE_KEY, PHASE_WINDOW_SECONDS).applyInArrow(
-        _pick_window,
-        struct_of(stretch_no=LONG, p_sample_t=DOUBLE, s_sample_t=DOUBLE, signal_to_noise=DOUBLE),
+    own = materialize(_samples_of(stretches, samples, DEVICE_KEY, lead_seconds))
+    run = floor_div(F.col("sample_no"), _RUN_SAMPLES)
+    found = ("level", "p_sample_t", "s_sample_t", "signal_to_noise")
+    merit = F.struct(F.isnotnull("p_sample_t"), F.isnotnull("s_sample_t"), *found)
+    picks = (
+        number_rows(own, ["stretch_no"], ["sample_t"], "sample_no", first=0)
+        .withColumn("block", F.explode(F.sequence(F.greatest(run - 1, F.lit(0)), run)))
+        .groupBy("stretch_no", "block")
+        .applyInArrow(_pick_block, struct_of(stretch_no=LONG, **dict.fromkeys(found, DOUBLE)))
+        .groupBy("stretch_no")
+        .agg(F.max(merit).alias("best"))
     )
     return stretches.join(picks, "stretch_no").select(
         *DEVICE_KEY,
         "stretch_start",
         "stretch_end",
-        "p_sample_t",
-        "s_sample_t",
-        (F.col("s_sample_t") - F.col("p_sample_t")).alias("s_minus_p_seconds"),
-        "signal_to_noise",
+        "best.p_sample_t",
+        "best.s_sample_t",
+        (F.col("best.s_sample_t") - F.col("best.p_sample_t")).alias("s_minus_p_seconds"),
+        "best.signal_to_noise",
     )
 
 
-def _envelope_of_window(window: pa.Table) -> pa.Table:
-    """How fast the horizontal amplitude grows, on a regular grid around the stretch's start."""
-    times, energy = _times_and_energy(window)
-    reach = ENVELOPE_WINDOW_SECONDS * SAMPLES_PER_SECOND
-    grid = window["start_t"][0].as_py() + np.arange(-reach, reach + 1) / SAMPLES_PER_SECOND
-    width = SAMPLES_PER_SECOND
-    # The fourth root gives the wave's onset more weight than the swells that follow it.
-    amplitude = np.interp(grid, times, waves.moving_average(energy[:, 1], width) ** 0.25)
-    growth = np.maximum(amplitude[width:] - amplitude[:-width], 0)
-    return pa.table({"stretch_no": window["stretch_no"][:1], "growth": [growth]})
-
-
-def _nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> DataFrame:
-    """Per placed stretch, the nearest other device that began to shake shortly before it.
+def nearest_earlier(stretches: DataFrame, radius_km: float, seconds: int) -> DataFrame:
+    """Per placed and numbered stretch, the nearest ``other`` device that began shortly before it.
 
-    Where several devices of one patch began in the same second, the first stands for them all.
-    A stretch then has a bounded number of devices to choose from, however dense the network is.
+    Stretches of the same second are in order of device. Equally near ones tie to the earliest.
     """
-    slot, place = time_cell("stretch_start", seconds), F.col("place")
-    stretch = F.struct("stretch_start", "device_id", "stretch_no", "place")
-    earlier = (
-        stretches.groupBy("stretch_start", geo.patch_of(place, radius_km))
-        .agg(F.min(stretch).alias("other"))
-        .select(
-            "other",
-            geo.search_cube(F.col("other.place"), radius_km).alias("cube"),
-            F.explode(F.array(slot, slot + 1)).alias("slot"),
-        )
+    stretch = F.struct("stretch_start", "device_id", "stretch_no")
+    slot, other = time_cell("stretch_start", seconds), F.col("other")
+    # Of those that began together at one place, only the first can be chosen, or else the second
+    # if the first is the seeker's own device.
+    turn = F.row_number().over(Window.partitionBy("stretch_start", "place").orderBy("device_id"))
+    sites = materialize(
+        stretches.withColumn("turn", turn)
+        .where("turn <= 2")
+        .select(stretch, "place", F.explode(F.array(slot, slot + 1)))
+        .toDF("other", "other_place", "slot")
     )
-    nearest = F.min(F.struct("distance_km", "other")).alias("nearest")
-    probes = probes_around(stretches.withColumn("slot", slot), radius_km)
+    is_earlier = (
+        (other < stretch)
+        & (other.device_id != F.col("device_id"))
+        & (seconds_between(other.stretch_start, "stretch_start") <= seconds)
+    )
+    steps = (halvings_needed(sites, ["slot"], radius_km) + 1) // 2
+    radii = [radius_km / 4**step for step in range(steps and steps + 1, -1, -1)]
+    probes = stretches.drop("stretch_end").withColumn("slot", slot)
+    return nearest_sites(probes, sites, ["slot"], radii, 1, is_earlier).select(
+        "device_id", "stretch_start", "stretch_no", F.inline("nearest")
+    )
+
+
+def _growth(ticks: pa.Table, grid: np.ndarray) -> np.ndarray:
+    """How fast the horizontal amplitude grows at each tick of ``grid``; 0 beyond the recording."""
+    if not len(ticks):
+        return np.zeros(len(grid))
+    ticks, half = ticks.sort_by("tick"), SAMPLES_PER_SECOND // 2
+    # The fourth root gives the wave's onset more weight than the swells that follow it.
+    amplitude = waves.moving_average(_energy(ticks)[:, 1], 2 * half) ** 0.25
+    places = ticks["sample_t"].to_numpy() * SAMPLES_PER_SECOND
+    later, earlier = (np.interp(grid + step, places, amplitude) for step in (half, -half))
+    return np.maximum(later - earlier, 0)
+
+
+def _matches(pairs: DataFrame, ticks: DataFrame, reach: int) -> DataFrame:
+    """Per pair, the sums that compare its two whole envelopes at every ``lag`` within reach."""
+
+    def match_tile(key: tuple, rows: pa.Table) -> pa.Table:
+        pair_no, tile = (part.as_py() for part in key)
+        grid = tile * _TILE_TICKS + np.arange(-reach, _TILE_TICKS + reach)
+        is_own = rows["stretch_no"].to_numpy() == pair_no
+        own = _growth(rows.filter(is_own), grid[reach:-reach])
+        other = _growth(rows.filter(~is_own), grid)
+        sums = np.correlate(other, own)[::-1], own @ own, (other[reach:-reach] ** 2).sum()
+        return pa.table([[value] for value in (pair_no, *sums)], schema.names)
+
+    schema = struct_of(pair_no=LONG, products=DOUBLES, own_power=DOUBLE, other_power=DOUBLE)
+    sides = F.explode(F.array("stretch_no", "other.stretch_no"))
+    uses = pairs.select(F.col("stretch_no").alias("pair_no"), sides.alias("stretch_no"))
+    margin = reach + _SMOOTHING_TICKS
+    first, last = (floor_div(F.col("tick") + step, _TILE_TICKS) for step in (-margin, margin))
     return (
-        join_lookup(probes, earlier, ["slot", "cube"], stretches.count())
-        .withColumn("distance_km", geo.great_circle_km(place, F.col("other.place")))
-        .where(
-            (F.col("other") < stretch)
-            & (F.col("other.device_id") != F.col("device_id"))
-            & (seconds_between("other.stretch_start", "stretch_start") <= seconds)
-            & (F.col("distance_km") <= radius_km)
-        )
-        .groupBy("device_id", "stretch_start", "stretch_no")
-        .agg(nearest)
-        .select("device_id", "stretch_start", "stretch_no", "nearest.*")
+        join_lookup(ticks, uses, ["stretch_no"], 2 * pairs.count(), has_copies=False)
+        .withColumn("tile", F.explode(F.sequence(first, last)))
+        .groupBy("pair_no", "tile")
+        .applyInArrow(match_tile, schema)
+        .select("*", F.posexplode("products").alias("place", "product"))
+        .groupBy("pair_no", (F.col("place") - reach).alias("lag"))
+        .agg(*(F.sum(name).alias(name) for name in ("product", "own_power", "other_power")))
+    )
+
+
+def _best_lags(matches: DataFrame) -> DataFrame:
+    """The top of each pair's correlation. A parabola through it gives the fraction of a tick."""
+    by_lag, middle = Window.partitionBy("pair_no").orderBy("lag"), F.col("product")
+    left, right = F.lag(middle).over(by_lag), F.lead(middle).over(by_lag)
+    fraction = F.coalesce(F.try_divide(left - right, 2 * (left - 2 * middle + right)), F.lit(0.0))
+    scale = F.sqrt(F.col("own_power") * F.col("other_power"))
+    match = F.struct(
+        F.coalesce(F.try_divide(middle, scale), F.lit(0.0)).alias("correlation"),
+        F.when(middle > 0, (F.col("lag") + fraction) / SAMPLES_PER_SECOND).alias("lag_seconds"),
     )
+    per_pair = matches.withColumn("match", match).groupBy(F.col("pair_no").alias("stretch_no"))
+    return per_pair.agg(F.max("match").alias("match"))
 
 
 def time_lags(
@@ -275,37 +326,26 @@ def time_lags(
     """By how long the strong wave reached each device after its nearest earlier neighbour.
 
     These pairs form a tree over the devices of an event, so any two are tied by a sum of lags
-    without matching every pair. Single oscillations don't survive kilometres of ground, so the
-    waveforms are matched by their envelopes. ``correlation`` is 1 for a perfect match.
+    without matching every pair. Single oscillations don't survive kilometres of ground, so the two
+    whole stretches are matched by their envelopes. ``correlation`` is 1 for a perfect match; where
+    it is 0, there is no lag.
     """
     samples = readings.where(is_complete())
     placed = with_place(shaking_stretches(samples, DEVICE), devices, "stretch_start", country)
     stretches = _numbered(placed.where("place IS NOT NULL"))
-    envelopes = materialize(
-        _windows_at_starts(samples, stretches, DEVICE, ENVELOPE_WINDOW_SECONDS).applyInArrow(
-            _envelope_of_window, struct_of(stretch_no=LONG, growth=DOUBLES)
-        )
+    pairs = nearest_earlier(stretches, radius_km, seconds)
+    ticks = materialize(
+        _samples_of(stretches, samples, DEVICE, _CALM_SECONDS)
+        .groupBy("stretch_no", F.floor(F.col("sample_t") * SAMPLES_PER_SECOND).alias("tick"))
+        .agg(*(F.avg(name).alias(name) for name in ("sample_t", *AXES)))
     )
-
-    @F.pandas_udf(struct_of(shift=DOUBLE, correlation=DOUBLE))
-    def match(first: pd.Series, second: pd.Series) -> pd.DataFrame:
-        reach = ENVELOPE_WINDOW_SECONDS * SAMPLES_PER_SECOND // 2
-        shift, correlation = waves.best_shifts(np.stack(first), np.stack(second), reach)
-        return pd.DataFrame({"shift": shift / SAMPLES_PER_SECOND, "correlation": correlation})
-
-    lag = seconds_between("other.stretch_start", "stretch_start") + F.col("match.shift")
-    return (
-        _nearest_earlier(stretches, radius_km, seconds)
-        .join(envelopes, "stretch_no")
-        .join(envelopes.toDF("other_no", "other_growth"), F.expr("other.stretch_no = other_no"))
-        .withColumn("match", match("other_growth", "growth"))
-        .select(
-            "device_id",
-            "stretch_start",
-            F.col("other.device_id").alias("neighbor_id"),
-            F.col("other.stretch_start").alias("neighbor_start"),
-            "distance_km",
-            lag.alias("lag_seconds"),
-            "match.correlation",
-        )
+    reach = math.ceil(max(radius_km / _SLOWEST_KM_PER_SECOND, seconds + 1) * SAMPLES_PER_SECOND)
+    return pairs.join(_best_lags(_matches(pairs, ticks, reach)), "stretch_no").select(
+        "device_id",
+        "stretch_start",
+        F.col("other.device_id").alias("neighbor_id"),
+        F.col("other.stretch_start").alias("neighbor_start"),
+        "distance_km",
+        "match.lag_seconds",
+        "match.correlation",
     )
