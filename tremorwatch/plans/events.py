@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorwatch.operators import events, neighbours, waveforms
+from tremorwatch.operators import events, neighbours, strong_motion, waveforms
 from tremorwatch.plans import shared_sql as sql
 from tremorwatch.session import new_work_folder
 from tremorwatch.settings import HOME_COUNTRY
@@ -161,3 +161,35 @@ def waveform_time_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Measure sub-second lags between neighbouring devices by matching their waveforms."""
     data = Captures(spark, folder)
     return waveforms.time_lags(data.readings, data.devices)
+
+
+def strong_motion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate every archived stretch of shaking by peak, velocity, energy and significant duration."""
+    return strong_motion.rate_stretches(Captures(spark, folder).archive_records)
+
+
+STRONG_MOTION_REPORT_SQL = f"""
+WITH kept AS MATERIALIZED (
+    SELECT country, device_id, record_t - (n - 1 - i) / sample_rate AS t, sample_rate AS rate,
+           sqrt(y[i + 1] * y[i + 1] + z[i + 1] * z[i + 1]) AS strength
+    FROM (SELECT *, len(x) AS n, unnest(range(len(x))) AS i FROM archive_records WHERE {sql.USABLE})
+    WHERE isfinite(strength)
+    QUALIFY row_number() OVER (PARTITION BY country, device_id, t ORDER BY strength DESC, rate) = 1
+), stretches AS (
+    SELECT country, device_id, start_t, max(t) AS end_t
+    FROM (SELECT *, max(CASE WHEN coalesce(gap > 5, true) THEN t END)
+                    OVER (PARTITION BY country, device_id ORDER BY t) AS start_t
+          FROM (SELECT *, t - lag(t) OVER (PARTITION BY country, device_id ORDER BY t) AS gap
+                FROM kept WHERE strength >= 0.5))
+    GROUP BY ALL
+), running AS (
+    SELECT *, sum(strength * strength / rate) OVER (stretch ORDER BY t) AS so_far,
+           sum(strength * strength / rate) OVER stretch AS energy
+    FROM kept JOIN stretches USING (country, device_id) WHERE t BETWEEN start_t AND end_t
+    WINDOW stretch AS (PARTITION BY country, device_id, start_t))
+SELECT country, device_id, start_t, end_t, count(*) AS sample_count,
+       max(strength) AS peak_acceleration, sum(strength / rate) AS cumulative_velocity, energy,
+       min(t) FILTER (so_far >= 0.95 * energy) - min(t) FILTER (so_far >= 0.05 * energy)
+           AS duration_seconds
+FROM running GROUP BY country, device_id, start_t, end_t, energy
+"""

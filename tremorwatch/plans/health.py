@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorwatch.operators import health, registry, sketches
+from tremorwatch.operators import coverage, health, registry, sketches
 from tremorwatch.plans import shared_sql as sql
 from tremorwatch.sources.captures import Captures
 
@@ -148,3 +148,38 @@ def approx_reporting_devices(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the devices that take an outsized share of their shard's traffic."""
     return sketches.hot_keys(Captures(spark, folder).readings)
+
+
+def warning_delivery_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how long after its second each warning reached its stream."""
+    return health.warning_delays(Captures(spark, folder).result_messages)
+
+
+WARNING_DELIVERY_DELAY_SQL = f"""
+SELECT sequence_no, stream_name, device_id, warning_time, ingest_time,
+       floor(epoch_us(ingest_time) / 1000)::BIGINT - epoch_ms(warning_time) AS delay_ms
+FROM {sql.DECODED_WARNINGS} WHERE warning_time IS NOT NULL
+"""
+
+
+def detection_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Map how long the strong wave from each place would take to reach three active devices."""
+    return coverage.coverage_map(Captures(spark, folder).devices)
+
+
+DETECTION_COVERAGE_SQL = f"""
+WITH active AS MATERIALIZED (
+    SELECT * FROM devices WHERE {sql.in_force(sql.LAUNCH)}
+    QUALIFY row_number() OVER (PARTITION BY country, device_id ORDER BY entry_id DESC) = 1
+        AND abs(latitude) <= 90 AND abs(longitude) <= 180
+), grid AS (
+    SELECT north / 4 AS latitude, unnest(range(-720, 720)) / 4 AS longitude
+    FROM range(-359, 360) AS parallels(north)
+), points AS (
+    SELECT DISTINCT country, g.* FROM grid g JOIN active d
+      ON g.latitude BETWEEN d.latitude - 1 AND d.latitude + 1
+    WHERE {sql.distance_km("g", "d")} <= 100)
+SELECT country, p.latitude, p.longitude, min({sql.distance_km("p", "d")}) AS nearest_km,
+       min({sql.distance_km("p", "d")}, 3)[3] AS third_km, third_km / 3.5 AS confirm_seconds
+FROM points p JOIN active d USING (country) GROUP BY country, p.latitude, p.longitude
+"""
