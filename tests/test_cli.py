@@ -9,7 +9,9 @@ from tremorwatch.sources.captures import Captures
 from tremorwatch.sources.json_archive import JsonArchive
 
 
-def test_replay_detect_load_and_notify_agree_with_a_backfill(spark, data_root, folder, capsys):
+def test_replay_detect_load_and_notify_agree_with_a_backfill(
+    spark, data_root, folder, capsys, caplog
+):
     data, archive = data_root / "sf0.001", f"{folder}/archive"
     # A replay sends NaN as null, which still marks a second, so only sound records are compared.
     records = Captures(spark, str(data)).archive_records
@@ -19,7 +21,7 @@ def test_replay_detect_load_and_notify_agree_with_a_backfill(spark, data_root, f
         f"replay --archive {archive} --data {data} --out {folder}/replay --end 2020-01-20",
         f"detect --replayed {folder}/replay --out {folder}/detector --threshold 0.75",
         f"load --feed {streams} --out {folder}/live --once --reset",
-        f"notify --feed {streams} --data {data} --out {folder}/live --once",
+        f"notify --feed {streams} --data {data} --out {folder}/live --once --read-limit 5000",
         f"report --tables {folder}/live --out {folder}/report",
         f"backfill --archive {archive} --data {data} --out {folder}/batch"
         " --end 2020-01-20 --threshold 0.75",
@@ -31,6 +33,7 @@ def test_replay_detect_load_and_notify_agree_with_a_backfill(spark, data_root, f
     assert bag(live.warnings.read().drop("id")) == bag(batch.warnings.read().drop("id"))
     assert bag(live.desk.outbox.read()) == bag(batch.desk.outbox.read()) != {}
     assert f"peak_accel|{batch.peaks.read().count()}" in capsys.readouterr().out
+    assert "checkpoints/detect: batch 0 read " in caplog.text
 
 
 def test_a_query_is_written_to_a_new_folder(spark, captured, folder):

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, connect
 from tests.helpers import T0, at, bag, crash_on_commit, frame, rows_of
 from tremorwatch import schemas
+from tremorwatch.functions.times import DAY
 from tremorwatch.jobs import alerting, loads
 from tremorwatch.jobs.backfill import Backfill, replace_device_days
 from tremorwatch.jobs.compaction import Compaction
 from tremorwatch.jobs.replay import Replay
 from tremorwatch.jobs.report import write_report
+from tremorwatch.operators import archive
 from tremorwatch.operators.messages import PEAKS, WARNINGS
 from tremorwatch.plans import reports, serving
 from tremorwatch.plans.alerts import REARM_DATE
-from tremorwatch.settings import ArchiveSelection, Period, utc
+from tremorwatch.settings import ArchiveSelection, Period, WarningRule, utc
 from tremorwatch.sources.captures import Captures
+from tremorwatch.sources.feeds import Sink
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
 
@@ -68,7 +71,33 @@ def test_a_stopped_replay_neither_loses_nor_repeats_a_slice(spark, folder, sourc
     assert bag(replay.unusable.read(), "reason") == {("bad_axes",): 1, ("bad_time",): 1}
 
 
-def test_a_chosen_device_is_replayed_in_time_order(strained, folder, source, devices):
+def test_an_extended_replay_goes_on_within_its_slice(spark, folder, source, devices):
+    replay = Replay(spark, folder, 20, Sink("parquet", {"path": f"{folder}/broker"}))
+    for end in (45, 70, 60):
+        replay.run(source, devices, ArchiveSelection(period=Period(at(0), at(end))))
+    payloads = [json.loads(text) for (text,) in rows_of(replay.messages.read(), "payload")]
+    assert sorted((p["device_id"], p["sample_t"], p["Index"]) for p in payloads) == [
+        (device, T0 + n / 2, n % 40) for device in "ab" for n in range(140)
+    ]
+    assert replay.unusable.read().count() == 2
+    sent = spark.read.parquet(f"{folder}/broker")
+    assert bag(sent, "key", "value") == bag(replay.messages.read(), "partition_key", "payload")
+
+
+def test_a_replay_commits_each_day_that_is_large_enough(spark, folder, source, devices):
+    later = [("mx", "a", [0.0], [1.0], [0.0], T0 + 2 * DAY, 2)]
+    source.add(frame(spark, later, schemas.ARCHIVE_RECORDS))
+    replay = Replay(spark, folder)
+    replay.run(source, devices, leg_bytes=1000)
+    legs = map(replay.messages.read_load, replay.messages.load_ids())
+    assert [leg.count() for leg in legs] == [314, 1]
+
+
+@pytest.mark.parametrize("small_slice", [0, 1000])
+def test_a_chosen_device_is_replayed_in_time_order(
+    strained, folder, source, devices, monkeypatch, small_slice
+):
+    monkeypatch.setattr(archive, "SMALL_SLICE_SAMPLES", small_slice)
     Replay(strained, folder).run(source, devices, replace(SELECTION, device_id="b"))
     files = sorted(Path(folder, "messages").glob("load=*/*.parquet"))
     texts = [text for file in files for text in pq.read_table(file)["payload"].to_pylist()]
@@ -111,6 +140,23 @@ def test_a_backfill_alerts_once_whatever_happens_in_between(spark, folder, sourc
     assert Backfill(spark, folder).unusable.read().count() == 2
 
 
+def test_a_narrower_backfill_replaces_only_its_own_rows(spark, folder, source, devices, data):
+    def run(selection, threshold):
+        job = Backfill(spark, folder, selection, WarningRule(threshold))
+        job.run(source.read(), devices, data.subscriber_lists)
+        return job
+
+    first = run(SELECTION, 0.5)
+    peaks = first.peaks.read()
+    before, of_b = bag(peaks.drop("id")), bag(peaks.where("device_id = 'b'"))
+    job = run(ArchiveSelection(period=Period(at(10), at(20)), device_id="a"), 5)
+    peaks = job.peaks.read()
+    assert bag(peaks.drop("id")) == before and bag(peaks.where("device_id = 'b'")) == of_b
+    assert len(bag(peaks, "id")) == 140
+    assert (job.warnings.read().count(), job.unusable.read().count()) == (60, 2)
+    assert run(SELECTION, 5).warnings.read().isEmpty()
+
+
 def test_a_gateway_gets_each_short_call_before_its_detail(spark, folder, devices, data):
     desk = alerting.AlertDesk(spark, folder)
     first = frame(spark, [(1, "a", 0.75, at(0))], schemas.STORED_WARNINGS)

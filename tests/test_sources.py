@@ -16,7 +16,7 @@ from tremorwatch.sources.feeds import Playback
 from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
-from tremorwatch.sources.tables import Table
+from tremorwatch.sources.tables import StateTable, Table
 
 ROWS = [(1, "a", 0.5, at(0)), (2, "b", 0.6, at(DAY)), (3, "c", None, None)]
 
@@ -83,6 +83,29 @@ def test_tidying_removes_only_own_hidden_loads(spark, table):
     assert rows_of(mine.read(before="mine-2")) == ROWS[1:2]
 
 
+def test_a_write_lists_the_loads_only_after_another_writer(spark, folder, table, monkeypatch):
+    for number in range(1, 5001):
+        Path(folder, "table", f"load={number:09d}.append.n{number}").mkdir(parents=True)
+    assert table.has_load("n5000")
+    Table(spark, table.path, table.schema, "warning_time").append(warnings(spark, ROWS), "other")
+    assert table.has_load("other")
+    monkeypatch.delattr(Folder, "names")
+    table.append(warnings(spark, ROWS), "mine")
+    assert sorted(rows_of(table.read_load("mine"))) == ROWS
+
+
+def test_a_state_table_writes_only_changes_and_stays_small(spark, folder):
+    def newest(rows):
+        return rows.groupBy("device_id").agg(F.max("warning_time").alias("warning_time"))
+
+    state = StateTable(spark, folder, schemas.SENT_ALERTS, newest, loads_per_fold=3)
+    for second, device in enumerate("abaaaaaa"):
+        state.update(frame(spark, [(device, at(second))], state.schema), f"n{second}")
+    assert rows_of(state.read_load("n7")) == [("a", at(7))] and len(state.load_ids()) == 2
+    assert dict(rows_of(state.read())) == {"a": at(7), "b": at(1)}
+    assert dict(rows_of(state.read(before="n7"))) == {"a": at(6), "b": at(1)}
+
+
 def test_serving_ids_continue_and_need_a_device(spark, folder):
     serving = ServingTable(spark, folder, WARNINGS)
     serving.append(warnings(spark, [(40, "old", 0.5, at(9))]), "seed")
@@ -153,6 +176,11 @@ class TestDatabase:
             database.write(warnings(spark, [ROWS[0], bad]), WARNINGS)
         assert sorted(rows_of(database.read(WARNINGS))) == ROWS
 
+    def test_another_row_under_a_stored_id_is_never_dropped_silently(self, spark, database):
+        database.write(warnings(spark, ROWS), WARNINGS)
+        with pytest.raises(Exception, match="duplicate key"):
+            database.write(warnings(spark, [(3, "c", None, at(0))]), WARNINGS, reset=False)
+
     def test_filters_compare_ids_as_exact_text(self, spark, database):
         database.write(warnings(spark, [(1, "005", 1, at(0)), (2, "005 ", 1, at(0))]), WARNINGS)
         assert rows_of(database.read(WARNINGS).where("device_id = '005'"), "id") == [(1,)]

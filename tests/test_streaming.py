@@ -1,6 +1,9 @@
 """Streaming jobs give their SQL's result on awkward input, across batches, stops and crashes."""
 
 import json
+import math
+import sys
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,17 +13,18 @@ from tests.helpers import T0, at, bag, crash_on_commit, frame, rows_of
 from tremorwatch import schemas
 from tremorwatch.operators import alerts, messages
 from tremorwatch.operators.readings import is_detectable
-from tremorwatch.plans import ingest, streams
+from tremorwatch.plans import ingest, shared_sql, streams
 from tremorwatch.sources.captures import Captures
 from tremorwatch.sources.database import Database
-from tremorwatch.sources.feeds import Playback, with_heartbeats
+from tremorwatch.sources.feeds import Playback, Sink, with_heartbeats
 from tremorwatch.sources.tables import Table, new_load_id
 from tremorwatch.streaming import monitors, readings
+from tremorwatch.streaming.backlog import ReadLimit
 from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.live import LiveSystem
-from tremorwatch.streaming.loader import Loader
+from tremorwatch.streaming.loader import BacklogLoader, Loader
 from tremorwatch.streaming.notifier import Notifier
-from tremorwatch.streaming.runs import Running
+from tremorwatch.streaming.runs import Running, StreamingJob, for_each_batch
 from tremorwatch.streaming.warnings import WarningStream
 
 
@@ -222,8 +226,8 @@ def test_copies_are_recognised_across_a_restart(spark, folder):
     assert sorted(rows_of(job.kept.read(), "ingest_time")) == [(at(0),), (at(60),)]
 
 
-def warning_message(number, device):
-    text = "2020-01-05 04:39:00.000"
+def warning_message(number, device, second=0):
+    text = f"{at(second):%Y-%m-%d %H:%M:%S.%f}"[:-3]
     payload = json.dumps({"DEVICE_ID": device, "WARNING_ACCELERATION": 2, "WARNING_TIME": text})
     return number, "OutputWarning-cli", payload, at(number)
 
@@ -266,3 +270,120 @@ def test_a_job_that_fails_to_start_leaves_nothing_running(spark, folder):
     with pytest.raises(RuntimeError, match="second query"):
         Running(queries())
     assert not spark.streams.active
+
+
+def test_a_reading_of_a_lagging_shard_is_set_aside(spark, folder):
+    def reading(device, second):
+        return device, 0.0, 0.0, 1.0, T0 + second, at(second + 0.5), device
+
+    job = readings.BoundedPeaks(spark, folder)
+    fed = HandFed(job, schemas.READINGS)
+    with fed.running:
+        fed.send(reading("prompt", 0), reading("prompt", 40))
+        fed.send(reading("lagging", 0), reading("lagging", 35), reading("prompt", 100))
+    assert bag(job.peaks.read(), "device_id") == {("prompt",): 2, ("lagging",): 1}
+    assert rows_of(job.set_aside.read(), "sample_t", "timing") == [(T0, "behind")]
+
+
+def test_every_message_of_a_lagging_shard_is_counted_or_kept(spark, folder):
+    job = monitors.ShardLoad(spark, folder)
+    fed = HandFed(job, schemas.READING_MESSAGES)
+    with fed.running:
+        fed.send((1, "a", "", at(40), "prompt"))
+        fed.send((2, "b", "", at(0), "slow"), (3, "b", "", at(30), "slow"))
+        fed.send((4, "a", "", at(99), "prompt"))
+    counts = rows_of(job.windows.read(), "shard_id", "message_count")
+    assert sorted(counts) == [("prompt", 1), ("slow", 1)]
+    assert rows_of(job.behind.read(), "sequence_no") == [(2,)]
+
+
+def test_an_overflowing_peak_alerts_and_reaches_a_sink(data, folder):
+    spark, payload = data.spark, json.dumps({"device_id": "a", "y": 1e200, "z": 0, "sample_t": T0})
+    system = LiveSystem(spark, folder, data, sink=Sink("parquet", {"path": f"{folder}/broker"}))
+    fed = HandFed(system, with_heartbeats(schemas.READING_MESSAGES))
+    with fed.running:
+        fed.send((1, "a", payload, at(0), "s", None), (None, None, None, at(9), None, True))
+    levels = ("peak_acceleration", "warning_acceleration")
+    assert rows_of(system.detector.published_windows(), *levels) == [(math.inf, math.inf)]
+    assert rows_of(system.notifier.desk.located_alerts(), levels[1]) == [(math.inf,)]
+    records = rows_of(spark.read.parquet(f"{folder}/broker"))
+    sent = {topic: json.loads(text) for topic, _, text in records}
+    assert sent["OutputWarning-cli"]["WARNING_ACCELERATION"] == sys.float_info.max
+    assert sent["OutputAccelerations-cli"]["COUNT_ACCEL"] == 1
+
+
+def test_a_second_quake_alerts_again_exactly_once(spark, awkward_folder, folder):
+    earlier = frame(spark, [("a", at(-500)), ("a", at(-30))], schemas.SENT_ALERTS)
+
+    def started():
+        data = Captures(spark, awkward_folder)
+        job = Notifier(spark, folder, data, cool_down_seconds=60, earlier_alerts=earlier)
+        return job, HandFed(job, schemas.RESULT_MESSAGES)
+
+    def send(fed, first_no, *seconds):
+        fed.send(*(warning_message(n, "a", s) for n, s in enumerate(seconds, first_no)))
+
+    _, fed = started()
+    with crash_on_commit("outbox", after=True), fed.running:
+        send(fed, 1, 29.999, 50, 30, 109.999, 50)
+    job, fed = started()
+    with fed.running:
+        send(fed, 6, 50, 110, 300, 170, 359, 360)
+    assert sorted(rows_of(job.desk.traced_alerts(), "sequence_no", "previous_time")) == [
+        (2, at(-30)),
+        (7, at(50)),
+        (8, at(110)),
+        (11, at(300)),
+    ]
+    deliveries = bag(job.desk.deliveries.read())
+    assert deliveries.total() == len(deliveries) == 4 * 2 * 6
+
+
+def test_a_backlog_is_stored_and_logged_once_in_bounded_reads(spark, awkward_folder, folder):
+    data = Captures(spark, awkward_folder)
+
+    def drained():
+        loader = BacklogLoader(spark, folder, read_limit=600)
+        with loader.start(data.result_backlog) as running:
+            running.catch_up()
+        return loader
+
+    with crash_on_commit("progress", after=True):
+        drained()
+    loader = drained()
+    assert_matches(loader.progress.read(), data, shared_sql.bounded_reads(600))
+    stored = messages.side_by_side(loader.peaks.read(), loader.warnings.read())
+    kept = bag(stored, "sequence_no") + bag(loader.rejected.read(), "sequence_no")
+    assert kept == bag(data.result_messages, "sequence_no")
+
+
+def test_a_read_limit_leaves_a_stateful_result_as_it_is(spark, awkward_folder, folder):
+    data, job = Captures(spark, awkward_folder), readings.StaggerPeaks(spark, folder)
+    job.read_limit = ReadLimit(6000)
+    job.play(Playback(data.readings, "ingest_time", f"{folder}/playback", 1, final_heartbeat=True))
+    assert len(job.peaks.load_ids()) >= 3
+    assert_matches(job.peaks.read(), data, streams.STREAM_STAGGER_PEAKS_SQL)
+
+
+def test_a_stop_within_a_backlog_keeps_the_limit_and_the_order(spark, folder):
+    batches, has_begun = {}, Event()
+
+    class Recorder(StreamingJob):
+        def queries(self, feed):
+            yield for_each_batch(feed, self.checkpoint("record"), self.record)
+
+        def record(self, batch, load_id):
+            batches[load_id] = sorted(number for (number,) in rows_of(batch))
+            has_begun.set()
+
+    feed, job = Table(spark, f"{folder}/feed", spark.range(0).schema), Recorder(spark, folder)
+    feed.append(spark.range(25).repartition(3), "all")
+    job.read_limit = ReadLimit(2)
+    with job.start(feed.stream()):
+        assert has_begun.wait(60)
+    assert len(batches) < 13
+    with job.start(feed.stream()) as running:
+        running.catch_up()
+    assert list(batches.values()) == [list(range(n, min(n + 2, 25))) for n in range(0, 25, 2)]
+    with pytest.raises(ValueError, match="began without"):
+        Recorder(spark, folder).start(feed.stream())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -23,14 +24,16 @@ from tremorwatch.session import build_session
 from tremorwatch.settings import ArchiveSelection, Period, StreamNames, WarningRule, utc
 from tremorwatch.sources.captures import Captures
 from tremorwatch.sources.database import Database
-from tremorwatch.sources.feeds import Playback, read_broker, with_heartbeats
+from tremorwatch.sources.feeds import Playback, Sink, read_broker, with_heartbeats
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.sources.tables import Table
+from tremorwatch.streaming.backlog import ReadLimit
 from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.live import LiveSystem
-from tremorwatch.streaming.loader import Loader
+from tremorwatch.streaming.loader import READ_LIMIT, BacklogLoader, Loader
 from tremorwatch.streaming.notifier import Notifier
+from tremorwatch.streaming.progress import logged_progress
 from tremorwatch.streaming.runs import StreamingJob
 
 
@@ -56,14 +59,34 @@ def _database(spark: SparkSession, args: Namespace) -> Database | None:
     return Database(spark, args.database) if args.database else None
 
 
+def _options(pairs: Sequence[str]) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in pairs)
+
+
+def _sink(args: Namespace) -> Sink | None:
+    return Sink(args.sink[0], _options(args.sink[1:])) if args.sink else None
+
+
+def _rearming(data: Captures, args: Namespace) -> dict[str, object]:
+    earlier = data.sent_alerts if args.after_sent_alerts else None
+    return {"cool_down_seconds": args.cool_down, "earlier_alerts": earlier}
+
+
 def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
+    if args.read_limit and not job.read_limit:
+        job.read_limit = ReadLimit(args.read_limit)
+    with logged_progress(job.spark):
+        _follow_feed(job, schema, args)
+
+
+def _follow_feed(job: StreamingJob, schema: StructType, args: Namespace) -> None:
     if getattr(args, "replayed", None):
         arrivals = Replay(job.spark, args.replayed).as_arrivals()
         playback = Playback(arrivals, "ingest_time", f"{args.out}/playback", final_heartbeat=True)
         job.play(playback, since=args.since)
         return
     if args.kafka:
-        feed = read_broker(job.spark, dict(option.split("=", 1) for option in args.kafka))
+        feed = read_broker(job.spark, _options(args.kafka))
     else:
         folders = (Table(job.spark, path, with_heartbeats(schema)) for path in args.feed)
         feed = reduce(DataFrame.unionByName, (folder.stream() for folder in folders))
@@ -86,7 +109,8 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     """Publish archived samples as sensor messages. A rerun finishes what is missing."""
     devices = Captures(spark, args.data).devices
     source = JsonArchive(spark, args.archive)
-    Replay(spark, args.out).run(source, devices, args.selection, args.slices_per_leg)
+    job = Replay(spark, args.out, args.slice_seconds, _sink(args))
+    job.run(source, devices, args.selection, args.slices_per_leg)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -106,26 +130,44 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Turn sensor messages into streams of peaks and warnings."""
-    job = Detector(spark, args.out, args.rule, args.streams, args.range_seconds)
+    job = Detector(spark, args.out, args.rule, args.streams, args.range_seconds, sink=_sink(args))
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Drain the peak and warning streams into the serving tables."""
     job = Loader(spark, args.out, args.streams, args.reset, _database(spark, args))
-    _run_stream(job, schemas.RESULT_MESSAGES, args)
+    _run_stream(job, schemas.PUBLISHED_RESULTS, args)
+
+
+def drain(spark: SparkSession, args: Namespace) -> None:
+    """Load like 'load', but each stream in bounded reads, with a progress row for each."""
+    job = BacklogLoader(spark, args.out, args.streams, args.read_limit, _database(spark, args))
+    _run_stream(job, schemas.PUBLISHED_RESULTS, args)
 
 
 def notify(spark: SparkSession, args: Namespace) -> None:
-    """Alert every subscriber on each device's first warning."""
-    job = Notifier(spark, args.out, Captures(spark, args.data), args.country)
-    _run_stream(job, schemas.RESULT_MESSAGES, args)
+    """Alert every subscriber on each device's first warning, or again after a cool-down."""
+    data = Captures(spark, args.data)
+    job = Notifier(spark, args.out, data, args.country, **_rearming(data, args))
+    _run_stream(job, schemas.PUBLISHED_RESULTS, args)
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Run detector, loader and notifier together."""
     data = Captures(spark, args.data)
-    job = LiveSystem(spark, args.out, data, args.rule, args.country, _database(spark, args))
+    job = LiveSystem(
+        spark,
+        args.out,
+        data,
+        args.rule,
+        args.country,
+        _database(spark, args),
+        streams=args.streams,
+        range_seconds=args.range_seconds,
+        sink=_sink(args),
+        **_rearming(data, args),
+    )
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
@@ -150,6 +192,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=False)
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
 def _add_data(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder with devices.parquet and the like")
 
@@ -191,6 +239,31 @@ def _add_stream_names(parser: ArgumentParser) -> None:
     add("--warning-stream", default=names.warnings, help="name of the stream of warnings")
 
 
+def _add_sink(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--sink",
+        nargs="+",
+        metavar=("FORMAT", "OPTION=VALUE"),
+        help="also send the messages there, such as: kafka kafka.bootstrap.servers=HOST:PORT",
+    )
+
+
+def _add_detection(parser: ArgumentParser) -> None:
+    for add_options in (_add_sensor_feed, _add_out, _add_rule, _add_stream_names, _add_sink):
+        add_options(parser)
+    parser.add_argument(
+        "--range-seconds", type=positive, default=1, help="how long a second's window stays open"
+    )
+
+
+def _add_alerting(parser: ArgumentParser) -> None:
+    _add_data(parser)
+    _add_country(parser)
+    add = parser.add_argument
+    add("--cool-down", type=positive, metavar="SECONDS", help="let a device alert again after this")
+    add("--after-sent-alerts", action="store_true", help="go on from DATA/sent_alerts.parquet")
+
+
 def _add_feed(parser: ArgumentParser, of_sensors: bool = False) -> None:
     parser.epilog = "Stop the job with Ctrl-C; the same command resumes it."
     add = parser.add_mutually_exclusive_group(required=True).add_argument
@@ -203,6 +276,7 @@ def _add_feed(parser: ArgumentParser, of_sensors: bool = False) -> None:
         type=lambda text: datetime.now(UTC) if text == "now" else utc(text),
         help="on a first start, skip what arrived before this instant or before 'now'",
     )
+    parser.add_argument("--read-limit", type=positive, help="most messages per micro-batch")
     parser.add_argument("--once", action="store_true", help="stop after catching up")
 
 
@@ -226,19 +300,19 @@ def build_parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    command(replay, _add_archive, _add_data, _add_out, _add_selection).add_argument(
-        "--slices-per-leg", type=int, help="commit after this many 30-second slices"
-    )
+    add = command(replay, _add_archive, _add_data, _add_out, _add_selection, _add_sink).add_argument
+    add("--slice-seconds", type=positive, default=settings.SLICE_SECONDS, help="length of a slice")
+    add("--slices-per-leg", type=positive, help="commit after this many slices, not by days")
     command(compact, _add_archive, _add_out)
     command(backfill, _add_archive, _add_data, _add_out, _add_selection, _add_rule)
-    command(detect, _add_sensor_feed, _add_out, _add_rule, _add_stream_names).add_argument(
-        "--range-seconds", type=int, default=1, help="how long a second's window stays open"
-    )
+    command(detect, _add_detection)
     command(load, _add_feed, _add_out, _add_stream_names, _add_database).add_argument(
         "--reset", action="store_true", help="empty both tables first"
     )
-    command(notify, _add_feed, _add_data, _add_out, _add_country)
-    command(live, _add_sensor_feed, _add_data, _add_out, _add_rule, _add_country, _add_database)
+    draining = command(drain, _add_feed, _add_out, _add_stream_names, _add_database)
+    draining.set_defaults(read_limit=READ_LIMIT)
+    command(notify, _add_feed, _add_out, _add_alerting)
+    command(live, _add_detection, _add_alerting, _add_database)
     stored = command(report, _add_out).add_mutually_exclusive_group(required=True)
     stored.add_argument("--tables", metavar="FOLDER", help="folder that holds the serving tables")
     stored.add_argument("--database", metavar="URL", help="JDBC database that holds them")
@@ -255,4 +329,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         _gather_settings(args)
     except ValueError as problem:
         parser.error(str(problem))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(spark or build_session(), args)

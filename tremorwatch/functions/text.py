@@ -15,6 +15,9 @@ LOCATION_FORMAT = "{'latitude': %s, 'longitude': %s}"
 NO_LOCATION = "{}"
 NO_NUMBER = "None"
 
+# A pattern in the names of the streams whose warnings reach subscribers.
+ALERTING_STREAMS = "(?i)warning"
+
 
 def _number_text(name: str) -> Column:
     return F.coalesce(finite_or_null(name).cast("string"), F.lit(NO_NUMBER))
@@ -45,4 +48,4 @@ def split_endpoints(listed: Column | str) -> Column:
 
 def is_warning_stream(stream_name: Column | str) -> Column:
     """Whether a stream's warnings reach subscribers. Those of drills are only stored."""
-    return F.regexp_like(stream_name, F.lit("(?i)warning"))
+    return F.regexp_like(stream_name, F.lit(ALERTING_STREAMS))

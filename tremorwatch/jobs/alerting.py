@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tremorwatch import schemas
 from tremorwatch.operators import alerts
-from tremorwatch.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct_of
+from tremorwatch.operators.crowds import join_lookup
+from tremorwatch.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
 from tremorwatch.session import cached, materialize
 from tremorwatch.settings import HOME_COUNTRY
-from tremorwatch.sources.tables import Table, new_load_id
+from tremorwatch.sources.tables import StateTable, Table, new_load_id
 
 # Sends the deliveries that it is given by SMS or e-mail, as their ``protocol`` says.
 Gateway = Callable[[Iterable[Row]], None]
@@ -26,6 +29,7 @@ _OUTBOX = struct_of(
     latitude=DOUBLE,
     longitude=DOUBLE,
 )
+_POSTED = struct_of(_OUTBOX, sequence_no=LONG, previous_time=TIMESTAMP)
 _DELIVERIES = struct_of(
     device_id=STRING, message_no=INT, protocol=STRING, endpoint=STRING, warning_time=TIMESTAMP
 )
@@ -35,48 +39,90 @@ _RECORD = struct_of(schemas.SENT_ALERTS, previous_time=TIMESTAMP, outcome=STRING
 class AlertDesk:
     """Keeps the tables ``outbox`` and ``deliveries`` in ``folder``.
 
-    The outbox is also the memory of who has alerted, so a device alerts once across restarts.
+    It remembers each device's latest alert across restarts. A device alerts only once, or with
+    ``cool_down_seconds`` again whenever a warning is that long after its last alert.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, country: str = HOME_COUNTRY) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        country: str = HOME_COUNTRY,
+        cool_down_seconds: int | None = None,
+    ) -> None:
+        if cool_down_seconds is not None and cool_down_seconds < 1:
+            raise ValueError(f"a cool-down must last at least a second, got {cool_down_seconds}")
         self.outbox = Table(spark, f"{folder}/outbox", _OUTBOX)
         self.deliveries = Table(spark, f"{folder}/deliveries", _DELIVERIES)
+        self._posted = Table(spark, self.outbox.path, _POSTED)
+        self._latest = StateTable(
+            spark, f"{folder}/latest_alerts", schemas.SENT_ALERTS, alerts.latest_alerts
+        )
         self._country = country
+        self._cool_down = cool_down_seconds
+
+    def start_from(self, sent_alerts: DataFrame) -> None:
+        """Take over the alerts of an earlier notifier, unless this desk has a memory already."""
+        if not self._latest.load_ids():
+            self._latest.update(alerts.latest_alerts(sent_alerts), "earlier")
 
     def raise_alerts(
-        self, first_warnings: DataFrame, devices: DataFrame, lists: DataFrame, load_id: str
+        self,
+        warnings: DataFrame,
+        devices: DataFrame,
+        lists: DataFrame,
+        load_id: str,
+        order: Sequence[str] = ("warning_time",),
     ) -> None:
-        """Locate and post the warnings, one per device, of devices that haven't alerted yet.
+        """Locate and post the warnings that alert when read in ``order``.
 
-        Deliveries follow from the written outbox, so those that a failed run left out are made up.
+        Deliveries and memory follow from the written outbox, so a failed run's are made up.
         """
-        with cached(alerts.not_yet_alerted(first_warnings, self.outbox.read())) as new:
-            if not new.isEmpty():
-                located = alerts.locate_warnings(new, devices, self._country)
-                self.outbox.append(alerts.compose_messages(located), load_id)
-        delivered = set(self.deliveries.load_ids())
-        for posted in self.outbox.load_ids():
-            if posted not in delivered:
-                addressed = alerts.address(self.outbox.read_load(posted), alerts.audience(lists))
-                self.deliveries.append(addressed, posted)
+        self._follow_up(lists)
+        if self._posted.has_load(load_id) or warnings.isEmpty():
+            return
+        latest = self._latest.read()
+        if self._cool_down:
+            due = alerts.rearmed(warnings, latest, order, self._cool_down)
+        else:
+            due = alerts.not_yet_alerted(alerts.first_per_device(warnings, order), latest)
+        with cached(due):
+            if due.count():
+                posts = alerts.compose_messages(alerts.locate_warnings(due, devices, self._country))
+                unknown = {name: F.lit(None) for name in _POSTED.names if name not in posts.columns}
+                self._posted.append(posts.withColumns(unknown), load_id)
+        self._follow_up(lists)
+
+    def _follow_up(self, lists: DataFrame) -> None:
+        newest_first = reversed(self._posted.load_ids())
+        undelivered = takewhile(lambda posted: not self.deliveries.has_load(posted), newest_first)
+        for load_id in reversed(list(undelivered)):
+            posts = self._posted.read_load(load_id)
+            self._latest.update(posts.where("message_no = 1"), load_id)
+            self.deliveries.append(alerts.address(posts, alerts.audience(lists)), load_id)
+
+    def traced_alerts(self) -> DataFrame:
+        """One row per alert, also with its message's ``sequence_no`` and its ``previous_time``."""
+        return self._posted.read().where("message_no = 1").drop("message_no", "message")
 
     def located_alerts(self) -> DataFrame:
         """One row per alert, with its time, level and coordinates."""
-        return self.outbox.read().where("message_no = 1").drop("message_no", "message")
+        return self.traced_alerts().drop("sequence_no", "previous_time")
 
     def send(self, load_id: str, gateway: Gateway) -> None:
         """Hand one load's deliveries, with their text, to ``gateway`` on the executors.
 
         An endpoint gets an alert's short call before its detail. A retried task sends again, so
-        the gateway should drop repeats of ``(device_id, message_no, protocol, endpoint)``.
+        the gateway should drop a delivery that equals one it has sent.
         """
-        texts = self.outbox.read_load(load_id).select("device_id", "message_no", "message")
+        message = ["device_id", "warning_time", "message_no"]
+        texts = self.outbox.read_load(load_id).select(*message, "message")
+        deliveries = self.deliveries.read_load(load_id)
         recipient = ["device_id", "protocol", "endpoint"]
         (
-            self.deliveries.read_load(load_id)
-            .join(texts, ["device_id", "message_no"])
+            join_lookup(deliveries, texts, message, texts.count(), has_copies=False)
             .repartition(*recipient)
-            .sortWithinPartitions(*recipient, "message_no")
+            .sortWithinPartitions(*recipient, "warning_time", "message_no")
             .foreachPartition(gateway)
         )
 

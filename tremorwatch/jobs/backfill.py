@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tremorwatch.functions.times import utc_date
 from tremorwatch.jobs import quarantine
 from tremorwatch.jobs.alerting import AlertDesk
-from tremorwatch.operators import alerts, archive, detection
+from tremorwatch.operators import archive, detection, registry
+from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.messages import PEAKS, WARNINGS
-from tremorwatch.session import concurrently, lookup_side, materialize
+from tremorwatch.session import concurrently, materialize
 from tremorwatch.settings import (
     HOME_COUNTRY,
     STANDARD_RULE,
@@ -44,24 +45,31 @@ class Backfill:
         self._rule = rule
 
     def run(self, records: DataFrame, devices: DataFrame, subscriber_lists: DataFrame) -> None:
-        """Rebuild the tables, and alert for each device that warns and hasn't alerted before."""
+        """Rebuild the selected devices' rows of the period, and leave all others as they are.
+
+        Each device that warns and hasn't alerted before gets an alert.
+        """
         load_id = new_load_id()
         usable, unusable = quarantine.split_records(
             archive.select_records(records, devices, self._selection)
         )
+
+        def with_others(stored: DataFrame) -> DataFrame:
+            superseded = archive.select_records(stored, devices, self._selection)
+            return stored.exceptAll(superseded).unionByName(unusable)
+
         spark = records.sparkSession
         peaks, _ = concurrently(
             spark,
             lambda: _stored_peaks_of(archive.samples_in(usable, self._selection.period)),
-            lambda: self.unusable.replace(unusable, load_id),
+            lambda: self.unusable.merge(unusable, load_id, with_others),
         )
         warnings = materialize(detection.warnings(peaks, self._rule))
-        first = alerts.first_per_device(warnings)
         concurrently(
             spark,
-            lambda: self.desk.raise_alerts(first, devices, subscriber_lists, load_id),
-            lambda: self.warnings.refill(warnings, load_id),
-            lambda: self.peaks.refill(peaks, load_id),
+            lambda: self.desk.raise_alerts(warnings, devices, subscriber_lists, load_id),
+            lambda: self._store(self.warnings, warnings, devices, load_id),
+            lambda: self._store(self.peaks, peaks, devices, load_id),
         )
 
     def summary(self) -> DataFrame:
@@ -69,6 +77,32 @@ class Backfill:
         counts = self.warnings.read().groupBy("device_id").agg(F.count("*").alias("warning_count"))
         return counts.join(self.desk.located_alerts(), "device_id")
 
+    def _store(
+        self, table: ServingTable, rows: DataFrame, devices: DataFrame, load_id: str
+    ) -> None:
+        """Put ``rows`` in place of the selection's, under the ids that follow all others."""
+        if not table.load_ids():
+            table.refill(rows, load_id)
+            return
+        selection, time = self._selection, table.kind.time
+        entries = registry.entries_in_force(devices, selection.registry_date, selection.country)
+        if selection.device_id is not None:
+            entries = entries.where(F.col("device_id") == selection.device_id)
+        chosen = entries.select("device_id").distinct()
+        start, end = selection.period.start.replace(microsecond=0), selection.period.end
+        in_period, count = (F.col(time) >= start) & (F.col(time) < end), chosen.count()
+
+        def others(stored: DataFrame) -> DataFrame:
+            return join_lookup(stored, chosen, ["device_id"], count, "left_anti", in_period)
+
+        last_id = others(table.read()).agg(F.max("id")).first()[0] or 0
+        superseded = join_lookup(table.read(), chosen, ["device_id"], count, "left_semi", in_period)
+        table.merge(
+            superseded.select(time).union(rows.select(time)),
+            load_id,
+            lambda stored: others(stored).unionByName(table.with_ids(rows, last_id + 1)),
+        )
+
 
 def replace_device_days(
     peaks: ServingTable, records: DataFrame, load_id: str, country: str = HOME_COUNTRY
@@ -81,12 +115,11 @@ def replace_device_days(
         return
     fresh = _stored_peaks_of(archive.flatten(records.where(F.col("country") == country)))
     day = utc_date("acceleration_time")
-    device_days = lookup_side(fresh.select("device_id", day.alias("peak_date")).distinct())
+    device_days = materialize(fresh.select("device_id", day.alias("peak_date")).distinct())
 
     def combine(stored: DataFrame) -> DataFrame:
-        others = stored.withColumn("peak_date", day).join(
-            device_days, ["device_id", "peak_date"], "left_anti"
-        )
+        dated, keys = stored.withColumn("peak_date", day), device_days.columns
+        others = join_lookup(dated, device_days, keys, device_days.count(), "left_anti")
         return others.drop("peak_date").unionByName(peaks.with_ids(fresh, peaks.last_id() + 1))
 
     peaks.merge(fresh, load_id, combine)

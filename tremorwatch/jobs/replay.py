@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +16,39 @@ from tremorwatch.operators import archive, messages
 from tremorwatch.schemas import STRING, TIMESTAMP, struct_of
 from tremorwatch.session import materialize
 from tremorwatch.settings import SLICE_SECONDS, STANDARD_SELECTION, ArchiveSelection, Period
+from tremorwatch.sources.feeds import Sink
 from tremorwatch.sources.json_archive import JsonArchive
 from tremorwatch.sources.tables import Table
 
 _MESSAGES = struct_of(partition_key=STRING, slice_start=TIMESTAMP, payload=STRING)
 
+# A leg takes whole days until it has at least this much of the archive.
+LEG_BYTES = 256 << 20
 
-def _fingerprint(selection: ArchiveSelection) -> str:
-    times = (selection.registry_date.timestamp(), selection.period.start_t, selection.period.end_t)
-    identity = repr((selection.country, selection.device_id, times))
-    return hashlib.sha256(identity.encode()).hexdigest()[:16]
+_REACHED = "%Y%m%dT%H%M%S_%f"
+
+
+def _reached(table: Table, prefix: str, whole: Period) -> datetime:
+    """The instant up to which a replay has written a table."""
+    ends = (load.removeprefix(prefix) for load in table.load_ids() if load.startswith(prefix))
+    last = max(ends, default=None)
+    return datetime.strptime(last, _REACHED).replace(tzinfo=UTC) if last else whole.start
 
 
 class Replay:
     """Publishes to the table ``messages`` in ``folder``, and sets ``unusable`` records aside."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        slice_seconds: int = SLICE_SECONDS,
+        sink: Sink | None = None,
+    ) -> None:
         self.messages = Table(spark, f"{folder}/messages", _MESSAGES)
         self.unusable = quarantine.unusable_records(spark, folder)
+        self._slice_seconds = slice_seconds
+        self._sink = sink
 
     def run(
         self,
@@ -41,22 +56,27 @@ class Replay:
         devices: DataFrame,
         selection: ArchiveSelection = STANDARD_SELECTION,
         slices_per_leg: int | None = None,
+        leg_bytes: int = LEG_BYTES,
     ) -> None:
         """Publish the selected samples, keyed by device and each device's in time order.
 
-        The period is published in legs of whole slices, by default in one. A leg appears
-        completely or not at all, under a load id that counts the slices published so far. A rerun
-        of the same selection goes on from there.
+        The period is published in legs of whole slices: a day each, or several if they hold less
+        than ``leg_bytes``. A leg appears completely or not at all, under a load id with the instant
+        reached. A rerun goes on from there, also if its period ends later than before.
         """
-        whole, one_slice = selection.period, timedelta(seconds=SLICE_SECONDS)
-        prefix, slices = f"{_fingerprint(selection)}-", ceil((whole.end - whole.start) / one_slice)
-        own_loads = (load for load in self.messages.load_ids() if load.startswith(prefix))
-        done = max((int(load.removeprefix(prefix)) for load in own_loads), default=0)
-        while done < slices:
-            start = whole.start + done * one_slice
-            done = min(done + (slices_per_leg or slices), slices)
-            leg = Period(start, min(whole.start + done * one_slice, whole.end))
-            self._publish(source, devices, selection, leg, f"{prefix}{done}")
+        whole, prefix = selection.period, f"{self._fingerprint(selection)}-"
+        if slices_per_leg:
+            leg = timedelta(seconds=slices_per_leg * self._slice_seconds)
+            ends = [whole.start + n * leg for n in range(1, ceil((whole.end - whole.start) / leg))]
+        else:
+            ends, gathered = [], 0
+            for day, size in source.bytes_per_day(selection.country, whole).items():
+                if (gathered := gathered + size) >= leg_bytes:
+                    ends.append(self._slice_start(day + timedelta(days=1), whole))
+                    gathered = 0
+        for end in (min(end, whole.end) for end in [*ends, whole.end]):
+            if end > _reached(self.messages, prefix, whole):
+                self._publish(source, devices, selection, end, prefix)
 
     def as_arrivals(self, shards: int = 8) -> DataFrame:
         """The published messages as a broker would deliver them, each at its sample's own time.
@@ -72,14 +92,26 @@ class Replay:
             F.pmod(F.hash("partition_key"), F.lit(shards)).cast("string").alias("shard_id"),
         )
 
+    def _fingerprint(self, selection: ArchiveSelection) -> str:
+        times = selection.registry_date.timestamp(), selection.period.start_t, self._slice_seconds
+        identity = repr((selection.country, selection.device_id, times))
+        return hashlib.sha256(identity.encode()).hexdigest()[:16]
+
+    def _slice_start(self, instant: datetime, whole: Period) -> datetime:
+        return instant - (instant - whole.start) % timedelta(seconds=self._slice_seconds)
+
     def _publish(
         self,
         source: JsonArchive,
         devices: DataFrame,
         selection: ArchiveSelection,
-        leg: Period,
-        load_id: str,
+        end: datetime,
+        prefix: str,
     ) -> None:
+        whole, load_id = selection.period, f"{prefix}{end.astimezone(UTC):{_REACHED}}"
+        published, reported = (_reached(t, prefix, whole) for t in (self.messages, self.unusable))
+        # A slice that an earlier period ended in is numbered again from its start.
+        leg = Period(self._slice_start(published, whole), end)
         records = archive.select_records(
             source.read(selection.country, leg), devices, replace(selection, period=leg)
         )
@@ -87,10 +119,15 @@ class Replay:
         usable, unusable = quarantine.split_records(
             materialize(records.withColumn("source_no", F.monotonically_increasing_id()))
         )
-        origin = selection.period.start
-        if leg.start != origin:
+        if reported != whole.start:
             # Every leg sees the undated records; the first one has reported them.
-            unusable = unusable.where(archive.in_period(F.col("record_t"), leg))
+            record_t = F.col("record_t")
+            unusable = unusable.where((record_t >= reported.timestamp()) & (record_t < leg.end_t))
         self.unusable.append(unusable, load_id)
-        samples = archive.index_slices(archive.samples_in(usable, leg), origin)
-        self.messages.append(messages.encode_readings(samples), load_id)
+
+        samples = archive.index_slices(usable, leg, self._slice_seconds)
+        is_new = F.col("sample_t") >= published.timestamp()
+        encoded = messages.encode_readings(samples.where(is_new))
+        if self._sink:
+            self._sink.send(encoded)
+        self.messages.append(encoded, load_id)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorwatch.functions.text import SHORT_CALL, alert_text, split_endpoints
-from tremorwatch.functions.times import floor_time
+from tremorwatch.functions.times import floor_time, plus_seconds
 from tremorwatch.operators import registry
 from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.first_arrival import first_arrival_windows
-from tremorwatch.operators.ordered import number_rows
+from tremorwatch.operators.ordered import accumulate, max_before, number_rows
 from tremorwatch.session import broadcast_if_few, materialize, task_count
 from tremorwatch.settings import HOME_COUNTRY
 
@@ -61,6 +61,40 @@ def after_cool_down(warnings: DataFrame, cool_down_seconds: int = 60) -> DataFra
     return numbered.withColumn("alert_no", F.col("alert_no").cast("int"))
 
 
+def latest_alerts(alerted: DataFrame) -> DataFrame:
+    """Each device's greatest ``warning_time``."""
+    return alerted.groupBy("device_id").agg(F.max("warning_time").alias("warning_time"))
+
+
+def rearmed(
+    warnings: DataFrame, latest: DataFrame, order: Sequence[str], cool_down_seconds: int
+) -> DataFrame:
+    """The warnings that alert when read in ``order``, given each device's ``latest`` alert.
+
+    One alerts if its time is at least a cool-down after that of its device's last alert, which
+    becomes its ``previous_time``. Only a warning newer than all read before it can do so, and those
+    are in order of time, so their cool-downs are windows that open on first arrival.
+    """
+    time, last_time, device = F.col("warning_time"), F.col("last_time"), ["device_id"]
+    known = latest.select("device_id", time.alias("last_time"))
+    armed = materialize(
+        join_lookup(timed_warnings(warnings), known, device, known.count(), "left").where(
+            last_time.isNull() | (time >= plus_seconds(last_time, cool_down_seconds))
+        )
+    )
+    count, before = armed.count(), {"previous_time": max_before(time)}
+    whole_row = F.struct(time, *armed.drop("device_id", "warning_time").columns)
+    newer = accumulate(armed, device, order, before, count).where(
+        F.isnull("previous_time") | (time > F.col("previous_time"))
+    )
+    packed, ranges = newer.withColumn("row", whole_row), [cool_down_seconds]
+    firsts = first_arrival_windows(packed, device, "warning_time", ranges, {"row": F.min})
+    alerts = accumulate(firsts.select(*device, "row.*"), device, ["warning_time"], before, count)
+    return alerts.select(
+        *warnings.columns, F.coalesce("previous_time", last_time).alias("previous_time")
+    )
+
+
 def merge_alert_record(record: DataFrame, warnings: DataFrame, rearm_date: datetime) -> DataFrame:
     """The record of each device's latest alert after ``warnings``, with what became of each row.
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorwatch.functions.numbers import finite_or_null, is_finite
 from tremorwatch.functions.times import floor_div, is_epoch, plus_seconds
-from tremorwatch.operators.ordered import accumulate, max_before, number_rows
+from tremorwatch.operators.ordered import accumulate, block_count, max_before, number_rows
 from tremorwatch.operators.registry import keep_active
 from tremorwatch.session import materialize
 from tremorwatch.settings import SLICE_SECONDS, ArchiveSelection, Period
@@ -17,6 +15,9 @@ from tremorwatch.settings import SLICE_SECONDS, ArchiveSelection, Period
 AXES = ("x", "y", "z")
 DEVICE_KEY = ("country", "device_id")
 
+# Up to this many samples, a device's slice is numbered in one task.
+SMALL_SLICE_SAMPLES = 100_000
+
 
 def _requirements() -> dict[str, Column]:
     """What a usable record must satisfy, by the reason that is given when it doesn't."""
@@ -92,25 +93,43 @@ def samples_in(records: DataFrame, period: Period) -> DataFrame:
 
 
 def index_slices(
-    samples: DataFrame, origin: datetime, slice_seconds: int = SLICE_SECONDS
+    records: DataFrame, period: Period, slice_seconds: int = SLICE_SECONDS
 ) -> DataFrame:
-    """Cut each device's samples into slices counted from ``origin``, and number them there.
+    """The samples in ``period``, cut into slices from its start and numbered there by device.
 
-    Adds ``slice_start`` and ``sample_index``; NaN and infinite axes become null. ``source_no``
-    must differ between copies of a sample, so that a flood of copies spreads over several tasks.
+    They have ``slice_start`` and ``sample_index``; NaN and infinite axes become null. ``source_no``
+    must differ between copies of a record, so that a flood of copies spreads over several tasks.
     The result is sorted by device and time.
     """
-    slice_no = F.floor((F.col("sample_t") - origin.timestamp()) / slice_seconds)
-    sliced = samples.select(
+
+    def slice_no(seconds: Column) -> Column:
+        return F.floor((seconds - period.start_t) / slice_seconds)
+
+    spanned = F.explode(F.sequence(slice_no(sample_time(0)), slice_no(F.col("record_t"))))
+    total, fullest = (
+        records.where(is_usable() & (F.array_size("y") > 0))
+        .select("device_id", spanned.alias("slice_no"), F.array_size("y").alias("samples"))
+        .groupBy("device_id", "slice_no")
+        .agg(F.sum("samples").alias("samples"))
+        .agg(F.sum("samples"), F.max("samples"))
+        .fillna(0)
+        .first()
+    )
+    since_start = slice_no(F.col("sample_t")) * slice_seconds
+    sliced = samples_in(records, period).select(
         "device_id",
-        plus_seconds(F.lit(origin), slice_no * slice_seconds).alias("slice_start"),
+        plus_seconds(F.lit(period.start), since_start).alias("slice_start"),
         *(finite_or_null(axis).alias(axis) for axis in AXES),
         "sample_t",
         "source_no",
     )
-    indexed = number_rows(
-        sliced, ["device_id", "slice_start"], ["sample_t", *AXES, "source_no"], "sample_index", 0
-    )
+    keys, order = ["device_id", "slice_start"], ["sample_t", *AXES, "source_no"]
+    if fullest <= SMALL_SLICE_SAMPLES:
+        index = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+        in_order = sliced.repartitionByRange(block_count(sliced, total), *keys)
+        indexed = in_order.withColumn("sample_index", index)
+    else:
+        indexed = number_rows(sliced, keys, order, "sample_index", 0, total)
     return indexed.withColumn("sample_index", F.col("sample_index").cast("int")).drop("source_no")
 
 

@@ -131,10 +131,13 @@ def routed_to(
 def check_results(messages: DataFrame, kind: ResultKind) -> DataFrame:
     """Add result messages' values, named as in their table, and any ``reason`` to reject them.
 
-    Only the device is required. The other values may be null or absent, but not malformed.
+    Only the device is required. The other values may be null or absent, but not malformed. An
+    ``exact_level`` beside the payload takes the place of the level in it.
     """
     values = {name: F.col("body")[key] for name, key in kind.keys.items()}
     values[kind.time] = parse_wire_time(values[kind.time])
+    if "exact_level" in messages.columns:
+        values[kind.level] = F.coalesce("exact_level", values[kind.level])
     reason = (
         F.when(~F.col("is_object"), "not_json")
         .when(F.col("device_id").isNull(), "no_device")

@@ -177,6 +177,23 @@ DECODED_RESULTS = f"""(
     UNION ALL
     SELECT sequence_no, ingest_time, 'warnings', device_id, NULL, warning_acceleration, warning_time
     FROM {DECODED_WARNINGS})"""
+ALERTING_WARNINGS = f"""(
+    SELECT * FROM {DECODED_WARNINGS} WHERE stream_name ILIKE '%warning%'
+      AND warning_acceleration IS NOT NULL AND warning_time IS NOT NULL)"""
+
+
+def bounded_reads(limit: int) -> str:
+    """The log of reading every result stream in full reads of ``limit`` messages."""
+    return f"""
+    SELECT stream_name, read_no, count(*) AS message_count, count(table_name) AS stored_count,
+           count(*) - count(table_name) AS rejected_count,
+           last(sequence_no ORDER BY ingest_time, sequence_no) AS last_sequence_no,
+           max(max(arrival_ms)) OVER (PARTITION BY stream_name) - max(arrival_ms) AS behind_ms
+    FROM (SELECT *, floor(epoch_us(ingest_time) / 1000)::BIGINT AS arrival_ms,
+                 (row_number() OVER (PARTITION BY stream_name ORDER BY ingest_time, sequence_no)
+                  + {limit - 1}) // {limit} AS read_no
+          FROM result_messages)
+    LEFT JOIN {DECODED_RESULTS} USING (sequence_no, ingest_time) GROUP BY stream_name, read_no"""
 
 
 def _sessions(partition: str, gap_seconds: int, name: str) -> str:

@@ -13,11 +13,12 @@ from tremorwatch.sources.feeds import Playback
 from tremorwatch.streaming import monitors, readings
 from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.live import LiveSystem
-from tremorwatch.streaming.loader import Loader
+from tremorwatch.streaming.loader import READ_LIMIT, BacklogLoader, Loader
 from tremorwatch.streaming.notifier import Notifier
 from tremorwatch.streaming.warnings import WarningStream
 
 START_POSITION = utc("2020-01-09")
+COOL_DOWN_SECONDS = 60
 
 
 def _by_arrival(rows: DataFrame, final_heartbeat: bool = False) -> Playback:
@@ -58,6 +59,17 @@ FROM {sql.DECODED_RESULTS}
 """
 
 
+def drain_backlog_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Catch up after an outage: store the waiting results in bounded reads, and log each read."""
+    loader = BacklogLoader(spark, new_work_folder(spark, "backlog"))
+    with loader.start(Captures(spark, folder).result_backlog) as running:
+        running.catch_up()
+    return loader.progress.read()
+
+
+DRAIN_BACKLOG_STREAM_SQL = sql.bounded_reads(READ_LIMIT)
+
+
 def alert_subscribers_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The notifier: on a device's first warning, send two messages to every subscriber."""
     data = Captures(spark, folder)
@@ -68,13 +80,43 @@ def alert_subscribers_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 ALERT_SUBSCRIBERS_STREAM_SQL = sql.alert_messages(
     f"""(
-SELECT * FROM {sql.DECODED_WARNINGS}
-WHERE stream_name ILIKE '%warning%'
-  AND warning_acceleration IS NOT NULL AND warning_time IS NOT NULL
+SELECT * FROM {sql.ALERTING_WARNINGS}
 QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ingest_time, sequence_no) = 1)"""
 )
 
 
+def realert_subscribers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The long-running notifier: go on from the alerts sent, and re-arm devices after a minute."""
+    data, work = Captures(spark, folder), new_work_folder(spark, "notifier")
+    notifier = Notifier(
+        spark, work, data, cool_down_seconds=COOL_DOWN_SECONDS, earlier_alerts=data.sent_alerts
+    )
+    notifier.play(_by_arrival(data.result_messages))
+    message = ("sequence_no", "device_id", "warning_time", "warning_acceleration")
+    return notifier.desk.traced_alerts().select(*message, "previous_time", "latitude", "longitude")
+
+
+REALERT_SUBSCRIBERS_STREAM_SQL = f"""
+WITH RECURSIVE heard AS MATERIALIZED (
+    SELECT sequence_no, device_id, warning_time, warning_acceleration,
+           row_number() OVER (ORDER BY ingest_time, sequence_no) AS place
+    FROM {sql.ALERTING_WARNINGS}
+), chain(device_id, place, last_time, previous_time) AS (
+    SELECT device_id, 0::BIGINT, max(s.warning_time), NULL::TIMESTAMPTZ
+    FROM heard LEFT JOIN sent_alerts s USING (device_id) GROUP BY device_id
+    UNION ALL
+    SELECT device_id, min(h.place), arg_min(warning_time, h.place), last_time
+    FROM chain c JOIN heard h USING (device_id)
+    WHERE h.place > c.place
+      AND coalesce(warning_time >= last_time + INTERVAL {COOL_DOWN_SECONDS} SECOND, true)
+    GROUP BY device_id, last_time
+), alerts AS (
+    SELECT sequence_no, device_id, warning_time, warning_acceleration, previous_time
+    FROM chain JOIN heard USING (device_id, place))
+SELECT * EXCLUDE (entry_id, is_placed) FROM {sql.located("alerts", sql.floored("warning_time", 1))}
+"""
+
+
 def live_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The whole system live: from sensor messages to stored results and located alerts."""
     data = Captures(spark, folder)

@@ -36,6 +36,8 @@ READING_MESSAGES = struct_of(
 RESULT_MESSAGES = struct_of(
     sequence_no=LONG, stream_name=STRING, payload=STRING, ingest_time=TIMESTAMP
 )
+# JSON has no infinity, so the detector's own streams carry each level beside its payload too.
+PUBLISHED_RESULTS = struct_of(RESULT_MESSAGES, exact_level=DOUBLE)
 ARCHIVE_RECORDS = struct_of(
     country=STRING,
     device_id=STRING,

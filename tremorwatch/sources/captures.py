@@ -35,6 +35,13 @@ class Captures:
         """A detector's output streams before decoding."""
         return self._read("result_messages", schemas.RESULT_MESSAGES)
 
+    @property
+    def result_backlog(self) -> DataFrame:
+        """The same messages as a stream in which all of them are already waiting."""
+        # As a pattern, the path may name a single file as well as a folder.
+        pattern = f"{self.folder}/{{result_messages.parquet}}"
+        return self.spark.readStream.schema(schemas.RESULT_MESSAGES).parquet(pattern)
+
     @property
     def archive_records(self) -> DataFrame:
         """The uploaded records, each with about a second of samples."""

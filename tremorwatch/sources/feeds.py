@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,24 @@ def to_broker_records(messages: DataFrame) -> DataFrame:
     return messages.select(*(F.col(n).alias(names[n]) for n in names if n in messages.columns))
 
 
+@dataclass(frozen=True)
+class Sink:
+    """Where a job also sends its messages, as broker records: Kafka, or any other Spark format.
+
+    Messages are sent before their load is committed, so a retry can send them again.
+    """
+
+    format: str = "kafka"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    # Two appends to one folder of files would clear each other's unfinished output.
+    _turn: Lock = field(default_factory=Lock, repr=False, compare=False)
+
+    def send(self, messages: DataFrame) -> None:
+        writer = to_broker_records(messages).write.format(self.format).options(**self.options)
+        with self._turn:
+            writer.mode("append").save()
+
+
 def read_broker(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
     """Subscribe through Spark's Kafka connector, which must be on the class path.
 

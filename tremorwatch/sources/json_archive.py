@@ -8,23 +8,43 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tremorwatch import schemas
 from tremorwatch.functions.times import is_epoch, second_of, utc_date
 from tremorwatch.operators import archive
-from tremorwatch.settings import Period
+from tremorwatch.settings import Period, utc
 
 _FOLDERS = ("region", "days")
 _UNDATED = "undated"
 _STORED = schemas.struct_of(
     schemas.ARCHIVE_RECORDS, unparsed=schemas.STRING, **dict.fromkeys(_FOLDERS, schemas.STRING)
 )
+_FILES = schemas.struct_of(
+    path=schemas.STRING,
+    modificationTime=schemas.TIMESTAMP,
+    length=schemas.LONG,
+    content=BinaryType(),
+    **dict.fromkeys(_FOLDERS, schemas.STRING),
+)
 
 
 def _day_text(time: Column | datetime) -> Column:
     return utc_date(F.lit(time)).cast("string")
 
 
+def _in_folders_for(rows: DataFrame, country: str | None, period: Period | None) -> DataFrame:
+    if country is not None:
+        rows = rows.where(F.nvl("region", F.lit("")) == F.url_encode(F.lit(country)))
+    if period is not None:
+        days = F.col("days")
+        overlaps = (F.substring_index(days, "_", -1) >= _day_text(period.start)) & (
+            F.substring_index(days, "_", 1) <= _day_text(period.end)
+        )
+        rows = rows.where((days == _UNDATED) | overlaps)
+    return rows
+
+
 @dataclass(frozen=True)
 class JsonArchive:
     """Records under ``<path>/region=<country>/days=<first>_<last>``.
@@ -55,15 +75,14 @@ class JsonArchive:
         This only skips folders: records near the period, and undated ones, come along.
         """
         records = self.spark.read.json(self.path, _STORED, columnNameOfCorruptRecord="unparsed")
-        if country is not None:
-            records = records.where(F.nvl("region", F.lit("")) == F.url_encode(F.lit(country)))
-        if period is not None:
-            days = F.col("days")
-            overlaps = (F.substring_index(days, "_", -1) >= _day_text(period.start)) & (
-                F.substring_index(days, "_", 1) <= _day_text(period.end)
-            )
-            records = records.where((days == _UNDATED) | overlaps)
-        return records.drop(*_FOLDERS)
+        return _in_folders_for(records, country, period).drop(*_FOLDERS)
+
+    def bytes_per_day(self, country: str, period: Period) -> dict[datetime, int]:
+        """The size of the dated folders that :meth:`read` opens, by their last day, in order."""
+        files = self.spark.read.load(self.path, "binaryFile", _FILES)
+        dated = _in_folders_for(files, country, period).where(F.col("days") != _UNDATED)
+        sizes = dated.groupBy(F.substring_index("days", "_", -1)).sum("length").collect()
+        return {utc(day): size for day, size in sorted(sizes)}
 
     def fetch(self, country: str, device_ids: Sequence[str], period: Period) -> DataFrame:
         """The unchanged records of some devices whose ``record_t`` lies in ``period``."""

@@ -36,18 +36,23 @@ class ServingTable(Table):
                 return newest
         return self.read().agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def with_ids(self, rows: DataFrame, first_id: int, order: Sequence[str] = ()) -> DataFrame:
+    def with_ids(
+        self, rows: DataFrame, first_id: int, order: Sequence[str] = (), count: int | None = None
+    ) -> DataFrame:
         """Number the rows that have a device; by time and then device unless ``order`` is given.
 
         This reads ``rows`` more than once, so they should be cached or materialized.
         """
         named = rows.where(F.col("device_id").isNotNull())
-        return number_rows(named, [], order or [self.kind.time, "device_id"], "id", first_id)
+        return number_rows(named, [], order or [self.kind.time, "device_id"], "id", first_id, count)
 
-    def add(self, rows: DataFrame, load_id: str, order: Sequence[str] = ()) -> None:
-        """Append rows once, under the ids that follow the stored ones."""
+    def add(
+        self, rows: DataFrame, load_id: str, order: Sequence[str] = (), count: int | None = None
+    ) -> None:
+        """Append rows once, under the ids that follow the stored ones. ``count`` saves a pass."""
         if not self.has_load(load_id):
-            self.append(self.with_ids(rows, self.last_id() + 1, order), load_id, presorted=True)
+            numbered = self.with_ids(rows, self.last_id() + 1, order, count)
+            self.append(numbered, load_id, presorted=True)
             self._numbered_load = load_id
 
     def refill(self, rows: DataFrame, load_id: str) -> None:

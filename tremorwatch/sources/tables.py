@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
+from threading import RLock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,9 @@ DAY = "day"
 _APPEND, _REPLACE, _REPLACE_DAYS = "append", "replace", "days"
 _LOAD_ID = r"[\w-]+"
 _LOAD_FOLDER = re.compile(rf"load=(\d+)\.(\w+)\.({_LOAD_ID})")
+# A writer notes a load's number here first, so that others need no listing to see there is none.
+_CLAIMS = "_claims"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_load_id() -> str:
@@ -65,6 +70,8 @@ class Table:
         self._divided_by = divided_by
         self._partitions = [*divided_by, DAY] if day_of else list(divided_by)
         self._written_here: list[_Load] = []
+        self._listed: dict[str, _Load] | None = None
+        self._lock = RLock()
 
     @property
     def path(self) -> str:
@@ -75,7 +82,7 @@ class Table:
         return [load.load_id for load in self._loads()]
 
     def has_load(self, load_id: str) -> bool:
-        return load_id in self.load_ids()
+        return load_id in self._loads_by_id()
 
     def read(self, before: str | None = None, with_day: bool = False) -> DataFrame:
         """The table's rows; with ``before``, as they were until that load.
@@ -89,19 +96,13 @@ class Table:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows that one load wrote."""
-        folders = [load.folder for load in self._loads() if load.load_id == load_id]
-        return self._scan(folders).select(*self.schema.names)
+        load = self._loads_by_id().get(load_id)
+        return self._scan([load.folder] if load else []).select(*self.schema.names)
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the days in which any of ``rows`` fall; other folders are skipped."""
-        days = [day for (day,) in rows.select(utc_date(self._day_of)).distinct().collect()]
-        touched = F.col(DAY).isin(days) | (F.col(DAY).isNull() & F.lit(None in days))
-        return self.read(with_day=True).where(touched).drop(DAY)
-
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """Follow a table that is only appended to. Every micro-batch is made of whole loads."""
         self._folder.create()
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, load_id: str, presorted: bool = False) -> None:
@@ -117,11 +118,11 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _REPLACE, load_id, presorted)
 
-    def replace_days(self, rows: DataFrame, load_id: str) -> None:
-        """Make ``rows`` the whole content of the days in which they fall."""
+    def replace_days(self, rows: DataFrame, load_id: str, days: Sequence[date | None] = ()) -> None:
+        """Make ``rows`` the whole content of the days in which they fall, and of ``days``."""
         if self._partitions != [DAY]:
             raise ValueError(f"{self.path} is not divided by day alone")
-        self._write(rows, _REPLACE_DAYS, load_id, presorted=False)
+        self._write(rows, _REPLACE_DAYS, load_id, presorted=False, days=days)
 
     def reset(self) -> None:
         """Create the table, or empty it."""
@@ -134,12 +135,14 @@ class Table:
 
         Other days are neither read nor written. A table that isn't divided by day alone is
         rewritten whole. ``rows`` is evaluated here too, so it should be cached or materialized.
-        A day for which ``combine`` returns nothing stays as it was.
         """
         if self.has_load(load_id):
             return
         if self._partitions == [DAY]:
-            self.replace_days(combine(self.read_days_of(rows)), load_id)
+            days = [day for (day,) in rows.select(utc_date(self._day_of)).distinct().collect()]
+            touched = F.col(DAY).isin(days) | (F.col(DAY).isNull() & F.lit(None in days))
+            stored = self.read(with_day=True).where(touched).drop(DAY)
+            self.replace_days(combine(stored), load_id, days)
         else:
             self.replace(combine(self.read()), load_id)
 
@@ -151,25 +154,40 @@ class Table:
 
         self.merge(rows, load_id, combine)
 
-    def adopt(self, folder: str, load_id: str) -> None:
-        """Append a folder of finished Parquet files by renaming it."""
-        self._commit(folder, _APPEND, load_id)
+    def adopt(self, folder: str, load_id: str, is_own: bool = False) -> None:
+        """Append a folder of finished Parquet files by renaming it; ``is_own`` if just written."""
+        load = self._commit(folder, _APPEND, load_id)
+        if is_own:
+            self._written_here.append(load)
 
-    def tidy(self) -> None:
+    def tidy(self, consumed: bool = False) -> None:
         """Remove the loads that this object wrote and that later loads have hidden.
 
         For jobs that rewrite a table every few seconds. What a retry of the newest load would
-        read stays, and so does everything from other runs.
+        read stays, and so does everything from other runs. If the table is a queue whose readers
+        have ``consumed`` it, its own earlier loads go although nothing hides them.
         """
-        loads = self._loads()
+        loads = [] if consumed else self._loads()
         needed = {folder.split("/")[0] for folder in self._visible(loads[:-1])}
         for load in [load for load in self._written_here[:-1] if load.folder not in needed]:
             self._folder.remove(load.folder)
             self._written_here.remove(load)
+            self._loads_by_id().pop(load.load_id, None)
+
+    def _next_number(self) -> int:
+        return next((load.number for load in reversed(self._listed.values())), 0) + 1
+
+    def _loads_by_id(self) -> dict[str, _Load]:
+        """The finished loads, oldest first. They are listed anew only after another's write."""
+        with self._lock:
+            if self._listed is None or self._folder.has(f"{_CLAIMS}/{self._next_number()}"):
+                matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
+                loads = sorted(_Load(int(match[1]), match[2], match[3]) for match in matches)
+                self._listed = {load.load_id: load for load in loads}
+            return self._listed
 
     def _loads(self) -> list[_Load]:
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self._folder.names()))
-        return sorted(_Load(int(match[1]), match[2], match[3]) for match in matches)
+        return list(self._loads_by_id().values())
 
     def _visible(self, loads: Sequence[_Load]) -> list[str]:
         """The folders of ``loads`` that no later one of them hides."""
@@ -198,7 +216,14 @@ class Table:
         texts = {name: F.url_decode(F.nvl(name, F.lit(""))) for name in self._divided_by}
         return rows.withColumns(texts).select(*schema.names)
 
-    def _write(self, rows: DataFrame, mode: str, load_id: str, presorted: bool) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        load_id: str,
+        presorted: bool,
+        days: Sequence[date | None] = (),
+    ) -> None:
         if not re.fullmatch(_LOAD_ID, load_id):
             raise ValueError(f"a load id may hold only letters, digits, _ and -, got {load_id!r}")
         if self.has_load(load_id):
@@ -213,9 +238,46 @@ class Table:
             typed = typed.hint("rebalance", *self._partitions)
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
         typed.write.partitionBy(*self._partitions).parquet(staged)
+        for day in days:
+            Folder(self.spark, staged).create(f"{DAY}={day or _NO_DAY}")
         self._written_here.append(self._commit(staged, mode, load_id))
 
     def _commit(self, staged: str, mode: str, load_id: str) -> _Load:
-        load = _Load(max((load.number for load in self._loads()), default=0) + 1, mode, load_id)
-        self._folder.move_in(staged, load.folder)
-        return load
+        with self._lock:
+            loads = self._loads_by_id()
+            load = _Load(self._next_number(), mode, load_id)
+            self._folder.create(f"{_CLAIMS}/{load.number}")
+            self._folder.move_in(staged, load.folder)
+            loads[load_id] = load
+            return load
+
+
+class StateTable(Table):
+    """A few rows per key that change often. ``fold`` makes the current rows of all ever added.
+
+    An update writes only its own rows. Every ``loads_per_fold`` updates the table is folded, so a
+    read never opens more loads than that.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fold: Callable[[DataFrame], DataFrame],
+        loads_per_fold: int = 24,
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._fold = fold
+        self._loads_per_fold = loads_per_fold
+
+    def read(self, before: str | None = None, with_day: bool = False) -> DataFrame:
+        return self._fold(super().read(before, with_day)).select(*self.schema.names)
+
+    def update(self, changed: DataFrame, load_id: str) -> None:
+        if len(self._visible(self._loads())) < self._loads_per_fold:
+            self.append(changed, load_id)
+        else:
+            everything = super().read().unionByName(changed.select(*self.schema.names))
+            self.replace(self._fold(everything), load_id)
+        self.tidy()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from tremorwatch.operators.ordered import number_rows
 from tremorwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct_of
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_RULE, STANDARD_STREAMS, StreamNames, WarningRule
-from tremorwatch.sources.feeds import HEARTBEAT, is_heartbeat
+from tremorwatch.sources.feeds import HEARTBEAT, Sink, is_heartbeat
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming import first_arrival
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
@@ -34,12 +37,13 @@ _AUDIT = struct_of(
 
 
 class Detector(StreamingJob):
-    """Two chained queries.
+    """Two queries side by side on one feed.
 
-    The first parses every message once, into ``rejected`` or the ``audit`` stream. The second
-    follows the audit stream, closes windows and publishes JSON messages to ``peak_stream`` and
-    ``warning_stream``. A message is stamped with the end of its window, and a warning's
-    ``sequence_no`` directly follows that of its peak.
+    The first closes windows and publishes JSON messages to ``peak_stream`` and ``warning_stream``,
+    and to a ``sink`` if there is one. A message is stamped with the end of its window, and a
+    warning's ``sequence_no`` directly follows that of its peak. ``on_warnings`` gets each batch's
+    warnings and load id before any of that. The second query writes every message to ``rejected``
+    or the ``audit`` stream, and holds nothing up.
     """
 
     def __init__(
@@ -50,16 +54,20 @@ class Detector(StreamingJob):
         streams: StreamNames = STANDARD_STREAMS,
         range_seconds: int = 1,
         shard_skew: str = first_arrival.SHARD_SKEW,
+        sink: Sink | None = None,
+        on_warnings: Callable[[DataFrame, str], None] | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.rejected = quarantine.rejected_readings(spark, folder)
         self.audit = Table(spark, f"{folder}/audit", _AUDIT)
-        self.peak_stream = Table(spark, f"{folder}/peak_stream", schemas.RESULT_MESSAGES)
-        self.warning_stream = Table(spark, f"{folder}/warning_stream", schemas.RESULT_MESSAGES)
+        self.peak_stream = Table(spark, f"{folder}/peak_stream", schemas.PUBLISHED_RESULTS)
+        self.warning_stream = Table(spark, f"{folder}/warning_stream", schemas.PUBLISHED_RESULTS)
         self._recent = RecentPeaks(spark, folder, rule)
         self._streams = streams
         self._range_seconds = range_seconds
         self._shard_skew = shard_skew
+        self._sink = sink
+        self._on_warnings = on_warnings
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         checked = (
@@ -68,11 +76,11 @@ class Detector(StreamingJob):
             .transform(messages.drop_accepted_text)
             .transform(readings.with_acceleration)
         )
-        yield for_each_batch(checked, self.checkpoint("intake"), self._take_in)
         windows = first_arrival.stagger_peaks(
-            self.audit.stream(), self.lanes(), self._range_seconds, self._shard_skew
+            messages.accepted(checked), self.lanes(), self._range_seconds, self._shard_skew
         )
-        yield for_each_batch(windows, self.checkpoint("detect"), self._publish, stateful=True)
+        yield for_each_batch(windows, self.checkpoint("detect"), self._judge, stateful=True)
+        yield for_each_batch(checked, self.checkpoint("intake"), self._take_in)
 
     def published_windows(self) -> DataFrame:
         """Both output streams decoded: every window's peak, and its warning if it raised one."""
@@ -97,23 +105,40 @@ class Detector(StreamingJob):
                 lambda: self.rejected.append_any(messages.rejected(checked), load_id),
             )
 
-    def _publish(self, windows: DataFrame, load_id: str) -> None:
+    def _judge(self, windows: DataFrame, load_id: str) -> None:
+        peaks = detection.as_stored(windows)
+        with cached(self._recent.judge(peaks, load_id, detection.EMISSION_ORDER)) as judged:
+            steps = [partial(self._publish, judged, judged.count(), load_id)]
+            if self._on_warnings:
+                warnings = judged.dropna(subset=WARNINGS.level)
+                steps.insert(0, partial(self._on_warnings, warnings, load_id))
+            concurrently(self.spark, *steps)
+
+    def _publish(self, judged: DataFrame, count: int, load_id: str) -> None:
         first_id = self._recent.last_id(before=load_id) + 1
         # The order has no ties, so a recomputed batch gives every window the same id again.
         order = [*detection.EMISSION_ORDER, "device_id"]
-        numbered = number_rows(windows, [], order, "id", first_id)
-        with cached(detection.as_stored(numbered)) as peaks:
+        with cached(number_rows(judged, [], order, "id", first_id, count)) as peaks:
             concurrently(
                 self.spark,
-                lambda: self._send(self._recent.warnings(peaks, load_id), WARNINGS, load_id),
+                lambda: self._send(peaks.dropna(subset=WARNINGS.level), WARNINGS, load_id),
                 lambda: self._send(peaks, PEAKS, load_id),
                 lambda: self._recent.remember(peaks, load_id),
             )
 
     def _send(self, windows: DataFrame, kind: ResultKind, load_id: str) -> None:
-        envelope = {
-            "sequence_no": 2 * F.col("id") + int(kind is WARNINGS),
-            "ingest_time": plus_seconds("window_open", self._range_seconds),
-        }
-        encoded = messages.encode_results(windows, kind, self._streams).withColumns(envelope)
-        (self.peak_stream if kind is PEAKS else self.warning_stream).append(encoded, load_id)
+        level = F.col(kind.level)
+        stamped = windows.withColumns(
+            {
+                "sequence_no": 2 * F.col("id") + int(kind is WARNINGS),
+                "ingest_time": plus_seconds("window_open", self._range_seconds),
+                "exact_level": level,
+                # A level that overflowed must still alert those who read only the payload.
+                kind.level: F.when(level == math.inf, sys.float_info.max).otherwise(level),
+            }
+        )
+        encoded = messages.encode_results(stamped, kind, self._streams)
+        stream = self.peak_stream if kind is PEAKS else self.warning_stream
+        if self._sink and not stream.has_load(load_id):
+            self._sink.send(encoded.withColumn("partition_key", F.col("device_id")))
+        stream.append(encoded, load_id)

@@ -1,15 +1,26 @@
-"""The whole system live: detector, loader and notifier, chained by the detector's streams."""
+"""The whole system live: detector, loader and notifier as one job."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tremorwatch.functions.text import ALERTING_STREAMS
 from tremorwatch.jobs.alerting import Gateway
-from tremorwatch.settings import HOME_COUNTRY, STANDARD_RULE, WarningRule
+from tremorwatch.operators.detection import EMISSION_ORDER
+from tremorwatch.settings import (
+    HOME_COUNTRY,
+    STANDARD_RULE,
+    STANDARD_STREAMS,
+    StreamNames,
+    WarningRule,
+)
 from tremorwatch.sources.database import Database
+from tremorwatch.sources.feeds import Sink
 from tremorwatch.streaming.detector import Detector
 from tremorwatch.streaming.loader import Loader
 from tremorwatch.streaming.notifier import Directory, Notifier
@@ -19,7 +30,8 @@ from tremorwatch.streaming.runs import StreamingJob
 class LiveSystem(StreamingJob):
     """From sensor messages to stored results and located alerts.
 
-    The notifier reads the warning stream itself, so an alert never waits for the loader.
+    The detector hands its warnings straight to the notifier, within their micro-batch. So an alert
+    waits for neither the output streams nor the loader.
     """
 
     def __init__(
@@ -31,14 +43,25 @@ class LiveSystem(StreamingJob):
         country: str = HOME_COUNTRY,
         database: Database | None = None,
         gateway: Gateway | None = None,
+        streams: StreamNames = STANDARD_STREAMS,
+        range_seconds: int = 1,
+        cool_down_seconds: int | None = None,
+        earlier_alerts: DataFrame | None = None,
+        sink: Sink | None = None,
     ) -> None:
         super().__init__(spark, folder)
-        self.detector = Detector(spark, folder, rule)
-        self.loader = Loader(spark, folder, database=database)
-        self.notifier = Notifier(spark, folder, directory, country, gateway)
+        self.loader = Loader(spark, folder, streams, database=database)
+        self.notifier = Notifier(
+            spark, folder, directory, country, gateway, cool_down_seconds, earlier_alerts
+        )
+        alert = partial(self.notifier.notify, order=EMISSION_ORDER)
+        # The warnings of a drill are only stored.
+        on_warnings = alert if re.search(ALERTING_STREAMS, streams.warnings) else None
+        self.detector = Detector(
+            spark, folder, rule, streams, range_seconds, sink=sink, on_warnings=on_warnings
+        )
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         peaks, warnings = self.detector.peak_stream, self.detector.warning_stream
         yield from self.detector.queries(feed)
-        yield from self.notifier.queries(warnings.stream())
         yield from self.loader.queries(peaks.stream().unionByName(warnings.stream()))

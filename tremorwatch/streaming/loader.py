@@ -3,23 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.jobs import quarantine
 from tremorwatch.operators import messages
-from tremorwatch.operators.messages import PEAKS, WARNINGS
+from tremorwatch.operators.messages import PEAKS, RESULT_KINDS, WARNINGS, ResultKind
+from tremorwatch.schemas import LONG, STRING, struct_of
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_STREAMS, StreamNames
 from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.serving import ServingTable
+from tremorwatch.sources.tables import StateTable, Table
+from tremorwatch.streaming.backlog import NEWEST, ReadLimit
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 
 READING_ORDER = ("ingest_time", "sequence_no")
 
+# The most messages of one stream that a catching-up loader takes at a time.
+READ_LIMIT = 10_000
+
+_READS = struct_of(stream_name=STRING, read_no=LONG)
+_PROGRESS = struct_of(
+    _READS,
+    message_count=LONG,
+    stored_count=LONG,
+    rejected_count=LONG,
+    last_sequence_no=LONG,
+    behind_ms=LONG,
+)
+
+
+def _rejection_id(load_id: str, kind: ResultKind) -> str:
+    return f"{load_id}-{kind.table_name}"
+
+
+def _last_reads(reads: DataFrame) -> DataFrame:
+    return reads.groupBy("stream_name").agg(F.max("read_no").alias("read_no"))
+
 
 class Loader(StreamingJob):
     """Stores each result message once, in ``peaks``, ``warnings`` or ``rejected``.
@@ -28,6 +53,8 @@ class Loader(StreamingJob):
     there. With ``reset``, the tables are emptied now; the read position stays where it is.
     """
 
+    kind = "loader"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,8 +87,52 @@ class Loader(StreamingJob):
         routed = messages.routed_to(batch, table.kind, self._streams)
         checked = messages.check_results(routed, table.kind)
         with cached(messages.drop_accepted_text(checked)) as rows:
-            if messages.accepted(rows).count():
-                table.add(messages.accepted(rows), load_id, READING_ORDER)
+            reason = F.col("reason")
+            accepted, rejected = rows.agg(F.count_if(reason.isNull()), F.count(reason)).first()
+            if accepted:
+                table.add(messages.accepted(rows), load_id, READING_ORDER, accepted)
                 if self._database:
                     self._database.write(table.read_load(load_id), table.kind, reset=False)
-            self.rejected.append_any(messages.rejected(rows), f"{load_id}-{table.kind.table_name}")
+            if rejected:
+                self.rejected.append(messages.rejected(rows), _rejection_id(load_id, table.kind))
+
+
+class BacklogLoader(Loader):
+    """A loader for catching up: each stream is read at most ``read_limit`` messages at a time.
+
+    Every read adds a row to ``progress``, with its size, its rejects, and how far its last message
+    is behind the newest one that was waiting.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        streams: StreamNames = STANDARD_STREAMS,
+        read_limit: int = READ_LIMIT,
+        database: Database | None = None,
+    ) -> None:
+        super().__init__(spark, folder, streams, database=database)
+        self.read_limit = ReadLimit(read_limit, per_stream=True)
+        self.progress = Table(spark, f"{folder}/progress", _PROGRESS)
+        self._last_reads = StateTable(spark, f"{folder}/last_reads", _READS, _last_reads)
+
+    def load(self, batch: DataFrame, load_id: str) -> None:
+        super().load(batch, load_id)
+        rejects = (self.rejected.read_load(_rejection_id(load_id, kind)) for kind in RESULT_KINDS)
+        facts = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            [*(rows.select("stream_name", "reason") for rows in rejects), batch],
+            self._last_reads.read(before=load_id),
+        )
+        size, last = F.count("ingest_time"), F.max(F.struct(*READING_ORDER))
+        reads = facts.groupBy("stream_name").agg(
+            (F.coalesce(F.max("read_no"), F.lit(0)) + 1).alias("read_no"),
+            size.alias("message_count"),
+            (size - F.count("reason")).alias("stored_count"),
+            F.count("reason").alias("rejected_count"),
+            last.sequence_no.alias("last_sequence_no"),
+            (F.unix_millis(F.max(NEWEST)) - F.unix_millis(last.ingest_time)).alias("behind_ms"),
+        )
+        self.progress.append(reads.where("message_count > 0"), load_id)
+        self._last_reads.update(self.progress.read_load(load_id), load_id)

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorwatch.functions.times import HOUR, MICROS, plus_seconds, time_cell
+from tremorwatch import schemas
+from tremorwatch.functions.times import HOUR, MICROS, floor_time, plus_seconds, time_cell
 from tremorwatch.operators.alerts import timed_warnings
 from tremorwatch.operators.ordered import trailing
 from tremorwatch.operators.reports import measured_peaks
 from tremorwatch.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, struct_of
-from tremorwatch.session import cached
+from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import SHAKING_THRESHOLD
 from tremorwatch.sources.feeds import is_heartbeat
-from tremorwatch.sources.tables import Table
+from tremorwatch.sources.tables import StateTable, Table
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
+from tremorwatch.streaming.windows import ClosingWindows
 
 _NOTICES = struct_of(device_id=STRING, last_seen=TIMESTAMP, resumed_at=TIMESTAMP)
 _LAST_ARRIVALS = struct_of(device_id=STRING, last_time=TIMESTAMP, is_silent=BOOLEAN)
+_KEY_LOAD = struct_of(
+    shard_id=STRING, window_start=TIMESTAMP, partition_key=STRING, messages=LONG, bytes=LONG
+)
 _SHARD_WINDOWS = struct_of(
     shard_id=STRING,
     window_start=TIMESTAMP,
@@ -44,6 +49,14 @@ _STATUS = struct_of(
 )
 
 
+def _greatest_per_device(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    def fold(rows: DataFrame) -> DataFrame:
+        greatest = F.max(F.struct(*columns)).alias("row")
+        return rows.groupBy("device_id").agg(greatest).select("device_id", "row.*")
+
+    return fold
+
+
 class SilenceMonitor(StreamingJob):
     """Appends to ``notices`` when a device has sent nothing for too long, and when it is back.
 
@@ -54,7 +67,8 @@ class SilenceMonitor(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = 5) -> None:
         super().__init__(spark, folder)
         self.notices = Table(spark, f"{folder}/silence_notices", _NOTICES)
-        self._last_arrivals = Table(spark, f"{folder}/last_arrivals", _LAST_ARRIVALS)
+        latest = _greatest_per_device("last_time", "is_silent")
+        self._last_arrivals = StateTable(spark, f"{folder}/last_arrivals", _LAST_ARRIVALS, latest)
         self._limit = limit_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
@@ -83,14 +97,15 @@ class SilenceMonitor(StreamingJob):
                 F.max("last_time").alias("last_time"),
                 (F.unix_micros(F.max("last_time")) < now - self._limit * MICROS).alias("is_silent"),
                 F.bool_and(F.col("is_silent").eqNullSafe(True)).alias("was_reported"),
+                F.bool_or(F.isnull("is_silent")).alias("was_heard"),
             )
             fallen_silent = devices.where("is_silent AND NOT was_reported").select(
                 "device_id", F.col("last_time").alias("last_seen")
             )
             notices = self._returns(known).unionByName(fallen_silent, allowMissingColumns=True)
             self.notices.append(notices, load_id)
-            self._last_arrivals.replace(devices, load_id)
-            self._last_arrivals.tidy()
+            changed = devices.where("was_heard OR (is_silent AND NOT was_reported)")
+            self._last_arrivals.update(changed, load_id)
 
     def _returns(self, known: DataFrame) -> DataFrame:
         def previous(in_order: WindowSpec) -> dict[str, Column]:
@@ -104,33 +119,45 @@ class SilenceMonitor(StreamingJob):
 
 
 class ShardLoad(StreamingJob):
-    """Appends to ``windows`` each shard's messages, bytes and keys per window of arrival time."""
+    """Appends to ``windows`` each shard's messages, bytes and keys per window of arrival time.
 
-    def __init__(self, spark: SparkSession, folder: str, window_seconds: int = 10) -> None:
+    Messages that are read over ``skew_seconds`` after their window's end go to ``behind``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, window_seconds: int = 10, skew_seconds: int = 10
+    ) -> None:
         super().__init__(spark, folder)
         self.windows = Table(spark, f"{folder}/shard_load", _SHARD_WINDOWS)
-        self._duration = f"{window_seconds} seconds"
+        self.behind = Table(spark, f"{folder}/behind", schemas.READING_MESSAGES)
+        measures = {"messages": F.sum, "bytes": F.sum}
+        self._open = ClosingWindows(spark, f"{folder}/open_load", _KEY_LOAD, measures, skew_seconds)
+        self._seconds = window_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        busiest = F.min(F.struct(-F.col("messages"), "partition_key")).partition_key
-        load = (
-            feed.withWatermark("ingest_time", self._duration)
-            .groupBy(F.window("ingest_time", self._duration), "shard_id", "partition_key")
-            .agg(
-                F.count_if(~is_heartbeat(feed)).alias("messages"),
-                F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("bytes"),
-            )
-            .where(F.col("messages") > 0)
-            .groupBy("window", "shard_id")
-            .agg(
-                F.sum("messages").alias("message_count"),
-                F.sum("bytes").alias("payload_bytes"),
-                F.count("*").alias("key_count"),
-                busiest.alias("busiest_key"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        yield for_each_batch(feed, self.checkpoint("shards"), self._close)
+
+    def _close(self, batch: DataFrame, load_id: str) -> None:
+        measured = batch.withColumns(
+            {
+                "window_start": floor_time("ingest_time", self._seconds),
+                "messages": F.lit(1),
+                "bytes": F.coalesce(F.octet_length("payload"), F.lit(0)),
+            }
+        )
+        closes_at = F.when(~is_heartbeat(batch), plus_seconds("window_start", self._seconds))
+        per_key, is_behind = self._open.advance(measured, closes_at, load_id)
+        load = per_key.groupBy("window_start", "shard_id").agg(
+            F.sum("messages").alias("message_count"),
+            F.sum("bytes").alias("payload_bytes"),
+            F.count("*").alias("key_count"),
+            F.min(F.struct(-F.col("messages"), "partition_key")).partition_key.alias("busiest_key"),
+        )
+        concurrently(
+            self.spark,
+            lambda: self.windows.append(load, load_id),
+            lambda: self.behind.append_any(measured.where(is_behind), load_id),
         )
-        yield for_each_batch(load, self.checkpoint("shards"), self.windows.append, stateful=True)
 
 
 class CoincidenceAlarm(StreamingJob):
@@ -187,7 +214,8 @@ class DeviceStatus(StreamingJob):
         self, spark: SparkSession, folder: str, threshold: float = SHAKING_THRESHOLD
     ) -> None:
         super().__init__(spark, folder)
-        self.status = Table(spark, f"{folder}/device_status", _STATUS)
+        latest = _greatest_per_device("rows_seen", "last_time", "last_peak", "last_shaking")
+        self.status = StateTable(spark, f"{folder}/device_status", _STATUS, latest)
         self._threshold = threshold
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
@@ -202,10 +230,5 @@ class DeviceStatus(StreamingJob):
                 F.count("*").alias("rows_seen"),
             )
         )
-        yield for_each_batch(
-            changed, self.checkpoint("status"), self._store, stateful=True, output_mode="update"
-        )
-
-    def _store(self, changed: DataFrame, load_id: str) -> None:
-        self.status.upsert(changed, ["device_id"], load_id)
-        self.status.tidy()
+        checkpoint, store = self.checkpoint("status"), self.status.update
+        yield for_each_batch(changed, checkpoint, store, stateful=True, output_mode="update")

@@ -1,8 +1,8 @@
-"""The notifier: on a device's first warning, locate it and write to every subscriber."""
+"""The notifier: when a device's warning is due to alert, locate it and tell every subscriber."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.functions.text import is_warning_stream
 from tremorwatch.jobs.alerting import AlertDesk, Gateway
-from tremorwatch.operators import alerts, messages
+from tremorwatch.operators import messages
 from tremorwatch.operators.messages import WARNINGS
+from tremorwatch.session import cached
 from tremorwatch.settings import HOME_COUNTRY
 from tremorwatch.streaming.loader import READING_ORDER
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
@@ -31,9 +32,13 @@ class Directory(Protocol):
 class Notifier(StreamingJob):
     """Fills the outbox and the deliveries of ``desk`` from a stream of result messages.
 
-    With a ``gateway``, a micro-batch is finished only once its deliveries have been sent.
+    With a ``gateway``, a micro-batch is finished only once its deliveries have been sent. With
+    ``cool_down_seconds`` a device alerts again after that long. A first start carries on from the
+    ``earlier_alerts`` of another notifier.
     """
 
+    kind = "notifier"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -41,9 +46,13 @@ class Notifier(StreamingJob):
         directory: Directory,
         country: str = HOME_COUNTRY,
         gateway: Gateway | None = None,
+        cool_down_seconds: int | None = None,
+        earlier_alerts: DataFrame | None = None,
     ) -> None:
         super().__init__(spark, folder)
-        self.desk = AlertDesk(spark, folder, country)
+        self.desk = AlertDesk(spark, folder, country, cool_down_seconds)
+        if earlier_alerts is not None:
+            self.desk.start_from(earlier_alerts)
         self._directory = directory
         self._gateway = gateway
 
@@ -54,14 +63,16 @@ class Notifier(StreamingJob):
             .where(F.col("warning_acceleration").isNotNull())
             .select(*WARNINGS.keys, *READING_ORDER)
         )
-        yield for_each_batch(warnings, self.checkpoint("notify"), self._notify)
-
-    def _notify(self, warnings: DataFrame, load_id: str) -> None:
-        self.desk.raise_alerts(
-            alerts.first_per_device(warnings, READING_ORDER),
-            self._directory.devices,
-            self._directory.subscriber_lists,
-            load_id,
-        )
+        yield for_each_batch(warnings, self.checkpoint("notify"), self._read)
+
+    def _read(self, warnings: DataFrame, load_id: str) -> None:
+        with cached(warnings):
+            self.notify(warnings, load_id, READING_ORDER)
+
+    def notify(self, warnings: DataFrame, load_id: str, order: Sequence[str]) -> None:
+        """Alert on one batch of decoded warnings. Safe to repeat under the same ``load_id``."""
+        devices, lists = self._directory.devices, self._directory.subscriber_lists
+        own_columns = warnings.select(*WARNINGS.keys, *order)
+        self.desk.raise_alerts(own_columns, devices, lists, load_id, order)
         if self._gateway and self.desk.outbox.has_load(load_id):
             self.desk.send(load_id, self._gateway)

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorwatch import schemas
 from tremorwatch.functions.numbers import horizontal_magnitude
 from tremorwatch.functions.times import plus_seconds, second_of
-from tremorwatch.operators import detection, messages, readings
+from tremorwatch.operators import messages, readings
 from tremorwatch.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct_of
+from tremorwatch.session import concurrently
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming import first_arrival
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
+from tremorwatch.streaming.windows import ClosingWindows
 
 _SECOND = struct_of(device_id=STRING, acceleration_time=TIMESTAMP)
 _PEAKS = struct_of(_SECOND, count_accel=INT, peak_acceleration=DOUBLE)
@@ -76,39 +78,40 @@ class BoundedPeaks(StreamingJob):
     """Appends to ``peaks`` exactly one row per device and second.
 
     A reading counts if it arrives within ``tolerance_seconds`` on either side of its second.
-    The others go to ``set_aside``, marked as early or late.
+    The others go to ``set_aside``, marked as early or late. So do those, marked as behind, whose
+    shard was read more than ``skew_seconds`` after the others, when their second had closed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tolerance_seconds: int = 2) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, tolerance_seconds: int = 2, skew_seconds: int = 3
+    ) -> None:
         super().__init__(spark, folder)
         self.peaks = Table(spark, f"{folder}/peaks", _PEAKS)
         self.set_aside = Table(spark, f"{folder}/set_aside", _SET_ASIDE)
+        measures = {"count_accel": F.sum, "peak_acceleration": F.max}
+        self._open = ClosingWindows(spark, f"{folder}/open_seconds", _PEAKS, measures, skew_seconds)
         self._tolerance = tolerance_seconds
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        second, arrival = second_of(F.col("sample_t")), F.col("ingest_time")
-        timing = (
-            F.when(arrival < plus_seconds(second, -self._tolerance), "early")
-            .when(arrival >= plus_seconds(second, 1 + self._tolerance), "late")
-            .otherwise("on_time")
+        yield for_each_batch(feed, self.checkpoint("peaks"), self._close)
+
+    def _close(self, batch: DataFrame, load_id: str) -> None:
+        second, arrival = F.col("acceleration_time"), F.col("ingest_time")
+        deadline = plus_seconds(second, 1 + self._tolerance)
+        is_early, is_late = arrival < plus_seconds(second, -self._tolerance), arrival >= deadline
+        measured = batch.withColumns(
+            {
+                "acceleration_time": F.when(readings.is_detectable(), second_of(F.col("sample_t"))),
+                "count_accel": horizontal_magnitude().isNotNull().cast("int"),
+                "peak_acceleration": horizontal_magnitude(),
+            }
         )
-        heartbeat = is_heartbeat(feed)
-        judged = feed.withColumn("timing", F.when(readings.is_detectable(), timing))
-
-        # An on-time second lies within the tolerance of the broker's clock, so it can trail the
-        # newest one by less than this delay, and the watermark never drops a reading.
-        peaks = (
-            judged.where(heartbeat | (F.col("timing") == "on_time"))
-            .withColumn("second", F.when(heartbeat, arrival).otherwise(second))
-            .withWatermark("second", f"{2 * self._tolerance + 1} seconds")
-            .groupBy("device_id", F.window("second", "1 second"))
-            .agg(
-                *detection.peak_measures(horizontal_magnitude()),
-                F.count("timing").alias("readings"),
-            )
-            .where(F.col("readings") > 0)
-            .withColumn("acceleration_time", F.col("window.start"))
+        closes_at = F.when(~is_early & ~is_late, deadline)
+        closed, is_behind = self._open.advance(measured, closes_at, load_id)
+        timing = F.when(is_early, "early").when(is_late, "late").when(is_behind, "behind")
+        off_time = measured.withColumn("timing", timing).dropna(subset="timing")
+        concurrently(
+            self.spark,
+            lambda: self.peaks.append(closed, load_id),
+            lambda: self.set_aside.append(off_time, load_id),
         )
-        yield for_each_batch(peaks, self.checkpoint("peaks"), self.peaks.append, stateful=True)
-        off_time = judged.where(F.col("timing") != "on_time")
-        yield for_each_batch(off_time, self.checkpoint("set_aside"), self.set_aside.append)

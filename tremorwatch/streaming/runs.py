@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 from itertools import islice
 from threading import Event
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +18,7 @@ from tremorwatch.session import cached, task_count
 from tremorwatch.settings import utc
 from tremorwatch.sources.feeds import Playback
 from tremorwatch.sources.folders import Folder
+from tremorwatch.streaming.backlog import Inbox, ReadLimit
 
 LANES_PER_TASK = 4
 
@@ -51,7 +53,7 @@ def for_each_batch(
                 handle(rows.drop("_batch_no"), load_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return writer.start(checkpointLocation=checkpoint)
+    return writer.start(queryName=checkpoint, checkpointLocation=checkpoint)
 
 
 class Running:
@@ -100,11 +102,19 @@ class Running:
 
 
 class StreamingJob(ABC):
-    """A job whose tables and checkpoints all lie in ``folder``."""
+    """A job whose tables and checkpoints all lie in ``folder``.
+
+    A micro-batch takes all that is waiting, unless ``read_limit`` is set before the first start.
+    Its size may change between starts, but not whether there is one.
+    """
+
+    # Jobs of different kinds may share a folder.
+    kind = "job"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.read_limit: ReadLimit | None = None
 
     @abstractmethod
     def queries(self, feed: DataFrame) -> Iterable[StreamingQuery]:
@@ -134,7 +144,25 @@ class StreamingJob(ABC):
         position = self.fixed_at_first_start("start_position", wanted)
         if position != _OLDEST:
             feed = feed.where(F.col("ingest_time") >= F.lit(utc(position)))
-        return Running(self.queries(feed))
+        reads = "limited" if self.read_limit else "whole"
+        if self.fixed_at_first_start(f"{self.kind}_reads", reads) != reads:
+            raise ValueError(f"the job in {self.folder} began without {reads} reads")
+        return Running(self._behind_inbox(feed) if self.read_limit else self.queries(feed))
+
+    def _behind_inbox(self, feed: DataFrame) -> Iterator[StreamingQuery]:
+        """The job's queries and, last, the one that feeds them and waits for them."""
+        backlog = f"{self.folder}/{self.kind}_backlog"
+        inbox = Inbox(self.spark, backlog, feed.schema, self.read_limit)
+        running = Running(self.queries(inbox.stream()))
+        yield from running.queries
+
+        def until_handled() -> None:
+            running.catch_up()
+            if not all(query.isActive for query in running.queries):
+                raise InterruptedError("the job was stopped; the rest of the backlog keeps waiting")
+
+        admit = partial(inbox.admit, until_handled=until_handled)
+        yield for_each_batch(feed, self.checkpoint(f"{self.kind}_admit"), admit)
 
     def play(
         self, playback: Playback, segments: int | None = None, since: datetime | None = None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tremorwatch.operators import detection
 from tremorwatch.schemas import DOUBLE, LONG, STRING, TIMESTAMP, struct_of
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_RULE, WarningRule
-from tremorwatch.sources.tables import Table
+from tremorwatch.sources.tables import StateTable, Table
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 
 _RECENT = struct_of(id=LONG, device_id=STRING, peak_acceleration=DOUBLE)
@@ -25,29 +25,36 @@ class RecentPeaks:
     """Each device's last few peaks by ``id``, carried from one micro-batch to the next."""
 
     def __init__(self, spark: SparkSession, folder: str, rule: WarningRule) -> None:
-        self._table = Table(spark, f"{folder}/recent_peaks", _RECENT)
+        self._table = StateTable(spark, f"{folder}/recent_peaks", _RECENT, self._newest)
         self._rule = rule
 
     def last_id(self, before: str) -> int:
         """The greatest id of the batches before a load, or 0."""
         return self._table.read(before).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
-    def warnings(self, peaks: DataFrame, load_id: str) -> DataFrame:
-        """Those of a batch's timed peaks that warn, given the batches before it."""
-        judged = detection.warnings_in_order(self._with_earlier(peaks, load_id), ["id"], self._rule)
-        # The carried rows have no time; they have been judged before.
-        return judged.where(F.col("warning_time").isNotNull())
+    def judge(self, peaks: DataFrame, load_id: str, order: Sequence[str] = ()) -> DataFrame:
+        """Add ``warning_time`` to a batch's timed peaks, and ``warning_acceleration`` if they warn.
+
+        They follow the batches before: by their ``id`` or, if they have none yet, in ``order``.
+        """
+        new = peaks.withColumn("is_new", F.lit(True))
+        known = new.unionByName(self._table.read(before=load_id), allowMissingColumns=True)
+        levels = detection.sustained_levels(known, ["is_new", "id", *order], self._rule.frame_rows)
+        level = F.col("rolling_min")
+        return levels.where("is_new").select(
+            *peaks.columns,
+            F.col("acceleration_time").alias("warning_time"),
+            F.when(level >= self._rule.threshold, level).alias("warning_acceleration"),
+        )
 
     def remember(self, peaks: DataFrame, load_id: str) -> None:
         """Carry a batch's newest peaks on to the next. Safe to repeat."""
+        self._table.update(self._newest(peaks), load_id)
+
+    def _newest(self, peaks: DataFrame) -> DataFrame:
         # Spark trims to the newest rows inside each task, so a busy device shuffles only a few.
         age = F.row_number().over(Window.partitionBy("device_id").orderBy(F.desc("id")))
-        aged = self._with_earlier(peaks, load_id).withColumn("age", age)
-        self._table.replace(aged.where(F.col("age") <= self._rule.frame_rows), load_id)
-        self._table.tidy()
-
-    def _with_earlier(self, peaks: DataFrame, load_id: str) -> DataFrame:
-        return peaks.unionByName(self._table.read(before=load_id), allowMissingColumns=True)
+        return peaks.withColumn("age", age).where(F.col("age") <= self._rule.frame_rows).drop("age")
 
 
 class WarningStream(StreamingJob):
@@ -63,7 +70,7 @@ class WarningStream(StreamingJob):
 
     def _warn(self, batch: DataFrame, load_id: str) -> None:
         def store_warnings() -> None:
-            raised = self._recent.warnings(batch, load_id)
+            raised = self._recent.judge(batch, load_id).dropna(subset="warning_acceleration")
             self.warnings.append(raised.withColumnRenamed("id", "peak_id"), load_id)
 
         with cached(batch):
