@@ -17,6 +17,7 @@ A line goes as soon as it has one earlier match, so the join is arranged to stop
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +25,18 @@ from pyspark.sql import functions as F
 
 from tremorwatch.llm.tiles import TILE, in_tiles
 from tremorwatch.operators.crowds import find_crowds, join_lookup
-from tremorwatch.session import broadcast_if_few, materialize, stored
+from tremorwatch.session import broadcast_if_few, materialize, stored, stored_briefly
 
 _PLACE = ("doc", "line_no")
-_CONTENT = ("digest", "low_bits")
-_ENTRY = (*_PLACE, "size", "rest", "low_bits", "high_bits")
+_CONTENT = ("digest", "bits")
+_ENTRY = (*_PLACE, "size", "bits", "high_bits", "position")
 
 # Words are counted in slots, by this many leading bits of their hash, so that the table of
 # rarities has a fixed size. Any order of words keeps the join exact.
-_SLOT_BITS = 18
+_SLOT_BITS = 17
 _OTHER_BITS = 32 - _SLOT_BITS
+# A line with more distinct words gets a bitmap of 128 bits instead of 64.
+_SHORT_LINE = 64
 # Crowded prefix words are recognised in one line of so many. That shapes only the plan.
 _PROBE_STEP = 32
 
@@ -47,15 +50,22 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.select(*_PLACE, F.split(spaced, " ").alias("words"))
 
 
-def _distinct_words() -> Column:
-    return F.array_except("words", F.array(F.lit("")))
+def _hashed(lines: DataFrame) -> DataFrame:
+    """Per line, a 32-bit token for each distinct word, and a digest of them all.
+
+    Two words with one token can only make a line pass the filters more easily.
+    """
+    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    tokens = F.transform("hashes", lambda value: F.shiftright(value, 32).cast("int"))
+    hashed = lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+    return hashed.select(*_PLACE, F.xxhash64("hashes").alias("digest"), tokens.alias("tokens"))
 
 
-def _rarity_masks(lines: DataFrame) -> Column:
-    """Per slot, the bits to flip in a hash so that it begins with the slot's rank, rarest first."""
+def _rarity_masks(hashed: DataFrame) -> Column:
+    """Per slot, the bits to flip in a token so that it begins with the slot's rank by rarity."""
     by_count = (
-        lines.select(F.explode_outer("words").alias("word"))
-        .groupBy(F.shiftrightunsigned(F.hash("word"), _OTHER_BITS).alias("slot"))
+        hashed.select(F.explode("tokens").alias("token"))
+        .groupBy(F.shiftrightunsigned("token", _OTHER_BITS).alias("slot"))
         .count()
         .agg(F.sort_array(F.collect_list(F.struct("count", "slot")))["slot"])
     )
@@ -70,32 +80,23 @@ def _parity(bit: str) -> Column:
     return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))")
 
 
-def _summaries(lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per line, its number of distinct words, their digest and bitmaps, and its prefix.
-
-    Two words with one hash can only make a line pass the filters more easily.
-    """
-    masks = _rarity_masks(lines)
+def _summaries(hashed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per line, its number of distinct words, their digest and bitmaps, and its prefix."""
+    masks = _rarity_masks(hashed)
 
-    def ranked(word_hash: Column) -> Column:
-        return word_hash.bitwiseXOR(F.get(masks, F.shiftrightunsigned(word_hash, _OTHER_BITS)))
+    def ranked(token: Column) -> Column:
+        return token.bitwiseXOR(F.get(masks, F.shiftrightunsigned(token, _OTHER_BITS)))
 
-    tokens = F.sort_array(F.transform(F.transform("words", lambda word: F.hash(word)), ranked))
     size = F.size("tokens")
     spare = size.cast("long") * (threshold.denominator - threshold.numerator)
-    prefix = F.slice("tokens", 1, F.floor(spare / threshold.denominator).cast("int") + 1)
-    return (
-        lines.withColumn("words", _distinct_words())
-        .select(*_PLACE, F.xxhash64("words").alias("digest"), tokens.alias("tokens"))
-        .select(
-            *_PLACE,
-            "digest",
-            size.alias("size"),
-            _parity("1L").alias("low_bits"),
-            _parity("bigint(getbit(token, 6))").alias("high_bits"),
-            prefix.alias("prefix"),
-        )
-        .withColumn("low_bits", F.col("low_bits").bitwiseXOR(F.col("high_bits")))
+    prefix_size = F.floor(spare / threshold.denominator).cast("int") + 1
+    return hashed.select(
+        *_PLACE,
+        "digest",
+        size.alias("size"),
+        _parity("1L").alias("bits"),
+        F.when(size > _SHORT_LINE, _parity("bigint(getbit(token, 6))")).alias("high_bits"),
+        F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_size).alias("prefix"),
     )
 
 
@@ -114,17 +115,22 @@ def _is_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
 
 
-def _passes_filters(threshold: Fraction) -> Column:
+def _passes_filters(
+    threshold: Fraction,
+    own: Callable[[str], Column] = F.col,
+    other: Callable[[str], Column] = _other,
+) -> Column:
     """Whether two lines may be similar, if the word they meet on is their rarest common one."""
-    sizes = F.col("size") + _other("size")
-    low, high = (F.bit_count(F.col(n).bitwiseXOR(_other(n))) for n in ("low_bits", "high_bits"))
-    by_bitmap = F.shiftright(sizes - low - high, 1)
-    by_length = F.least("size", _other("size"))
-    by_position = F.least("rest", _other("rest"))
+    sizes = own("size") + other("size")
+    flipped, high = (own(name).bitwiseXOR(other(name)) for name in ("bits", "high_bits"))
+    flipped_of_128 = F.coalesce(F.bit_count(flipped.bitwiseXOR(high)) + F.bit_count(high), F.lit(0))
+    by_length = F.least(own("size"), other("size"))
+    by_position = F.least(own("size") - own("position"), other("size") - other("position"))
     return (
-        _is_similar(by_bitmap, sizes, threshold)
+        _is_similar(F.shiftright(sizes - F.bit_count(flipped), 1), sizes, threshold)
         & _is_similar(by_length, sizes, threshold)
         & _is_similar(by_position, sizes, threshold)
+        & _is_similar(F.shiftright(sizes - flipped_of_128, 1), sizes, threshold)
     )
 
 
@@ -152,9 +158,9 @@ def _with_first(rows: DataFrame, keys: tuple[str, ...], fields: tuple[str, ...])
 
 
 def _entries(summaries: DataFrame) -> DataFrame:
-    """One row per prefix word, as ``bucket``; ``rest`` counts it and the words after it."""
+    """One row per prefix word, as ``bucket``."""
     words = summaries.select("*", F.posexplode("prefix").alias("position", "bucket"))
-    return words.withColumn("rest", F.col("size") - F.col("position")).select("bucket", *_ENTRY)
+    return words.select(*_ENTRY, "bucket")
 
 
 def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> DataFrame:
@@ -162,42 +168,45 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     entries = _entries(distinct)
     probes = _entries(distinct.where(F.pmod("digest", _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
-    # Partitioning before the sides get their names lets both read the same shuffle.
-    uncrowded = (crowds.outside(entries) if crowds else entries).repartition("bucket")
-    others = _as_other(uncrowded)
-    elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
-    meet = (F.col("bucket") == _other("bucket")) & _passes_filters(threshold) & elsewhere
-    suspects = uncrowded.join(others.hint("merge"), meet, "left_semi")
+    uncrowded = (crowds.outside(entries) if crowds else entries).hint("merge")
+    # With aliases instead of renamed columns, both sides are one plan and share their shuffle.
+    own, other = (lambda name: F.col(f"own.{name}")), (lambda name: F.col(f"other.{name}"))
+    elsewhere = (own("doc") != other("doc")) | (own("line_no") != other("line_no"))
+    meet = (own("bucket") == other("bucket")) & _passes_filters(threshold, own, other) & elsewhere
+    suspects = uncrowded.alias("own").join(uncrowded.alias("other"), meet, "left_semi")
     return suspects.unionByName(crowds.inside(entries)) if crowds else suspects
 
 
-def _word_sets(texts: DataFrame, suspects: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct words of the suspects' lines, and how many they are in all."""
-    places = materialize(suspects.select(*_PLACE, "size").distinct())
-    line_count, word_count = places.agg(F.count("*"), F.sum("size")).first()
-    docs = broadcast_if_few(places.select("doc").distinct(), line_count)
-    sets = (
-        _lines(texts.join(docs, "doc", "left_semi"))
-        .join(broadcast_if_few(places, line_count), list(_PLACE), "left_semi")
-        .withColumn("words", _distinct_words())
-    )
-    return stored(sets, "line-words"), word_count or 0
+def _only_at(rows: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    return rows.join(broadcast_if_few(places, count), places.columns, "left_semi")
+
+
+def _word_sets(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The distinct words of the suspects' lines."""
+    places = materialize(suspects.select(*_PLACE).distinct())
+    count = places.count()
+    lines = _only_at(_lines(_only_at(texts, places.select("doc"), count)), places, count)
+    return lines.withColumn("words", F.array_except("words", F.array(F.lit(""))))
 
 
 def _near_copies(
     texts: DataFrame, suspects: DataFrame, threshold: Fraction, block_lines: int
 ) -> DataFrame:
     """The places of the suspects that are similar to an earlier suspect."""
-    sets, word_count = _word_sets(texts, suspects)
+    sets = stored(_word_sets(texts, suspects), "line-words")
     earlier = [f"other_{name}" for name in _PLACE]
 
     def matched(meetings: DataFrame) -> DataFrame:
         plausible = meetings.where(_is_later() & _passes_filters(threshold))
         pairs = materialize(plausible.select(*_PLACE, *earlier).distinct())
-        pairs = join_lookup(pairs, _as_other(sets), earlier, word_count, has_copies=False)
+        count = pairs.count()
+        own = _only_at(sets, pairs.select(*_PLACE), count)
+        others = materialize(_only_at(_as_other(sets), pairs.select(*earlier), count))
+        words = others.agg(F.sum(F.size(_other("words")))).first()[0] or 0
+        pairs = join_lookup(pairs, others, earlier, words, has_copies=False)
         shared = F.size(F.array_intersect("words", _other("words")))
         similar = _is_similar(shared, F.size("words") + F.size(_other("words")), threshold)
-        return pairs.join(sets, list(_PLACE)).where(similar).select(*_PLACE).distinct()
+        return pairs.join(own, list(_PLACE)).where(similar).select(*_PLACE).distinct()
 
     settled = materialize(matched(_with_first(suspects, ("bucket",), _ENTRY)))
     # Settled lines stay as partners for the others, but needn't meet each other.
@@ -216,7 +225,8 @@ def _repeated_lines(
     texts: DataFrame, threshold: Fraction, min_words: int, block_lines: int
 ) -> DataFrame:
     """The places of all lines that are similar to an earlier line."""
-    summaries = stored(_summaries(_lines(texts), threshold), "line-summaries")
+    with stored_briefly(_hashed(_lines(texts)), "line-tokens") as hashed:
+        summaries = stored(_summaries(hashed, threshold), "line-summaries")
     marked = _with_first(summaries.where(F.col("size") >= min_words), _CONTENT, _PLACE)
     is_copy = F.coalesce(_is_later(), F.lit(False))
     suspects = stored(_suspects(marked.where(~is_copy), threshold, block_lines), "line-suspects")
