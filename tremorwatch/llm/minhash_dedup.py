@@ -46,6 +46,8 @@ _ROW_LOAD = 512
 _MATRIX_COLUMNS = 2048
 # A bucket's number has its table above this many bits of its key.
 _KEY_BITS = 54
+# From this many members in a bucket, a family is visited rather than sent there.
+_HOST_MEMBERS = 8
 # Crowded buckets are recognised in one document of so many. That shapes only the plan.
 _PROBE_STEP = 32
 
@@ -91,7 +93,7 @@ class TensoredBands:
 
     def earlier_halves(self, bucket: int) -> list[int]:
         """The halves in which two members of a bucket would agree had they met before it."""
-        first, second = self.tables[bucket >> _KEY_BITS]
+        first, second = self.tables[max(bucket >> _KEY_BITS, 0)]
         return [half for half in range(second) if half != first]
 
 
@@ -198,25 +200,53 @@ def _likely_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     return pairs.where(_is_similar(shared, sizes, threshold)).select("id", "leader")
 
 
-def _mixed_buckets(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several ``groups``, with theirs as ``family``."""
-    documents = sets.join(broadcast_if_few(groups.toDF("id", "root"), groups.count()), "id", "left")
-    documents = documents.select("id", F.coalesce("root", "id").alias("family"), "size")
-    members = members.select("id", "bucket").join(lookup_side(documents), "id")
-    # Similar documents meet in many tables; the first bucket with the same members is enough.
-    mixed = (
-        members.groupBy("bucket")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several families, and as ``host`` the largest of them if it is large."""
+    size, roll = F.col("members"), F.sum(F.xxhash64("id").cast("decimal(20)"))
+    largest = F.max(F.when(size >= _HOST_MEMBERS, F.struct(size, "family")))
+    return (
+        members.groupBy("bucket", "family")
+        .agg(F.count("*").alias("members"), roll.alias("roll"))
+        .groupBy("bucket")
         .agg(
-            (F.min("family") < F.max("family")).alias("is_mixed"),
-            F.min("id").alias("leader"),
-            F.count("*").alias("members"),
-            F.sum(F.xxhash64("id").cast("decimal(20)")).alias("roll"),
+            F.count("*").alias("families"),
+            F.sum(size).alias("members"),
+            F.sum("roll").alias("roll"),
+            largest["family"].alias("host"),
         )
-        .where("is_mixed")
-        .groupBy("leader", "members", "roll")
+        .where("families > 1")
+        # Similar documents meet in many tables; the first bucket with the same members is enough.
+        .groupBy("members", "roll", "host")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return _with_leaders(members, materialize(mixed), "bucket").drop("leader")
+
+
+def _open_meetings(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets in which all members of different ``groups`` meet, with theirs as ``family``.
+
+    A large family doesn't travel to each of its many buckets. It gets one of its own, with a
+    negative number, where those whom it would have met visit it.
+    """
+    documents = sets.join(broadcast_if_few(groups.toDF("id", "root"), groups.count()), "id", "left")
+    family = F.coalesce("root", "id").alias("family")
+    documents = materialize(documents.select("id", family, "size"))
+    members = members.drop("leader").join(broadcast_if_few(documents, documents.count()), "id")
+    mixed = materialize(_mixed_buckets(members))
+    count, is_guest = mixed.count(), ~F.col("family").eqNullSafe(F.col("host"))
+    guests = join_lookup(
+        members,
+        mixed.select("bucket", "host"),
+        ["bucket"],
+        count,
+        condition=is_guest,
+        sizes=mixed.select("bucket", "members"),
+        has_copies=False,
+    )
+    visited = mixed.select("host", F.col("host").alias("family")).distinct()
+    hosts = join_lookup(documents, visited, ["family"], count, has_copies=False)
+    home = F.when(F.isnotnull("host"), F.xxhash64("host").bitwiseOR(-(2**63)))
+    buckets = F.explode(F.array_compact(F.array("bucket", home))).alias("bucket")
+    return guests.unionByName(hosts, True).select(*documents.columns, buckets).distinct()
 
 
 def _tiles(members: DataFrame, payload: DataFrame, block_load: int) -> GroupedData:
@@ -329,8 +359,8 @@ def near_duplicate_documents(
     wanted = lookup_side(members.select("id").distinct())
     sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words, bands), "shingles")
     groups = connected_components(_likely_links(members, sets, exactly))
-    mixed = _mixed_buckets(members, sets, groups)
-    outlines = _tiles(mixed, sets.select("id", "bitmap", "halves"), block_shingles)
+    meetings = _open_meetings(members, sets, groups)
+    outlines = _tiles(meetings, sets.select("id", "bitmap", "halves"), block_shingles)
     suspects = _suspects(outlines, bands, exactly)
     in_full = _tiles(suspects, sets.select("id", "shingles"), block_shingles)
     remaining = _confirmed_links(in_full, exactly)
