@@ -51,7 +51,7 @@ def model(spark):
 def test_summed_partitions_give_the_ridge_solution(model):
     values = model.features(statistics_of(pa.array(map(text, range(300)))))
     gram = values.T @ values + 0.1 * np.eye(values.shape[1])
-    assert model.weights == pytest.approx(np.linalg.solve(gram, values.T @ (np.arange(300) % 2)))
+    assert gram @ model.weights == pytest.approx(values.T @ (np.arange(300) % 2), abs=1e-8)
 
 
 def test_unseen_junk_is_told_from_prose(spark, model):

@@ -206,6 +206,7 @@ def fit_quality(
     widths = np.array([max(spread or 0.0, 1e-3) for spread in spreads.first()])
     features = FourierFeatures.draw(bandwidth * np.sqrt(len(widths)) * widths, feature_count, seed)
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+    # Not by LU factors, on which some builds of OpenBLAS hang in a process that has forked.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(len(equations)), hermitian=True)
     weights = inverse @ equations[:, -1]
     return QualityModel(features, weights, _calibrate(examples, features, inverse, weights))
