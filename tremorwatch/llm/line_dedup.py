@@ -8,7 +8,7 @@ lose a match, and are then verified on their words.
 A line goes as soon as it has one earlier match, so the join is arranged to stop there:
 
 1. Copies of a line are folded into the first of them.
-2. A semi join on prefix words finds the suspects: lines with any partner that passes the filters.
+2. Semi joins on prefix words find the suspects: lines with any partner that passes the filters.
 3. Each suspect is verified against the first holder of each of its prefix words. That settles
    nearly all of a group of near copies with a few comparisons per line.
 4. The suspects that are left meet all earlier holders, in tiles of bounded size.
@@ -17,7 +17,6 @@ A line goes as soon as it has one earlier match, so the join is arranged to stop
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tremorwatch.llm.tiles import TILE, in_tiles
 from tremorwatch.operators.crowds import find_crowds, join_lookup
-from tremorwatch.session import broadcast_if_few, materialize, stored, stored_briefly
+from tremorwatch.session import broadcast_if_few, cached, materialize, stored
 
 _PLACE = ("doc", "line_no")
 _CONTENT = ("digest", "bits")
@@ -42,23 +41,26 @@ _PROBE_STEP = 32
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """One row per line, with its ``words`` in lower case; repeated spaces leave empty ones."""
+    return texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
+
+
+def _words() -> Column:
+    """The distinct words of a ``line`` in lower case, as 64-bit hashes."""
     spaced = F.lower("line")
     for blank in "\t\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    lines = texts.select("doc", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.select(*_PLACE, F.split(spaced, " ").alias("words"))
+    hashes = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)))
+    return F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")
 
 
-def _hashed(lines: DataFrame) -> DataFrame:
+def _tokens(lines: DataFrame) -> DataFrame:
     """Per line, a 32-bit token for each distinct word, and a digest of them all.
 
     Two words with one token can only make a line pass the filters more easily.
     """
-    hashes = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    tokens = F.transform("hashes", lambda value: F.shiftright(value, 32).cast("int"))
-    hashed = lines.select(*_PLACE, F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
-    return hashed.select(*_PLACE, F.xxhash64("hashes").alias("digest"), tokens.alias("tokens"))
+    tokens = F.transform("words", lambda word: F.shiftright(word, 32).cast("int")).alias("tokens")
+    worded = lines.select(*_PLACE, _words())
+    return worded.select(*_PLACE, F.xxhash64("words").alias("digest"), tokens)
 
 
 def _rarity_masks(hashed: DataFrame) -> Column:
@@ -115,17 +117,13 @@ def _is_similar(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
 
 
-def _passes_filters(
-    threshold: Fraction,
-    own: Callable[[str], Column] = F.col,
-    other: Callable[[str], Column] = _other,
-) -> Column:
+def _passes_filters(threshold: Fraction) -> Column:
     """Whether two lines may be similar, if the word they meet on is their rarest common one."""
-    sizes = own("size") + other("size")
-    flipped, high = (own(name).bitwiseXOR(other(name)) for name in ("bits", "high_bits"))
+    sizes = F.col("size") + _other("size")
+    flipped, high = (F.col(name).bitwiseXOR(_other(name)) for name in ("bits", "high_bits"))
     flipped_of_128 = F.coalesce(F.bit_count(flipped.bitwiseXOR(high)) + F.bit_count(high), F.lit(0))
-    by_length = F.least(own("size"), other("size"))
-    by_position = F.least(own("size") - own("position"), other("size") - other("position"))
+    by_length = F.least("size", _other("size"))
+    by_position = F.least(F.col("size") - F.col("position"), _other("size") - _other("position"))
     return (
         _is_similar(F.shiftright(sizes - F.bit_count(flipped), 1), sizes, threshold)
         & _is_similar(by_length, sizes, threshold)
@@ -160,33 +158,53 @@ def _with_first(rows: DataFrame, keys: tuple[str, ...], fields: tuple[str, ...])
 def _entries(summaries: DataFrame) -> DataFrame:
     """One row per prefix word, as ``bucket``."""
     words = summaries.select("*", F.posexplode("prefix").alias("position", "bucket"))
-    return words.select(*_ENTRY, "bucket")
+    return words.drop("digest", "prefix")
+
+
+def _only_at(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    return rows.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
 
 def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> DataFrame:
-    """The entries that have a plausible partner, and all those of crowded words."""
-    entries = _entries(distinct)
+    """The entries that have a plausible partner, and all those of crowded words.
+
+    The shorter line of a pair needs only about half its prefix. It is filed under each ``octave``
+    of sizes that a longer partner can have.
+    """
     probes = _entries(distinct.where(F.pmod("digest", _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
-    uncrowded = (crowds.outside(entries) if crowds else entries).hint("merge")
-    # With aliases instead of renamed columns, both sides are one plan and share their shuffle.
-    own, other = (lambda name: F.col(f"own.{name}")), (lambda name: F.col(f"other.{name}"))
-    elsewhere = (own("doc") != other("doc")) | (own("line_no") != other("line_no"))
-    meet = (own("bucket") == other("bucket")) & _passes_filters(threshold, own, other) & elsewhere
-    suspects = uncrowded.alias("own").join(uncrowded.alias("other"), meet, "left_semi")
-    return suspects.unionByName(crowds.inside(entries)) if crowds else suspects
-
-
-def _only_at(rows: DataFrame, places: DataFrame, count: int) -> DataFrame:
-    return rows.join(broadcast_if_few(places, count), places.columns, "left_semi")
+    size, (least, whole) = F.col("size").cast("long"), threshold.as_integer_ratio()
+    keys = ["bucket", "octave"]
+
+    def entries(octave: Column, prefix: Column) -> DataFrame:
+        rows = _entries(distinct.withColumn("prefix", prefix).withColumn("octave", octave))
+        return crowds.outside(rows) if crowds else rows
+
+    def partnered(rows: DataFrame, others: DataFrame, in_order: Column) -> DataFrame:
+        elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
+        # One small positive number as the key lets Spark sort by radix, in few passes.
+        meet = sum(map(F.col, keys), 2**31) == sum(map(_other, keys), 2**31)
+        condition = meet & _passes_filters(threshold) & in_order & elsewhere
+        return rows.join(_as_other(others).hint("merge"), condition, "left_semi")
+
+    octave = F.floor(F.log2(size))
+    octaves = F.explode(F.sequence(octave, F.floor(F.log2(F.floor(size * whole / least)))))
+    half_prefix = F.floor(size * (whole - least) / (whole + least)).cast("int") + 1
+    filed = entries(octaves, F.slice("prefix", 1, half_prefix))
+    longer = partnered(entries(octave, F.col("prefix")), filed, size >= _other("size"))
+    longer = materialize(longer)
+    met = materialize(longer.select(keys).distinct())
+    shorter = partnered(_only_at(filed, met, met.count()), longer, size <= _other("size"))
+    suspects = longer.unionByName(shorter).drop("octave").distinct()
+    return suspects.unionByName(crowds.inside(_entries(distinct))) if crowds else suspects
 
 
 def _word_sets(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     """The distinct words of the suspects' lines."""
     places = materialize(suspects.select(*_PLACE).distinct())
     count = places.count()
-    lines = _only_at(_lines(_only_at(texts, places.select("doc"), count)), places, count)
-    return lines.withColumn("words", F.array_except("words", F.array(F.lit(""))))
+    lines = _lines(_only_at(texts, places.select("doc"), count))
+    return _only_at(lines, places, count).select(*_PLACE, _words())
 
 
 def _near_copies(
@@ -225,11 +243,12 @@ def _repeated_lines(
     texts: DataFrame, threshold: Fraction, min_words: int, block_lines: int
 ) -> DataFrame:
     """The places of all lines that are similar to an earlier line."""
-    with stored_briefly(_hashed(_lines(texts)), "line-tokens") as hashed:
+    with cached(_tokens(_lines(texts))) as hashed:
         summaries = stored(_summaries(hashed, threshold), "line-summaries")
     marked = _with_first(summaries.where(F.col("size") >= min_words), _CONTENT, _PLACE)
     is_copy = F.coalesce(_is_later(), F.lit(False))
-    suspects = stored(_suspects(marked.where(~is_copy), threshold, block_lines), "line-suspects")
+    distinct = marked.where(~is_copy).select(summaries.columns)
+    suspects = stored(_suspects(distinct, threshold, block_lines), "line-suspects")
     near_copies = _near_copies(texts, suspects, threshold, block_lines)
     return marked.where(is_copy).select(*_PLACE).union(near_copies)
 
