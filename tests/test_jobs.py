@@ -93,6 +93,13 @@ def test_a_replay_commits_each_day_that_is_large_enough(spark, folder, source, d
     assert [leg.count() for leg in legs] == [314, 1]
 
 
+def test_an_empty_archive_is_replayed_as_nothing(spark, folder, devices):
+    source, replay = JsonArchive(spark, f"{folder}/archive"), Replay(spark, folder)
+    source.add(frame(spark, [], schemas.ARCHIVE_RECORDS))
+    replay.run(source, devices)
+    assert replay.messages.read().isEmpty()
+
+
 @pytest.mark.parametrize("small_slice", [0, 1000])
 def test_a_chosen_device_is_replayed_in_time_order(
     strained, folder, source, devices, monkeypatch, small_slice

@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from tremorwatch import schemas
 from tremorwatch.functions.times import is_epoch, second_of, utc_date
@@ -20,13 +19,6 @@ _UNDATED = "undated"
 _STORED = schemas.struct_of(
     schemas.ARCHIVE_RECORDS, unparsed=schemas.STRING, **dict.fromkeys(_FOLDERS, schemas.STRING)
 )
-_FILES = schemas.struct_of(
-    path=schemas.STRING,
-    modificationTime=schemas.TIMESTAMP,
-    length=schemas.LONG,
-    content=BinaryType(),
-    **dict.fromkeys(_FOLDERS, schemas.STRING),
-)
 
 
 def _day_text(time: Column | datetime) -> Column:
@@ -79,7 +71,10 @@ class JsonArchive:
 
     def bytes_per_day(self, country: str, period: Period) -> dict[datetime, int]:
         """The size of the dated folders that :meth:`read` opens, by their last day, in order."""
-        files = self.spark.read.load(self.path, "binaryFile", _FILES)
+        files = self.spark.read.load(self.path, "binaryFile")
+        if "days" not in files.columns:
+            return {}
+        files = files.withColumns({name: F.col(name).cast("string") for name in _FOLDERS})
         dated = _in_folders_for(files, country, period).where(F.col("days") != _UNDATED)
         sizes = dated.groupBy(F.substring_index("days", "_", -1)).sum("length").collect()
         return {utc(day): size for day, size in sorted(sizes)}
