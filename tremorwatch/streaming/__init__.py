@@ -6,4 +6,5 @@ Every job keeps its tables and checkpoints in one folder. ``start`` returns a
 State comes in two kinds. State per device *and time* spreads over tasks by itself and lives in
 Spark's state store. Ordered state per device alone would send a busy device's whole micro-batch to
 one task, so those jobs carry a few rows per device in a table and run the batch operators.
+Windows that must hand back late rows are carried in a table too.
 """
