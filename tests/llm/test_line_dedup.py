@@ -58,5 +58,15 @@ def test_odd_ids_short_lines_and_clashing_columns(spark):
     )
 
 
+def test_repeats_within_the_first_document_and_in_other_spellings_go(spark):
+    texts = ["\n".join(["a b c"] * 300), "A  b C\nd", "a b c"]
+    result = remove_repeated_lines(documents(spark, texts), block_lines=64)
+    assert sorted(map(tuple, result.collect())) == [
+        (0, "a b c", 300, list(range(1, 300))),
+        (1, "d", 2, [0]),
+        (2, "", 1, [0]),
+    ]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

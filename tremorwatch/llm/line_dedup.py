@@ -7,7 +7,7 @@ lose a match, and are then verified on their words.
 
 A line goes as soon as it has one earlier match, so the join is arranged to stop there:
 
-1. Copies of a line are folded into the first of them.
+1. Exact copies of an earlier line go at once, and are not indexed.
 2. Semi joins on prefix words find the suspects: lines with any partner that passes the filters.
 3. Each suspect is verified against the first holder of each of its prefix words. That settles
    nearly all of a group of near copies with a few comparisons per line.
@@ -27,7 +27,7 @@ from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.session import broadcast_if_few, cached, materialize, stored
 
 _PLACE = ("doc", "line_no")
-_CONTENT = ("digest", "bits")
+_CONTENT = ("digest", "checksum")
 _ENTRY = (*_PLACE, "size", "bits", "high_bits", "position")
 
 # Words are counted in slots, by this many leading bits of their hash, so that the table of
@@ -45,22 +45,24 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The distinct words of a ``line`` in lower case, as 64-bit hashes."""
+    """The distinct words of a ``line`` in lower case."""
     spaced = F.lower("line")
     for blank in "\t\r":
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    hashes = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)))
-    return F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("words")
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
-    """Per line, a 32-bit token for each distinct word, and a digest of them all.
+    """Per line, 96 bits that identify its text, and a 32-bit token for each distinct word.
 
     Two words with one token can only make a line pass the filters more easily.
     """
-    tokens = F.transform("words", lambda word: F.shiftright(word, 32).cast("int")).alias("tokens")
-    worded = lines.select(*_PLACE, _words())
-    return worded.select(*_PLACE, F.xxhash64("words").alias("digest"), tokens)
+    return lines.select(
+        *_PLACE,
+        F.xxhash64("line").alias("digest"),
+        F.hash("line").alias("checksum"),
+        F.transform(_words(), lambda word: F.hash(word)).alias("tokens"),
+    ).withColumn("size", F.size("tokens"))
 
 
 def _rarity_masks(hashed: DataFrame) -> Column:
@@ -82,20 +84,21 @@ def _parity(bit: str) -> Column:
     return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, token))")
 
 
-def _summaries(hashed: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per line, its number of distinct words, their digest and bitmaps, and its prefix."""
-    masks = _rarity_masks(hashed)
+def _summaries(marked: DataFrame, masks: Column, threshold: Fraction) -> DataFrame:
+    """Each line with its bitmaps and its prefix in place of its tokens."""
 
     def ranked(token: Column) -> Column:
-        return token.bitwiseXOR(F.get(masks, F.shiftrightunsigned(token, _OTHER_BITS)))
+        mask = F.get(masks, F.shiftrightunsigned(token, _OTHER_BITS))
+        # No mask is null. Once Spark knows that, it sorts the tokens without boxing them.
+        return token.bitwiseXOR(F.coalesce(mask, F.lit(0)))
 
-    size = F.size("tokens")
+    size = F.col("size")
     spare = size.cast("long") * (threshold.denominator - threshold.numerator)
     prefix_size = F.floor(spare / threshold.denominator).cast("int") + 1
-    return hashed.select(
+    return marked.select(
         *_PLACE,
-        "digest",
-        size.alias("size"),
+        "is_copy",
+        "size",
         _parity("1L").alias("bits"),
         F.when(size > _SHORT_LINE, _parity("bigint(getbit(token, 6))")).alias("high_bits"),
         F.slice(F.sort_array(F.transform("tokens", ranked)), 1, prefix_size).alias("prefix"),
@@ -137,13 +140,14 @@ def _is_later() -> Column:
     return (F.col("doc") > _other("doc")) | (same_doc & (F.col("line_no") > _other("line_no")))
 
 
-def _with_first(rows: DataFrame, keys: tuple[str, ...], fields: tuple[str, ...]) -> DataFrame:
-    """Add the ``fields`` of the first line with the same ``keys``, where several have them."""
-    firsts = materialize(
-        rows.groupBy(*keys)
-        .agg(F.min(F.struct(*fields)).alias("first"), F.count("*").alias("lines"))
-        .where("lines > 1")
-    )
+def _shared(rows: DataFrame, keys: tuple[str, ...], first: Column) -> DataFrame:
+    """The ``keys`` that several ``lines`` have, with the aggregate ``first``."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("lines"), first)
+    return materialize(groups.where("lines > 1"))
+
+
+def _with_first(rows: DataFrame, keys: tuple[str, ...], firsts: DataFrame) -> DataFrame:
+    """Add the fields of the ``first`` line with the same ``keys``, where several have them."""
     return join_lookup(
         rows,
         _as_other(firsts.select(*keys, "first.*"), *keys),
@@ -155,10 +159,24 @@ def _with_first(rows: DataFrame, keys: tuple[str, ...], fields: tuple[str, ...])
     )
 
 
+def _mark_copies(hashed: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether an earlier line has the same text. Copies lose their tokens."""
+    # Spark would sort all lines to find a least place. Document and line number need no sort.
+    repeated = _shared(hashed, _CONTENT, F.min("doc").alias("doc"))
+    places, keys = hashed.select(*_CONTENT, *_PLACE), [*_CONTENT, "doc"]
+    in_first_doc = join_lookup(places, repeated, keys, repeated.count(), has_copies=False)
+    first = F.struct("doc", F.min("line_no").alias("line_no")).alias("first")
+    firsts = materialize(in_first_doc.groupBy(repeated.columns).agg(first))
+    is_copy = F.coalesce(_is_later(), F.lit(False))
+    return _with_first(hashed, _CONTENT, firsts).select(
+        *_PLACE, "size", is_copy.alias("is_copy"), F.when(~is_copy, F.col("tokens")).alias("tokens")
+    )
+
+
 def _entries(summaries: DataFrame) -> DataFrame:
     """One row per prefix word, as ``bucket``."""
     words = summaries.select("*", F.posexplode("prefix").alias("position", "bucket"))
-    return words.drop("digest", "prefix")
+    return words.drop("prefix")
 
 
 def _only_at(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
@@ -171,10 +189,11 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     The shorter line of a pair needs only about half its prefix. It is filed under each ``octave``
     of sizes that a longer partner can have.
     """
-    probes = _entries(distinct.where(F.pmod("digest", _PROBE_STEP) == 0))
+    probes = _entries(distinct.where(F.pmod(F.hash(*_PLACE), _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
     size, (least, whole) = F.col("size").cast("long"), threshold.as_integer_ratio()
-    keys = ["bucket", "octave"]
+    # One small positive number as the key lets Spark sort by radix, in few passes.
+    key, other_key = (2**31 + side("bucket") + side("octave") for side in (F.col, _other))
 
     def entries(octave: Column, prefix: Column) -> DataFrame:
         rows = _entries(distinct.withColumn("prefix", prefix).withColumn("octave", octave))
@@ -182,9 +201,7 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
 
     def partnered(rows: DataFrame, others: DataFrame, in_order: Column) -> DataFrame:
         elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
-        # One small positive number as the key lets Spark sort by radix, in few passes.
-        meet = sum(map(F.col, keys), 2**31) == sum(map(_other, keys), 2**31)
-        condition = meet & _passes_filters(threshold) & in_order & elsewhere
+        condition = (key == other_key) & _passes_filters(threshold) & in_order & elsewhere
         return rows.join(_as_other(others).hint("merge"), condition, "left_semi")
 
     octave = F.floor(F.log2(size))
@@ -193,18 +210,23 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     filed = entries(octaves, F.slice("prefix", 1, half_prefix))
     longer = partnered(entries(octave, F.col("prefix")), filed, size >= _other("size"))
     longer = materialize(longer)
-    met = materialize(longer.select(keys).distinct())
-    shorter = partnered(_only_at(filed, met, met.count()), longer, size <= _other("size"))
+    # Only entries within reach of the sizes that met under their key can be the shorter partner.
+    reach = F.min(size * least).alias("lowest"), F.max(size * whole).alias("highest")
+    met = materialize(longer.groupBy(key.alias("met")).agg(*reach))
+    in_reach = (key == F.col("met")) & (size * whole).between(F.col("lowest"), F.col("highest"))
+    reached = filed.join(broadcast_if_few(met, met.count()), in_reach, "left_semi")
+    shorter = partnered(reached, longer, size <= _other("size"))
     suspects = longer.unionByName(shorter).drop("octave").distinct()
     return suspects.unionByName(crowds.inside(_entries(distinct))) if crowds else suspects
 
 
 def _word_sets(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The distinct words of the suspects' lines."""
+    """The distinct words of the suspects' lines, as 64-bit hashes."""
     places = materialize(suspects.select(*_PLACE).distinct())
     count = places.count()
     lines = _lines(_only_at(texts, places.select("doc"), count))
-    return _only_at(lines, places, count).select(*_PLACE, _words())
+    words = F.transform(_words(), lambda word: F.xxhash64(word)).alias("words")
+    return _only_at(lines, places, count).select(*_PLACE, words)
 
 
 def _near_copies(
@@ -226,7 +248,8 @@ def _near_copies(
         similar = _is_similar(shared, F.size("words") + F.size(_other("words")), threshold)
         return pairs.join(own, list(_PLACE)).where(similar).select(*_PLACE).distinct()
 
-    settled = materialize(matched(_with_first(suspects, ("bucket",), _ENTRY)))
+    holders = _shared(suspects, ("bucket",), F.min(F.struct(*_ENTRY)).alias("first"))
+    settled = materialize(matched(_with_first(suspects, ("bucket",), holders)))
     # Settled lines stay as partners for the others, but needn't meet each other.
     family = broadcast_if_few(settled.withColumn("family", F.lit(0)), settled.count())
     members = suspects.join(family, list(_PLACE), "left")
@@ -244,13 +267,12 @@ def _repeated_lines(
 ) -> DataFrame:
     """The places of all lines that are similar to an earlier line."""
     with cached(_tokens(_lines(texts))) as hashed:
-        summaries = stored(_summaries(hashed, threshold), "line-summaries")
-    marked = _with_first(summaries.where(F.col("size") >= min_words), _CONTENT, _PLACE)
-    is_copy = F.coalesce(_is_later(), F.lit(False))
-    distinct = marked.where(~is_copy).select(summaries.columns)
+        marked = _mark_copies(hashed.where(F.col("size") >= min_words))
+        summaries = stored(_summaries(marked, _rarity_masks(hashed), threshold), "line-summaries")
+    distinct = summaries.where("NOT is_copy").drop("is_copy")
     suspects = stored(_suspects(distinct, threshold, block_lines), "line-suspects")
     near_copies = _near_copies(texts, suspects, threshold, block_lines)
-    return marked.where(is_copy).select(*_PLACE).union(near_copies)
+    return summaries.where("is_copy").select(*_PLACE).union(near_copies)
 
 
 def remove_repeated_lines(
