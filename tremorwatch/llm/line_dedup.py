@@ -192,31 +192,33 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     probes = _entries(distinct.where(F.pmod(F.hash(*_PLACE), _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
     size, (least, whole) = F.col("size").cast("long"), threshold.as_integer_ratio()
-    # One small positive number as the key lets Spark sort by radix, in few passes.
-    key, other_key = (2**31 + side("bucket") + side("octave") for side in (F.col, _other))
+    key = F.col("key")
 
     def entries(octave: Column, prefix: Column) -> DataFrame:
         rows = _entries(distinct.withColumn("prefix", prefix).withColumn("octave", octave))
-        return crowds.outside(rows) if crowds else rows
+        rows = crowds.outside(rows) if crowds else rows
+        # One small positive number for both keeps the rows narrow, and lets Spark sort by radix.
+        return rows.withColumn("key", F.col("octave") + 2**31 + F.col("bucket")).drop("octave")
 
     def partnered(rows: DataFrame, others: DataFrame, in_order: Column) -> DataFrame:
         elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
-        condition = (key == other_key) & _passes_filters(threshold) & in_order & elsewhere
+        condition = (key == _other("key")) & _passes_filters(threshold) & in_order & elsewhere
         return rows.join(_as_other(others).hint("merge"), condition, "left_semi")
 
     octave = F.floor(F.log2(size))
     octaves = F.explode(F.sequence(octave, F.floor(F.log2(F.floor(size * whole / least)))))
     half_prefix = F.floor(size * (whole - least) / (whole + least)).cast("int") + 1
     filed = entries(octaves, F.slice("prefix", 1, half_prefix))
-    longer = partnered(entries(octave, F.col("prefix")), filed, size >= _other("size"))
-    longer = materialize(longer)
+    probing = entries(octave, F.col("prefix")).drop("bucket")
+    bucket = (key - octave - 2**31).cast("int").alias("bucket")
+    longer = materialize(partnered(probing, filed, size >= _other("size"))).select("*", bucket)
     # Only entries within reach of the sizes that met under their key can be the shorter partner.
     reach = F.min(size * least).alias("lowest"), F.max(size * whole).alias("highest")
     met = materialize(longer.groupBy(key.alias("met")).agg(*reach))
     in_reach = (key == F.col("met")) & (size * whole).between(F.col("lowest"), F.col("highest"))
     reached = filed.join(broadcast_if_few(met, met.count()), in_reach, "left_semi")
     shorter = partnered(reached, longer, size <= _other("size"))
-    suspects = longer.unionByName(shorter).drop("octave").distinct()
+    suspects = longer.unionByName(shorter).drop("key").distinct()
     return suspects.unionByName(crowds.inside(_entries(distinct))) if crowds else suspects
 
 
