@@ -19,7 +19,7 @@ from __future__ import annotations
 import json
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorwatch.llm.tiles import TILE, in_tiles
@@ -183,6 +183,14 @@ def _only_at(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     return rows.join(broadcast_if_few(keys, count), keys.columns, "left_semi")
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished steps before the next ones fill the disks.
+
+    It does so only once their plans are garbage collected, which can otherwise take half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> DataFrame:
     """The entries that have a plausible partner, and all those of crowded words.
 
@@ -191,6 +199,7 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     """
     probes = _entries(distinct.where(F.pmod(F.hash(*_PLACE), _PROBE_STEP) == 0))
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
+    _release_shuffles(distinct.sparkSession)
     size, (least, whole) = F.col("size").cast("long"), threshold.as_integer_ratio()
     key = F.col("key")
 
@@ -217,6 +226,7 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     met = materialize(longer.groupBy(key.alias("met")).agg(*reach))
     in_reach = (key == F.col("met")) & (size * whole).between(F.col("lowest"), F.col("highest"))
     reached = filed.join(broadcast_if_few(met, met.count()), in_reach, "left_semi")
+    _release_shuffles(distinct.sparkSession)
     shorter = partnered(reached, longer, size <= _other("size"))
     suspects = longer.unionByName(shorter).drop("key").distinct()
     return suspects.unionByName(crowds.inside(_entries(distinct))) if crowds else suspects
@@ -273,6 +283,7 @@ def _repeated_lines(
         summaries = stored(_summaries(marked, _rarity_masks(hashed), threshold), "line-summaries")
     distinct = summaries.where("NOT is_copy").drop("is_copy")
     suspects = stored(_suspects(distinct, threshold, block_lines), "line-suspects")
+    _release_shuffles(texts.sparkSession)
     near_copies = _near_copies(texts, suspects, threshold, block_lines)
     return summaries.where("is_copy").select(*_PLACE).union(near_copies)
 
