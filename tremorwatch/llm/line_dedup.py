@@ -46,10 +46,11 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _words() -> Column:
     """The distinct words of a ``line`` in lower case."""
-    spaced = F.lower("line")
-    for blank in "\t\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
+    line = F.col("line")
+    # Few lines have other blanks than spaces, and looking for them is cheaper than replacing them.
+    has_others = line.contains("\t") | line.contains("\r")
+    spaced = F.when(has_others, F.regexp_replace(line, "[\t\r]", " ")).otherwise(line)
+    return F.array_remove(F.array_distinct(F.split(F.lower(spaced), " ")), "")
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
