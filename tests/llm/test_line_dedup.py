@@ -6,7 +6,9 @@ import pytest
 
 from tests.helpers import bag, frame
 from tests.llm.samples import DOCS, ODD_TEXTS, documents, edited, prose, vocabulary
+from tremorwatch.llm import line_dedup
 from tremorwatch.llm.line_dedup import remove_repeated_lines
+from tremorwatch.session import materialize
 
 
 def cleaned(texts, percent):
@@ -68,5 +70,19 @@ def test_repeats_within_the_first_document_and_in_other_spellings_go(spark):
     ]
 
 
+def test_both_sides_of_the_prefix_join_read_one_shuffle(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        result = materialize(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    remove_repeated_lines(documents(spark, ["a b c d e", "a b c d"]))
+    assert any(re.search(r"ReusedExchange .*hashpartitioning\(key#", plan) for plan in plans)
+    assert not any(re.search("Python|Pandas", plan) for plan in plans)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

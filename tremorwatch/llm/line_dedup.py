@@ -22,6 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tremorwatch.functions.arrays import evaluated_once
 from tremorwatch.llm.tiles import TILE, in_tiles
 from tremorwatch.operators.crowds import find_crowds, join_lookup
 from tremorwatch.session import broadcast_if_few, cached, materialize, stored
@@ -38,6 +39,8 @@ _OTHER_BITS = 32 - _SLOT_BITS
 _SHORT_LINE = 64
 # Crowded prefix words are recognised in one line of so many. That shapes only the plan.
 _PROBE_STEP = 32
+# The low bits of a join key, which hold the binary logarithm of a line's size.
+_OCTAVE_BITS = 6
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -202,34 +205,42 @@ def _suspects(distinct: DataFrame, threshold: Fraction, block_lines: int) -> Dat
     crowds = find_crowds(probes, ["bucket"], block_lines // _PROBE_STEP)
     _release_shuffles(distinct.sparkSession)
     size, (least, whole) = F.col("size").cast("long"), threshold.as_integer_ratio()
-    key = F.col("key")
-
-    def entries(octave: Column, prefix: Column) -> DataFrame:
-        rows = _entries(distinct.withColumn("prefix", prefix).withColumn("octave", octave))
-        rows = crowds.outside(rows) if crowds else rows
+    key, octave = F.col("key"), F.floor(F.log2(size))
+    octaves = F.explode(F.sequence(octave, F.floor(F.log2(F.floor(size * whole / least)))))
+    half_prefix = F.floor(size * (whole - least) / (whole + least)).cast("int") + 1
+    needed = F.when(F.col("octave") == octave, F.size("prefix")).otherwise(half_prefix)
+    entries = (
+        distinct.withColumn("octave", octaves)
+        .withColumn("prefix", F.slice("prefix", 1, needed))
+        .transform(_entries)
+        .transform(lambda rows: crowds.outside(rows) if crowds else rows)
         # One small positive number for both keeps the rows narrow, and lets Spark sort by radix.
-        return rows.withColumn("key", F.col("octave") + 2**31 + F.col("bucket")).drop("octave")
+        .withColumn("key", F.shiftleft(F.col("bucket") + 2**31, _OCTAVE_BITS) + F.col("octave"))
+        .drop("bucket", "octave")
+    )
+    is_filed = F.col("position") < half_prefix
+    in_own_octave = F.expr(f"shiftright(bigint(size), int(key % {2**_OCTAVE_BITS})) > 0")
 
     def partnered(rows: DataFrame, others: DataFrame, in_order: Column) -> DataFrame:
         elsewhere = (F.col("doc") != _other("doc")) | (F.col("line_no") != _other("line_no"))
         condition = (key == _other("key")) & _passes_filters(threshold) & in_order & elsewhere
         return rows.join(_as_other(others).hint("merge"), condition, "left_semi")
 
-    octave = F.floor(F.log2(size))
-    octaves = F.explode(F.sequence(octave, F.floor(F.log2(F.floor(size * whole / least)))))
-    half_prefix = F.floor(size * (whole - least) / (whole + least)).cast("int") + 1
-    filed = entries(octaves, F.slice("prefix", 1, half_prefix))
-    probing = entries(octave, F.col("prefix")).drop("bucket")
-    bucket = (key - octave - 2**31).cast("int").alias("bucket")
-    longer = materialize(partnered(probing, filed, size >= _other("size"))).select("*", bucket)
+    def side(belongs: Column) -> DataFrame:
+        # Both sides read one shuffle, as long as their filters aren't pushed below it.
+        marked = entries.repartition("key").withColumn("belongs", evaluated_once(belongs))
+        return marked.where("belongs").drop("belongs")
+
+    longer = materialize(partnered(side(in_own_octave), side(is_filed), size >= _other("size")))
     # Only entries within reach of the sizes that met under their key can be the shorter partner.
     reach = F.min(size * least).alias("lowest"), F.max(size * whole).alias("highest")
     met = materialize(longer.groupBy(key.alias("met")).agg(*reach))
     in_reach = (key == F.col("met")) & (size * whole).between(F.col("lowest"), F.col("highest"))
-    reached = filed.join(broadcast_if_few(met, met.count()), in_reach, "left_semi")
+    reached = entries.join(broadcast_if_few(met, met.count()), is_filed & in_reach, "left_semi")
     _release_shuffles(distinct.sparkSession)
     shorter = partnered(reached, longer, size <= _other("size"))
-    suspects = longer.unionByName(shorter).drop("key").distinct()
+    bucket = (F.shiftright(key, _OCTAVE_BITS) - 2**31).cast("int").alias("bucket")
+    suspects = longer.unionByName(shorter).select(*_ENTRY, bucket).distinct()
     return suspects.unionByName(crowds.inside(_entries(distinct))) if crowds else suspects
 
 
