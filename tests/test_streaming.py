@@ -357,6 +357,47 @@ def test_a_backlog_is_stored_and_logged_once_in_bounded_reads(spark, awkward_fol
     assert kept == bag(data.result_messages, "sequence_no")
 
 
+def test_many_reads_share_their_jobs_but_are_stored_one_by_one(spark, folder):
+    loader = BacklogLoader(spark, folder, read_limit=2)
+    fed = HandFed(loader, schemas.RESULT_MESSAGES)
+    with fed.running:
+        fed.send(*(warning_message(number, "a") for number in range(24)))
+        batches = fed.running.queries[0].recentProgress
+    assert sum(batch.numInputRows > 0 for batch in batches) == 1
+    assert loader.progress.load_ids() == loader.warnings.load_ids()
+    loads = map(loader.warnings.read_load, loader.warnings.load_ids())
+    assert [sorted(rows_of(load, "id", "sequence_no")) for load in loads] == [
+        [(n + 1, n), (n + 2, n + 1)] for n in range(0, 24, 2)
+    ]
+
+
+def test_a_crash_between_the_reads_of_a_turn_loses_and_repeats_nothing(spark, folder):
+    database = Database.embedded(spark, f"{folder}/database")
+
+    def started():
+        job = BacklogLoader(spark, folder, read_limit=2, database=database, read_ahead=3)
+        return job, HandFed(job, schemas.RESULT_MESSAGES)
+
+    loader, fed = started()
+    with crash_on_commit("rejected_results"), fed.running:
+        fed.send(*(warning_message(n, None if n == 3 else "a") for n in range(9)))
+    assert rows_of(loader.progress.read(), "read_no") == [(1,)]
+    loader, fed = started()
+    with fed.running:
+        fed.running.catch_up()
+    assert sorted(rows_of(loader.progress.read().drop("stream_name"))) == [
+        (1, 2, 2, 0, 1, 7000),
+        (2, 2, 1, 1, 3, 5000),
+        (3, 2, 2, 0, 5, 3000),
+        (4, 2, 2, 0, 7, 1000),
+        (5, 1, 1, 0, 8, 0),
+    ]
+    stored = sorted(rows_of(loader.warnings.read(), "id", "sequence_no"))
+    assert stored == list(enumerate([0, 1, 2, 4, 5, 6, 7, 8], 1))
+    assert bag(database.read(messages.WARNINGS), "id") == bag(loader.warnings.read(), "id")
+    assert rows_of(loader.rejected.read(), "payload") == [(warning_message(3, None)[2],)]
+
+
 def test_a_read_limit_leaves_a_stateful_result_as_it_is(spark, awkward_folder, folder):
     data, job = Captures(spark, awkward_folder), readings.StaggerPeaks(spark, folder)
     job.read_limit = ReadLimit(6000)

@@ -55,6 +55,11 @@ class ServingTable(Table):
             self.append(numbered, load_id, presorted=True)
             self._numbered_load = load_id
 
+    def add_staged(self, folder: str, load_id: str) -> None:
+        """Append a staged folder whose rows have the ids that follow the stored ones."""
+        self.adopt(folder, load_id)
+        self._numbered_load = load_id
+
     def refill(self, rows: DataFrame, load_id: str) -> None:
         """Replace the table's content, with ids from 1."""
         self.replace(self.with_ids(rows, 1), load_id, presorted=True)

@@ -154,6 +154,15 @@ class Table:
 
         self.merge(rows, load_id, combine)
 
+    def stage(self, rows: DataFrame, part: str) -> dict[int, str]:
+        """Write many loads in one pass: a hidden folder per value of the integer column ``part``.
+
+        Readers see none of them until it is given to :meth:`adopt`. The rows are not shuffled.
+        """
+        staged = self._write_hidden(rows, presorted=True, parts=[part])
+        names = (name.partition("=") for name in Folder(self.spark, staged).names())
+        return {int(value): f"{staged}/{part}={value}" for key, _, value in names if key == part}
+
     def adopt(self, folder: str, load_id: str, is_own: bool = False) -> None:
         """Append a folder of finished Parquet files by renaming it; ``is_own`` if just written."""
         load = self._commit(folder, _APPEND, load_id)
@@ -228,7 +237,14 @@ class Table:
             raise ValueError(f"a load id may hold only letters, digits, _ and -, got {load_id!r}")
         if self.has_load(load_id):
             return
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        staged = self._write_hidden(rows, presorted)
+        for day in days:
+            Folder(self.spark, staged).create(f"{DAY}={day or _NO_DAY}")
+        self._written_here.append(self._commit(staged, mode, load_id))
+
+    def _write_hidden(self, rows: DataFrame, presorted: bool, parts: Sequence[str] = ()) -> str:
+        declared = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        typed = rows.select(*declared, *parts)
         # Folder names must be ASCII to survive every file system and locale.
         typed = typed.withColumns({name: F.url_encode(name) for name in self._divided_by})
         if self._day_of:
@@ -237,10 +253,8 @@ class Table:
             # One file per small folder, while a large folder is still split over many tasks.
             typed = typed.hint("rebalance", *self._partitions)
         staged = f"{self.path}/_staged-{uuid.uuid4().hex}"
-        typed.write.partitionBy(*self._partitions).parquet(staged)
-        for day in days:
-            Folder(self.spark, staged).create(f"{DAY}={day or _NO_DAY}")
-        self._written_here.append(self._commit(staged, mode, load_id))
+        typed.write.partitionBy(*parts, *self._partitions).parquet(staged)
+        return staged
 
     def _commit(self, staged: str, mode: str, load_id: str) -> _Load:
         with self._lock:

@@ -17,36 +17,47 @@ from pyspark.sql.types import StructType
 from tremorwatch.functions.times import floor_div
 from tremorwatch.operators.crowds import join_lookup
 from tremorwatch.operators.ordered import number_rows
-from tremorwatch.schemas import TIMESTAMP, struct_of
+from tremorwatch.schemas import LONG, TIMESTAMP, struct_of
 from tremorwatch.session import materialize
 from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.tables import Table, new_load_id
 
-# With a limit per stream, each row tells the newest arrival that was waiting in its stream.
+# With a limit per stream, each row tells the newest arrival that was waiting in its stream, and
+# which read of its turn it belongs to, from 0.
 NEWEST = "newest_waiting"
+READ = "read_in_turn"
 
 _ORDER = ("ingest_time", "sequence_no", "id")
 
 
 @dataclass(frozen=True)
 class ReadLimit:
-    """At most so many ``rows`` per micro-batch: of the whole feed, or of each ``stream_name``."""
+    """At most so many ``rows`` per read: of the whole feed, or of each ``stream_name``.
+
+    A turn is one micro-batch and one read, unless the job stores each ``READ`` of a stream on its
+    own. Such a job may take several ``reads_per_turn``.
+    """
 
     rows: int
     per_stream: bool = False
+    reads_per_turn: int = 1
 
     def __post_init__(self) -> None:
         if self.rows < 1:
             raise ValueError(f"a read limit must be at least 1, got {self.rows}")
+        if self.reads_per_turn < 1 or (self.reads_per_turn > 1 and not self.per_stream):
+            raise ValueError("a turn holds one read, or more if the limit is per stream")
 
     def in_turns(self, backlog: DataFrame) -> DataFrame:
         keys = ["stream_name"] if self.per_stream else []
         order = [name for name in _ORDER if name in backlog.columns]
         numbered = number_rows(backlog, keys, order, "turn", first=0)
+        per_turn = self.rows * self.reads_per_turn
         if self.per_stream:
             newest = materialize(backlog.groupBy(*keys).agg(F.max("ingest_time").alias(NEWEST)))
             numbered = join_lookup(numbered, newest, keys, newest.count(), "left", has_copies=False)
-        return numbered.withColumn("turn", floor_div(F.col("turn"), self.rows))
+            numbered = numbered.withColumn(READ, floor_div(F.col("turn") % per_turn, self.rows))
+        return numbered.withColumn("turn", floor_div(F.col("turn"), per_turn))
 
 
 class Inbox:
@@ -55,7 +66,7 @@ class Inbox:
     def __init__(
         self, spark: SparkSession, folder: str, rows: StructType, limit: ReadLimit
     ) -> None:
-        schema = struct_of(rows, **{NEWEST: TIMESTAMP}) if limit.per_stream else rows
+        schema = struct_of(rows, **{NEWEST: TIMESTAMP, READ: LONG}) if limit.per_stream else rows
         self._table = Table(spark, f"{folder}/inbox", schema)
         self._waiting = Folder(spark, f"{folder}/waiting")
         self._limit = limit

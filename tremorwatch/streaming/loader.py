@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tremorwatch.jobs import quarantine
 from tremorwatch.operators import messages
-from tremorwatch.operators.messages import PEAKS, RESULT_KINDS, WARNINGS, ResultKind
+from tremorwatch.operators.messages import PEAKS, WARNINGS, ResultKind
 from tremorwatch.schemas import LONG, STRING, struct_of
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_STREAMS, StreamNames
@@ -19,13 +19,15 @@ from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import is_heartbeat
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.sources.tables import StateTable, Table
-from tremorwatch.streaming.backlog import NEWEST, ReadLimit
+from tremorwatch.streaming.backlog import NEWEST, READ, ReadLimit
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
 
 READING_ORDER = ("ingest_time", "sequence_no")
 
-# The most messages of one stream that a catching-up loader takes at a time.
+# The most messages of one stream that a catching-up loader stores at a time.
 READ_LIMIT = 10_000
+# The most reads of one stream that it prepares side by side.
+READ_AHEAD = 100
 
 _READS = struct_of(stream_name=STRING, read_no=LONG)
 _PROGRESS = struct_of(
@@ -46,6 +48,17 @@ def _last_reads(reads: DataFrame) -> DataFrame:
     return reads.groupBy("stream_name").agg(F.max("read_no").alias("read_no"))
 
 
+def _unstored(table: Table, rows: DataFrame, load_id: str) -> DataFrame:
+    """The rows of those reads of a turn that no earlier attempt has stored in ``table``."""
+    ids = (read_id.rpartition("-") for read_id in table.load_ids())
+    return rows.where(~F.col(READ).isin([int(read) for turn, _, read in ids if turn == load_id]))
+
+
+def _stage_reads(table: Table, rows: DataFrame, load_id: str) -> dict[int, str]:
+    cores = table.spark.sparkContext.defaultParallelism
+    return table.stage(_unstored(table, rows, load_id).repartition(cores, READ), READ)
+
+
 class Loader(StreamingJob):
     """Stores each result message once, in ``peaks``, ``warnings`` or ``rejected``.
 
@@ -83,10 +96,12 @@ class Loader(StreamingJob):
         tables = (self.warnings, self.peaks)
         concurrently(self.spark, *(partial(self._fill, table, batch, load_id) for table in tables))
 
+    def _checked(self, batch: DataFrame, kind: ResultKind) -> DataFrame:
+        routed = messages.routed_to(batch, kind, self._streams)
+        return messages.drop_accepted_text(messages.check_results(routed, kind))
+
     def _fill(self, table: ServingTable, batch: DataFrame, load_id: str) -> None:
-        routed = messages.routed_to(batch, table.kind, self._streams)
-        checked = messages.check_results(routed, table.kind)
-        with cached(messages.drop_accepted_text(checked)) as rows:
+        with cached(self._checked(batch, table.kind)) as rows:
             reason = F.col("reason")
             accepted, rejected = rows.agg(F.count_if(reason.isNull()), F.count(reason)).first()
             if accepted:
@@ -102,6 +117,10 @@ class BacklogLoader(Loader):
 
     Every read adds a row to ``progress``, with its size, its rejects, and how far its last message
     is behind the newest one that was waiting.
+
+    One read is too small to be worth its own Spark jobs, so up to ``read_ahead`` of them are
+    decoded and written to hidden folders side by side. They then enter the tables one by one and
+    in order, and each is logged once it is stored.
     """
 
     def __init__(
@@ -111,28 +130,65 @@ class BacklogLoader(Loader):
         streams: StreamNames = STANDARD_STREAMS,
         read_limit: int = READ_LIMIT,
         database: Database | None = None,
+        read_ahead: int = READ_AHEAD,
     ) -> None:
         super().__init__(spark, folder, streams, database=database)
-        self.read_limit = ReadLimit(read_limit, per_stream=True)
+        self.read_limit = ReadLimit(read_limit, per_stream=True, reads_per_turn=read_ahead)
         self.progress = Table(spark, f"{folder}/progress", _PROGRESS)
         self._last_reads = StateTable(spark, f"{folder}/last_reads", _READS, _last_reads)
 
     def load(self, batch: DataFrame, load_id: str) -> None:
-        super().load(batch, load_id)
-        rejects = (self.rejected.read_load(_rejection_id(load_id, kind)) for kind in RESULT_KINDS)
-        facts = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            [*(rows.select("stream_name", "reason") for rows in rejects), batch],
-            self._last_reads.read(before=load_id),
-        )
+        """Store and log the reads of one turn. A repeat goes on with those that are left."""
+        with (
+            cached(self._checked(batch, WARNINGS)) as warnings,
+            cached(self._checked(batch, PEAKS)) as peaks,
+        ):
+            rejects = messages.rejected(messages.side_by_side(peaks, warnings))
+            numbered = concurrently(
+                self.spark,
+                partial(self._stage_accepted, self.warnings, warnings, load_id),
+                partial(self._stage_accepted, self.peaks, peaks, load_id),
+            )
+            with cached(self._log(batch, rejects, load_id)) as log:
+                refused, logged = concurrently(
+                    self.spark,
+                    partial(_stage_reads, self.rejected, rejects, load_id),
+                    partial(_stage_reads, self.progress, log, load_id),
+                )
+                for read in sorted(logged):
+                    read_id = f"{load_id}-{read}"
+                    for table, folders in zip((self.warnings, self.peaks), numbered):
+                        self._store(table, folders.get(read), read_id)
+                    if read in refused:
+                        self.rejected.adopt(refused[read], read_id)
+                    self.progress.adopt(logged[read], read_id)
+                self._last_reads.update(_last_reads(log), load_id)
+
+    def _stage_accepted(self, table: ServingTable, rows: DataFrame, load_id: str) -> dict[int, str]:
+        accepted = _unstored(table, messages.accepted(rows), load_id)
+        if not (count := accepted.count()):
+            return {}
+        order = (READ, *READING_ORDER)
+        return table.stage(table.with_ids(accepted, table.last_id() + 1, order, count), READ)
+
+    def _store(self, table: ServingTable, staged: str | None, read_id: str) -> None:
+        if staged:
+            table.add_staged(staged, read_id)
+        if self._database and table.has_load(read_id):
+            self._database.write(table.read_load(read_id), table.kind, reset=False)
+
+    def _log(self, batch: DataFrame, rejects: DataFrame, load_id: str) -> DataFrame:
+        reasons = rejects.select("stream_name", READ, "reason")
+        facts = batch.unionByName(reasons, allowMissingColumns=True)
         size, last = F.count("ingest_time"), F.max(F.struct(*READING_ORDER))
-        reads = facts.groupBy("stream_name").agg(
-            (F.coalesce(F.max("read_no"), F.lit(0)) + 1).alias("read_no"),
+        reads = facts.groupBy("stream_name", READ).agg(
             size.alias("message_count"),
             (size - F.count("reason")).alias("stored_count"),
             F.count("reason").alias("rejected_count"),
             last.sequence_no.alias("last_sequence_no"),
             (F.unix_millis(F.max(NEWEST)) - F.unix_millis(last.ingest_time)).alias("behind_ms"),
         )
-        self.progress.append(reads.where("message_count > 0"), load_id)
-        self._last_reads.update(self.progress.read_load(load_id), load_id)
+        earlier = self._last_reads.read(before=load_id).toDF("earlier_stream", "earlier_reads")
+        is_same_stream = F.col("stream_name").eqNullSafe(F.col("earlier_stream"))
+        read_no = F.coalesce("earlier_reads", F.lit(0)) + F.col(READ) + 1
+        return reads.join(earlier, is_same_stream, "left").withColumn("read_no", read_no)
