@@ -83,10 +83,15 @@ def crash_on_commit(table_name: str, after: bool = False) -> Iterator[None]:
 
 
 class Task(NamedTuple):
-    """The rows that a finished task read from Parquet files and from shuffles."""
+    """The rows that a finished task read from Parquet files and shuffles, and what it wrote.
+
+    ``memory_bytes`` is the most that its sorts, joins and aggregates held.
+    """
 
     scanned_rows: int
     shuffled_rows: int
+    written_rows: int
+    memory_bytes: int
 
 
 @contextmanager
@@ -106,4 +111,6 @@ def logged_tasks(spark: SparkSession) -> Iterator[list[Task]]:
     for event in events:
         if metrics := event.get("Task Metrics"):
             scanned = metrics["Input Metrics"]["Records Read"] * (event["Stage ID"] in scans)
-            tasks.append(Task(scanned, metrics["Shuffle Read Metrics"]["Total Records Read"]))
+            shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            written = metrics["Output Metrics"]["Records Written"]
+            tasks.append(Task(scanned, shuffled, written, metrics["Peak Execution Memory"]))

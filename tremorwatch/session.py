@@ -132,6 +132,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the whole session for one block. No result may depend on it."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where Spark can't tell the work from the size of a shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

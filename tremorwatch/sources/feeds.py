@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from tremorwatch.functions.times import DAY, MICROS
 from tremorwatch.schemas import BOOLEAN, struct_of
-from tremorwatch.session import PLAYBACK_ROWS_PER_CORE, setting
+from tremorwatch.session import PLAYBACK_ROWS_PER_CORE, overridden, setting
 from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.tables import Table, new_load_id
 
@@ -26,6 +26,8 @@ HEARTBEAT = "is_heartbeat"
 
 # Spark divides files among tasks by bytes, and a flood of copies has hardly any.
 _ROWS_PER_FILE = 250_000
+# A task keeps a file open per segment. Once it has this many, Spark sorts all its rows instead.
+_OPEN_FILES = 32
 
 
 def with_heartbeats(schema: StructType) -> StructType:
@@ -112,7 +114,8 @@ class Playback:
             staged = f"{folder}/_staged-{new_load_id()}"
             cut = _in_segments(rows, order, segments, final_heartbeat)
             writer = cut.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-            writer.partitionBy("segment").parquet(staged)
+            with overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+                writer.partitionBy("segment").parquet(staged)
             Folder(spark, folder).move_in(staged, "unpublished")
 
     def stream(self) -> DataFrame:
@@ -137,7 +140,9 @@ def _in_segments(rows: DataFrame, order: str, segments: int, final_heartbeat: bo
             F.lit(True).alias(HEARTBEAT),
         )
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-    return rows.withColumn("segment", _cuts_passed(position, cuts))
+    cut = rows.withColumn("segment", _cuts_passed(position, cuts))
+    # With more segments than open files, a shuffle gives each task a bounded part of a few.
+    return cut if len(cuts) + 1 < _OPEN_FILES else cut.hint("rebalance", "segment")
 
 
 def _cuts_passed(position: Column, cuts: list[int]) -> Column:
