@@ -23,3 +23,7 @@ def test_more_segments_than_open_files_keep_all_rows_in_order(spark, folder):
 
 def test_bounded_peaks_do_not_sort_the_capture(spark, awkward_folder):
     assert_copies_without_holding_rows(spark, awkward_folder, streams.stream_peaks)
+
+
+def test_stagger_peaks_do_not_sort_the_capture(spark, awkward_folder):
+    assert_copies_without_holding_rows(spark, awkward_folder, streams.stream_stagger_peaks)
