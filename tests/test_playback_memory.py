@@ -27,3 +27,7 @@ def test_bounded_peaks_do_not_sort_the_capture(spark, awkward_folder):
 
 def test_stagger_peaks_do_not_sort_the_capture(spark, awkward_folder):
     assert_copies_without_holding_rows(spark, awkward_folder, streams.stream_stagger_peaks)
+
+
+def test_the_resend_filter_does_not_sort_the_capture(spark, awkward_folder):
+    assert_copies_without_holding_rows(spark, awkward_folder, streams.stream_dedup_readings)
