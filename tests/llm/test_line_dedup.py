@@ -8,7 +8,7 @@ from tests.helpers import bag, frame
 from tests.llm.samples import DOCS, ODD_TEXTS, documents, edited, prose, vocabulary
 from tremorwatch.llm import line_dedup
 from tremorwatch.llm.line_dedup import remove_repeated_lines
-from tremorwatch.session import materialize
+from tremorwatch.session import materialize, stored
 
 
 def cleaned(texts, percent):
@@ -84,5 +84,19 @@ def test_both_sides_of_the_prefix_join_read_one_shuffle(spark, monkeypatch):
     assert not any(re.search("Python|Pandas", plan) for plan in plans)
 
 
+def test_the_rarity_table_stays_out_of_the_plans(spark, monkeypatch):
+    sizes = {}
+
+    def recorded(rows, label):
+        sizes[label] = len(rows._jdf.queryExecution().executedPlan().toString())
+        return stored(rows, label)
+
+    monkeypatch.setattr(line_dedup, "stored", recorded)
+    settings = spark.conf.getAll
+    remove_repeated_lines(documents(spark, ["a b c d e", "a b c d"]))
+    assert sizes["line-summaries"] < 50_000
+    assert spark.conf.getAll == settings
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

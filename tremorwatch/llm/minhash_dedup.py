@@ -39,7 +39,7 @@ from tremorwatch.llm.links import least_reachable, tile_sides, with_components
 from tremorwatch.llm.tiles import TILE, in_tiles
 from tremorwatch.operators.components import connected_components
 from tremorwatch.operators.crowds import find_crowds, join_lookup
-from tremorwatch.session import broadcast_if_few, lookup_side, materialize, stored
+from tremorwatch.session import broadcast_if_few, lookup_side, materialize, release_finished, stored
 
 # Added to a document's shingles in a tile, so that a block of tiny documents is bounded too.
 _ROW_LOAD = 512
@@ -358,11 +358,14 @@ def near_duplicate_documents(
     members = stored(_shared_buckets(distinct, bands, block_shingles), "bucket-members")
     wanted = lookup_side(members.select("id").distinct())
     sets = stored(_sets(texts.join(wanted, "id", "left_semi"), shingle_words, bands), "shingles")
+    release_finished(docs.sparkSession)
     groups = connected_components(_likely_links(members, sets, exactly))
+    release_finished(docs.sparkSession)
     meetings = _open_meetings(members, sets, groups)
     outlines = _tiles(meetings, sets.select("id", "bitmap", "halves"), block_shingles)
     suspects = _suspects(outlines, bands, exactly)
     in_full = _tiles(suspects, sets.select("id", "shingles"), block_shingles)
+    release_finished(docs.sparkSession)
     remaining = _confirmed_links(in_full, exactly)
 
     links = groups.union(remaining).union(copies.select("id", "leader"))
