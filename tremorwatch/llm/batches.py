@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+# For steps with a fixed cost per slice. The arrays of a slice's words take some 20 times its bytes.
+LARGE_SLICE_BYTES = 2 << 20
 
 # Charged per text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 256
@@ -47,6 +51,34 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end].cast(pa.string())
 
 
+def _release_memory() -> None:
+    """Hand back to the system what Arrow and, if it can, the C library keep for later use."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def map_batches(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    fields: str,
+) -> DataFrame:
+    """Like ``mapInArrow``, but what ``compute`` has freed is released after each batch it gives.
+
+    Arrow and numpy can't use each other's freed memory, and Spark keeps a Python worker for later
+    tasks. A worker would otherwise stay as large as their peaks together, even while it is idle.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        for batch in compute(batches):
+            yield batch
+            _release_memory()
+        _release_memory()
+
+    return rows.mapInArrow(apply, fields)
+
+
 def struct_function(
     compute: Callable[[pa.Array], Sequence],
     fields: str,

@@ -18,7 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorwatch.llm.batches import Words, as_text, caseless_words, gram_hashes, ranges, slices
+from tremorwatch.llm.batches import (
+    LARGE_SLICE_BYTES,
+    Words,
+    as_text,
+    caseless_words,
+    gram_hashes,
+    map_batches,
+    ranges,
+    slices,
+)
 from tremorwatch.llm.cgk import MAX_WORDS, PassageIndex
 from tremorwatch.session import broadcast_if_few, lookup_side, materialize
 
@@ -114,14 +123,14 @@ def _search_shard(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for some in slices(batch["text"], 8 << 20):
+            for some in slices(batch["text"], LARGE_SLICE_BYTES):
                 text, *fields = index.search(some).T
                 ids = batch["id"].take(done + text)
                 yield pa.record_batch([ids, *fields], ["id", *_LEAK_FIELDS])
                 done += len(some)
 
     fields = ", ".join(f"{name} long" for name in _LEAK_FIELDS)
-    return texts.mapInArrow(search, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
+    return map_batches(texts, search, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
 
 
 def find_leaks(

@@ -17,7 +17,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorwatch.llm.batches import as_text, bounds_of, ranges, slices
+from tremorwatch.llm.batches import (
+    LARGE_SLICE_BYTES,
+    as_text,
+    bounds_of,
+    map_batches,
+    ranges,
+    slices,
+)
 from tremorwatch.llm.byte_bpe import ByteBpe, read_definition
 from tremorwatch.session import lookup_side, stored
 
@@ -86,7 +93,7 @@ def _pieces(texts: DataFrame, definition: str, capacity: int, end_id: int) -> Da
         tokenizer, seen = ByteBpe(definition), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             done = 0
-            for some in slices(batch["text"], 4 << 20):
+            for some in slices(batch["text"], LARGE_SLICE_BYTES):
                 ids, offsets = tokenizer.encode(some)
                 ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 owner, piece, start, length = _cut(np.diff(offsets).astype(np.int64) + 1, capacity)
@@ -106,7 +113,7 @@ def _pieces(texts: DataFrame, definition: str, capacity: int, end_id: int) -> Da
                 done += len(some)
 
     fields = "piece int, start long, length long, ids binary, part long, rank long"
-    return texts.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
+    return map_batches(texts, cut, f"id {texts.schema['id'].dataType.simpleString()}, {fields}")
 
 
 def pack_documents(

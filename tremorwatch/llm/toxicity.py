@@ -18,9 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorwatch.llm.batches import (
+    LARGE_SLICE_BYTES,
     Words,
     as_text,
     caseless_words,
+    map_batches,
     slices,
     struct_function,
     with_fields,
@@ -181,14 +183,15 @@ def _learn_vocabulary(sample: DataFrame, settings: ToxicitySettings) -> Vocabula
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (0, 1):
-                for texts in slices(batch["text"].filter(pc.equal(batch["label"], label)), 4 << 20):
+                labelled = batch["text"].filter(pc.equal(batch["label"], label))
+                for texts in slices(labelled, LARGE_SLICE_BYTES):
                     words, holders = _holders(texts)
                     columns = [words, label * holders, (1 - label) * holders]
                     yield pa.record_batch(columns, ["word", "in_toxic", "in_clean"])
 
     toxic, clean = sample.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
     terms = (
-        sample.mapInArrow(count, "word long, in_toxic long, in_clean long")
+        map_batches(sample, count, "word long, in_toxic long, in_clean long")
         .groupBy("word")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
         .where(F.col("in_toxic") * clean >= settings.min_lift * toxic * F.col("in_clean"))
