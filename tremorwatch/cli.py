@@ -72,6 +72,11 @@ def _rearming(data: Captures, args: Namespace) -> dict[str, object]:
     return {"cool_down_seconds": args.cool_down, "earlier_alerts": earlier}
 
 
+def _is_open_ended(args: Namespace) -> bool:
+    """Whether a job follows messages as they arrive, rather than working off stored ones."""
+    return not (args.replayed or args.once)
+
+
 def _run_stream(job: StreamingJob, schema: StructType, args: Namespace) -> None:
     if args.read_limit and not job.read_limit:
         job.read_limit = ReadLimit(args.read_limit)
@@ -130,7 +135,15 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def detect(spark: SparkSession, args: Namespace) -> None:
     """Turn sensor messages into streams of peaks and warnings."""
-    job = Detector(spark, args.out, args.rule, args.streams, args.range_seconds, sink=_sink(args))
+    job = Detector(
+        spark,
+        args.out,
+        args.rule,
+        args.streams,
+        args.range_seconds,
+        sink=_sink(args),
+        low_latency=_is_open_ended(args),
+    )
     _run_stream(job, schemas.READING_MESSAGES, args)
 
 
@@ -166,6 +179,7 @@ def live(spark: SparkSession, args: Namespace) -> None:
         streams=args.streams,
         range_seconds=args.range_seconds,
         sink=_sink(args),
+        low_latency=_is_open_ended(args),
         **_rearming(data, args),
     )
     _run_stream(job, schemas.READING_MESSAGES, args)

detect_shaking_stream: read and decode each message once

Symptom: The window query and the audit query each read and decoded the whole feed, and the audit and reject writes raced to fill one cache, which decoded part of it a third time.
Evidence: For 1,296,002 messages the job scanned 2,916,008 feed rows in 6 stages, and decoding ran in the four costliest stages.
Fix: Windows now follow the audit stream, whose write alone fills a narrower cache; open-ended detect and live commands, low_latency=True and existing checkpoints keep reading the feed, so that their warnings don't wait for the audit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1467 -> 1172 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 2.34 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4874 -> 3258 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 14.09 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 67 -> 101 MB; with hot keys, at 1 GB of input CPU 1246 -> 1099 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.35 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 67 -> 101 MB.

@@ -21,6 +21,7 @@ from tremorwatch.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, struct_of
 from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_RULE, STANDARD_STREAMS, StreamNames, WarningRule
 from tremorwatch.sources.feeds import HEARTBEAT, Sink, is_heartbeat
+from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.tables import Table
 from tremorwatch.streaming import first_arrival
 from tremorwatch.streaming.runs import StreamingJob, for_each_batch
@@ -37,13 +38,16 @@ _AUDIT = struct_of(
 
 
 class Detector(StreamingJob):
-    """Two queries side by side on one feed.
+    """Two chained queries, which read and decode each message once.
 
-    The first closes windows and publishes JSON messages to ``peak_stream`` and ``warning_stream``,
+    The first writes every message to ``rejected`` or the ``audit`` stream. The second follows that
+    stream, closes windows and publishes JSON messages to ``peak_stream`` and ``warning_stream``,
     and to a ``sink`` if there is one. A message is stamped with the end of its window, and a
     warning's ``sequence_no`` directly follows that of its peak. ``on_warnings`` gets each batch's
-    warnings and load id before any of that. The second query writes every message to ``rejected``
-    or the ``audit`` stream, and holds nothing up.
+    warnings and load id before any of that.
+
+    With ``low_latency`` the second query reads and decodes the feed itself. That doubles the
+    decoding, but no warning waits for the audit. A job that resumes goes on as it began.
     """
 
     def __init__(
@@ -56,6 +60,7 @@ class Detector(StreamingJob):
         shard_skew: str = first_arrival.SHARD_SKEW,
         sink: Sink | None = None,
         on_warnings: Callable[[DataFrame, str], None] | None = None,
+        low_latency: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self.rejected = quarantine.rejected_readings(spark, folder)
@@ -68,6 +73,7 @@ class Detector(StreamingJob):
         self._shard_skew = shard_skew
         self._sink = sink
         self._on_warnings = on_warnings
+        self._low_latency = low_latency
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         checked = (
@@ -75,12 +81,14 @@ class Detector(StreamingJob):
             .withColumn("reason", F.when(~F.col(HEARTBEAT), F.col("reason")))
             .transform(messages.drop_accepted_text)
             .transform(readings.with_acceleration)
+            .drop("sample_index", "x", "y", "z", "sample_t")
         )
+        accelerations = self.audit.stream() if self._follows_audit() else messages.accepted(checked)
         windows = first_arrival.stagger_peaks(
-            messages.accepted(checked), self.lanes(), self._range_seconds, self._shard_skew
+            accelerations, self.lanes(), self._range_seconds, self._shard_skew
         )
-        yield for_each_batch(windows, self.checkpoint("detect"), self._judge, stateful=True)
         yield for_each_batch(checked, self.checkpoint("intake"), self._take_in)
+        yield for_each_batch(windows, self.checkpoint("detect"), self._judge, stateful=True)
 
     def published_windows(self) -> DataFrame:
         """Both output streams decoded: every window's peak, and its warning if it raised one."""
@@ -97,13 +105,17 @@ class Detector(StreamingJob):
             "warning_acceleration",
         )
 
+    def _follows_audit(self) -> bool:
+        """A checkpoint fits only the source it began on; one without a note began on the feed."""
+        has_begun = Folder(self.spark, self.checkpoint("detect")).names()
+        wanted = "feed" if self._low_latency or has_begun else "audit"
+        return self.fixed_at_first_start("detect_source", wanted) == "audit"
+
     def _take_in(self, checked: DataFrame, load_id: str) -> None:
+        # One after the other: side by side, both would find the cache empty and decode the batch.
         with cached(checked):
-            concurrently(
-                self.spark,
-                lambda: self.audit.append(messages.accepted(checked), load_id),
-                lambda: self.rejected.append_any(messages.rejected(checked), load_id),
-            )
+            self.audit.append(messages.accepted(checked), load_id)
+            self.rejected.append_any(messages.rejected(checked), load_id)
 
     def _judge(self, windows: DataFrame, load_id: str) -> None:
         peaks = detection.as_stored(windows)

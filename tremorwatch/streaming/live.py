@@ -31,7 +31,7 @@ class LiveSystem(StreamingJob):
     """From sensor messages to stored results and located alerts.
 
     The detector hands its warnings straight to the notifier, within their micro-batch. So an alert
-    waits for neither the output streams nor the loader.
+    waits for neither the output streams nor the loader, and with ``low_latency`` not for the audit.
     """
 
     def __init__(
@@ -48,6 +48,7 @@ class LiveSystem(StreamingJob):
         cool_down_seconds: int | None = None,
         earlier_alerts: DataFrame | None = None,
         sink: Sink | None = None,
+        low_latency: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self.loader = Loader(spark, folder, streams, database=database)
@@ -58,7 +59,14 @@ class LiveSystem(StreamingJob):
         # The warnings of a drill are only stored.
         on_warnings = alert if re.search(ALERTING_STREAMS, streams.warnings) else None
         self.detector = Detector(
-            spark, folder, rule, streams, range_seconds, sink=sink, on_warnings=on_warnings
+            spark,
+            folder,
+            rule,
+            streams,
+            range_seconds,
+            sink=sink,
+            on_warnings=on_warnings,
+            low_latency=low_latency,
         )
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
