@@ -1,14 +1,16 @@
 """Streaming jobs don't read or compute the same rows again, and keep their odd rows."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import T0, at, bag, rows_of
+from tests.helpers import T0, at, bag, logged_tasks, rows_of
 from tests.test_streaming import HandFed
 from tremorwatch import schemas
 from tremorwatch.sources.feeds import with_heartbeats
 from tremorwatch.streaming.detector import Detector
+from tremorwatch.streaming.readings import ResendFilter
 
 SENSOR_FEED = with_heartbeats(schemas.READING_MESSAGES)
 
@@ -55,3 +57,20 @@ def test_a_checkpoint_without_a_note_of_its_source_resumes_on_the_feed(spark, fo
     with fed.running:
         fed.send(message("a", 0), heartbeat(9))
     assert rows_of(job.published_windows(), "count_accel") == [(2,)]
+
+
+def reading(device, x, arrival):
+    return device, x, 0.0, 1.0, T0, at(arrival), "s"
+
+
+def test_kept_readings_are_written_by_the_tasks_that_find_them(spark, folder):
+    job = ResendFilter(spark, folder)
+    fed = HandFed(job, schemas.READINGS)
+    with logged_tasks(spark) as tasks, fed.running:
+        fed.send(*(reading(device, None, 0) for device in ("a", "a", "", None)))
+        fed.send(reading("a", None, 1))
+    assert bag(job.kept.read(), "device_id", "ingest_time") == {("a", at(0)): 1, ("", at(0)): 1}
+    assert sum(task.written_rows for task in tasks if task.shuffled_rows) == 2
+    # Batches that keep nothing leave nothing behind.
+    assert len(job.kept.load_ids()) == 1
+    assert not list(Path(folder, "kept").glob("_staged-*"))

stream_dedup_readings: write kept readings in the pass that finds them

Symptom: Every micro-batch of kept readings, nearly the whole feed, was cached, counted and then read again for its only write.
Evidence: For 5,003,223 readings the job scanned 9,903,908 cached rows in 4 stages; it reads its feed only once, and the other scans are the playback's three and the read of the result.
Fix: The batch goes straight to the table and is counted while it is written, so an empty one still leaves no load; a retried batch that is stored already is still computed, to save the filter's state.
Effect: at 1 GB of input CPU 1489 -> 1261 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 2.61 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6969 -> 6791 s, shuffle 9.26 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 15.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1303 -> 1642 s, shuffle 1.55 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 2.64 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -15,7 +15,7 @@ from datetime import date
 from threading import RLock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -105,9 +105,14 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).options(**options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame, load_id: str, presorted: bool = False) -> None:
-        """Add rows, matching columns by name. Rows ``presorted`` by time need no shuffle."""
-        self._write(rows, _APPEND, load_id, presorted)
+    def append(
+        self, rows: DataFrame, load_id: str, presorted: bool = False, skip_empty: bool = False
+    ) -> None:
+        """Add rows, matching columns by name. Rows ``presorted`` by time need no shuffle.
+
+        With ``skip_empty`` they are counted as they are written, and make no load if there is none.
+        """
+        self._write(rows, _APPEND, load_id, presorted, skip_empty=skip_empty)
 
     def append_any(self, rows: DataFrame, load_id: str) -> None:
         """Append cached rows unless there are none, so that quiet batches leave no folders."""
@@ -232,12 +237,19 @@ class Table:
         load_id: str,
         presorted: bool,
         days: Sequence[date | None] = (),
+        skip_empty: bool = False,
     ) -> None:
         if not re.fullmatch(_LOAD_ID, load_id):
             raise ValueError(f"a load id may hold only letters, digits, _ and -, got {load_id!r}")
         if self.has_load(load_id):
             return
+        if skip_empty:
+            written = Observation()
+            rows = rows.observe(written, F.count("*").alias("rows"))
         staged = self._write_hidden(rows, presorted)
+        if skip_empty and not written.get["rows"]:
+            self._folder.remove(staged.rpartition("/")[2])
+            return
         for day in days:
             Folder(self.spark, staged).create(f"{DAY}={day or _NO_DAY}")
         self._written_here.append(self._commit(staged, mode, load_id))

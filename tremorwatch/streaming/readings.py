@@ -56,7 +56,17 @@ class ResendFilter(StreamingJob):
 
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         kept = first_arrival.drop_resends(feed, self.lanes(), self._memory_seconds)
-        yield for_each_batch(kept, self.checkpoint("dedup"), self.kept.append, stateful=True)
+        yield for_each_batch(kept, self.checkpoint("dedup"), self._store)
+
+    def _store(self, kept: DataFrame, load_id: str) -> None:
+        """Compute a batch in full and exactly once, which is what saves the filter's state.
+
+        Nearly all readings are kept, so they go straight to the table rather than through a cache.
+        """
+        if self.kept.has_load(load_id):
+            kept.write.format("noop").mode("append").save()
+        else:
+            self.kept.append(kept, load_id, skip_empty=True)
 
 
 class StaggerPeaks(StreamingJob):
