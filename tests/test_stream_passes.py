@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import T0, at, bag, logged_tasks, rows_of
+from tests.helpers import T0, at, bag, frame, logged_tasks, rows_of
 from tests.test_streaming import HandFed
 from tremorwatch import schemas
+from tremorwatch.settings import StreamNames
+from tremorwatch.sources.captures import Captures
 from tremorwatch.sources.feeds import with_heartbeats
 from tremorwatch.streaming.detector import Detector
+from tremorwatch.streaming.live import LiveSystem
 from tremorwatch.streaming.readings import ResendFilter
 
 SENSOR_FEED = with_heartbeats(schemas.READING_MESSAGES)
@@ -74,3 +77,33 @@ def test_kept_readings_are_written_by_the_tasks_that_find_them(spark, folder):
     # Batches that keep nothing leave nothing behind.
     assert len(job.kept.load_ids()) == 1
     assert not list(Path(folder, "kept").glob("_staged-*"))
+
+
+@pytest.fixture
+def drill(spark, awkward_folder, folder):
+    """A live system that stores its warnings without alerting."""
+    streams = StreamNames(warnings="drill")
+    return LiveSystem(spark, folder, Captures(spark, awkward_folder), streams=streams)
+
+
+def test_the_live_loader_reads_each_result_once(drill):
+    fed = HandFed(drill, SENSOR_FEED)
+    with fed.running:
+        odd = [message("", 1, None), message(None, 1)]
+        fed.send(message("a", 0), message("a", 0), *odd, heartbeat(9))
+        assert rows_read_from(fed, drill.detector.peak_stream) == 2
+        assert rows_read_from(fed, drill.detector.warning_stream) == 1
+    peaks = rows_of(drill.loader.peaks.read(), "id", "device_id", "peak_acceleration")
+    assert sorted(peaks) == [(1, "a", 1.0), (2, "", None)]
+    assert rows_of(drill.loader.warnings.read(), "id", "device_id") == [(1, "a")]
+
+
+def test_a_loader_that_began_on_both_streams_stores_nothing_again(spark, drill):
+    peaks, warnings = drill.detector.peak_stream, drill.detector.warning_stream
+    warning = (1, "drill", json.dumps({"DEVICE_ID": "a"}), at(0), None)
+    warnings.append(frame(spark, [warning], warnings.schema), "first")
+    with drill.loader.start(peaks.stream().unionByName(warnings.stream())) as running:
+        running.catch_up()
+    with HandFed(drill, SENSOR_FEED).running as running:
+        running.catch_up()
+    assert rows_of(drill.loader.warnings.read(), "id", "device_id") == [(1, "a")]

live_alerts_stream: load each result stream in one pass

Symptom: The peak and warning streams were merged only to be split again, so the loader read every result message once for each of its two tables.
Evidence: 64,113 result messages cost 128,226 scanned rows in 8 scans, and 4 of those scans found no row for their table.
Fix: Each stream has its own loader query, which fills only its table; a folder that began on the merged feed, or streams that share one name, go on as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1483 -> 1697 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 2.51 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5567 -> 4954 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 15.23 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1534 -> 1417 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorwatch.functions.text import ALERTING_STREAMS
 from tremorwatch.jobs.alerting import Gateway
 from tremorwatch.operators.detection import EMISSION_ORDER
+from tremorwatch.operators.messages import PEAKS, WARNINGS
 from tremorwatch.settings import (
     HOME_COUNTRY,
     STANDARD_RULE,
@@ -51,6 +52,7 @@ class LiveSystem(StreamingJob):
         low_latency: bool = False,
     ) -> None:
         super().__init__(spark, folder)
+        self._streams = streams
         self.loader = Loader(spark, folder, streams, database=database)
         self.notifier = Notifier(
             spark, folder, directory, country, gateway, cool_down_seconds, earlier_alerts
@@ -72,4 +74,9 @@ class LiveSystem(StreamingJob):
     def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
         peaks, warnings = self.detector.peak_stream, self.detector.warning_stream
         yield from self.detector.queries(feed)
-        yield from self.loader.queries(peaks.stream().unionByName(warnings.stream()))
+        # Messages are routed by their stream's name, so streams of one name can't be loaded apart.
+        if self._streams.peaks == self._streams.warnings or self.loader.began_on_mixed_feed():
+            yield from self.loader.queries(peaks.stream().unionByName(warnings.stream()))
+        else:
+            yield from self.loader.queries(warnings.stream(), only=WARNINGS)
+            yield from self.loader.queries(peaks.stream(), only=PEAKS)

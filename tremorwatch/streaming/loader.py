@@ -17,6 +17,7 @@ from tremorwatch.session import cached, concurrently
 from tremorwatch.settings import STANDARD_STREAMS, StreamNames
 from tremorwatch.sources.database import Database
 from tremorwatch.sources.feeds import is_heartbeat
+from tremorwatch.sources.folders import Folder
 from tremorwatch.sources.serving import ServingTable
 from tremorwatch.sources.tables import StateTable, Table
 from tremorwatch.streaming.backlog import NEWEST, READ, ReadLimit
@@ -88,12 +89,19 @@ class Loader(StreamingJob):
                 if database:
                     database.write(table.read(), table.kind)
 
-    def queries(self, feed: DataFrame) -> Iterator[StreamingQuery]:
-        yield for_each_batch(feed.where(~is_heartbeat(feed)), self.checkpoint("load"), self.load)
+    def queries(self, feed: DataFrame, only: ResultKind | None = None) -> Iterator[StreamingQuery]:
+        """A feed is read once per table, so just once if it is known to carry ``only`` one kind."""
+        name = f"load_{only.table_name}" if only else "load"
+        load = partial(self.load, only=only) if only else self.load
+        yield for_each_batch(feed.where(~is_heartbeat(feed)), self.checkpoint(name), load)
 
-    def load(self, batch: DataFrame, load_id: str) -> None:
+    def began_on_mixed_feed(self) -> bool:
+        """Whether an earlier start keeps the read position of both kinds in one checkpoint."""
+        return bool(Folder(self.spark, self.checkpoint("load")).names())
+
+    def load(self, batch: DataFrame, load_id: str, only: ResultKind | None = None) -> None:
         """Store one batch of result messages. Safe to repeat under the same ``load_id``."""
-        tables = (self.warnings, self.peaks)
+        tables = [table for table in (self.warnings, self.peaks) if only in (None, table.kind)]
         concurrently(self.spark, *(partial(self._fill, table, batch, load_id) for table in tables))
 
     def _checked(self, batch: DataFrame, kind: ResultKind) -> DataFrame:
